@@ -1,0 +1,43 @@
+"""Joining many rows to a lookup table on keys that can be very uneven, such as topics or partitions."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from windrow.plans.lineage import pinned
+from windrow.session import task_count
+
+BROADCAST_LIMIT_SETTING = "spark.windrow.broadcastBytes"
+_BROADCAST_LIMIT = 64 * 1024 * 1024
+_MAX_SALTS = 256
+
+
+class Lookup:
+    """A table that is computed and measured once, and can then be joined to tables or streams.
+
+    Up to the size in ``spark.windrow.broadcastBytes`` it is broadcast, and the large side is not
+    shuffled at all. Beyond that the join is salted, so that a hot key still reaches many tasks.
+    """
+
+    def __init__(self, table: DataFrame):
+        self.table = pinned(table)
+        row_bytes = F.octet_length(F.to_json(F.struct("*")))
+        self.row_count, size = self.table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT))
+        self._fits_broadcast = size <= int(limit)
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join with ``rows`` on the left; ``how`` is inner, left, left_semi or left_anti."""
+        if self._fits_broadcast:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        salts = min(task_count(rows.sparkSession), _MAX_SALTS)
+        # The number of the task that reads a row also spreads exact copies, and is the same in a retry.
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a :class:`Lookup` that is needed only once."""
+    return Lookup(table).join(rows, on, how)
