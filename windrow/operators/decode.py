@@ -1,5 +1,7 @@
 """From payload bytes to typed messages. Everything here accepts a table or a stream."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
@@ -45,18 +47,15 @@ def decode_records(records: DataFrame, on_unusable: str = "fail") -> DataFrame:
     if on_unusable not in UNUSABLE_POLICIES:
         raise ValueError(f"on_unusable must be one of {UNUSABLE_POLICIES}, not {on_unusable!r}")
 
-    payload, status = F.col("payload"), F.col("status")
-    message, uid = plain_wire_fields(payload)
-    # Nearly all payloads are just as a producer wrote them, and skip the JSON parser.
-    plain = F.array(F.struct(message.alias("message"), uid.alias("uid"), F.lit(OK).alias("status")))
-    fields = F.when(is_plain_wire(payload), plain).otherwise(_decoded(utf8_text(payload), MESSAGE_SCHEMA))
-    decoded = records.select("*", F.inline(fields)).withColumns(
-        {
-            "raw": utf8_text(payload),
-            "status": F.when((status == OK) & F.col("uid").isNull(), MISSING_UID).otherwise(status),
-        }
+    # Filters are not pushed through ``inline``, so a text is parsed once and not for every use of a field.
+    parsed, columns = _record_decoder()
+    decoded = (
+        records.withColumn("_parsed", parsed)
+        .select(*records.columns, F.inline_outer("_parsed"))
+        .withColumns(columns)
     )
 
+    status = F.col("status")
     if on_unusable == "keep":
         return decoded
     if on_unusable == "drop":
@@ -78,17 +77,37 @@ def unusable_records(records: DataFrame) -> DataFrame:
     return decode_records(records, "keep").where(F.col("status") != OK).select(*QUARANTINE_SCHEMA.fieldNames())
 
 
+@cache
+def parsed_message(payload: str) -> Column:
+    """An array of one struct (``message``, ``uid``, ``status``), parsed from the named payload column."""
+    return _decoded(utf8_text(F.col(payload)), MESSAGE_SCHEMA)
+
+
+@cache
+def _record_decoder() -> tuple[Column, dict[str, Column]]:
+    """The expressions of :func:`decode_records`, built once and not again for every micro-batch.
+
+    Nearly all payloads are just as a producer wrote them. They skip the JSON parser, and their fields
+    are cut out by position, and only if they are used.
+    """
+    payload, status = F.col("payload"), F.col("status")
+    message, uid = plain_wire_fields(payload)
+    plain = status.isNull()
+    return F.when(is_plain_wire(payload), None).otherwise(parsed_message("payload")), {
+        "raw": F.when(plain, payload.cast("string")).otherwise(utf8_text(payload)),
+        "message": F.when(plain, message).otherwise(F.col("message")),
+        "uid": F.when(plain, uid).otherwise(F.col("uid")),
+        "status": F.when(plain, OK).when((status == OK) & F.isnull("uid"), MISSING_UID).otherwise(status),
+    }
+
+
 def _parsed(text: Column, schema: StructType) -> Column:
     with_rejects = StructType([*schema, StructField(_REJECTED, StringType())])
     return F.from_json(text, with_rejects, {"columnNameOfCorruptRecord": _REJECTED})
 
 
 def _decoded(text: Column, schema: StructType) -> Column:
-    """An array of one struct, holding the schema's fields and a status.
-
-    Callers unpack it with ``inline``. Filters are not pushed through that, so each text is parsed once
-    and not again for every use of a field.
-    """
+    """An array of one struct with the schema's fields and a status. ``transform`` names each result."""
     untyped = StructType([StructField(field.name, VariantType()) for field in schema])
 
     def last_values(parsed: Column) -> Column:

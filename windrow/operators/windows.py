@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import enclosing_periods, epoch_millis, from_instant, period_start, seconds, to_instant
 from windrow.functions.wire import byte_count, canonical_json, utf8_text
+from windrow.operators.decode import parsed_message
 from windrow.schemas import ARRIVAL_ORDER, WINDOW_SECONDS
 
 # What a window summary holds beside its keys and bounds.
 SUMMARY_FIELDS = (
     "processed_messages long, first_record struct<arrived_at: timestamp_ntz, topic: string, "
-    "partition_id: long, msg_offset: long, payload: binary, message: long, uid: string>"
+    "partition_id: long, msg_offset: long, payload: binary>"
 )
 
 
@@ -25,7 +26,7 @@ def count_windows(records: DataFrame, window_seconds: int = WINDOW_SECONDS) -> D
 
 def summary() -> list[Column]:
     """Aggregates over decoded records: their count, and the first to arrive."""
-    first = F.min(F.struct(*ARRIVAL_ORDER, "payload", "message", "uid"))
+    first = F.min(F.struct(*ARRIVAL_ORDER, "payload"))
     return [F.count("*").alias("processed_messages"), first.alias("first_record")]
 
 
@@ -69,9 +70,14 @@ def message_example() -> Column:
     return utf8_text(F.col("first_record.payload")).alias("message_example")
 
 
+def first_message() -> Column:
+    """A summary's first message, decoded. Doing this per window is cheaper than carrying it per record."""
+    return parsed_message("first_record.payload")[0]
+
+
 def recovered_json() -> Column:
     """A summary's first message, encoded anew from its decoded fields."""
-    return canonical_json(F.col("first_record.message"), F.col("first_record.uid")).alias("recovered_json")
+    return canonical_json(first_message()["message"], first_message()["uid"]).alias("recovered_json")
 
 
 def window_reports(summaries: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.plans.lineage import pinned
-from windrow.plans.lookups import Lookup
+from windrow.plans.lineage import pinned, written
+from windrow.sources.folders import scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,24 +14,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every pass each node merges into the neighbour, or itself, with the lowest hash. The graph
     shrinks by a constant factor, so even a chain takes only logarithmically many passes. The label
-    is some member of the component.
+    is some member of the component. All joins are between stored tables, where adaptive execution
+    splits a node with very many edges.
     """
-    merges = []
-    for seed in count():
-        edges = pinned(_simplified(edges))
-        merge = Lookup(_lowest_neighbours(edges, seed))
-        if merge.row_count == 0:
-            break
-        merges.append(merge.table)
-        edges = _relabelled(_relabelled(edges, merge, "a"), merge, "b")
-
-    labels = merges.pop() if merges else merge.table
-    for earlier in reversed(merges):
-        later = Lookup(labels.toDF("component", "merged_into"))
-        labels = later.join(earlier, ["component"], "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
-    return labels
+    with scratch_folder(edges.sparkSession, "components") as scratch:
+        merges = []
+        for step in count():
+            edges = written(_simplified(edges), f"{scratch}/edges-{step}")
+            if edges.isEmpty():
+                break
+            merges.append(written(_lowest_neighbours(edges, seed=step), f"{scratch}/merges-{step}"))
+            edges = _relabelled(_relabelled(edges, "a", merges[-1]), "b", merges[-1])
+
+        # From the smallest graph back to the largest, so that each table is shuffled only once.
+        labels = merges.pop() if merges else edges.toDF("node", "component")
+        for earlier in reversed(merges):
+            labels = _relabelled(earlier, "component", labels)
+        return pinned(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -48,5 +47,6 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _relabelled(edges: DataFrame, merge: Lookup, end: str) -> DataFrame:
-    return merge.join(edges.withColumnRenamed(end, "node"), ["node"]).drop("node").withColumnRenamed("component", end)
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    renames = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    return rows.join(renames, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")

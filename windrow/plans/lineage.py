@@ -14,6 +14,16 @@ def pinned(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet folder and read them back.
+
+    Loops use this and not :func:`pinned`: a checkpoint keeps the size estimate of the plan it replaces,
+    which multiplies with every join, while files have their true size.
+    """
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside the block. What an executor loses is computed again."""

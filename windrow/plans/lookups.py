@@ -10,20 +10,19 @@ from windrow.session import task_count
 
 BROADCAST_LIMIT_SETTING = "spark.windrow.broadcastBytes"
 _BROADCAST_LIMIT = 64 * 1024 * 1024
-_MAX_SALTS = 256
+_MAX_SALTS = 1024
 
 
 class Lookup:
     """A table that is computed and measured once, and can then be joined to tables or streams.
 
     Up to the size in ``spark.windrow.broadcastBytes`` it is broadcast, and the large side is not
-    shuffled at all. Beyond that the join is salted, so that a hot key still reaches many tasks.
+    shuffled at all. Beyond that both sides are shuffled, with the hottest keys salted.
     """
 
     def __init__(self, table: DataFrame):
         self.table = pinned(table)
-        row_bytes = F.octet_length(F.to_json(F.struct("*")))
-        self.row_count, size = self.table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+        (size,) = self.table.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT))
         self._fits_broadcast = size <= int(limit)
 
@@ -31,13 +30,26 @@ class Lookup:
         """Join with ``rows`` on the left; ``how`` is inner, left, left_semi or left_anti."""
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), list(on), how)
-        salts = min(task_count(rows.sparkSession), _MAX_SALTS)
-        # The number of the task that reads a row also spreads exact copies, and is the same in a retry.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        return _salted_join(rows, self.table, list(on), how)
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a :class:`Lookup` that is needed only once."""
     return Lookup(table).join(rows, on, how)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+    salts = min(task_count(rows.sparkSession), _MAX_SALTS)
+    if rows.isStreaming:
+        # The keys of a stream cannot be counted in advance, so any of them may be hot.
+        rows, table = (side.withColumn("_salts", F.lit(salts)) for side in (rows, table))
+    else:
+        # A key outside the top ``salts`` has less than one part in ``salts`` of the rows.
+        top = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(salts)
+        hot = F.broadcast(pinned(top.select(*on, F.lit(salts).alias("_salts"))))
+        rows, table = (side.join(hot, on, "left").fillna({"_salts": 1}) for side in (rows, table))
+
+    # The number of the task that reads a row also spreads exact copies, and is the same in a retry.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

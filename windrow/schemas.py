@@ -14,8 +14,8 @@ POSITION = [*PARTITION, "msg_offset"]
 ARRIVAL_ORDER = ["arrived_at", *POSITION]
 # One consumer group on one partition.
 READER = ["group_name", *PARTITION]
-# What a send and the record that carries it have in common.
-IDENTITY = ["topic", "message", "uid"]
+# What a send and the record that carries it have in common. The number leads because it sorts fastest.
+IDENTITY = ["message", "topic", "uid"]
 
 RECORD_SCHEMA = StructType(
     [
