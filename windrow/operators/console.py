@@ -1,5 +1,8 @@
 """Benchmark results, recovered from what the runs printed."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,14 +27,18 @@ def parse_reports(lines: DataFrame) -> DataFrame:
         value = F.substr(text, F.lit(len(label) + 1))
         if name in _NUMBERS:
             value = F.when(value.rlike(r"\A[0-9]{1,12}\z"), value.try_cast("long"))
-        values[name] = F.max(F.when(place == distance, value))
+        values[name] = F.when(place == distance, value)
 
+    # Trimming a set of characters is slow, so it is left to the few lines that need it.
+    line = F.col("line_text")
+    trimmed = F.when(line.contains("\r"), F.rtrim(line, F.lit(" \r"))).otherwise(F.rtrim(line))
     return (
-        lines.withColumn("text", F.rtrim("line_text", F.lit(" \r")))
+        lines.where(reduce(or_, [line.startswith(opening) for opening in (BANNER, *LABELS.values())]))
+        .withColumn("text", trimmed)
         .withColumn("place", below_banner)
-        .where(place.isNotNull())
+        .withColumns(values)
         .groupBy("bench_id", F.try_subtract("line_no", place).alias("line_no"))
-        .agg(F.min(place).alias("place"), *[value.alias(name) for name, value in values.items()])
+        .agg(F.min(place).alias("place"), *[F.max(name).alias(name) for name in values])
         .where(place == 0)
         .drop("place")
         .dropna()

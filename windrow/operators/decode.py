@@ -1,6 +1,7 @@
 """From payload bytes to typed messages. Everything here accepts a table or a stream."""
 
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,21 +108,29 @@ def _parsed(text: Column, schema: StructType) -> Column:
 
 
 def _decoded(text: Column, schema: StructType) -> Column:
-    """An array of one struct with the schema's fields and a status. ``transform`` names each result."""
+    """An array of one struct with the schema's fields and a status.
+
+    ``transform`` over an array of one gives a parse result a name, so that it is computed only once.
+    """
     untyped = StructType([StructField(field.name, VariantType()) for field in schema])
 
+    def accepted(parsed: Column) -> Column:
+        return parsed.isNotNull() & parsed[_REJECTED].isNull()
+
     def last_values(parsed: Column) -> Column:
-        # Spark rejects a value of the wrong type even if a repeat of its name replaces it.
-        retried = F.transform(
-            F.array(_parsed(text, untyped)),
-            lambda loose: F.when(loose[_REJECTED].isNull(), _parsed(F.to_json(loose), schema)),
-        )[0]
-        return F.when(parsed[_REJECTED].isNull(), parsed).otherwise(retried)
+        # Spark rejects a value of the wrong type even if a repeat of its name replaces it. Where that
+        # may have happened, the text is reduced to the last value of each name and read again.
+        any_value = reduce(or_, [parsed[field.name].isNotNull() for field in schema], text.contains("null"))
+        reduced = F.transform(
+            F.array(_parsed(text, untyped)), lambda loose: F.when(accepted(loose), F.to_json(loose))
+        )
+        return F.when(accepted(parsed), parsed).when(any_value, _parsed(reduced[0], schema))
 
     def judged(parsed: Column) -> Column:
-        accepted = parsed.isNotNull() & parsed[_REJECTED].isNull()
-        status = F.when(accepted, OK).when(is_blank(text), EMPTY).otherwise(MALFORMED)
-        fields = [F.when(accepted, parsed[field.name]).alias(field.name) for field in schema]
+        status = F.when(accepted(parsed), OK).when(is_blank(text), EMPTY).otherwise(MALFORMED)
+        fields = [F.when(accepted(parsed), parsed[field.name]).alias(field.name) for field in schema]
         return F.struct(*fields, status.alias("status"))
 
-    return F.transform(F.transform(F.array(_parsed(text, schema)), last_values), judged)
+    # The parser reports errors by slow exceptions, so texts that cannot be an object are kept from it.
+    first_reading = F.when(text.contains("}"), _parsed(text, schema))
+    return F.transform(F.transform(F.array(first_reading), last_values), judged)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from windrow.functions.numbers import floor_div, percentile_rank
 from windrow.functions.times import epoch_micros, period_number, period_start, seconds
 from windrow.operators.decode import usable_messages
+from windrow.plans.counting import bitmap_words, consecutive_runs
 from windrow.plans.lineage import pinned
 from windrow.plans.lookups import join_lookup
 from windrow.plans.ordered import MICROSECOND_BLOCKS, min_after, sum_before, with_running
@@ -44,23 +45,23 @@ def reconcile(sends: DataFrame, records: DataFrame) -> DataFrame:
 def lost_ranges(sends: DataFrame, records: DataFrame) -> DataFrame:
     """Per run the ranges of consecutive numbers that it logged and that never arrived."""
     arrived = _arrivals(sends, records).select(*IDENTITY).distinct().withColumn("arrived", F.lit(True))
+    logged = identified(sends).select("run_id", *IDENTITY).distinct().join(arrived, IDENTITY, "left")
+    bits, message, length = F.col("bits"), F.col("message"), F.col("length")
+    matched = F.bit_or(F.when(F.col("arrived"), bits).otherwise(0))
     lost = (
-        identified(sends)
-        .select("run_id", *IDENTITY)
-        .distinct()
-        .join(arrived, IDENTITY, "left")
-        .groupBy("run_id", "message")
-        .agg(F.count("arrived").alias("arrivals"))
-        .where(F.col("arrivals") == 0)
+        bitmap_words(logged, ["run_id", "arrived"], "message")
+        .groupBy("run_id", "word")
+        .agg(F.bit_or(bits).bitwiseXOR(matched).alias("bits"))
     )
-    # Consecutive numbers are equally far ahead of their rank.
+    # Pieces that touch are equally far ahead of the count of lost numbers before them.
+    pieces = pinned(consecutive_runs(lost, "message", "length"))
     return (
-        with_running(pinned(lost), ["run_id"], F.col("message"), {"rank": sum_before(F.lit(1))})
-        .groupBy("run_id", (F.col("message") - F.col("rank")).alias("lead"))
+        with_running(pieces, ["run_id"], message, {"lost_before": sum_before(length)})
+        .groupBy("run_id", (message - F.col("lost_before")).alias("lead"))
         .agg(
-            F.min("message").alias("first_message"),
-            F.max("message").alias("last_message"),
-            F.count("*").alias("lost_messages"),
+            F.min(message).alias("first_message"),
+            F.max(message + (length - 1)).alias("last_message"),
+            F.sum(length).alias("lost_messages"),
         )
         .drop("lead")
     )

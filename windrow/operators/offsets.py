@@ -1,12 +1,14 @@
 """Positions in the partitions' logs: bounds, times as offsets, holes, batches and lateness."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.times import epoch_micros, period_start, utc_time
+from windrow.functions.times import period_start, seconds, utc_time
+from windrow.plans.counting import bitmap_words, consecutive_runs
 from windrow.plans.lookups import join_lookup
 from windrow.plans.ordered import max_before, with_running
 from windrow.schemas import BATCH_SECONDS, PARTITION, POSITION, WINDOW_SECONDS
@@ -17,24 +19,6 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(POSITION)
 
 
-def not_yet_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row for each record whose position ``stored`` does not have.
-
-    Copies share their arrival time, so only that stretch of the stored table is read. Appending the
-    result is idempotent and needs no state that grows with the stream.
-    """
-    earliest, latest = records.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-    if earliest is None:
-        return records
-    nearby = stored.where(F.col("arrived_at").between(utc_time(earliest), utc_time(latest)))
-    return distinct_records(records).join(nearby.select(*POSITION), POSITION, "left_anti")
-
-
-def arrival_stamps(records: DataFrame) -> DataFrame:
-    """Position and arrival time of each record, once. Payloads are not read."""
-    return records.select(*POSITION, "arrived_at").distinct()
-
-
 def with_payloads(positions: DataFrame, records: DataFrame) -> DataFrame:
     """Fetch the ``payload`` for distinct rows that name a position, so that other payloads stay unshuffled."""
     return join_lookup(records.select(*POSITION, "payload"), positions, POSITION).distinct()
@@ -82,7 +66,7 @@ def offset_holes(records: DataFrame) -> DataFrame:
     below = max_before(F.struct("msg_offset", "arrived_at"))
     first_missing = F.col("below.msg_offset") + 1
     return (
-        with_running(arrival_stamps(records), PARTITION, offset, {"below": below})
+        with_running(records.select(*POSITION, "arrived_at").distinct(), PARTITION, offset, {"below": below})
         .where(first_missing < offset)
         .select(
             *PARTITION,
@@ -95,56 +79,70 @@ def offset_holes(records: DataFrame) -> DataFrame:
     )
 
 
-def with_high_water(stamps: DataFrame) -> DataFrame:
-    """Add to distinct records the ``high_water``: the latest arrival at a lower offset of their partition."""
-    return with_running(stamps, PARTITION, F.col("msg_offset"), {"high_water": max_before(F.col("arrived_at"))})
+def arrival_runs(records: DataFrame, resolution_seconds: int) -> DataFrame:
+    """Condense the logs to runs of consecutive offsets that arrived in the same period of this length.
+
+    A run has its first ``msg_offset``, its number of distinct ``records``, and the period's start as
+    ``arrived_at``. The busier a partition is, the longer its runs are.
+    """
+    coarse = records.withColumn("arrived_at", period_start("arrived_at", resolution_seconds))
+    return consecutive_runs(bitmap_words(coarse, [*PARTITION, "arrived_at"], "msg_offset"), "msg_offset", "records")
+
+
+def with_high_water(runs: DataFrame) -> DataFrame:
+    """Add to arrival runs the ``high_water``: the latest arrival at a lower offset of their partition."""
+    return with_running(runs, PARTITION, F.col("msg_offset"), {"high_water": max_before(F.col("arrived_at"))})
 
 
 def batch_ranges(records: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """The offsets that each batch takes. A record is readable once it and all before it have arrived."""
-    readable_at = F.greatest("arrived_at", "high_water")
     return (
-        with_high_water(arrival_stamps(records))
-        .groupBy(*PARTITION, period_start(readable_at, batch_seconds).alias("batch_start"))
+        with_high_water(arrival_runs(records, batch_seconds))
+        .groupBy(*PARTITION, F.greatest("arrived_at", "high_water").alias("batch_start"))
         .agg(
             F.min("msg_offset").alias("from_offset"),
-            (F.max("msg_offset") + 1).alias("until_offset"),
-            F.count("*").alias("records"),
+            F.max(F.col("msg_offset") + F.col("records")).alias("until_offset"),
+            F.sum("records").alias("records"),
         )
     )
 
 
-def with_lateness(stamps: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Add to distinct records their ``window_start`` and how far their log already was past its end."""
-    windowed = with_high_water(stamps).withColumn("window_start", period_start("arrived_at", window_seconds))
-    past_start = epoch_micros("high_water") - epoch_micros("window_start")
-    return windowed.withColumn("overdue_micros", past_start - window_seconds * 1_000_000)
+def with_lateness(runs: DataFrame, window_seconds: int) -> DataFrame:
+    """Add to arrival runs their ``window_start``, and how ``overdue`` the window was when they came.
+
+    The runs' resolution must divide the window length and every grace period that will be tested.
+    """
+    windowed = with_high_water(runs).withColumn("window_start", period_start("arrived_at", window_seconds))
+    return windowed.withColumn("overdue", F.col("high_water") - F.col("window_start") - seconds(window_seconds))
 
 
 def is_late(grace_seconds: int) -> Column:
     """Whether a row from :func:`with_lateness` misses a window that closes after this grace period."""
-    return F.coalesce(F.col("overdue_micros") >= grace_seconds * 1_000_000, F.lit(False))
+    return F.coalesce(F.col("overdue") >= seconds(grace_seconds), F.lit(False))
 
 
 def lateness_by_grace(
     records: DataFrame, candidates_seconds: Sequence[int], window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
     """Per topic and candidate grace period, the records it would lose and the windows that they belong to."""
+    runs = arrival_runs(records, math.gcd(window_seconds, *candidates_seconds))
+    held = F.sum("records")
     late = {grace: f"late_{index}" for index, grace in enumerate(candidates_seconds)}
+    lost = [F.sum(F.when(is_late(grace), F.col("records"))).alias(name) for grace, name in late.items()]
     outcomes = [
         F.struct(
             F.lit(grace).cast("long").alias("delay_seconds"),
-            F.sum("records").alias("records"),
-            F.sum(name).alias("late_records"),
-            (F.sum(name) / F.sum("records")).alias("late_share"),
-            F.count_if(F.col(name) > 0).alias("affected_windows"),
+            held.alias("records"),
+            F.zeroifnull(F.sum(name)).alias("late_records"),
+            (F.zeroifnull(F.sum(name)) / held).alias("late_share"),
+            F.count(name).alias("affected_windows"),
         )
         for grace, name in late.items()
     ]
     return (
-        with_lateness(arrival_stamps(records), window_seconds)
+        with_lateness(runs, window_seconds)
         .groupBy("topic", "window_start")
-        .agg(F.count("*").alias("records"), *[F.count_if(is_late(grace)).alias(name) for grace, name in late.items()])
+        .agg(held.alias("records"), *lost)
         .groupBy("topic")
         .agg(F.array(*outcomes).alias("outcomes"))
         .select("topic", F.inline("outcomes"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from windrow.functions.times import period_start
 from windrow.functions.wire import byte_count, is_plain_wire
 from windrow.operators.decode import OK, STATUSES, decode_records, usable_messages
-from windrow.plans.counting import bit_total, bitmap_words, bits_from, word_of
+from windrow.plans.counting import bit_total, bitmap_words, bits_below, consecutive_runs, word_of
 from windrow.plans.lineage import pinned
 from windrow.plans.lookups import join_lookup
 from windrow.plans.ordered import max_before, with_running
@@ -33,7 +33,7 @@ def strict_stops(records: DataFrame) -> DataFrame:
         .agg(F.min(offset).alias("stop_offset"), F.min_by("status", offset).alias("stop_status"))
     )
     accepted = F.when(stop.isNull() | (F.col("word") < word_of(stop)), F.col("bits")).when(
-        F.col("word") == word_of(stop), F.col("bits").bitwiseAND(F.bitwise_not(bits_from(stop)))
+        F.col("word") == word_of(stop), bits_below(F.col("bits"), stop)
     )
     return (
         join_lookup(words, stops, PARTITION)
@@ -76,27 +76,34 @@ def field_profile(records: DataFrame) -> DataFrame:
 
 
 def sequence_steps(records: DataFrame) -> DataFrame:
-    """Per partition, how each message number follows the one before it."""
-    message, previous = F.col("message"), F.col("previous.message")
-    numbered = usable_messages(records).where(message.isNotNull()).select(*POSITION, "message").distinct()
+    """Per partition, how each message number follows the one before it.
+
+    While numbers rise by one they keep the same lead over their offsets. Such stretches are packed into
+    runs before the shuffle, and only the steps from one run to the next need the rows in order.
+    """
+    offset, length = F.col("msg_offset"), F.col("length")
+    lead = F.try_subtract("message", offset)
+    # A record whose lead does not fit in 64 bits makes a run of its own.
+    numbered = usable_messages(records).dropna(subset="message")
+    keyed = numbered.withColumns({"lead": lead, "alone": F.when(lead.isNull(), F.struct(offset, "message"))})
+    runs = consecutive_runs(bitmap_words(keyed, [*PARTITION, "lead", "alone"], "msg_offset"), "msg_offset", "length")
+
+    first, previous = F.coalesce(offset + F.col("lead"), F.col("alone.message")), F.col("previous.last")
+    run_before = max_before(F.struct(offset, (first + (length - 1)).alias("last")))
     kind = (
         F.when(previous.isNull(), None)
-        .when(message == previous, "repeats")
-        .when(F.try_subtract(message, F.lit(1)) == previous, "in_order")
-        .when(message == 1, "restarts")
-        .when(message > previous, "skips")
+        .when(first == previous, "repeats")
+        .when(F.try_subtract(first, F.lit(1)) == previous, "in_order")
+        .when(first == 1, "restarts")
+        .when(first > previous, "skips")
         .otherwise("backwards")
     )
-    steps = with_running(
-        pinned(numbered), PARTITION, F.col("msg_offset"), {"previous": max_before(F.struct("msg_offset", "message"))}
-    )
+    counts = {name: F.count_if(kind == name) for name in STEP_KINDS}
+    counts["in_order"] += F.sum(length - 1)
     return (
-        steps.withColumn("kind", kind)
+        with_running(runs, PARTITION, offset, {"previous": run_before})
         .groupBy(*PARTITION)
-        .agg(
-            F.count("*").alias("numbered_records"),
-            *[F.count_if(F.col("kind") == name).alias(name) for name in STEP_KINDS],
-        )
+        .agg(F.sum(length).alias("numbered_records"), *[count.alias(name) for name, count in counts.items()])
     )
 
 

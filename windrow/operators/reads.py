@@ -1,8 +1,8 @@
 """What consumers fetched, matched with the records that the fetches returned.
 
 Fetches are never joined to records by range. An offset range can span billions of holes, and any
-number of ranges can cover one record. Instead, the two ends of each fetch are located among the
-partition's records, and the work goes on with those dense indexes.
+number of ranges can cover one record. Instead, the offsets are packed into a bitmap with running
+counts, and only the two ends of each fetch are looked up in it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,23 +12,18 @@ from windrow.functions.times import epoch_millis, millis_between, period_start
 from windrow.functions.wire import utf8_text
 from windrow.operators.decode import usable_messages
 from windrow.operators.offsets import with_payloads
-from windrow.plans.counting import count_records
+from windrow.plans.counting import WORD_BITS, bit_of, bit_total, bitmap_words, bits_below, bits_from, lowest_bit, word_of
 from windrow.plans.lineage import pinned
-from windrow.plans.ordered import Running, min_after, sum_before, with_running
+from windrow.plans.ordered import min_after, sum_before, with_running
 from windrow.plans.ranges import aligned_pieces, expand_range
 from windrow.schemas import PARTITION, POSITION, READER, WINDOW_SECONDS
 
 
 def read_time_reports(records: DataFrame, fetches: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Each group's window reports by the time of reading. A record counts once for each fetch of it."""
-    held_offset = F.when(_holds_record(), F.col("msg_offset"))
-    points = _index_offsets(usable_messages(records), fetches, above=min_after(held_offset))
-    ends = pinned(
-        points.where("is_end").select(*POSITION, "index", F.coalesce(held_offset, "above").alias("next_record"))
-    )
-    first_read = F.struct("fetched_at", "fetch_id", *PARTITION, F.col("next_record").alias("msg_offset"))
+    first_read = F.struct("fetched_at", "fetch_id", *PARTITION, F.col("first_offset").alias("msg_offset"))
     summaries = (
-        _locate(fetches, ends)
+        _locate(fetches, _offset_bitmap(usable_messages(records), fetches))
         .groupBy("group_name", period_start("fetched_at", window_seconds).alias("window_start"))
         .agg(
             F.sum(F.col("until_index") - F.col("from_index")).alias("processed_messages"),
@@ -49,9 +44,9 @@ def read_time_reports(records: DataFrame, fetches: DataFrame, window_seconds: in
 
 def read_audit(records: DataFrame, subscriptions: DataFrame, fetches: DataFrame) -> DataFrame:
     """For each reader, its partition's records that it read once, read again, skipped or has yet to read."""
-    ends = pinned(_index_offsets(records, fetches).where("is_end").select(*POSITION, "index"))
-    edges = (
-        _locate(fetches, ends)
+    bitmap = _offset_bitmap(records, fetches)
+    edges = pinned(
+        _locate(fetches, bitmap)
         .select(*READER, F.stack(F.lit(2), "from_index", F.lit(1), "until_index", F.lit(-1)).alias("index", "step"))
         .groupBy(*READER, "index")
         .agg(F.sum("step").alias("step"))
@@ -70,7 +65,9 @@ def read_audit(records: DataFrame, subscriptions: DataFrame, fetches: DataFrame)
         .agg(read_at_least(1).alias("read"), read_at_least(2).alias("read_again"), F.max(index).alias("reached"))
     )
     return (
-        count_records(records, PARTITION)
+        bitmap.groupBy(*PARTITION)
+        .agg(bit_total().alias("records"))
+        .where(F.col("records") > 0)
         .join(subscriptions, "topic")
         .join(coverage, READER, "left")
         .fillna(0, ["read", "read_again", "reached"])
@@ -85,19 +82,30 @@ def read_audit(records: DataFrame, subscriptions: DataFrame, fetches: DataFrame)
 
 
 def first_read_waits(records: DataFrame, fetches: DataFrame) -> DataFrame:
-    """For each group and record it read, the ``wait_ms`` from arrival to the group's first fetch of it."""
-    points = pinned(_index_offsets(records, fetches))
+    """For each group and record it read, the ``wait_ms`` from arrival to the group's first fetch of it.
+
+    Overlapping fetches are first merged piece by piece, so a record meets only a few of them.
+    """
+    bitmap = _offset_bitmap(records, fetches)
+    start, until, word_start = F.col("from_place"), F.col("until_place"), F.col("word_no") * WORD_BITS
     pieces = (
-        aligned_pieces(_locate(fetches, points.where("is_end")), "from_index", "until_index")
-        .groupBy(*READER, "from_index", "until_index")
+        aligned_pieces(_locate(fetches, bitmap), "from_place", "until_place", WORD_BITS)
+        .groupBy(*READER, "from_place", "until_place")
         .agg(F.min("fetched_at").alias("fetched_at"))
     )
+    by_word = expand_range(pieces, word_of(start), word_of(until - 1) + 1, "word_no").join(
+        bitmap.select(*PARTITION, "word_no", "word"), [*PARTITION, "word_no"]
+    )
+    offset = F.col("msg_offset")
     return (
-        expand_range(pieces, F.col("from_index"), F.col("until_index"), "index")
-        .join(points.where(_holds_record()), [*PARTITION, "index"])
-        .groupBy(*READER, "index", "msg_offset")
+        records.select(*POSITION, "arrived_at")
+        .distinct()
+        .withColumn("word", word_of(offset))
+        .join(by_word, ["word", *PARTITION])
+        .where((word_start + bit_of(offset)).between(start, until - 1))
+        .groupBy(*READER, "word", "msg_offset")
         .agg(millis_between(F.min("arrived_at"), F.min("fetched_at")).alias("wait_ms"))
-        .drop("index")
+        .drop("word")
     )
 
 
@@ -113,31 +121,43 @@ def wait_quantiles(waits: DataFrame, accuracy: int = 2000) -> DataFrame:
     )
 
 
-def _holds_record() -> Column:
-    return F.isnotnull("arrived_at")
+def _offset_bitmap(records: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The words of each partition's offsets, with an empty word wherever a fetch ends outside them.
 
-
-def _index_offsets(records: DataFrame, fetches: DataFrame, **more: Running) -> DataFrame:
-    """One row per offset that holds a record or ``is_end`` of a fetch; ``index`` counts the records below."""
-    held = records.select(*POSITION, "arrived_at", F.lit(False).alias("is_end"))
-    ends = fetches.select(
-        *PARTITION, F.explode(F.array("from_offset", "until_offset")).alias("msg_offset"), F.lit(True).alias("is_end")
-    )
-    points = (
-        held.unionByName(ends, allowMissingColumns=True)
-        .groupBy(*POSITION)
-        .agg(F.max("arrived_at").alias("arrived_at"), F.max("is_end").alias("is_end"))
-    )
-    results = {"index": sum_before(_holds_record().cast("long")), **more}
-    return with_running(points, PARTITION, F.col("msg_offset"), results)
-
-
-def _locate(fetches: DataFrame, ends: DataFrame) -> DataFrame:
-    """The fetches that returned something, with ``from_index``, ``until_index`` and their start's columns."""
-    starts = ends.withColumnsRenamed({"msg_offset": "from_offset", "index": "from_index"})
-    stops = ends.select(*PARTITION, F.col("msg_offset").alias("until_offset"), F.col("index").alias("until_index"))
-    return (
-        fetches.join(starts, [*PARTITION, "from_offset"])
-        .join(stops, [*PARTITION, "until_offset"])
-        .where(F.col("from_index") < F.col("until_index"))
+    Each word has its ``word_no`` in the partition, the ``records_before`` it and the ``next_record`` after it.
+    """
+    bits = F.col("bits")
+    ends = F.explode(F.array(word_of(F.col("from_offset")), word_of(F.col("until_offset"))))
+    words = (
+        bitmap_words(records, PARTITION, "msg_offset")
+        .unionByName(fetches.select(*PARTITION, ends.alias("word"), F.lit(0).alias("bits")))
+        .groupBy(*PARTITION, "word")
+        .agg(F.bit_or(bits).alias("bits"))
     )
+    results = {
+        "word_no": sum_before(F.lit(1)),
+        "records_before": sum_before(F.bit_count(bits)),
+        "next_record": min_after(F.col("word") * WORD_BITS + lowest_bit(bits)),
+    }
+    return pinned(with_running(words, PARTITION, F.col("word"), results))
+
+
+def _locate(fetches: DataFrame, bitmap: DataFrame) -> DataFrame:
+    """The fetches that returned something, with the ``first_offset`` they returned and both ends restated.
+
+    An end's ``_index`` is the number of records below it. Its ``_place`` is its bit in the bitmap, where
+    wide holes take no room.
+    """
+    bits = F.col("bits")
+    for end in ("until", "from"):
+        offset = F.col(f"{end}_offset")
+        found = {
+            f"{end}_index": F.col("records_before") + F.bit_count(bits_below(bits, offset)),
+            f"{end}_place": F.col("word_no") * WORD_BITS + bit_of(offset),
+        }
+        if end == "from":
+            in_word = F.col("word") * WORD_BITS + lowest_bit(bits_from(bits, offset))
+            found["first_offset"] = F.coalesce(in_word, "next_record")
+        joined = fetches.withColumn("word", word_of(offset)).join(bitmap, ["word", *PARTITION])
+        fetches = joined.withColumns(found).select(*fetches.columns, *found)
+    return fetches.where(F.col("from_index") < F.col("until_index"))

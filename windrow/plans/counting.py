@@ -1,4 +1,4 @@
-"""Exact distinct counts of numbers that lie close together, such as offsets."""
+"""Sets of numbers that lie close together, such as offsets, packed into bitmaps before they are shuffled."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from windrow.schemas import PARTITION
 
+WORD_BITS = 64
+
 
 def word_of(number: Column) -> Column:
     """Which 64-bit word of a bitmap holds a number."""
@@ -14,13 +16,28 @@ def word_of(number: Column) -> Column:
 
 
 def bit_of(number: Column) -> Column:
-    """A word in which only this number's bit is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    """Which bit of its word stands for a number."""
+    return number.bitwiseAND(WORD_BITS - 1).cast("int")
+
+
+def bits_from(bits: Column, number: Column) -> Column:
+    """What is left of a number's word without the lower numbers."""
+    return bits.bitwiseAND(_shifted(-1, number))
+
+
+def bits_below(bits: Column, number: Column) -> Column:
+    """The lower numbers in a number's word."""
+    return bits.bitwiseXOR(bits_from(bits, number))
 
 
-def bits_from(number: Column) -> Column:
-    """A word in which this number's bit and all higher ones are set."""
-    return F.call_function("shiftleft", F.lit(-1).cast("long"), number.bitwiseAND(63).cast("int"))
+def lowest_bit(bits: Column) -> Column:
+    """Which is the lowest set bit of a word; null if there is none."""
+    top_only = bits == -(1 << (WORD_BITS - 1))
+    return F.when(top_only, WORD_BITS - 1).when(bits != 0, F.bit_count(F.bitwise_not(bits).bitwiseAND(bits - 1)))
+
+
+def _shifted(pattern: int, number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(pattern).cast("long"), bit_of(number))
 
 
 def bitmap_words(rows: DataFrame, keys: Sequence[str], number: str, *aggregates: Column) -> DataFrame:
@@ -31,7 +48,7 @@ def bitmap_words(rows: DataFrame, keys: Sequence[str], number: str, *aggregates:
     """
     value = F.col(number)
     return rows.groupBy(*keys, word_of(value).alias("word")).agg(
-        F.bit_or(bit_of(value)).alias("bits"), *aggregates
+        F.bit_or(_shifted(1, value)).alias("bits"), *aggregates
     )
 
 
@@ -40,6 +57,20 @@ def bit_total(bits: Column | str = "bits") -> Column:
     return F.zeroifnull(F.sum(F.bit_count(bits)))
 
 
+def consecutive_runs(words: DataFrame, first: str, length: str) -> DataFrame:
+    """Unpack each word into its runs of consecutive numbers, given by their ``first`` and their ``length``."""
+    bits, bit = F.col("bits"), F.col("_bit")
+    run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    next_gap = lowest_bit(F.bitwise_not(F.call_function("shiftrightunsigned", bits, bit)))
+    return (
+        words.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where(F.getbit(run_starts, bit) == 1)
+        .withColumn(first, F.col("word") * WORD_BITS + bit)
+        .withColumn(length, F.coalesce(next_gap, F.lit(WORD_BITS)).cast("long"))
+        .drop("word", "bits", "_bit")
+    )
+
+
 def count_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of ``records`` per key, with repeated rows counted once."""
     words = bitmap_words(records, list(dict.fromkeys([*keys, *PARTITION])), "msg_offset")

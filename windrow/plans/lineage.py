@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from windrow.sources.folders import shared_root
+from windrow.sources.folders import scratch_folder, shared_root
 
 
 def pinned(rows: DataFrame) -> DataFrame:
@@ -25,10 +25,7 @@ def written(rows: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the actions inside the block. What an executor loses is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows as a shared table for the length of the block. Streams use this, to leave nothing behind."""
+    with scratch_folder(rows.sparkSession, "staged") as folder:
+        yield written(rows, f"{folder}/rows")

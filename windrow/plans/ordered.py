@@ -32,28 +32,28 @@ class Running:
 
     value: Column
     aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
     later: bool = False
+    default: int | None = None
 
 
 def sum_before(value: Column) -> Running:
     """The sum over earlier rows, 0 if there are none."""
-    return Running(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
+    return Running(value, F.sum, default=0)
 
 
 def max_before(value: Column) -> Running:
     """The greatest value in earlier rows. For a struct that starts with the position: the previous row."""
-    return Running(value, F.max, F.greatest)
+    return Running(value, F.max)
 
 
 def min_before(value: Column) -> Running:
     """The least value in earlier rows."""
-    return Running(value, F.min, F.least)
+    return Running(value, F.min)
 
 
 def min_after(value: Column) -> Running:
     """The least value in later rows."""
-    return Running(value, F.min, F.least, later=True)
+    return Running(value, F.min, later=True)
 
 
 def with_running(
@@ -67,43 +67,41 @@ def with_running(
     """Add running aggregates along a whole-number ``position``, leaving out each row's own value.
 
     The columns in ``ties`` order rows at the same position. Those rows meet in one task, so aggregate
-    copies first. Keys and positions must not be null.
+    copies first. Positions must not be null. ``rows`` is read twice: for the blocks' totals, and in full.
     """
-    if not block_bits:
-        return rows.withColumns(_over_windows(keys, position, results, ties))
-
-    block = f"_block{len(block_bits)}"
-    carry = {name: f"{block}_{name}" for name in results}
-    rows = rows.withColumn(block, F.shiftright(position, block_bits[0]))
+    valued = rows.withColumns({"_position": position} | {name: result.value for name, result in results.items()})
+    defaults = {name: F.coalesce(name, F.lit(result.default)) for name, result in results.items()}
+    return _accumulate(valued, keys, results, ties, block_bits).withColumns(defaults).drop("_position")
 
-    totals = rows.groupBy(*keys, block).agg(
-        *[result.aggregate(result.value).alias(f"{carry[name]}_total") for name, result in results.items()]
-    )
-    over_totals = {
-        carry[name]: replace(result, value=F.col(f"{carry[name]}_total")) for name, result in results.items()
-    }
-    carried = with_running(totals, keys, F.col(block), over_totals, block_bits=block_bits[1:])
 
-    return (
-        rows.withColumns(_over_windows([*keys, block], position, results, ties))
-        .join(carried.select(*keys, block, *carry.values()), [*keys, block])
-        .withColumns({name: result.combine(F.col(name), F.col(carry[name])) for name, result in results.items()})
-        .drop(block, *carry.values())
+def _accumulate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    results: Mapping[str, Running],
+    ties: Sequence[str],
+    block_bits: Sequence[int],
+) -> DataFrame:
+    """Replace each result column by its aggregate over the rows before, or after, ``_position``."""
+    if not block_bits:
+        preceding = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = preceding.orderBy("_position", *ties)
+        # Spark recomputes a frame that reaches to the end for every row, so sort backwards instead.
+        later = preceding.orderBy(F.desc_nulls_first("_position"), *map(F.desc, ties))
+        return rows.withColumns(
+            {
+                name: result.aggregate(F.col(name)).over(later if result.later else earlier)
+                for name, result in results.items()
+            }
+        )
+
+    block = F.shiftright("_position", block_bits[0])
+    totals = rows.groupBy(*keys, block.alias("_position")).agg(
+        *[result.aggregate(F.col(name)).alias(name) for name, result in results.items()]
     )
-
-
-def _over_windows(
-    keys: Sequence[str], position: Column, results: Mapping[str, Running], ties: Sequence[str]
-) -> dict[str, Column]:
-    order = [position, *map(F.col, ties)]
-    preceding = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = preceding.orderBy(*order)
-    # Spark recomputes a frame that reaches to the end for every row, so sort backwards instead.
-    later = preceding.orderBy(*[column.desc() for column in order])
-    return {
-        name: result.aggregate(result.value).over(later if result.later else earlier)
-        for name, result in results.items()
-    }
+    # What the other blocks contribute enters each block as one more row, which sorts first.
+    carried = _accumulate(totals, keys, results, (), block_bits[1:]).withColumnRenamed("_position", "_block")
+    blocks = rows.withColumn("_block", block).unionByName(carried, allowMissingColumns=True)
+    return _accumulate(blocks, [*keys, "_block"], results, ties, ()).dropna(subset="_position").drop("_block")
 
 
 def with_trailing(

@@ -1,59 +1,72 @@
 """Half-open ranges of whole numbers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.numbers import ceil_div, floor_div
 from windrow.session import task_count
 
-_CHUNK = 1 << 13
 _STRETCH = 1 << 28
+_CHUNK = 1 << 14
+# Sorted chunks are dealt out by their count, so they must be small for short and long ranges to weigh alike.
+_SORTED_CHUNK = 1 << 8
 
 
-def _steps(start: Column, until: Column, step: int) -> Column:
-    return F.explode(F.sequence(start, until - 1, F.lit(step).cast("long")))
-
-
-def expand_range(rows: DataFrame, start: Column, until: Column, name: str) -> DataFrame:
+def expand_range(
+    rows: DataFrame, start: Column, until: Column, name: str, sorted_by: Sequence[str] = ()
+) -> DataFrame:
     """Repeat each row for every number ``name`` from ``start`` up to, but without, ``until``.
 
     Ranges are cut into chunks that are dealt out to the tasks before they are expanded, so one huge
-    range is shared by the whole cluster and only one row per chunk is shuffled.
+    range is shared by the whole cluster and only one row per chunk is shuffled. With ``sorted_by`` each
+    task gets an unbroken stretch in the order of those columns and the number, which makes for few files.
     """
-    stretch, chunk = F.col("_stretch"), F.col("_chunk")
-    return (
-        rows.where(start < until)
-        .withColumn("_stretch", _steps(start.cast("long"), until, _STRETCH))
-        .withColumn("_chunk", _steps(stretch, F.least(until, stretch + _STRETCH), _CHUNK))
-        .repartition(task_count(rows.sparkSession), *rows.columns, "_chunk")
-        .withColumn(name, _steps(chunk, F.least(until, chunk + _CHUNK), 1))
-        .drop("_stretch", "_chunk")
-    )
+    tasks = task_count(rows.sparkSession)
+    ranges = rows.where(start < until).withColumns({name: start.cast("long"), "_until": until})
+    chunks = _split(_split(ranges, name, _STRETCH), name, _CHUNK).repartition(tasks, *rows.columns, name)
+    if sorted_by:
+        chunks = _split(chunks, name, _SORTED_CHUNK).repartitionByRange(tasks, *sorted_by, name)
+        chunks = chunks.sortWithinPartitions(*sorted_by, name)
+    return _split(chunks, name, 1).drop("_until")
+
 
+def _split(ranges: DataFrame, start: str, length: int) -> DataFrame:
+    starts = F.explode(F.sequence(start, F.col("_until") - 1, F.lit(length).cast("long")))
+    return ranges.withColumn(start, starts).withColumn("_until", F.least("_until", F.col(start) + length))
 
-def aligned_pieces(rows: DataFrame, start: str, until: str) -> DataFrame:
-    """Replace each range of non-negative numbers by pieces of 2**k numbers that start at a multiple of 2**k.
 
-    A range has at most two pieces of each length. Pieces of one length are equal or disjoint, so after
-    aggregating equal pieces a number lies in at most one per length, however many ranges overlapped.
+def aligned_pieces(rows: DataFrame, start: str, until: str, unit: int) -> DataFrame:
+    """Cut each range of non-negative numbers into pieces that overlapping ranges have in common.
+
+    A piece lies within one ``unit``, or else is 2**k units long and starts at a multiple of that. A range
+    has at most two pieces of each kind. After aggregating equal pieces, the pieces around any number are
+    therefore bounded, however many ranges covered it.
     """
+    first, last = F.col(start), F.col(until)
+    # The units strictly between those that hold the first and the last number.
+    inner_start, inner_until = floor_div(first, unit) + 1, floor_div(last - 1, unit)
+    head = F.array(first, F.least(last, inner_start * unit))
+    tail = F.when(inner_start <= inner_until, F.array(inner_until * unit, last))
+
     level = F.col("_level")
-    levels = F.sequence(F.lit(0), F.length(F.bin(F.col(until) - F.col(start))) - 1)
-    low = -F.call_function("shiftright", -F.col(start), level)
-    high = F.call_function("shiftright", F.col(until), level)
-    # Whole pieces pair up into the next length, except for one left over at either end.
-    left_over = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1))
-    piece = F.col("_piece")
+    units = F.call_function("shiftleft", F.lit(1).cast("long"), level)
+    low, high = ceil_div(inner_start, units), floor_div(inner_until, units)
+
+    def left_over(is_odd: Column, piece: Column) -> Column:
+        # Whole pieces pair up into the next length, except for one at either end.
+        return F.when((low < high) & is_odd, F.array(piece * units * unit, (piece + 1) * units * unit))
+
+    top_level = F.when(inner_start < inner_until, F.length(F.bin(inner_until - inner_start)) - 1).otherwise(-1)
+    pieces = F.when(level < 0, F.array(head, tail)).otherwise(
+        F.array(left_over(low % 2 == 1, low), left_over(high % 2 == 1, high - 1))
+    )
     return (
-        rows.where(F.col(start) < F.col(until))
-        .withColumn("_level", F.explode(levels))
-        .where(low < high)
-        .withColumn("_piece", F.explode(left_over))
-        .where(piece.isNotNull())
-        .withColumns(
-            {
-                start: F.call_function("shiftleft", piece, level),
-                until: F.call_function("shiftleft", piece + 1, level),
-            }
-        )
+        rows.where(first < last)
+        .withColumn("_level", F.explode(F.sequence(F.lit(-1), top_level)))
+        .withColumn("_piece", F.explode(pieces))
+        .where(F.isnotnull("_piece"))
+        .withColumns({start: F.col("_piece")[0], until: F.col("_piece")[1]})
         .drop("_level", "_piece")
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from windrow.plans.lineage import cached
+from windrow.plans.lineage import staged
 from windrow.sources import folders
 from windrow.sources.batch_log import BatchLog
 from windrow.sources.tables import empty_table
@@ -39,7 +39,7 @@ class MergedTable:
         newest = self._versions.last_batch()
         if newest is not None and version < newest:
             raise ValueError(f"version {version} comes too late: the table is at version {newest}")
-        with cached(changes):
+        with staged(changes) as changes:
             touched = [row[0] for row in changes.select(self._segment).distinct().collect()]
             current = self._current_segments()
             stored = self._read(current[segment] for segment in touched if segment in current)

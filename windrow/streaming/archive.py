@@ -1,11 +1,15 @@
-"""Durable copies of the topics, raw or decoded, that hold each record once."""
+"""Durable copies of the topics, raw or decoded, that hold each record once.
 
-from pyspark.sql import DataFrame, SparkSession
+Each batch appends only the positions that the copy lacks. That is idempotent, and it finds a repeat
+however long ago its first copy came, without any state that grows with the stream.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.functions.times import utc_time
 from windrow.operators.decode import unusable_records, usable_messages
-from windrow.operators.offsets import not_yet_stored
-from windrow.plans.lineage import pinned
+from windrow.operators.offsets import distinct_records
 from windrow.schemas import POSITION, QUARANTINE_SCHEMA
 from windrow.sources.tables import read_stored
 from windrow.sources.topics import TOPIC_DIR, TopicFolder, topic_dir
@@ -26,22 +30,22 @@ class Mirror(MicroBatchJob):
         self.copy = TopicFolder(spark, f"{folder}/topics")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.copy.append(not_yet_stored(batch, self.copy.read()))
+        self.copy.append(_missing_from(self.copy.read().where(_during(batch)), batch))
 
 
 class Archive(MicroBatchJob):
     """Lands usable records in a message table, laid out by topic and hour, and the others in quarantine."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.messages().unionByName(self.quarantined(), allowMissingColumns=True)
-        fresh = pinned(not_yet_stored(batch, stored))
-        messages = usable_messages(fresh).select(
-            *_MESSAGE_COLUMNS,
-            topic_dir(F.col("topic")).alias(TOPIC_DIR),
-            F.replace(F.substring_index(F.col("arrived_at").cast("string"), ":", 1), F.lit(" "), F.lit("T")).alias("hour"),
-        )
-        messages.write.mode("append").partitionBy(TOPIC_DIR, "hour").parquet(f"{self.folder}/messages")
-        unusable_records(fresh).write.mode("append").parquet(f"{self.folder}/quarantine")
+        nearby = _during(batch)
+        # The text of a ``timestamp_ntz`` does not pass through the session's time zone.
+        hour = F.replace(F.substring_index(F.col("arrived_at").cast("string"), ":", 1), F.lit(" "), F.lit("T"))
+        messages = _missing_from(self.messages().where(nearby), usable_messages(batch).select(*_MESSAGE_COLUMNS))
+        laid_out = messages.withColumns({TOPIC_DIR: topic_dir(F.col("topic")), "hour": hour})
+        laid_out.write.mode("append").partitionBy(TOPIC_DIR, "hour").parquet(f"{self.folder}/messages")
+
+        unusable = _missing_from(self.quarantined().where(nearby), unusable_records(batch))
+        unusable.write.mode("append").parquet(f"{self.folder}/quarantine")
 
     def messages(self) -> DataFrame:
         """The message table."""
@@ -50,3 +54,15 @@ class Archive(MicroBatchJob):
     def quarantined(self) -> DataFrame:
         """The quarantine table: original bytes, position and status."""
         return read_stored(self.spark, f"{self.folder}/quarantine", QUARANTINE_SCHEMA)
+
+
+def _during(batch: DataFrame) -> Column:
+    """Copies share their arrival time, so only the batch's stretch of a stored table has to be read."""
+    earliest, latest = batch.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+    if earliest is None:
+        return F.lit(False)
+    return F.col("arrived_at").between(utc_time(earliest), utc_time(latest))
+
+
+def _missing_from(stored: DataFrame, records: DataFrame) -> DataFrame:
+    return distinct_records(records).join(stored.select(*POSITION), POSITION, "left_anti")

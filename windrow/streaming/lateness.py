@@ -1,12 +1,14 @@
 """Closing windows per partition, with a side output for the records that come too late."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.operators.offsets import distinct_records, is_late, with_lateness
-from windrow.plans.lineage import pinned
+from windrow.functions.times import period_start
+from windrow.operators.offsets import arrival_runs, distinct_records, is_late, with_lateness
 from windrow.plans.lookups import join_lookup
-from windrow.schemas import PARTITION, POSITION, RECORD_SCHEMA, WINDOW_SECONDS
+from windrow.schemas import PARTITION, RECORD_SCHEMA, WINDOW_SECONDS
 from windrow.streaming.base import MicroBatchJob
 
 
@@ -24,37 +26,47 @@ class LateRouter(MicroBatchJob):
         super().__init__(spark, folder)
         self.grace_seconds = grace_seconds
         self.window_seconds = window_seconds
-        self._marks = self._log("marks", "topic string, partition_id long, msg_offset long, arrived_at timestamp_ntz")
         self._late = self._log("late", RECORD_SCHEMA)
-        self._counts = self._log(
-            "counts", "topic string, window_start timestamp_ntz, on_time_records long, late_records long"
+        self._windows = self._log(
+            "windows",
+            "topic string, partition_id long, window_start timestamp_ntz, on_time_records long, "
+            "late_records long, late_from long, msg_offset long, arrived_at timestamp_ntz",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A mark stands in for all earlier records, and absorbs a copy of the last of them.
-        stamps = (
-            batch.select(*POSITION, "arrived_at", F.lit(False).alias("is_mark"))
-            .unionByName(self._marks.read(batch_id - 1).withColumn("is_mark", F.lit(True)))
-            .groupBy(*POSITION)
-            .agg(F.max("arrived_at").alias("arrived_at"), F.max("is_mark").alias("is_mark"))
-        )
-        judged = pinned(with_lateness(stamps, self.window_seconds))
-        fresh, late = judged.where(~F.col("is_mark")), is_late(self.grace_seconds)
+        offset = F.col("msg_offset")
+        highest = [F.max(name).alias(name) for name in ("msg_offset", "arrived_at")]
+        marks = self._windows.read(batch_id - 1).groupBy(*PARTITION).agg(*highest)
+        marked = join_lookup(batch, marks.select(*PARTITION, offset.alias("seen")), PARTITION, "left")
+        fresh = marked.where(F.isnull("seen") | (offset > F.col("seen")))
 
-        counts = fresh.groupBy("topic", "window_start").agg(
-            F.count_if(~late).alias("on_time_records"), F.count_if(late).alias("late_records")
+        # A mark stands in for all earlier batches, as a run without records.
+        runs = arrival_runs(fresh, math.gcd(self.window_seconds, self.grace_seconds))
+        runs = runs.unionByName(marks.withColumn("records", F.lit(0)))
+        late, held = is_late(self.grace_seconds), F.col("records")
+        per_window = (
+            with_lateness(runs, self.window_seconds)
+            .groupBy(*PARTITION, "window_start")
+            .agg(
+                F.sum(F.when(late, 0).otherwise(held)).alias("on_time_records"),
+                F.sum(F.when(late, held).otherwise(0)).alias("late_records"),
+                F.min(F.when(late, offset)).alias("late_from"),
+                F.max(offset + F.greatest(held - 1, F.lit(0))).alias("msg_offset"),
+                F.max("arrived_at").alias("arrived_at"),
+            )
         )
-        missed = join_lookup(batch, fresh.where(late).select(*POSITION), POSITION, "left_semi")
-        marks = judged.groupBy(*PARTITION).agg(
-            F.max("msg_offset").alias("msg_offset"), F.max("arrived_at").alias("arrived_at")
-        )
-        self._counts.commit(batch_id, counts)
+        self._windows.commit(batch_id, per_window)
+        windows = self._windows.read(batch_id)
+
+        # A closed window stays closed, so one offset per window tells all its late records.
+        closed = windows.select(*PARTITION, "window_start", "late_from").dropna()
+        windowed = fresh.withColumn("window_start", period_start("arrived_at", self.window_seconds))
+        missed = join_lookup(windowed, closed, [*PARTITION, "window_start"]).where(offset >= F.col("late_from"))
         self._late.commit(batch_id, distinct_records(missed))
-        self._marks.commit(batch_id, marks)
 
     def counts(self) -> DataFrame:
         """On-time and late records per topic and window."""
-        windows = self._counts.read_all().groupBy("topic", "window_start")
+        windows = self._windows.read_all().groupBy("topic", "window_start")
         return windows.agg(*[F.sum(name).alias(name) for name in ("on_time_records", "late_records")])
 
     def late_records(self) -> DataFrame:

@@ -49,13 +49,8 @@ class PacedProducer(MicroBatchJob):
         if first is None or first >= self.planned or self._progress.has(batch_id):
             return
         ticket_zero = F.col("from_offset") - F.col("first_ticket")
-        due = self.runs.withColumns(
-            {
-                "due_from": F.greatest("from_offset", ticket_zero + first),
-                "due_until": F.least("until_offset", ticket_zero + last + 1),
-            }
-        )
-        records = run_records(due, "due_from", "due_until")
+        start, until = F.greatest("from_offset", ticket_zero + first), F.least("until_offset", ticket_zero + last + 1)
+        records = run_records(self.runs, start, until)
         if not folders.make_marker(self.spark, f"{self.folder}/begun/{batch_id}"):
             # An earlier try at this batch broke off, and may have published part of it.
             records = records.join(self.topics.read(), POSITION, "left_anti")

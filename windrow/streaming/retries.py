@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import period_number, seconds
 from windrow.operators.decode import usable_messages
-from windrow.plans.lineage import pinned
+from windrow.plans.lineage import staged
 from windrow.schemas import IDENTITY
 from windrow.streaming.base import MicroBatchJob
 
@@ -34,7 +34,7 @@ class RetryFilter(MicroBatchJob):
         place = F.when(F.isnull("message"), F.concat_ws(":", "partition_id", "msg_offset"))
         # Within a period no longer than the gap only the first copy can be kept, so a storm of copies
         # shrinks to one row per period before the shuffle. Remembered copies have no offset and sort first.
-        periods = pinned(
+        per_period = (
             usable_messages(batch)
             .withColumn("unnumbered_at", place)
             .unionByName(self._recent.read(batch_id - 1), allowMissingColumns=True)
@@ -47,14 +47,15 @@ class RetryFilter(MicroBatchJob):
 
         gap = seconds(self.retry_seconds)
         previous = F.lag("latest").over(Window.partitionBy(*_KEY).orderBy("period"))
-        kept = (
-            periods.select(*IDENTITY, "earliest.*", previous.alias("previous"))
-            .where(F.isnull("previous") | (F.col("arrived_at") > F.col("previous") + gap))
-            .where(F.isnotnull("msg_offset"))
-        )
-        recent = periods.where(F.col("latest") >= periods.agg(F.max("latest")).scalar() - gap)
-        self._kept.commit(batch_id, kept)
-        self._recent.commit(batch_id, recent.withColumnRenamed("latest", "arrived_at"))
+        with staged(per_period) as periods:
+            kept = (
+                periods.select(*IDENTITY, "earliest.*", previous.alias("previous"))
+                .where(F.isnull("previous") | (F.col("arrived_at") > F.col("previous") + gap))
+                .where(F.isnotnull("msg_offset"))
+            )
+            recent = periods.where(F.col("latest") >= periods.agg(F.max("latest")).scalar() - gap)
+            self._kept.commit(batch_id, kept)
+            self._recent.commit(batch_id, recent.withColumnRenamed("latest", "arrived_at"))
 
     def kept(self) -> DataFrame:
         """The records kept so far, decoded."""

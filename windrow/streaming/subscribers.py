@@ -1,5 +1,7 @@
 """Reading on behalf of consumer groups, each from its own offsets. One pass serves all groups."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from windrow.functions.times import utc_now
 from windrow.operators.decode import usable_messages
 from windrow.operators.groups import subscribed_records, tail_offsets
+from windrow.operators.offsets import offset_bounds
 from windrow.operators.windows import SUMMARY_FIELDS, merged_summary, summarize_windows, window_reports
 from windrow.plans.lookups import Lookup, join_lookup
 from windrow.schemas import PARTITION, READER, RECORD_SCHEMA, TABLE_SCHEMAS, WINDOW_SECONDS
@@ -16,23 +19,34 @@ from windrow.sources.tables import read_stored
 from windrow.streaming.base import MicroBatchJob, StreamJob
 from windrow.streaming.replay import even_cuts, in_offset_order, replay
 
-_OFFSETS_SCHEMA = "group_name string, topic string, partition_id long, next_offset long"
 _DELIVERY_SCHEMA = StructType([StructField("group_name", StringType()), *RECORD_SCHEMA])
 
 
+def after_backlog(stream: DataFrame, backlog: DataFrame, folder: str) -> DataFrame:
+    """A stream without ``backlog``, the records that its topics hold at the time of subscribing.
+
+    The first call saves the start offsets in ``folder``. Later calls use the saved ones, so a restart
+    does not skip what arrived in the meantime.
+    """
+    ends = offset_bounds(backlog).select(*PARTITION, F.col("end_offset").alias("next_offset"))
+    return _from_saved_starts(stream, ends, PARTITION, folder)
+
+
 def from_tail(stream: DataFrame, backlog: DataFrame, subscriptions: DataFrame, folder: str) -> DataFrame:
-    """A stream's records past each subscription's tail, once for every group, with its ``group_name``.
+    """:func:`after_backlog` for many subscriptions, each with the tail as it stood at its ``subscribed_at``.
 
-    ``backlog`` is what the topics hold at the time of subscribing. The first call finds the start offsets
-    in it and saves them in ``folder``. Later calls use the saved ones, so a restart skips nothing new.
+    A record comes once for every group that gets it, with the ``group_name``.
     """
-    starts = BatchLog(stream.sparkSession, f"{folder}/start_offsets", _OFFSETS_SCHEMA)
-    if not starts.has(0):
-        starts.commit(0, tail_offsets(backlog, subscriptions))
     subscribed = join_lookup(stream, subscriptions.select("group_name", "topic"), ["topic"])
+    return _from_saved_starts(subscribed, tail_offsets(backlog, subscriptions), READER, folder)
+
+
+def _from_saved_starts(stream: DataFrame, starts: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+    saved = BatchLog(stream.sparkSession, f"{folder}/start_offsets", starts.schema)
+    saved.commit(0, starts)
     # A partition without a start had no records yet, and is read from its beginning.
     wanted = F.isnull("next_offset") | (F.col("msg_offset") >= F.col("next_offset"))
-    return join_lookup(subscribed, starts.read(0), READER, "left").where(wanted).drop("next_offset")
+    return join_lookup(stream, saved.read(0), keys, "left").where(wanted).drop("next_offset")
 
 
 def play_from_tail(records: DataFrame, subscriptions: DataFrame, job: StreamJob) -> None:
