@@ -6,6 +6,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from windrow.jobs.sql import with_shared_views
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BLOB": "binary",
@@ -25,6 +27,12 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement, which may use the shared views."""
+    with open_tables(data_dir) as tables:
+        return tables.sql(with_shared_views(sql)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Columns, types and rows must be equal; doubles may differ in their last digits."""
     with open_tables(data_dir) as tables:

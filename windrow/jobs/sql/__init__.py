@@ -13,5 +13,13 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """A job's statement, ready to run over views that are named like the input tables."""
-    shared, own = (files(__name__).joinpath(f"{part}.sql").read_text("utf-8") for part in (_SHARED, name))
-    return f"{shared}SELECT * FROM (\n{own})"
+    return with_shared_views(_text(name))
+
+
+def with_shared_views(sql: str) -> str:
+    """Put the definitions of the shared views in front of a statement."""
+    return f"{_text(_SHARED)}SELECT * FROM (\n{sql}\n)"
+
+
+def _text(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text("utf-8")

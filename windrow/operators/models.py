@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from windrow.functions.times import from_period_number, utc_time
@@ -15,9 +15,14 @@ from windrow.plans.lineage import pinned
 from windrow.plans.ordered import with_trailing
 from windrow.plans.ranges import expand_range
 
-# A topic's level is its mean over this many minutes; the shorter spans tell how it departs from that.
+# A topic's level is its median over this many minutes.
 _LEVEL_MINUTES = 60
-_RECENT_MINUTES = (1, 3, 7, 15)
+# How it lately departed from that: the last minute, and a low and a high percentile of some longer spans.
+_RECENT = {"last": (1, 0.5)} | {
+    f"{side}_{minutes}": (minutes, fraction)
+    for minutes in (3, 7, 15)
+    for side, fraction in (("low", 0.35), ("high", 0.65))
+}
 
 
 def predict_costs(reports: DataFrame, runs: DataFrame, train_before: datetime | str) -> DataFrame:
@@ -61,15 +66,17 @@ def forecast_traffic(records: DataFrame, train_before: datetime | str) -> DataFr
     """Fit on the minutes before a time, and add ``predicted_records`` to each topic's later minutes.
 
     One autoregression serves all topics. It predicts how far a minute departs from the topic's level,
-    given how far the medians of the last few minutes did. Logarithms make it fit topics of any size, and
-    medians keep one burst from lifting the forecasts after it.
+    given how far the last few minutes did. Logarithms make it fit topics of any size, and
+    percentiles keep one burst from lifting the forecasts after it.
     """
     size = F.log1p("records")
 
-    def history(past) -> dict[str, Column]:
-        level = F.avg(size).over(past.rowsBetween(-_LEVEL_MINUTES, -1))
-        recent = {f"recent_{span}": F.percentile(size, 0.5).over(past.rowsBetween(-span, -1)) for span in _RECENT_MINUTES}
-        return {"level": level} | {name: median - level for name, median in recent.items()}
+    def history(past: WindowSpec) -> dict[str, Column]:
+        def percentile(minutes: int, fraction: float) -> Column:
+            return F.percentile(size, fraction).over(past.rowsBetween(-minutes, -1))
+
+        level = percentile(_LEVEL_MINUTES, 0.5)
+        return {"level": level} | {name: percentile(*which) - level for name, which in _RECENT.items()}
 
     minutes = _every_minute(records).withColumn("minute_start", from_period_number("period", 60))
     examples = pinned(
@@ -78,7 +85,7 @@ def forecast_traffic(records: DataFrame, train_before: datetime | str) -> DataFr
         .withColumn("is_training", F.col("minute_start") < utc_time(train_before))
     )
     stages = [
-        VectorAssembler(inputCols=[f"recent_{span}" for span in _RECENT_MINUTES], outputCol="features"),
+        VectorAssembler(inputCols=list(_RECENT), outputCol="features"),
         LinearRegression(solver="normal", regParam=0.01, fitIntercept=False),
     ]
     # A topic teaches nothing until it has begun, so its later records cannot change the model.

@@ -1,8 +1,8 @@
 """The consumers that report on every window, by arrival time or by their own clock."""
 
-import time
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,9 +126,9 @@ class WallClockConsumer(Consumer):
         return self._issued.read_all()
 
     def _issue(self, batch: DataFrame, batch_id: int) -> None:
-        taken_at, started = datetime.now(timezone.utc), time.monotonic()
+        taken_at, started = datetime.now(timezone.utc), monotonic()
         summarized = pinned(self._messages(batch).agg(*summary()))
-        elapsed_ms = int((time.monotonic() - started) * 1000)
+        elapsed_ms = int((monotonic() - started) * 1000)
 
         report = summarized.where(F.col("processed_messages") > 0).select(
             utc_time(taken_at).alias("window_start"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from windrow.functions.times import millis_between, period_number, seconds, utc_time
 from windrow.operators.decode import usable_messages
 from windrow.operators.delivery import CLOCK_ERROR_SECONDS, identified, unmatched_sends
-from windrow.plans.lineage import pinned
+from windrow.plans.lookups import join_lookup
 from windrow.plans.ordered import PERIOD_BLOCKS, max_before, with_running
 from windrow.schemas import IDENTITY, PARTITION, TABLE_SCHEMAS, WINDOW_SECONDS
 from windrow.streaming.base import MicroBatchJob
@@ -39,8 +39,8 @@ class BatchMonitor(MicroBatchJob):
 class StallMonitor(MicroBatchJob):
     """Raises an alert when a partition is silent for ``silence_seconds``, and completes it when it resumes.
 
-    The clock is the latest arrival on any partition. Batches must come in arrival order. Between them
-    only each partition's last arrival is remembered.
+    The clock is the latest arrival on any partition. Between batches only each partition's last arrival
+    is remembered, and a record stamped before that is passed over.
     """
 
     def __init__(self, spark: SparkSession, folder: str, silence_seconds: int = 60):
@@ -53,19 +53,21 @@ class StallMonitor(MicroBatchJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        arrived_at, last_seen = F.col("arrived_at"), self._last_seen.read(batch_id - 1)
+        arrivals = batch.select(*PARTITION, arrived_at).unionByName(last_seen)
+        self._last_seen.commit(batch_id, arrivals.groupBy(*PARTITION).agg(F.max(arrived_at).alias("arrived_at")))
+        ongoing = self._last_seen.read(batch_id).withColumnRenamed("arrived_at", "silent_since")
+
         # No stall fits inside a period of its own length, so each period's first and last arrival suffice.
-        periods = pinned(
-            batch.select(*PARTITION, "arrived_at")
-            .unionByName(self._last_seen.read(batch_id - 1))
-            .groupBy(*PARTITION, period_number("arrived_at", self.silence_seconds).alias("period"))
-            .agg(F.min("arrived_at").alias("resumed_at"), F.max("arrived_at").alias("latest"))
+        periods = (
+            join_lookup(arrivals, last_seen.withColumnRenamed("arrived_at", "seen"), PARTITION, "left")
+            .where(F.isnull("seen") | (arrived_at >= F.col("seen")))
+            .groupBy(*PARTITION, period_number(arrived_at, self.silence_seconds).alias("period"))
+            .agg(F.min(arrived_at).alias("resumed_at"), F.max(arrived_at).alias("latest"))
         )
-        self._last_seen.commit(batch_id, periods.groupBy(*PARTITION).agg(F.max("latest").alias("arrived_at")))
-
         before = {"silent_since": max_before(F.col("latest"))}
         ended = with_running(periods, PARTITION, F.col("period"), before, block_bits=PERIOD_BLOCKS)
-        ongoing = self._last_seen.read(batch_id).withColumnRenamed("arrived_at", "silent_since")
-        until = F.coalesce("resumed_at", periods.agg(F.max("latest")).scalar())
+        until = F.coalesce("resumed_at", ongoing.agg(F.max("silent_since")).scalar())
         gaps = ended.unionByName(ongoing, allowMissingColumns=True).withColumn(
             "silent_ms", millis_between("silent_since", until)
         )
@@ -95,6 +97,7 @@ class DeliveryMonitor(MicroBatchJob):
         self.disorder_seconds = disorder_seconds
         self._unmatched = self._log("undelivered", f"{TABLE_SCHEMAS['outbound_messages']}, timed_out boolean")
         self._recent = self._log("recent", "topic string, message long, uid string, arrived_at timestamp_ntz")
+        self._clocks = self._log("clocks", "sent_at timestamp_ntz, arrived_at timestamp_ntz")
 
     @staticmethod
     def merged(sends: DataFrame, records: DataFrame) -> DataFrame:
@@ -102,7 +105,10 @@ class DeliveryMonitor(MicroBatchJob):
         return sends.unionByName(records, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sends_clock, records_clock = batch.agg(F.max("sent_at"), F.max("arrived_at")).first()
+        times = batch.select("sent_at", "arrived_at").unionByName(self._clocks.read(batch_id - 1))
+        self._clocks.commit(batch_id, times.agg(*[F.max(name).alias(name) for name in times.columns]))
+        sends_clock, records_clock = self._clocks.read(batch_id).first()
+
         waiting = self._unmatched.read(batch_id - 1).where(~F.col("timed_out")).drop("timed_out")
         sends = identified(batch).select(*waiting.columns).unionByName(waiting)
         records = batch.where(F.isnotnull("arrived_at")).select("topic", "arrived_at", "payload")
