@@ -1,5 +1,6 @@
 """Small tables built by hand. All payloads, uids and log lines in the tests are made up."""
 
+import json
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -38,6 +39,10 @@ def wire(message: int | str, uid: str = "u") -> bytes:
     return f'{{"message": {message}, "uid":"{uid}"}}'.encode()
 
 
+def escaped_wire(message: int | None, uid: str) -> bytes:
+    return wire(json.dumps(message), json.dumps(uid, ensure_ascii=False)[1:-1])
+
+
 def record(offset: int, seconds: float, payload=..., topic: str = "t", partition: int = 0) -> tuple:
     """A row of ``topic_records``. By default its message number is its offset plus one."""
     return topic, partition, offset, at(seconds), None, wire(offset + 1) if payload is ... else payload

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import write_tables
 from tests.rough_tables import write_rough_tables
 
 
@@ -43,6 +44,11 @@ def rough_dir(tmp_path_factory) -> str:
     return write_rough_tables(tmp_path_factory.mktemp("rough"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)

@@ -3,11 +3,10 @@
 Everything here is made up for the tests, including the deliberately corrupted payloads and log lines.
 """
 
-import json
 from pathlib import Path
 from random import Random
 
-from tests.builders import LONG_MAX, LONG_MIN, at, write_tables
+from tests.builders import LONG_MAX, LONG_MIN, at, escaped_wire, write_tables
 
 _TOPICS = ["orders", "Orders", "a/b=c %é", ""]
 _GROUPS = ["report-live", "audit", "idle"]
@@ -69,13 +68,14 @@ def _traffic(random: Random) -> tuple[list, list]:
                     message = _next_message(random, message)
                     seconds = clock - random.choice([0] * 16 + [10, 20, 35, 910])
                     number, uid = random.choice([message] * 20 + [None]), random.choice(uids)
-                    payload = f'{{"message": {json.dumps(number)}, "uid":{json.dumps(uid, ensure_ascii=False)}}}'.encode()
+                    payload = escaped_wire(number, uid)
                     if partition != 1 and random.random() < 0.06:
                         payload = random.choice(_ODD_PAYLOADS)
                     records.append((topic, partition, offset, at(seconds), random.choice([None, b"\xfek"]), payload))
                     for _ in range(random.choice([0, 1, 1, 1, 2]) if topic != "Orders" else 0):
                         sender = random.choice([uid] * 8 + ["never-arrives", None])
-                        sends.append((random.randint(1, 3), topic, number, sender, at(seconds - random.choice(_DELAYS))))
+                        run, sent_at = random.randint(1, 3), at(seconds - random.choice(_DELAYS))
+                        sends.append((run, topic, number, sender, sent_at))
                 offset -= 1
     sends += [(4, "orders", number, "lost", at(5)) for number in [*range(65_400, 65_700), LONG_MIN, LONG_MAX]]
     sends += [(5, "unread", 20_000, "lost", at(5)), (6, "unread", None, None, at(5))]
@@ -89,8 +89,9 @@ def _next_message(random: Random, message: int) -> int:
 
 
 def _subscriptions(random: Random) -> list:
+    resets = ["largest", "largest", "smallest", "LARGEST"]
     return [
-        (group, topic, random.choice(["largest", "largest", "smallest", "LARGEST"]), at(random.randrange(-3200, 1500, 5)))
+        (group, topic, random.choice(resets), at(random.randrange(-3200, 1500, 5)))
         for group in _GROUPS
         for topic in [*random.sample(_TOPICS, 3), "unwritten"]
     ]
@@ -130,8 +131,8 @@ def _bench_runs(random: Random) -> list:
 
 
 def _console_lines(random: Random) -> list:
-    damaged = [None, "WARN made-up log line", "*" * 76, "*" * 75, "Processing time: 12x", "Expected time: ١٢", "Message example: "]
-    damaged += ["Processed messages: 1234567890123", "Processing time: 5\n", "Recovered json: again"]
+    damaged = [None, "WARN made-up log line", "*" * 76, "*" * 75, "Processing time: 12x", "Expected time: ١٢"]
+    damaged += ["Message example: ", "Processed messages: 1234567890123", "Processing time: 5\n", "Recovered json: x"]
     lines = []
     for bench_id in range(20):
         texts = []

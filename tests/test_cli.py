@@ -43,6 +43,11 @@ def test_consume_from_the_tail_and_resume(windrow, folder):
     assert processed(windrow(consume)) == 3
 
 
+def test_produce_at_a_fixed_rate(spark, windrow, folder):
+    assert windrow(f"produce --topic-folder {folder} --topic load --end 9 --rate 1") == ["Messages pushed in total: 8"]
+    assert [count for _, count in rows_of(TopicFolder(spark, folder).read().groupBy("arrived_at").count())] == [5, 3]
+
+
 def test_stream_a_job(spark, windrow, folder):
     windrow(f"produce --topic-folder {folder}/topics --topic load --end 4")
     windrow(f"stream mirror --topic-folder {folder}/topics --output {folder}/out --drain")

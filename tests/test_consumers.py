@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import at, feed, forget_last_batch, frame, record, records, rows_of, wire, write_tables
-from windrow.functions.report_text import report_text
+from windrow.functions.report_text import LABELS, report_text
 from windrow.jobs import consumers
 from windrow.operators.console import parse_reports
 from windrow.operators.decode import decode_records, usable_messages
@@ -40,8 +40,8 @@ def test_printed_report_and_its_way_back_into_a_table(spark, capsys):
     print_reports(reports)
     assert capsys.readouterr().out == REPORT
 
-    lines = reports.select(F.lit(1).alias("bench_id"), F.posexplode(F.split(report_text(), "\n")).alias("line_no", "line_text"))
-    assert rows_of(parse_reports(lines).drop("bench_id", "line_no")) == rows_of(reports.drop("window_start", "window_end"))
+    lines = reports.select(F.posexplode(F.split(report_text(), "\n")).alias("line_no", "line_text"))
+    assert rows_of(parse_reports(lines.withColumn("bench_id", F.lit(1))), *LABELS) == rows_of(reports, *LABELS)
 
 
 @pytest.mark.parametrize("tasks", [1, 3])
@@ -139,7 +139,8 @@ def test_a_second_run_from_the_saved_positions_consumes_nothing(spark, rough_dir
 
 
 def test_wall_clock_consumer_takes_every_message_in_some_window(spark, rough_dir):
-    reports = consumers.consume_wall_clock_report(spark, rough_dir, windows=3, window_seconds=1).orderBy("batch").collect()
+    live = consumers.consume_wall_clock_report(spark, rough_dir, windows=3, window_seconds=1)
+    reports = live.orderBy("batch").collect()
     usable = usable_messages(read_table(spark, rough_dir, "topic_records")).count()
     assert sum(report.processed_messages for report in reports) == usable
     assert [report.expected_ms for report in reports] == [1000] * 3

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.builders import LONG_MAX, LONG_MIN, frame, record, records, rows_of, wire
+from tests.builders import LONG_MAX, LONG_MIN, escaped_wire, frame, record, records, rows_of, wire
 from windrow.functions.wire import canonical_json, is_plain_wire, wire_json
 from windrow.jobs.messages import message_validate, record_text_decode
 from windrow.operators.decode import decode_json, decode_records, decode_text, parsed_message
@@ -17,6 +17,7 @@ from windrow.schemas import POSITION
 from windrow.sources.tables import as_struct, read_table
 
 UUID = "0123abcd-0000-4000-8000-00000000000f"
+UTF8_EDGE_BYTES = b"\x00a\x80\x90\xa0\xbf\xc0\xc3\xe0\xed\xf0\xf4\xff"
 MALFORMED = None, None, "malformed"
 
 PAYLOADS = {
@@ -110,12 +111,12 @@ def test_decoding_undoes_encoding(spark, messages):
     assert rows_of(decoded, "message", "uid") == rows_of(sent)
     for message, uid, raw, compact in rows_of(decoded, "message", "uid", "raw", "compact"):
         fields = {"uid": uid} if message is None else {"message": message, "uid": uid}
-        assert raw.lower() == f'{{"message": {json.dumps(message)}, "uid":{json.dumps(uid, ensure_ascii=False)}}}'.lower()
+        assert raw.lower() == escaped_wire(message, uid).decode().lower()
         assert compact.lower() == json.dumps(fields, ensure_ascii=False, separators=(",", ":")).lower()
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(b"\x00a\x80\x90\xa0\xbf\xc0\xc3\xe0\xed\xf0\xf4\xff")).map(bytes), min_size=50))
+@given(st.lists(st.lists(st.sampled_from(UTF8_EDGE_BYTES)).map(bytes), min_size=50))
 def test_ill_formed_bytes_are_replaced_as_unicode_recommends(spark, payloads):
     for payload, text, valid in rows_of(decode_text(holding(spark, payloads)), "payload", "payload_text", "valid_utf8"):
         assert text == payload.decode(errors="replace")
@@ -126,10 +127,11 @@ def test_text_job_keeps_every_row(spark, rough_dir):
     def text(data):
         return None if data is None else data.decode(errors="replace")
 
-    expected = [
-        (*position, text(key), text(payload), *((None, None) if payload is None else (text(payload).encode() == payload, len(payload))))
-        for *position, key, payload in rows_of(read_table(spark, rough_dir, "topic_records"), *POSITION, "msg_key", "payload")
-    ]
+    def facts(data):
+        return (None, None) if data is None else (text(data).encode() == data, len(data))
+
+    stored = rows_of(read_table(spark, rough_dir, "topic_records"), *POSITION, "msg_key", "payload")
+    expected = [(*position, text(key), text(payload), *facts(payload)) for *position, key, payload in stored]
     assert rows_of(record_text_decode(spark, rough_dir)) == expected
 
 

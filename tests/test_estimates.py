@@ -60,7 +60,7 @@ def test_few_distinct_uids_are_counted_exactly(spark, rough_dir):
 
 def test_many_distinct_uids_fit_a_bounded_sketch_that_ignores_repeats(spark):
     minute = F.when(F.col("id") % 2 == 0, utc_time(at(0))).otherwise(utc_time(at(60)))
-    messages = spark.range(200_000).select(F.lit("t").alias("topic"), minute.alias("arrived_at"), F.hex("id").alias("uid"))
+    messages = spark.range(200_000).withColumns({"topic": F.lit("t"), "arrived_at": minute, "uid": F.hex("id")})
     sketches = uid_sketches(messages)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 70_000
 
@@ -71,9 +71,9 @@ def test_many_distinct_uids_fit_a_bounded_sketch_that_ignores_repeats(spark):
 
 
 def test_heavy_uids_of_captured_topics(spark, medium_dir):
-    counts = exact_rows("SELECT topic, uid, count(*), sum(count(*)) OVER (PARTITION BY topic) FROM usable GROUP BY 1, 2", medium_dir)
+    counts = "SELECT topic, uid, count(*), sum(count(*)) OVER (PARTITION BY topic) FROM usable GROUP BY 1, 2"
     reported = {(topic, uid): figures for topic, uid, *figures in rows_of(approx_heavy_uids(spark, medium_dir))}
-    for topic, uid, count, total in counts:
+    for topic, uid, count, total in exact_rows(counts, medium_dir):
         if (topic, uid) in reported:
             estimate, topic_messages = reported[topic, uid]
             assert topic_messages == total and count >= total * 0.01 and abs(estimate - count) <= total * 0.01
@@ -100,7 +100,8 @@ def test_samples_are_complete_fair_and_repeatable(spark, medium_dir):
     drawn = rows_of(window_message_sample(spark, medium_dir))
 
     sizes = {window: size for window, _, size, _ in candidates.values()}
-    assert [row[:2] for row in drawn] == [(window, pick + 1) for window in sorted(sizes) for pick in range(min(5, sizes[window]))]
+    picks = [(window, pick + 1) for window in sorted(sizes) for pick in range(min(5, sizes[window]))]
+    assert [row[:2] for row in drawn] == picks
     assert len({row[3:6] for row in drawn}) == len(drawn)
     assert all(candidates[row[3:6]][:3] == (row[0], row[6], row[2]) for row in drawn)
     assert mean((candidates[row[3:6]][3] - 0.5) / row[2] for row in drawn) == pytest.approx(0.5, abs=0.02)
@@ -154,7 +155,7 @@ def test_forecast_beats_each_topics_training_mean(spark, medium_dir):
 
 def test_forecast_does_not_look_ahead(spark, small_dir):
     table, changed_at = read_table(spark, small_dir, "topic_records"), at(40 * 60)
-    burst = [record(offset, 40 * 60, topic=topic, partition=99) for topic in ("load-main", "new") for offset in range(500)]
+    burst = [record(n, 40 * 60, topic=topic, partition=99) for topic in ("load-main", "new") for n in range(500)]
 
     def forecasts(source):
         forecast = forecast_traffic(source, at(30 * 60)).where("topic != 'new'")

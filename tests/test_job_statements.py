@@ -7,13 +7,15 @@ from windrow.cli import table_jobs
 from windrow.jobs.sql import statement, statement_names
 
 JOBS = table_jobs()
+# The streaming forms of two reports must end with the result of the batch forms.
+STATEMENTS = {name: name for name in statement_names()} | {
+    "stream_window_by_uid": "window_by_uid",
+    "stream_window_sliding": "window_sliding",
+}
 
 
-@pytest.mark.parametrize("name", statement_names())
-def test_job_on_rough_tables(spark, rough_dir, name):
-    assert_matches_sql(JOBS[name](spark, rough_dir), statement(name), rough_dir)
-
-
-@pytest.mark.parametrize("name", statement_names())
-def test_job_on_captured_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), statement(name), small_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("tables", ["rough_dir", "small_dir", "empty_dir"])
+def test_job_matches_its_statement(spark, request, tables, name):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(JOBS[name](spark, data_dir), statement(STATEMENTS[name]), data_dir)

@@ -35,7 +35,9 @@ def test_running_aggregates_equal_plain_windows(spark):
 
     along = Window.partitionBy("key").orderBy("position", "tie")
     before, after = along.rowsBetween(Window.unboundedPreceding, -1), along.rowsBetween(1, Window.unboundedFollowing)
-    expected = table.select("*", F.zeroifnull(F.sum(value).over(before)), F.max(value).over(before), F.min("position").over(after))
+    expected = table.select(
+        "*", F.zeroifnull(F.sum(value).over(before)), F.max(value).over(before), F.min("position").over(after)
+    )
     assert rows_of(with_running(table, ["key"], F.col("position"), results, ["tie"])) == rows_of(expected)
 
 
@@ -48,14 +50,17 @@ def test_one_key_is_spread_over_the_tasks(spark):
 
 def test_trailing_windows_reach_across_blocks(spark):
     table = spark.range(-9000, 17_000, 7).withColumn("key", F.col("id") % 2)
-    blocked = with_trailing(table, ["key"], "id", 50, lambda past: {"sum": F.sum("id").over(past.rangeBetween(-50, -1))})
+    blocked = with_trailing(
+        table, ["key"], "id", 50, lambda past: {"sum": F.sum("id").over(past.rangeBetween(-50, -1))}
+    )
     plain = table.withColumn("sum", F.sum("id").over(Window.partitionBy("key").orderBy("id").rangeBetween(-50, -1)))
     assert rows_of(blocked) == rows_of(plain)
 
 
 def test_row_index_with_many_equal_rows(spark):
     number = F.col("id")
-    table = spark.range(0, 3000, 1, 6).select((number % 7 == 0).alias("key"), F.when(number % 3 == 0, number % 100).alias("value"))
+    mostly_null = F.when(number % 3 == 0, number % 100)
+    table = spark.range(0, 3000, 1, 6).withColumns({"key": number % 7 == 0, "value": mostly_null}).drop("id")
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         indexed = with_row_index(table, ["key"], ["value"], "index")
     plain = table.withColumn("index", F.row_number().over(Window.partitionBy("key").orderBy("value")) - 1)
@@ -96,7 +101,8 @@ def test_aligned_pieces_tile_their_range_and_are_few(spark):
 
 
 def test_bitmap_runs_give_back_the_distinct_numbers(spark):
-    numbers = [*range(-70, 200), 255, 319, 320, LONG_MIN, LONG_MAX - 1, LONG_MAX, *Random(2).choices(range(400, 900), k=400)]
+    numbers = [*range(-70, 200), 255, 319, 320, LONG_MIN, LONG_MAX - 1, LONG_MAX]
+    numbers += Random(2).choices(range(400, 900), k=400)
     words = bitmap_words(frame(spark, "number long", zip(numbers)), [], "number")
     runs = rows_of(consecutive_runs(words, "first", "length"))
     assert [first + step for first, length in runs for step in range(length)] == sorted(set(numbers))

@@ -1,6 +1,6 @@
 """Topics, dumps, batch logs and merged tables."""
 
-from datetime import datetime, timezone
+from datetime import timezone
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -39,7 +39,7 @@ def test_dump_keeps_one_line_per_record_and_quarantines_rejects(spark, tmp_path)
 
 def test_kafka_columns_map_to_records_and_back(spark):
     rows = frame(spark, "key binary, value binary, topic string, offset long", [(None, wire(1), "t", 2**40)])
-    rows = rows.withColumns({"partition": F.lit(3), "timestamp": F.lit(datetime(2025, 6, 1, 0, 0, 7, tzinfo=timezone.utc))})
+    rows = rows.withColumns({"partition": F.lit(3), "timestamp": F.lit(at(7).replace(tzinfo=timezone.utc))})
     mapped = from_kafka(rows)
     assert mapped.schema.simpleString() == RECORD_SCHEMA.simpleString()
     assert rows_of(mapped) == [record(2**40, 7, wire(1), partition=3)]

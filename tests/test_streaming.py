@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import at, feed, forget_last_batch, frame, record, records, rows_of, wire
 from windrow.sources.topics import TopicFolder
@@ -131,4 +130,4 @@ def test_a_topic_folder_can_be_drained_in_limited_batches(spark, folder):
     for offset in range(3):
         topics.append(records(spark, record(offset, 0)))
     monitor.drain(topics.stream(max_batch_bytes=1))
-    assert rows_of(monitor.batches().where(F.col("batch_rows") == 1), "batch_no", "first_offset") == [(0, 0), (1, 1), (2, 2)]
+    assert rows_of(monitor.batches(), "batch_no", "first_offset", "batch_rows") == [(0, 0, 1), (1, 1, 1), (2, 2, 1)]

@@ -12,12 +12,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow import jobs
-from windrow.operators.produce import produce_in_instalments, schedule_runs
-from windrow.schemas import BATCH_SECONDS, POOL_SIZE, PROGRESS_STEP, RECORD_SCHEMA, TABLE_SCHEMAS, WINDOW_SECONDS
+from windrow.operators.produce import produce_in_instalments
+from windrow.schemas import BATCH_SECONDS, POOL_SIZE, PROGRESS_STEP, TABLE_SCHEMAS, WINDOW_SECONDS
 from windrow.session import get_session
 from windrow.sources.folders import fresh_folder
 from windrow.sources.kafka import STARTS, KafkaTopics
-from windrow.sources.tables import empty_table
 from windrow.sources.topics import TopicFolder
 from windrow.streaming.activity import SessionTracker, UserTable
 from windrow.streaming.archive import Archive, Mirror
@@ -25,6 +24,7 @@ from windrow.streaming.base import StreamJob
 from windrow.streaming.consumer import UNUSABLE_CHOICES, ReportConsumer, WallClockConsumer
 from windrow.streaming.lateness import LateRouter
 from windrow.streaming.monitors import BatchMonitor, StallMonitor
+from windrow.streaming.producer import PacedProducer
 from windrow.streaming.retries import RetryFilter
 from windrow.streaming.sinks import print_reports
 from windrow.streaming.subscribers import after_backlog
@@ -61,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     produce.add_argument("--end", type=int, default=100_000_000, help="the first number that is not sent")
     produce.add_argument("--pool-size", type=_positive, default=POOL_SIZE, help="how many uids to draw from")
     produce.add_argument("--instalment", type=_positive, default=5_000_000, help="messages to publish at a time")
+    produce.add_argument("--rate", type=_positive, help="messages per second; by default as many as possible")
 
     consume = commands.add_parser("consume", help="print a report for every window")
     consume.set_defaults(command=_consume)
@@ -141,19 +142,23 @@ def _job_options(args: argparse.Namespace) -> dict:
 
 
 def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.brokers:
-        # The broker assigns the offsets, so it is the plan's number that makes each run's pool fresh.
-        topics, plan_id, existing = KafkaTopics(spark, args.brokers), time.time_ns(), empty_table(spark, RECORD_SCHEMA)
+    topics = KafkaTopics(spark, args.brokers) if args.brokers else TopicFolder(spark, args.topic_folder)
+    # On Kafka a run cannot tell which runs came before it, so the plan's number has to make its pool fresh.
+    plan_id = time.time_ns() if args.brokers else 0
+    plan = spark.createDataFrame(
+        [(plan_id, args.topic, args.end, args.pool_size, None)], TABLE_SCHEMAS["producer_plans"]
+    )
+
+    if args.rate:
+        producer = PacedProducer(spark, fresh_folder(spark, "produce"), plan, topics)
+        producer.run(args.rate * BATCH_SECONDS)
+        pushed = producer.pushed
     else:
-        topics = TopicFolder(spark, args.topic_folder)
-        plan_id, existing = 0, topics.read([args.topic])
-    plan = spark.createDataFrame([(plan_id, args.topic, args.end, args.pool_size, None)], TABLE_SCHEMAS["producer_plans"])
-
-    pushed = 0
-    for reached in produce_in_instalments(topics, schedule_runs(plan, existing), args.instalment):
-        for milestone in range(pushed // PROGRESS_STEP + 1, reached // PROGRESS_STEP + 1):
-            print(f"Messages pushed: {milestone * PROGRESS_STEP}")
-        pushed = reached
+        pushed = 0
+        for reached in produce_in_instalments(topics, plan, args.instalment):
+            for milestone in range(pushed // PROGRESS_STEP + 1, reached // PROGRESS_STEP + 1):
+                print(f"Messages pushed: {milestone * PROGRESS_STEP}")
+            pushed = reached
     print(f"Messages pushed in total: {pushed}")
 
 

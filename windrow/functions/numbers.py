@@ -14,6 +14,16 @@ def ceil_div(dividend: Column, divisor: Column | int) -> Column:
     return -floor_div(-dividend, divisor)
 
 
+def shift_left(number: Column, places: Column) -> Column:
+    """Shift a number, as 64 bits, by a distance that varies from row to row."""
+    return F.call_function("shiftleft", number.cast("long"), places)
+
+
+def shift_right(number: Column, places: Column) -> Column:
+    """The other direction, filling up with zeros."""
+    return F.call_function("shiftrightunsigned", number.cast("long"), places)
+
+
 def percentile_rank(count: Column, percent: int) -> Column:
     """The ascending rank, from 1, at which a percentile of ``count`` values is read."""
     return ceil_div(count * percent, 100)

@@ -9,11 +9,18 @@ from windrow.streaming.benchmark import sustained_rate
 
 
 def benchmark_sustained_rate(
-    spark: SparkSession, data_dir: str, max_steps: int = 4, window_seconds: int = WINDOW_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    first_load: float = 0.25,
+    growth: float = 2.0,
+    max_steps: int = 4,
+    window_seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
-    """Run producer and consumer together at doubling rates, to find the highest that the consumer sustains."""
-    plans = read_table(spark, data_dir, "producer_plans")
-    return sustained_rate(plans, max_steps=max_steps, window_seconds=window_seconds)
+    """Run producer and consumer together at rising rates, to find the highest that the consumer sustains.
+
+    A load of 1 offers all the plans' messages within one window.
+    """
+    return sustained_rate(read_table(spark, data_dir, "producer_plans"), first_load, growth, max_steps, window_seconds)
 
 
 def console_report_parse(spark: SparkSession, data_dir: str) -> DataFrame:

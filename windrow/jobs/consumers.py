@@ -21,7 +21,7 @@ def consume_replay_report(
 ) -> DataFrame:
     """Consume all topics from their oldest records, printing each window's report as it changes."""
     folder = fresh_folder(spark, "replay-report", output)
-    consumer = ReportConsumer(spark, folder, window_seconds=window_seconds, on_unusable="quarantine", sink=print_reports)
+    consumer = ReportConsumer(spark, folder, (), window_seconds, on_unusable="quarantine", sink=print_reports)
     play(in_offset_order(read_table(spark, data_dir, "topic_records")), consumer)
     return consumer.reports()
 

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators import delivery, quality
+from windrow.operators.decode import decode_text
+from windrow.operators.produce import publish
+from windrow.plans.lineage import written
+from windrow.schemas import POSITION
+from windrow.sources.folders import fresh_folder
 from windrow.sources.tables import read_table, read_tables
+from windrow.sources.topics import TopicFolder
 
 
 def delivery_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +22,18 @@ def lost_number_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.lost_ranges(*read_tables(spark, data_dir, "outbound_messages", "topic_records"))
 
 
+def resend_lost_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the messages that never arrived to repair topics, and return those records.
+
+    They keep their send time as arrival time, so that a consumer adds them to the windows they are missing from.
+    """
+    folder = fresh_folder(spark, "resend", output)
+    topics = TopicFolder(spark, f"{folder}/topics")
+    lost = delivery.never_arrived(*read_tables(spark, data_dir, "outbound_messages", "topic_records"))
+    publish(topics, written(lost, f"{folder}/lost"), f"{folder}/without_uid")
+    return decode_text(topics.read()).select(*POSITION, "arrived_at", "payload_text")
+
+
 def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact percentiles of the time from send to arrival, per topic and minute."""
     latencies = delivery.send_latencies(*read_tables(spark, data_dir, "outbound_messages", "topic_records"))

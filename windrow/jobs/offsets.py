@@ -43,6 +43,11 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.lag_history(*read_tables(spark, data_dir, "topic_records", "offset_commits"))
 
 
+def commit_safety_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check commits against fetches, to show how much a crashed group would have lost or read twice."""
+    return groups.commit_safety(*read_tables(spark, data_dir, "offset_commits", "fetch_ranges"))
+
+
 def consumer_read_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records that each group read once, read again, skipped or has yet to read."""
     return reads.read_audit(*read_tables(spark, data_dir, "topic_records", "subscriptions", "fetch_ranges"))

@@ -1,4 +1,4 @@
-"""The streaming jobs, run over a replay of captured topics. Each stops and restarts between batches."""
+"""The streaming jobs, run over captured topics. A replay stops and restarts its job between batches."""
 
 import math
 
@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from windrow.functions.times import period_start
 from windrow.operators.groups import TAIL
 from windrow.plans.counting import count_records
-from windrow.schemas import BATCH_SECONDS, PARTITION
+from windrow.plans.lineage import written
+from windrow.schemas import BATCH_SECONDS, PARTITION, WINDOW_SECONDS
 from windrow.sources.folders import fresh_folder
 from windrow.sources.tables import read_table, stream_table
 from windrow.streaming.activity import SessionTracker, UserTable
 from windrow.streaming.archive import Archive, Mirror
+from windrow.streaming.consumer import ReportConsumer
 from windrow.streaming.lateness import LateRouter
 from windrow.streaming.monitors import BatchMonitor, DeliveryMonitor, StallMonitor
 from windrow.streaming.replay import even_cuts, in_offset_order, in_time_order, play, replay, under_cap
@@ -23,6 +25,27 @@ from windrow.streaming.subscribers import Delivery, play_from_tail
 _PARTITION_RATE = 10_000
 
 
+def stream_window_by_uid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep each user's window reports current as the topics stream in, late records included."""
+    consumer = ReportConsumer(spark, fresh_folder(spark, "by-uid", output), keys=["uid"], on_unusable="drop")
+    play(in_offset_order(read_table(spark, data_dir, "topic_records")), consumer)
+    return consumer.reports().select("window_start", "uid", "processed_messages", "message_example", "processing_ms")
+
+
+def stream_window_sliding(
+    spark: SparkSession,
+    data_dir: str,
+    window_seconds: int = WINDOW_SECONDS,
+    slide_seconds: int = BATCH_SECONDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Keep reports on overlapping windows current as the topics stream in, late records included."""
+    folder = fresh_folder(spark, "sliding", output)
+    consumer = ReportConsumer(spark, folder, (), window_seconds, slide_seconds, on_unusable="drop")
+    play(in_offset_order(read_table(spark, data_dir, "topic_records")), consumer)
+    return consumer.reports().select("window_start", "window_end", "processed_messages", "message_example")
+
+
 def stream_topic_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mirror the topics, byte for byte and each record once, and return the copy."""
     mirror = Mirror(spark, fresh_folder(spark, "mirror", output))
@@ -122,4 +145,4 @@ def stream_delivery_timeouts(spark: SparkSession, data_dir: str, output: str | N
             sends.release(number)
             arrivals.release(number)
             monitor.drain(monitor.merged(sends.stream, arrivals.stream))
-    return monitor.undelivered()
+    return written(monitor.undelivered(), f"{monitor.folder}/undelivered")

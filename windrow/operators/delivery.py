@@ -67,6 +67,11 @@ def lost_ranges(sends: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def never_arrived(sends: DataFrame, records: DataFrame) -> DataFrame:
+    """Each run's first send of the messages that no usable record holds."""
+    return _first_sends(sends).join(_arrivals(sends, records).select(*IDENTITY).distinct(), IDENTITY, "left_anti")
+
+
 def unmatched_sends(sends: DataFrame, arrivals: DataFrame, timeout_seconds: int) -> DataFrame:
     """The distinct sends whose message has no arrival from just before them until the timeout.
 
@@ -105,9 +110,7 @@ def send_latencies(sends: DataFrame, records: DataFrame, patience_seconds: int =
     spans = arrivals.groupBy(*IDENTITY).agg(F.min("time").alias("arrival"), F.max("time").alias("last_arrival"))
     not_before = epoch_micros("sent_at") - CLOCK_ERROR_SECONDS * 1_000_000
     matched = pinned(
-        identified(sends)
-        .groupBy("run_id", *IDENTITY)
-        .agg(F.min("sent_at").alias("sent_at"))
+        _first_sends(sends)
         .join(spans, IDENTITY)
         .where(F.col("last_arrival") >= not_before)
         .drop("last_arrival")
@@ -145,6 +148,10 @@ def latency_percentiles(latencies: DataFrame) -> DataFrame:
     )
 
 
+def _first_sends(sends: DataFrame) -> DataFrame:
+    return identified(sends).groupBy("run_id", *IDENTITY).agg(F.min("sent_at").alias("sent_at"))
+
+
 def _arrivals(sends: DataFrame, records: DataFrame) -> DataFrame:
     """The messages on topics that have a send log. Other topics are not even decoded."""
     logged_topics = identified(sends).select("topic").distinct()

@@ -75,12 +75,9 @@ def consumer_lag(records: DataFrame, subscriptions: DataFrame, commits: DataFram
 
 def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
     """For each commit, where its partition ended at that time, the lag, and whether the group went back."""
-    saved = commits.groupBy(*READER, F.col("committed_at").alias("time")).agg(
-        F.max("next_offset").alias("next_offset")
-    )
     micros = epoch_micros("time")
     previous = {"previous": max_before(F.struct("time", "next_offset"))}
-    saved = with_running(saved, READER, micros, previous, block_bits=MICROSECOND_BLOCKS)
+    saved = with_running(_commit_history(commits), READER, micros, previous, block_bits=MICROSECOND_BLOCKS)
 
     # Appends and commits share one timeline. At equal times the appends, which have no group, come first.
     appends = records.groupBy(*PARTITION, F.col("arrived_at").alias("time")).agg(
@@ -104,3 +101,43 @@ def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
         (end - F.least(end, position)).alias("lag_offsets"),
         F.coalesce(position < F.col("previous.next_offset"), F.lit(False)).alias("rewound"),
     )
+
+
+def commit_safety(commits: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Per reader, what a crash right after one of its commits would have cost.
+
+    A commit beyond what the group had fetched by then would lose offsets, and one short of it would have
+    them read again. Commits before the first fetch cannot be judged, and are counted as ``unbacked``.
+    """
+    saved = _commit_history(commits)
+    fetched = (
+        fetches.where(F.col("from_offset") < F.col("until_offset"))
+        .groupBy(*READER, F.col("fetched_at").alias("time"))
+        .agg(F.max("until_offset").alias("until_offset"))
+    )
+    # At equal times the fetches, which have no next_offset, come first.
+    timeline = with_running(
+        fetched.unionByName(saved, allowMissingColumns=True),
+        READER,
+        epoch_micros("time"),
+        {"read_until": max_before(F.col("until_offset"))},
+        ties=["next_offset"],
+        block_bits=MICROSECOND_BLOCKS,
+    )
+    ahead = F.col("next_offset") - F.col("read_until")
+    return (
+        timeline.dropna(subset="next_offset")
+        .groupBy(*READER)
+        .agg(
+            F.count("*").alias("commits"),
+            F.count_if(ahead.isNull()).alias("unbacked_commits"),
+            F.count_if(ahead > 0).alias("commits_ahead"),
+            F.greatest(F.max(ahead), F.lit(0)).alias("max_offsets_lost"),
+            F.greatest(F.max(-ahead), F.lit(0)).alias("max_offsets_reread"),
+        )
+    )
+
+
+def _commit_history(commits: DataFrame) -> DataFrame:
+    """For each reader and ``time`` the highest offset committed then."""
+    return commits.groupBy(*READER, F.col("committed_at").alias("time")).agg(F.max("next_offset").alias("next_offset"))

@@ -91,9 +91,8 @@ def forecast_traffic(records: DataFrame, train_before: datetime | str) -> DataFr
     # A topic teaches nothing until it has begun, so its later records cannot change the model.
     predicted = _fit_and_predict(stages, examples, label=F.when(F.col("level") > 0, size - F.col("level")))
     expected = F.expm1(F.col("level") + F.col("prediction"))
-    return predicted.select(
-        "topic", "minute_start", "records", _steady(F.when(expected < 0, 0.0).otherwise(expected)).alias("predicted_records")
-    )
+    forecast = _steady(F.when(expected < 0, 0.0).otherwise(expected))
+    return predicted.select("topic", "minute_start", "records", forecast.alias("predicted_records"))
 
 
 def _every_minute(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from windrow.plans.counting import bit_total, bitmap_words, bits_below, consecut
 from windrow.plans.lineage import pinned
 from windrow.plans.lookups import join_lookup
 from windrow.plans.ordered import max_before, with_running
-from windrow.schemas import PARTITION, POSITION
+from windrow.schemas import PARTITION
 
 STEP_KINDS = ("in_order", "repeats", "restarts", "skips", "backwards")
 
@@ -71,7 +71,11 @@ def field_profile(records: DataFrame) -> DataFrame:
     return (
         words.select("*", F.inline(fields))
         .groupBy("topic", "field_name", "json_type")
-        .agg(bit_total().alias("records"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .agg(
+            bit_total().alias("records"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
 
 

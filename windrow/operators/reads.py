@@ -12,7 +12,16 @@ from windrow.functions.times import epoch_millis, millis_between, period_start
 from windrow.functions.wire import utf8_text
 from windrow.operators.decode import usable_messages
 from windrow.operators.offsets import with_payloads
-from windrow.plans.counting import WORD_BITS, bit_of, bit_total, bitmap_words, bits_below, bits_from, lowest_bit, word_of
+from windrow.plans.counting import (
+    WORD_BITS,
+    bit_of,
+    bit_total,
+    bitmap_words,
+    bits_below,
+    bits_from,
+    lowest_bit,
+    word_of,
+)
 from windrow.plans.lineage import pinned
 from windrow.plans.ordered import min_after, sum_before, with_running
 from windrow.plans.ranges import aligned_pieces, expand_range

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import enclosing_periods, period_start
 from windrow.plans.components import connected_components
-from windrow.plans.lineage import pinned
-from windrow.schemas import POSITION, WINDOW_SECONDS
+from windrow.plans.lineage import pinned, staged
+from windrow.schemas import PARTITION, POSITION, WINDOW_SECONDS
 
 # A sketch keeps the 2**13 lowest hashes: exact up to that many uids, then within about 1.1%, in 64 KB.
 _SKETCH_BITS = 13
@@ -81,7 +81,8 @@ def estimate_uids(sketches: DataFrame, periods_seconds: Sequence[int]) -> DataFr
 
 def pool_uniformity(sends: DataFrame) -> DataFrame:
     """Per run how evenly its distinct messages are spread over its uids, with Pearson's chi-square."""
-    per_uid = sends.where(F.isnotnull("uid")).select("run_id", "message", "uid").distinct().groupBy("run_id", "uid").count()
+    draws = sends.where(F.isnotnull("uid")).select("run_id", "message", "uid").distinct()
+    per_uid = draws.groupBy("run_id", "uid").count()
     exact = F.col("count").cast("decimal(14, 0)")
     messages, uids = F.sum("count"), F.count("*")
     # The statistic is (k * sum of squares - n * n) / n. Whole numbers make it exactly 0 for equal counts.
@@ -101,32 +102,27 @@ def recover_pools(messages: DataFrame) -> DataFrame:
     Two uids share a run if they follow each other in both offset and number. A uid that occurs in
     several topics belongs to no single run and is left out.
     """
-    decoded = pinned(messages.select(*POSITION, "message", "uid"))
-    members = pinned(
-        decoded.select("uid", "topic")
-        .distinct()
-        .groupBy("uid")
-        .agg(F.min("topic").alias("topic"), F.count("*").alias("topics"))
-        .where(F.col("topics") == 1)
-    )
-
-    # Each record offers itself to the step before and the step after it; two that meet are neighbours.
-    offset, message, uid = F.col("msg_offset"), F.col("message"), F.col("uid")
-    nobody, one = F.lit(None).cast("string"), F.lit(1)
-    offers = F.stack(F.lit(2), F.try_add(offset, one), F.try_add(message, one), uid, nobody, offset, message, nobody, uid)
-    links = (
-        decoded.select("topic", "partition_id", offers.alias("msg_offset", "message", "a", "b"))
-        .where(message.isNotNull())
-        .groupBy("msg_offset", "message", "topic", "partition_id")
-        .agg(F.max("a").alias("a"), F.max("b").alias("b"))
-        .select("a", "b")
-        .dropna()
-        .distinct()
-    )
-    for end in ("a", "b"):
-        links = links.join(members.select(uid.alias(end)), end, "left_semi")
+    uid, message = F.col("uid"), F.col("message")
+    with staged(messages.select(*POSITION, message, uid).distinct()) as decoded:
+        members = pinned(
+            decoded.select(uid, "topic")
+            .distinct()
+            .groupBy(uid)
+            .agg(F.min("topic").alias("topic"), F.count("*").alias("topics"))
+            .where(F.col("topics") == 1)
+        )
+        stepped = {name: F.try_add(name, F.lit(1)) for name in ("msg_offset", "message")}
+        links = (
+            decoded.withColumns(stepped)
+            .withColumnRenamed("uid", "a")
+            .join(decoded.withColumnRenamed("uid", "b"), [*stepped, *PARTITION])
+            .select("a", "b")
+            .distinct()
+        )
+        for end in ("a", "b"):
+            links = links.join(members.select(uid.alias(end)), end, "left_semi")
+        components = connected_components(links).withColumnRenamed("node", "uid")
 
-    components = connected_components(links).withColumnRenamed("node", "uid")
     labelled = members.join(components, "uid", "left").withColumn("component", F.coalesce("component", uid))
     pools = pinned(labelled.groupBy("component").agg(F.min(uid).alias("pool_id"), F.count("*").alias("pool_uids")))
     return labelled.join(pools, "component").select("uid", "topic", "pool_id", "pool_uids")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.numbers import shift_left, shift_right
 from windrow.schemas import PARTITION
 
 WORD_BITS = 64
@@ -22,7 +23,7 @@ def bit_of(number: Column) -> Column:
 
 def bits_from(bits: Column, number: Column) -> Column:
     """What is left of a number's word without the lower numbers."""
-    return bits.bitwiseAND(_shifted(-1, number))
+    return bits.bitwiseAND(shift_left(F.lit(-1), bit_of(number)))
 
 
 def bits_below(bits: Column, number: Column) -> Column:
@@ -36,10 +37,6 @@ def lowest_bit(bits: Column) -> Column:
     return F.when(top_only, WORD_BITS - 1).when(bits != 0, F.bit_count(F.bitwise_not(bits).bitwiseAND(bits - 1)))
 
 
-def _shifted(pattern: int, number: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(pattern).cast("long"), bit_of(number))
-
-
 def bitmap_words(rows: DataFrame, keys: Sequence[str], number: str, *aggregates: Column) -> DataFrame:
     """Pack each key's numbers into rows of ``word`` and ``bits``, with further aggregates per word.
 
@@ -48,7 +45,7 @@ def bitmap_words(rows: DataFrame, keys: Sequence[str], number: str, *aggregates:
     """
     value = F.col(number)
     return rows.groupBy(*keys, word_of(value).alias("word")).agg(
-        F.bit_or(_shifted(1, value)).alias("bits"), *aggregates
+        F.bit_or(shift_left(F.lit(1), bit_of(value))).alias("bits"), *aggregates
     )
 
 
@@ -61,7 +58,7 @@ def consecutive_runs(words: DataFrame, first: str, length: str) -> DataFrame:
     """Unpack each word into its runs of consecutive numbers, given by their ``first`` and their ``length``."""
     bits, bit = F.col("bits"), F.col("_bit")
     run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
-    next_gap = lowest_bit(F.bitwise_not(F.call_function("shiftrightunsigned", bits, bit)))
+    next_gap = lowest_bit(F.bitwise_not(shift_right(bits, bit)))
     return (
         words.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
         .where(F.getbit(run_starts, bit) == 1)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.numbers import ceil_div, floor_div
+from windrow.functions.numbers import floor_div, shift_left, shift_right
 from windrow.session import task_count
 
 _STRETCH = 1 << 28
@@ -46,27 +46,26 @@ def aligned_pieces(rows: DataFrame, start: str, until: str, unit: int) -> DataFr
     """
     first, last = F.col(start), F.col(until)
     # The units strictly between those that hold the first and the last number.
-    inner_start, inner_until = floor_div(first, unit) + 1, floor_div(last - 1, unit)
+    inner = {"_inner_start": floor_div(first, unit) + 1, "_inner_until": floor_div(last - 1, unit)}
+    inner_start, inner_until = map(F.col, inner)
+    ranges = rows.where(first < last).withColumns(inner)
+
     head = F.array(first, F.least(last, inner_start * unit))
     tail = F.when(inner_start <= inner_until, F.array(inner_until * unit, last))
+    outer_pieces = ranges.select(*rows.columns, F.explode(F.array(head, tail)).alias("_piece"))
 
+    # At each level the whole pieces pair up into the next, except for one left over at either end.
     level = F.col("_level")
-    units = F.call_function("shiftleft", F.lit(1).cast("long"), level)
-    low, high = ceil_div(inner_start, units), floor_div(inner_until, units)
-
-    def left_over(is_odd: Column, piece: Column) -> Column:
-        # Whole pieces pair up into the next length, except for one at either end.
-        return F.when((low < high) & is_odd, F.array(piece * units * unit, (piece + 1) * units * unit))
-
-    top_level = F.when(inner_start < inner_until, F.length(F.bin(inner_until - inner_start)) - 1).otherwise(-1)
-    pieces = F.when(level < 0, F.array(head, tail)).otherwise(
-        F.array(left_over(low % 2 == 1, low), left_over(high % 2 == 1, high - 1))
-    )
-    return (
-        rows.where(first < last)
-        .withColumn("_level", F.explode(F.sequence(F.lit(-1), top_level)))
-        .withColumn("_piece", F.explode(pieces))
-        .where(F.isnotnull("_piece"))
-        .withColumns({start: F.col("_piece")[0], until: F.col("_piece")[1]})
-        .drop("_level", "_piece")
+    low, high = shift_right(inner_start - 1, level) + 1, shift_right(inner_until, level)
+    length = shift_left(F.lit(unit), level)
+    left_over = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1))
+    inner_pieces = (
+        ranges.where(inner_start < inner_until)
+        .withColumn("_level", F.explode(F.sequence(F.lit(0), F.length(F.bin(inner_until - inner_start)) - 1)))
+        .where(low < high)
+        .withColumn("_number", F.explode(left_over))
+        .select(*rows.columns, F.array(F.col("_number") * length, (F.col("_number") + 1) * length).alias("_piece"))
     )
+
+    pieces = outer_pieces.unionByName(inner_pieces).withColumns({start: F.col("_piece")[0], until: F.col("_piece")[1]})
+    return pieces.dropna(subset=start).drop("_piece")

@@ -15,10 +15,20 @@ def get_session(app_name: str = "windrow") -> SparkSession:
     )
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage that adaptive execution cannot size: as configured, or else one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    """Tasks for a stage that adaptive execution cannot size: as configured, or else one per core.
+
+    A cluster may not have all its executors yet, so it never gets fewer than Spark's default.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if spark.conf.get(setting, None) is not None:
+        return int(spark.conf.get(setting))
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(setting)))
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """Parquet output that is written once for each numbered batch."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +49,9 @@ class BatchLog:
         attempts = (f"{batch}/{name}" for name in folders.children(self.spark, batch))
         return next((path for path in attempts if folders.exists(self.spark, f"{path}/{_MARKER}")), None)
 
-    def locations(self) -> list[str]:
-        """The folders of all committed batches, oldest first."""
-        return list(filter(None, map(self.location, self._begun())))
+    def locations(self) -> Iterator[str]:
+        """The folders of the committed batches, newest first."""
+        return filter(None, map(self.location, reversed(self._begun())))
 
     def read(self, batch_id: int) -> DataFrame:
         """The rows of one batch; none if it is not committed."""
@@ -67,7 +67,7 @@ class BatchLog:
     def read_all(self) -> DataFrame:
         """The rows of all committed batches, with their ``batch`` number."""
         schema = StructType([*self.schema, StructField("batch", LongType())])
-        locations = self.locations()
+        locations = list(self.locations())
         if not locations:
             return empty_table(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*locations)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.wire import is_blank, utf8_text
+from windrow.sources import folders
+from windrow.sources.tables import empty_table
 from windrow.sources.topics import TOPIC_DIR, topic_dir, topic_from_dir
 
 
@@ -18,5 +20,7 @@ def write_dump(records: DataFrame, path: str) -> None:
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a dump as a ``topic`` and a ``payload``, ready to be decoded like a record."""
+    if not any(name.startswith(TOPIC_DIR) for name in folders.children(spark, path)):
+        return empty_table(spark, "topic string, payload binary")
     lines = spark.read.schema(f"value string, {TOPIC_DIR} string").text(path, lineSep="\n")
     return lines.select(topic_from_dir(F.col(TOPIC_DIR)).alias("topic"), F.col("value").cast("binary").alias("payload"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.times import from_instant
+from windrow.schemas import RECORD_SCHEMA
+from windrow.sources.tables import empty_table
 
 STARTS = ("earliest", "latest")
 
@@ -57,6 +59,10 @@ class KafkaTopics:
         """The records that the topics retain now."""
         return from_kafka(self.spark.read.format("kafka").options(**self.source_options(topics)).load())
 
+    def placed(self) -> DataFrame:
+        """The records after which a publisher has to number its own: none, since the broker does that."""
+        return empty_table(self.spark, RECORD_SCHEMA)
+
     def stream(
         self, topics: Sequence[str], start: str = "earliest", max_batch_records: int | None = None
     ) -> DataFrame:

@@ -1,6 +1,6 @@
 """A keyed Parquet table that is kept current by upserts."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,25 +40,19 @@ class MergedTable:
         if newest is not None and version < newest:
             raise ValueError(f"version {version} comes too late: the table is at version {newest}")
         with staged(changes) as changes:
-            touched = [row[0] for row in changes.select(self._segment).distinct().collect()]
-            current = self._current_segments()
-            stored = self._read(current[segment] for segment in touched if segment in current)
-            merged = self._merge(stored.unionByName(changes)).withColumn("segment", self._segment)
+            touched = {segment for (segment,) in changes.select(self._segment).distinct().collect()}
+            merged = self._merge(self.read(touched).unionByName(changes)).withColumn("segment", self._segment)
             return self._versions.commit(version, merged.hint("rebalance", "segment"), ["segment"])
 
-    def read(self) -> DataFrame:
-        """The table as of its newest version."""
-        return self._read(self._current_segments().values())
-
-    def _current_segments(self) -> dict[int, str]:
-        return {
-            segment: f"{location}/segment={segment}"
-            for location in self._versions.locations()
-            for segment in folders.numbered_children(self.spark, location, "segment")
-        }
-
-    def _read(self, paths: Iterable[str]) -> DataFrame:
-        paths = list(paths)
-        if not paths:
+    def read(self, segments: set[int] | None = None) -> DataFrame:
+        """The table, or some of its segments, as of the newest version."""
+        current = {}
+        for location in self._versions.locations():
+            for segment in folders.numbered_children(self.spark, location, "segment"):
+                if segments is None or segment in segments:
+                    current.setdefault(segment, f"{location}/segment={segment}")
+            if current.keys() == segments:
+                break
+        if not current:
             return empty_table(self.spark, self._versions.schema)
-        return self.spark.read.schema(self._versions.schema).parquet(*paths)
+        return self.spark.read.schema(self._versions.schema).parquet(*current.values())

@@ -40,6 +40,10 @@ class TopicFolder:
         """The records that the named topics, or all topics, hold now."""
         return _of_topics(read_stored(self.spark, self.path, _STORED_SCHEMA), topics)
 
+    def placed(self) -> DataFrame:
+        """The records after which a publisher has to number its own."""
+        return self.read()
+
     def stream(self, topics: Sequence[str] = (), max_batch_bytes: int | None = None) -> DataFrame:
         """Follow the topics from their oldest files, taking about ``max_batch_bytes`` of files per batch."""
         folders.make_folder(self.spark, self.path)

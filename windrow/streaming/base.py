@@ -1,7 +1,7 @@
 """How streaming jobs are started, drained and stopped."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +84,13 @@ def await_all(queries: list[StreamingQuery]) -> None:
         queries = [query for query in queries if not query.awaitTermination(1)]
 
 
+def await_condition(query: StreamingQuery, is_met: Callable[[], bool]) -> None:
+    """Wait until a running query has brought something about, and raise if it ends first."""
+    while not is_met():
+        if query.awaitTermination(0.1):
+            raise RuntimeError("the query was stopped before its work was done")
+
+
 def store_stateful(log: BatchLog, batch_id: int, rows: DataFrame) -> None:
     """Commit the output of a stateful query. A repeated batch is still run, or its state would be missing."""
     if not log.commit(batch_id, rows):

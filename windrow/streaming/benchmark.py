@@ -23,8 +23,8 @@ def sustained_rate(
     """Raise the load, step by step, until the consumer overruns its window or ``max_steps`` are done.
 
     A step offers one window's traffic: all plans, with their lengths scaled by the step's ``load``. While
-    the consumer works on it, the producer is already publishing the next. Returns one row per step. If
-    the last has still ``kept_up``, the limit is higher than ``highest_sustained_rate``: allow more steps.
+    the consumer works on it, the producer is already publishing the next. Returns one row per step.
+    Unless ``limit_reached`` is true, ``highest_sustained_rate`` is only a lower bound: allow more steps.
     """
     if first_load <= 0 or growth <= 1 or max_steps < 1:
         raise ValueError("the load must start above 0 and grow, for at least one step")
@@ -59,6 +59,7 @@ def sustained_rate(
         F.try_divide(F.col("processed_messages") * 1000.0, "processing_ms").alias("processing_rate"),
         kept_up.alias("kept_up"),
         steps.where(kept_up).agg(F.max(offered)).scalar().alias("highest_sustained_rate"),
+        steps.agg(F.bool_or(~kept_up)).scalar().alias("limit_reached"),
     )
 
 

@@ -95,7 +95,7 @@ class DeliveryMonitor(MicroBatchJob):
         super().__init__(spark, folder)
         self.timeout_seconds = timeout_seconds
         self.disorder_seconds = disorder_seconds
-        self._unmatched = self._log("undelivered", f"{TABLE_SCHEMAS['outbound_messages']}, timed_out boolean")
+        self._unmatched = self._log("unmatched", f"{TABLE_SCHEMAS['outbound_messages']}, timed_out boolean")
         self._recent = self._log("recent", "topic string, message long, uid string, arrived_at timestamp_ntz")
         self._clocks = self._log("clocks", "sent_at timestamp_ntz, arrived_at timestamp_ntz")
 

@@ -5,12 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.operators.produce import run_records, schedule_runs
+from windrow.operators.produce import Topics, run_records, schedule_runs
 from windrow.plans.ordered import sum_before, with_running
-from windrow.schemas import POSITION
+from windrow.schemas import BATCH_SECONDS, POSITION
 from windrow.sources import folders
-from windrow.sources.topics import TopicFolder
-from windrow.streaming.base import MicroBatchJob
+from windrow.streaming.base import MicroBatchJob, await_condition
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +26,7 @@ class PacedProducer(MicroBatchJob):
     restart continues it, also with another batch size. The plans are read only on the first start.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, plans: DataFrame, topics: TopicFolder):
+    def __init__(self, spark: SparkSession, folder: str, plans: DataFrame, topics: Topics):
         super().__init__(spark, folder)
         self.topics = topics
         self._progress = self._log("progress", "messages_pushed long")
@@ -35,15 +34,21 @@ class PacedProducer(MicroBatchJob):
         length = F.col("until_offset") - F.col("from_offset")
         schedule = self._log("schedule", _RUN_SCHEMA)
         if not schedule.has(0):
-            runs = schedule_runs(plans, topics.read())
+            runs = schedule_runs(plans, topics.placed())
             schedule.commit(0, with_running(runs, [], F.col("plan_id"), {"first_ticket": sum_before(length)}))
         self.runs = schedule.read(0)
         (self.planned,) = self.runs.agg(F.zeroifnull(F.sum(length))).first()
+        (self.pushed,) = self._progress.read_last().first() or (0,)
 
     def tickets(self, rows_per_batch: int) -> DataFrame:
-        """The input stream. :meth:`follow` takes a batch of it per interval, and :meth:`drain` just one."""
+        """The input stream. It has a batch for every trigger, so :meth:`drain` publishes exactly one."""
         return self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
 
+    def run(self, rows_per_batch: int, every_seconds: int = BATCH_SECONDS) -> None:
+        """Publish a batch at a fixed cadence until the plans are complete."""
+        with self.running(self.tickets(rows_per_batch), every_seconds) as (query,):
+            await_condition(query, lambda: self.pushed >= self.planned)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         first, last = batch.agg(F.min("value"), F.max("value")).first()
         if first is None or first >= self.planned or self._progress.has(batch_id):
@@ -53,12 +58,13 @@ class PacedProducer(MicroBatchJob):
         records = run_records(self.runs, start, until)
         if not folders.make_marker(self.spark, f"{self.folder}/begun/{batch_id}"):
             # An earlier try at this batch broke off, and may have published part of it.
-            records = records.join(self.topics.read(), POSITION, "left_anti")
+            records = records.join(self.topics.placed(), POSITION, "left_anti")
         self.topics.append(records)
 
         pushed = min(last + 1, self.planned)
         self._progress.commit(batch_id, self.spark.range(pushed, pushed + 1, 1, 1).toDF("messages_pushed"))
         logger.info("Messages pushed: %d of %d", pushed, self.planned)
+        self.pushed = pushed
 
     def progress(self) -> DataFrame:
         """The running total of messages after each ``batch``."""

@@ -7,6 +7,7 @@ Spark's file source slice by slice. Live topics need none of this: jobs read the
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from windrow.operators.offsets import distinct_records, with_cuts_passed
 from windrow.plans.ordered import sum_before, with_running
 from windrow.schemas import PARTITION
 from windrow.sources import folders
-from windrow.streaming.base import StreamJob
+from windrow.streaming.base import StreamJob, await_condition
 
 SLICE = "slice"
 SLICES = 3
@@ -99,11 +100,9 @@ def play_live(sliced: DataFrame, job: StreamJob, every_seconds: int) -> None:
             feed.release(number)
             queries = queries or stack.enter_context(job.running(feed.stream, every_seconds))
             for query in queries:
-                _await_batch(query, batch_id)
+                # ``processAllAvailable`` would also wait out the next tick, to see that nothing more comes.
+                await_condition(query, partial(_has_finished, query, batch_id))
 
 
-def _await_batch(query: StreamingQuery, batch_id: int) -> None:
-    # ``processAllAvailable`` would also wait out the next tick, to see that nothing more comes.
-    while not any(done.batchId >= batch_id and done.numInputRows for done in query.recentProgress):
-        if query.awaitTermination(0.1):
-            raise RuntimeError("the query was stopped before the replay had ended")
+def _has_finished(query: StreamingQuery, batch_id: int) -> bool:
+    return any(progress.batchId >= batch_id and progress.numInputRows for progress in query.recentProgress)

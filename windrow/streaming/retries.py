@@ -24,7 +24,8 @@ class RetryFilter(MicroBatchJob):
         super().__init__(spark, folder)
         self.retry_seconds = retry_seconds
         self._kept = self._log(
-            "kept", "topic string, partition_id long, msg_offset long, arrived_at timestamp_ntz, message long, uid string"
+            "kept",
+            "topic string, partition_id long, msg_offset long, arrived_at timestamp_ntz, message long, uid string",
         )
         self._recent = self._log(
             "recent", "topic string, message long, uid string, unnumbered_at string, arrived_at timestamp_ntz"

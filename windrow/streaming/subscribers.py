@@ -83,24 +83,24 @@ class Delivery(StreamJob):
 class GroupConsumer(MicroBatchJob):
     """Window reports per consumer group, on the records at or above each reader's ``next_offset``.
 
-    ``starts`` gives those offsets for the first batch. Each batch stores its summaries and then the new
-    positions, so a position never runs ahead of the reports. Successive batches must be in offset order.
+    ``starts`` gives those offsets, unless the folder has saved ones. Each batch stores its summaries and then
+    the positions, so a position never runs ahead of the reports. Successive batches must be in offset order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, starts: DataFrame, window_seconds: int = WINDOW_SECONDS):
         super().__init__(spark, folder)
         self.window_seconds = window_seconds
-        self._starts = starts
         self._positions = _position_log(spark, folder)
+        self._positions.commit(-1, starts.withColumn("committed_at", utc_now()))
         self._summaries = self._log(
             "summaries", f"group_name string, window_start timestamp_ntz, window_end timestamp_ntz, {SUMMARY_FIELDS}"
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        saved = self._positions.read(batch_id - 1) if batch_id else self._starts
-        positions = Lookup(saved.select(*READER, "next_offset"))
+        positions = Lookup(self._positions.read(batch_id - 1).select(*READER, "next_offset"))
         unread = positions.join(batch, PARTITION).where(F.col("msg_offset") >= F.col("next_offset"))
-        self._summaries.commit(batch_id, summarize_windows(usable_messages(unread), ["group_name"], self.window_seconds))
+        summaries = summarize_windows(usable_messages(unread), ["group_name"], self.window_seconds)
+        self._summaries.commit(batch_id, summaries)
 
         reached = positions.table.union(unread.select(*READER, F.col("msg_offset") + 1))
         advanced = reached.groupBy(*READER).agg(F.max("next_offset").alias("next_offset"))
