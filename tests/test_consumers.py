@@ -14,7 +14,7 @@ from windrow.jobs import consumers
 from windrow.operators.console import parse_reports
 from windrow.operators.decode import decode_records, usable_messages
 from windrow.operators.windows import summarize_windows, window_reports
-from windrow.plans.lookups import BROADCAST_LIMIT_SETTING
+from windrow.plans.joins import BROADCAST_LIMIT_SETTING
 from windrow.schemas import PARTITION, READER
 from windrow.session import default_settings
 from windrow.sources.tables import read_table

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import LONG_MAX, LONG_MIN, frame, rows_of
 from windrow.plans.components import connected_components
 from windrow.plans.counting import bitmap_words, consecutive_runs
-from windrow.plans.lookups import BROADCAST_LIMIT_SETTING, join_lookup
+from windrow.plans.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from windrow.plans.ordered import max_before, min_after, sum_before, with_row_index, with_running, with_trailing
 from windrow.plans.ranges import aligned_pieces, expand_range
 from windrow.session import default_settings

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from windrow.functions.wire import canonical_json, wire_json
 from windrow.operators import quality
 from windrow.operators.decode import OK, decode_json, decode_records, decode_text, unusable_records, usable_messages
-from windrow.operators.offsets import distinct_records
+from windrow.operators.offsets import distinct_in_log_order
 from windrow.schemas import POSITION
 from windrow.sources.dumps import read_dump, write_dump
 from windrow.sources.folders import fresh_folder
@@ -61,7 +61,7 @@ def custom_schema_decode(
 def topic_dump_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Dump the topics as JSON lines, load the files again, and account for each topic's lines."""
     folder = fresh_folder(spark, "dump", output)
-    write_dump(distinct_records(read_table(spark, data_dir, "topic_records")), f"{folder}/dump")
+    write_dump(distinct_in_log_order(read_table(spark, data_dir, "topic_records")), f"{folder}/dump")
 
     lines = decode_records(read_dump(spark, f"{folder}/dump"), "keep")
     usable = F.col("status") == OK

@@ -7,8 +7,8 @@ from windrow.functions.numbers import floor_div, percentile_rank
 from windrow.functions.times import epoch_micros, period_number, period_start, seconds
 from windrow.operators.decode import usable_messages
 from windrow.plans.counting import bitmap_words, consecutive_runs
+from windrow.plans.joins import join_large, join_lookup
 from windrow.plans.lineage import pinned
-from windrow.plans.lookups import join_lookup
 from windrow.plans.ordered import MICROSECOND_BLOCKS, min_after, sum_before, with_running
 from windrow.schemas import IDENTITY
 
@@ -45,7 +45,7 @@ def reconcile(sends: DataFrame, records: DataFrame) -> DataFrame:
 def lost_ranges(sends: DataFrame, records: DataFrame) -> DataFrame:
     """Per run the ranges of consecutive numbers that it logged and that never arrived."""
     arrived = _arrivals(sends, records).select(*IDENTITY).distinct().withColumn("arrived", F.lit(True))
-    logged = identified(sends).select("run_id", *IDENTITY).distinct().join(arrived, IDENTITY, "left")
+    logged = join_large(identified(sends).select("run_id", *IDENTITY).distinct(), arrived, IDENTITY, "left")
     bits, message, length = F.col("bits"), F.col("message"), F.col("length")
     matched = F.bit_or(F.when(F.col("arrived"), bits).otherwise(0))
     lost = (
@@ -69,7 +69,8 @@ def lost_ranges(sends: DataFrame, records: DataFrame) -> DataFrame:
 
 def never_arrived(sends: DataFrame, records: DataFrame) -> DataFrame:
     """Each run's first send of the messages that no usable record holds."""
-    return _first_sends(sends).join(_arrivals(sends, records).select(*IDENTITY).distinct(), IDENTITY, "left_anti")
+    arrived = _arrivals(sends, records).select(*IDENTITY).distinct()
+    return join_large(_first_sends(sends), arrived, IDENTITY, "left_anti")
 
 
 def unmatched_sends(sends: DataFrame, arrivals: DataFrame, timeout_seconds: int) -> DataFrame:
@@ -91,9 +92,7 @@ def unmatched_sends(sends: DataFrame, arrivals: DataFrame, timeout_seconds: int)
     opens, closes = F.col("sent_at") - seconds(CLOCK_ERROR_SECONDS), F.col("sent_at") + seconds(timeout_seconds)
     arrived = (F.col("in_cell") >= opens) | (F.col("in_next") <= closes)
     return (
-        sends.distinct()
-        .withColumn("cell", period_number(opens, width))
-        .join(cells, [*IDENTITY, "cell"], "left")
+        join_large(sends.distinct().withColumn("cell", period_number(opens, width)), cells, [*IDENTITY, "cell"], "left")
         .where(~F.coalesce(arrived, F.lit(False)))
         .select(*sends.columns)
     )
@@ -110,10 +109,7 @@ def send_latencies(sends: DataFrame, records: DataFrame, patience_seconds: int =
     spans = arrivals.groupBy(*IDENTITY).agg(F.min("time").alias("arrival"), F.max("time").alias("last_arrival"))
     not_before = epoch_micros("sent_at") - CLOCK_ERROR_SECONDS * 1_000_000
     matched = pinned(
-        _first_sends(sends)
-        .join(spans, IDENTITY)
-        .where(F.col("last_arrival") >= not_before)
-        .drop("last_arrival")
+        join_large(_first_sends(sends), spans, IDENTITY).where(F.col("last_arrival") >= not_before).drop("last_arrival")
     )
 
     delivered = matched.where(F.col("arrival") >= not_before)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from windrow.functions.times import epoch_micros
 from windrow.operators.offsets import offset_bounds
 from windrow.plans.counting import bit_total, bitmap_words
-from windrow.plans.lookups import Lookup, join_lookup
+from windrow.plans.joins import Lookup, join_lookup
 from windrow.plans.ordered import MICROSECOND_BLOCKS, max_before, with_running
 from windrow.schemas import PARTITION, READER
 

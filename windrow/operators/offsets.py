@@ -8,17 +8,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.times import period_start, seconds, utc_time
-from windrow.plans.counting import bitmap_words, consecutive_runs
-from windrow.plans.lookups import join_lookup
+from windrow.plans.counting import bit_of, bitmap_words, consecutive_runs, word_of
+from windrow.plans.joins import join_lookup
 from windrow.plans.ordered import max_before, with_running
 from windrow.schemas import BATCH_SECONDS, PARTITION, POSITION, WINDOW_SECONDS
 
+_MANY_COPIES = 10_000
+
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row for each record."""
     return records.dropDuplicates(POSITION)
 
 
+def distinct_in_log_order(records: DataFrame) -> DataFrame:
+    """One row for each record, with an equal and unbroken stretch of the logs in every task.
+
+    Written by topic, that gives few and sorted files. One shuffle does both, unless a look at the offsets
+    shows so many copies of a record that they have to be combined before they go to one task.
+    """
+    rows_per_word = records.groupBy(*PARTITION, word_of(F.col("msg_offset"))).count()
+    if not rows_per_word.where(F.col("count") > _MANY_COPIES).isEmpty():
+        records = distinct_records(records)
+    return distinct_records(records.repartitionByRange(*POSITION))
+
+
+def missing_from(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The records whose position is not among the ``stored`` ones, which are looked up as a bitmap."""
+    offset = F.col("msg_offset")
+    words = bitmap_words(stored, PARTITION, "msg_offset")
+    checked = join_lookup(records.withColumn("word", word_of(offset)), words, [*PARTITION, "word"], "left")
+    return checked.where(F.getbit(F.zeroifnull("bits"), bit_of(offset)) == 0).select(*records.columns)
+
+
 def with_payloads(positions: DataFrame, records: DataFrame) -> DataFrame:
     """Fetch the ``payload`` for distinct rows that name a position, so that other payloads stay unshuffled."""
     return join_lookup(records.select(*POSITION, "payload"), positions, POSITION).distinct()

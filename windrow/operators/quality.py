@@ -7,8 +7,8 @@ from windrow.functions.times import period_start
 from windrow.functions.wire import byte_count, is_plain_wire
 from windrow.operators.decode import OK, STATUSES, decode_records, usable_messages
 from windrow.plans.counting import bit_total, bitmap_words, bits_below, consecutive_runs, word_of
+from windrow.plans.joins import join_lookup
 from windrow.plans.lineage import pinned
-from windrow.plans.lookups import join_lookup
 from windrow.plans.ordered import max_before, with_running
 from windrow.schemas import PARTITION
 

@@ -22,6 +22,7 @@ from windrow.plans.counting import (
     lowest_bit,
     word_of,
 )
+from windrow.plans.joins import join_large
 from windrow.plans.lineage import pinned
 from windrow.plans.ordered import min_after, sum_before, with_running
 from windrow.plans.ranges import aligned_pieces, expand_range
@@ -106,11 +107,9 @@ def first_read_waits(records: DataFrame, fetches: DataFrame) -> DataFrame:
         bitmap.select(*PARTITION, "word_no", "word"), [*PARTITION, "word_no"]
     )
     offset = F.col("msg_offset")
+    stamps = records.select(*POSITION, "arrived_at").distinct().withColumn("word", word_of(offset))
     return (
-        records.select(*POSITION, "arrived_at")
-        .distinct()
-        .withColumn("word", word_of(offset))
-        .join(by_word, ["word", *PARTITION])
+        join_large(stamps, by_word, ["word", *PARTITION])
         .where((word_start + bit_of(offset)).between(start, until - 1))
         .groupBy(*READER, "word", "msg_offset")
         .agg(millis_between(F.min("arrived_at"), F.min("fetched_at")).alias("wait_ms"))

@@ -10,8 +10,8 @@ from windrow.functions.numbers import ceil_div, percentile_rank
 from windrow.functions.times import from_period_number, period_number
 from windrow.functions.wire import byte_count
 from windrow.plans.counting import bitmap_words, count_records
+from windrow.plans.joins import join_lookup
 from windrow.plans.lineage import pinned, written
-from windrow.plans.lookups import join_lookup
 from windrow.plans.ordered import PERIOD_BLOCKS, min_before, sum_before, with_running, with_trailing
 from windrow.schemas import BATCH_SECONDS, PARTITION, WINDOW_SECONDS
 from windrow.sources.folders import scratch_folder

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import enclosing_periods, period_start
 from windrow.plans.components import connected_components
+from windrow.plans.joins import join_large
 from windrow.plans.lineage import pinned, staged
 from windrow.schemas import PARTITION, POSITION, WINDOW_SECONDS
 
@@ -112,13 +113,9 @@ def recover_pools(messages: DataFrame) -> DataFrame:
             .where(F.col("topics") == 1)
         )
         stepped = {name: F.try_add(name, F.lit(1)) for name in ("msg_offset", "message")}
-        links = (
-            decoded.withColumns(stepped)
-            .withColumnRenamed("uid", "a")
-            .join(decoded.withColumnRenamed("uid", "b"), [*stepped, *PARTITION])
-            .select("a", "b")
-            .distinct()
-        )
+        earlier = decoded.withColumns(stepped).withColumnRenamed("uid", "a")
+        later = decoded.withColumnRenamed("uid", "b")
+        links = join_large(earlier, later, [*stepped, *PARTITION]).select("a", "b").distinct()
         for end in ("a", "b"):
             links = links.join(members.select(uid.alias(end)), end, "left_semi")
         components = connected_components(links).withColumnRenamed("node", "uid")

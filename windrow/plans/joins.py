@@ -1,4 +1,4 @@
-"""Joining many rows to a lookup table on keys that can be very uneven, such as topics or partitions."""
+"""Joins that broadcast only what has been measured, and that cope with keys as uneven as topics or partitions."""
 
 from collections.abc import Sequence
 
@@ -38,6 +38,14 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return Lookup(table).join(rows, on, how)
 
 
+def join_large(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the traffic, on keys that are close to unique.
+
+    Spark sizes a table by its files. Offsets and uids compress so well that it would broadcast millions of rows.
+    """
+    return rows.join(others.hint("merge"), list(on), how)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
     salts = min(task_count(rows.sparkSession), _MAX_SALTS)
     if rows.isStreaming:
@@ -52,4 +60,4 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
     # The number of the task that reads a row also spreads exact copies, and is the same in a retry.
     salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return join_large(salted, copies, [*on, "_salt"], how).drop("_salt")

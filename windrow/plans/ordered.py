@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from windrow.functions.numbers import floor_div
+from windrow.plans.joins import join_lookup
 from windrow.plans.lineage import pinned
-from windrow.plans.lookups import join_lookup
 
 # Bits of the position that one block spans, level by level.
 # Any 64-bit number: no window sees more than 2**24 positions, however sparse they are.

@@ -1,12 +1,14 @@
 """Parquet tables, read against declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow.schemas import TABLE_SCHEMAS
 from windrow.sources import folders
 
+_ROW_GROUP_ROWS = 1 << 17
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, a file or a folder. A table without a declared schema brings its own."""
@@ -25,6 +27,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def splittable_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer whose files can be shared among several reading tasks.
+
+    Messages compress so well that a row group of the usual size, which one task must read whole, would
+    hold tens of millions of them.
+    """
+    return rows.write.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
+
+
 def as_struct(schema: StructType | str) -> StructType:
     """A schema, which may be given as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

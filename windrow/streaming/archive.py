@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import utc_time
 from windrow.operators.decode import unusable_records, usable_messages
-from windrow.operators.offsets import distinct_records
+from windrow.operators.offsets import distinct_in_log_order, distinct_records, missing_from
 from windrow.schemas import POSITION, QUARANTINE_SCHEMA
-from windrow.sources.tables import read_stored
+from windrow.sources.tables import read_stored, splittable_writer
 from windrow.sources.topics import TOPIC_DIR, TopicFolder, topic_dir
 from windrow.streaming.base import MicroBatchJob
 
@@ -30,22 +30,23 @@ class Mirror(MicroBatchJob):
         self.copy = TopicFolder(spark, f"{folder}/topics")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.copy.append(_missing_from(self.copy.read().where(_during(batch)), batch))
+        self.copy.append(distinct_in_log_order(missing_from(self.copy.read().where(_during(batch)), batch)))
 
 
 class Archive(MicroBatchJob):
     """Lands usable records in a message table, laid out by topic and hour, and the others in quarantine."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        nearby = _during(batch)
+        stored = self.messages().unionByName(self.quarantined(), allowMissingColumns=True)
+        fresh = missing_from(stored.where(_during(batch)), batch)
+
         # The text of a ``timestamp_ntz`` does not pass through the session's time zone.
         hour = F.replace(F.substring_index(F.col("arrived_at").cast("string"), ":", 1), F.lit(" "), F.lit("T"))
-        messages = _missing_from(self.messages().where(nearby), usable_messages(batch).select(*_MESSAGE_COLUMNS))
-        laid_out = messages.withColumns({TOPIC_DIR: topic_dir(F.col("topic")), "hour": hour})
-        laid_out.write.mode("append").partitionBy(TOPIC_DIR, "hour").parquet(f"{self.folder}/messages")
-
-        unusable = _missing_from(self.quarantined().where(nearby), unusable_records(batch))
-        unusable.write.mode("append").parquet(f"{self.folder}/quarantine")
+        messages = usable_messages(distinct_in_log_order(fresh)).select(
+            *_MESSAGE_COLUMNS, topic_dir(F.col("topic")).alias(TOPIC_DIR), hour.alias("hour")
+        )
+        splittable_writer(messages).mode("append").partitionBy(TOPIC_DIR, "hour").parquet(f"{self.folder}/messages")
+        distinct_records(unusable_records(fresh)).write.mode("append").parquet(f"{self.folder}/quarantine")
 
     def messages(self) -> DataFrame:
         """The message table."""
@@ -62,7 +63,3 @@ def _during(batch: DataFrame) -> Column:
     if earliest is None:
         return F.lit(False)
     return F.col("arrived_at").between(utc_time(earliest), utc_time(latest))
-
-
-def _missing_from(stored: DataFrame, records: DataFrame) -> DataFrame:
-    return distinct_records(records).join(stored.select(*POSITION), POSITION, "left_anti")

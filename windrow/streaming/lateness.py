@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import period_start
 from windrow.operators.offsets import arrival_runs, distinct_records, is_late, with_lateness
-from windrow.plans.lookups import join_lookup
+from windrow.plans.joins import join_lookup
 from windrow.schemas import PARTITION, RECORD_SCHEMA, WINDOW_SECONDS
 from windrow.streaming.base import MicroBatchJob
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from windrow.functions.times import millis_between, period_number, seconds, utc_time
 from windrow.operators.decode import usable_messages
 from windrow.operators.delivery import CLOCK_ERROR_SECONDS, identified, unmatched_sends
-from windrow.plans.lookups import join_lookup
+from windrow.plans.joins import join_lookup
 from windrow.plans.ordered import PERIOD_BLOCKS, max_before, with_running
 from windrow.schemas import IDENTITY, PARTITION, TABLE_SCHEMAS, WINDOW_SECONDS
 from windrow.streaming.base import MicroBatchJob

@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.operators.offsets import missing_from
 from windrow.operators.produce import Topics, run_records, schedule_runs
 from windrow.plans.ordered import sum_before, with_running
-from windrow.schemas import BATCH_SECONDS, POSITION
+from windrow.schemas import BATCH_SECONDS
 from windrow.sources import folders
 from windrow.streaming.base import MicroBatchJob, await_condition
 
@@ -58,7 +59,7 @@ class PacedProducer(MicroBatchJob):
         records = run_records(self.runs, start, until)
         if not folders.make_marker(self.spark, f"{self.folder}/begun/{batch_id}"):
             # An earlier try at this batch broke off, and may have published part of it.
-            records = records.join(self.topics.placed(), POSITION, "left_anti")
+            records = missing_from(self.topics.placed(), records)
         self.topics.append(records)
 
         pushed = min(last + 1, self.planned)

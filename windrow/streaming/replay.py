@@ -19,6 +19,7 @@ from windrow.operators.offsets import distinct_records, with_cuts_passed
 from windrow.plans.ordered import sum_before, with_running
 from windrow.schemas import PARTITION
 from windrow.sources import folders
+from windrow.sources.tables import splittable_writer
 from windrow.streaming.base import StreamJob, await_condition
 
 SLICE = "slice"
@@ -60,7 +61,7 @@ class Replay:
     def __init__(self, sliced: DataFrame, folder: str):
         self._spark = sliced.sparkSession
         self._held, self._released = f"{folder}/held", f"{folder}/released"
-        sliced.write.partitionBy(SLICE).parquet(self._held)
+        splittable_writer(sliced).partitionBy(SLICE).parquet(self._held)
         folders.make_folder(self._spark, self._released)
 
         self.slices = folders.numbered_children(self._spark, self._held, SLICE)

@@ -12,7 +12,7 @@ from windrow.operators.decode import usable_messages
 from windrow.operators.groups import subscribed_records, tail_offsets
 from windrow.operators.offsets import offset_bounds
 from windrow.operators.windows import SUMMARY_FIELDS, merged_summary, summarize_windows, window_reports
-from windrow.plans.lookups import Lookup, join_lookup
+from windrow.plans.joins import Lookup, join_lookup
 from windrow.schemas import PARTITION, READER, RECORD_SCHEMA, TABLE_SCHEMAS, WINDOW_SECONDS
 from windrow.sources.batch_log import BatchLog
 from windrow.sources.tables import read_stored
