@@ -15,7 +15,7 @@ from windrow.operators.console import parse_reports
 from windrow.operators.decode import decode_records, usable_messages
 from windrow.operators.windows import summarize_windows, window_reports
 from windrow.plans.joins import BROADCAST_LIMIT_SETTING
-from windrow.schemas import PARTITION, READER
+from windrow.schemas import READER
 from windrow.session import default_settings
 from windrow.sources.tables import read_table
 from windrow.sources.topics import TopicFolder
@@ -85,12 +85,12 @@ def test_strict_consumer_names_the_record_that_stops_it(spark, folder):
     assert not spark.streams.active
 
 
-def test_strict_run_completes_on_the_accepted_records(spark, rough_dir):
-    stops = consumers.consume_strict_stop(spark, rough_dir)
-    table = read_table(spark, rough_dir, "topic_records").distinct()
-    accepted = table.join(stops, PARTITION).where("NOT failed OR msg_offset < stop_offset").select(*table.columns)
-    reports = window_reports(summarize_windows(decode_records(accepted)))
-    assert reports.agg(F.sum("processed_messages")).first() == stops.agg(F.sum("accepted_records")).first()
+def test_strict_run_completes_on_the_accepted_records(spark, tmp_path):
+    halting = [record(0, 1), record(1, 2, b"{}"), record(2, 3), record(3, 4, None)]
+    data = write_tables(tmp_path / "in", topic_records=[*halting, record(7, 5, partition=1)])
+    stops = consumers.consume_strict_stop(spark, data, output=f"{tmp_path}/out")
+    assert rows_of(stops) == [("t", 0, True, 1, "missing_uid", 1), ("t", 1, False, None, None, 1)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/reports"), "window_start", "processed_messages") == [(at(0), 2)]
 
 
 @pytest.mark.parametrize("settings", [{}, {BROADCAST_LIMIT_SETTING: "0"}], ids=["broadcast", "salted"])
@@ -130,6 +130,14 @@ def test_groups_advance_independently_and_a_repeated_batch_adds_nothing(spark, f
     assert rows_of(consumer.reports(), "group_name", "processed_messages") == [("ahead", 1), ("behind", 3)]
 
 
+def test_groups_take_batches_in_any_order(spark, folder):
+    consumer = GroupConsumer(spark, folder, frame(spark, "offset_commits", [("g", "t", 0, 1, at(0))]))
+    feed(consumer, record(3, 3))
+    feed(consumer, record(0, 0), record(1, 1), record(3, 3))
+    assert rows_of(consumer.reports(), "processed_messages", "message_example") == [(3, wire(2).decode())]
+    assert rows_of(saved_positions(spark, folder), "next_offset") == [(4,)]
+
+
 def test_a_second_run_from_the_saved_positions_consumes_nothing(spark, rough_dir, folder):
     first, second = f"{folder}/first", f"{folder}/second"
     assert not consumers.consume_group_resume_report(spark, rough_dir, output=first).isEmpty()

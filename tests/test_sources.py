@@ -29,6 +29,14 @@ def test_topic_names_survive_as_folder_names(spark, folder):
     assert len({entry.name.lower() for entry in Path(topics.path).glob("topic_dir=*")}) == len(names)
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, folder):
+    finished_task = f"{folder}/_temporary/0/task_202506010000000000_0001_m_000000"
+    records(spark, record(0, 0, b"left behind")).write.parquet(f"{finished_task}/topic_dir=t")
+    topics = TopicFolder(spark, folder)
+    topics.append(records(spark, record(0, 1)))
+    assert rows_of(topics.read()) == [record(0, 1)]
+
+
 def test_dump_keeps_one_line_per_record_and_quarantines_rejects(spark, tmp_path):
     # Made-up payloads: spread over lines, broken inside a string, cut off, and blank.
     payloads = [b'{\r\n"uid":"a"}', b'{"message":-4,"uid":"b\nc"}', b'{"uid":\xff', b" \n", None]

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, feed, forget_last_batch, frame, record, records, rows_of, wire
 from windrow.sources.topics import TopicFolder
@@ -47,6 +48,13 @@ def test_late_records_are_judged_per_partition_and_kept_unchanged(spark, folder)
     assert rows_of(router.late_records()) == [record(2, 9, b"\xff")]
 
 
+def test_late_routing_refuses_offsets_out_of_order_and_does_not_lose_them(spark, folder):
+    router = LateRouter(spark, folder)
+    feed(router, record(5, 0))
+    with pytest.raises(StreamingQueryException, match="offset 3 after 5"):
+        feed(router, record(3, 0))
+
+
 def test_dropped_retries_extend_the_chain_across_batches(spark, folder):
     retries = RetryFilter(spark, folder)
     unnumbered = record(2, 120, wire("null"))

@@ -5,6 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import signal
 import time
 import typing
 from collections.abc import Callable, Sequence
@@ -46,7 +47,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("windrow").setLevel(logging.INFO)
-    args.command(get_session(), args)
+    spark = get_session()
+    # PySpark's handler for Ctrl-C fails inside a pending call. The jobs are safe to kill, so just end.
+    handler = signal.signal(signal.SIGINT, signal.SIG_DFL)
+    try:
+        args.command(spark, args)
+    finally:
+        signal.signal(signal.SIGINT, handler)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -5,8 +5,10 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.operators.decode import decode_records
 from windrow.operators.groups import resume_offsets
-from windrow.operators.quality import strict_stops
+from windrow.operators.quality import accepted_records, strict_stops
+from windrow.operators.windows import summarize_windows, window_reports
 from windrow.schemas import WINDOW_SECONDS
 from windrow.sources.folders import fresh_folder
 from windrow.sources.tables import read_table, stream_table
@@ -72,9 +74,16 @@ def consume_restart_report(
     return consumer.reports()
 
 
-def consume_strict_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell where and why a consumer that fails on unusable records would halt in each partition."""
-    return strict_stops(read_table(spark, data_dir, "topic_records"))
+def consume_strict_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Consume each partition strictly up to its first unusable record, and tell where and why it halts.
+
+    The window ``reports`` on the records accepted until then are written to the output.
+    """
+    records = read_table(spark, data_dir, "topic_records")
+    stops = strict_stops(records)
+    accepted = decode_records(accepted_records(records, stops), on_unusable="fail")
+    window_reports(summarize_windows(accepted)).write.parquet(f"{fresh_folder(spark, 'strict', output)}/reports")
+    return stops
 
 
 def consume_wall_clock_report(

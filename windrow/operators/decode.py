@@ -50,11 +50,8 @@ def decode_records(records: DataFrame, on_unusable: str = "fail") -> DataFrame:
 
     # Filters are not pushed through ``inline``, so a text is parsed once and not for every use of a field.
     parsed, columns = _record_decoder()
-    decoded = (
-        records.withColumn("_parsed", parsed)
-        .select(*records.columns, F.inline_outer("_parsed"))
-        .withColumns(columns)
-    )
+    unpacked = records.withColumn("_parsed", parsed).select("*", F.inline_outer("_parsed"))
+    decoded = unpacked.drop("_parsed").withColumns(columns)
 
     status = F.col("status")
     if on_unusable == "keep":

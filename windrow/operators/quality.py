@@ -42,6 +42,12 @@ def strict_stops(records: DataFrame) -> DataFrame:
     )
 
 
+def accepted_records(records: DataFrame, stops: DataFrame) -> DataFrame:
+    """The rows that come before their partition's stop from :func:`strict_stops`."""
+    marked = join_lookup(records, stops.select(*PARTITION, "stop_offset"), PARTITION)
+    return marked.where(F.isnull("stop_offset") | (F.col("msg_offset") < F.col("stop_offset"))).drop("stop_offset")
+
+
 def payload_quality(records: DataFrame) -> DataFrame:
     """Per topic and minute the records of each status, the unusable share and the largest payload."""
     minutes = decode_records(records, "keep").withColumn("minute_start", period_start("arrived_at", 60))

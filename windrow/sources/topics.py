@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from windrow.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from windrow.sources import folders
-from windrow.sources.tables import read_stored, splittable_writer
+from windrow.sources.tables import append_rows, read_stored
 
 TOPIC_DIR = "topic_dir"
 _STORED_SCHEMA = StructType([*RECORD_SCHEMA, StructField(TOPIC_DIR, StringType())])
@@ -34,7 +34,7 @@ class TopicFolder:
     def append(self, records: DataFrame) -> None:
         """Add records, which bring their own offsets. Earlier files are never touched."""
         stored = records.select(*RECORD_COLUMNS, topic_dir(F.col("topic")).alias(TOPIC_DIR))
-        splittable_writer(stored).mode("append").partitionBy(TOPIC_DIR).parquet(self.path)
+        append_rows(stored, self.path, [TOPIC_DIR])
 
     def read(self, topics: Sequence[str] = ()) -> DataFrame:
         """The records that the named topics, or all topics, hold now."""

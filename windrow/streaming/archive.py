@@ -11,7 +11,7 @@ from windrow.functions.times import utc_time
 from windrow.operators.decode import unusable_records, usable_messages
 from windrow.operators.offsets import distinct_in_log_order, distinct_records, missing_from
 from windrow.schemas import POSITION, QUARANTINE_SCHEMA
-from windrow.sources.tables import read_stored, splittable_writer
+from windrow.sources.tables import append_rows, read_stored
 from windrow.sources.topics import TOPIC_DIR, TopicFolder, topic_dir
 from windrow.streaming.base import MicroBatchJob
 
@@ -45,8 +45,8 @@ class Archive(MicroBatchJob):
         messages = usable_messages(distinct_in_log_order(fresh)).select(
             *_MESSAGE_COLUMNS, topic_dir(F.col("topic")).alias(TOPIC_DIR), hour.alias("hour")
         )
-        splittable_writer(messages).mode("append").partitionBy(TOPIC_DIR, "hour").parquet(f"{self.folder}/messages")
-        distinct_records(unusable_records(fresh)).write.mode("append").parquet(f"{self.folder}/quarantine")
+        append_rows(messages, f"{self.folder}/messages", [TOPIC_DIR, "hour"])
+        append_rows(distinct_records(unusable_records(fresh)), f"{self.folder}/quarantine")
 
     def messages(self) -> DataFrame:
         """The message table."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.operators.generate import planned_messages
-from windrow.operators.produce import produce
+from windrow.operators.produce import run_records, schedule_runs
 from windrow.plans.lineage import pinned
 from windrow.schemas import WINDOW_SECONDS
 from windrow.sources.folders import scratch_folder
@@ -34,13 +34,13 @@ def sustained_rate(
 
     with scratch_folder(spark, "benchmark") as scratch:
         topics = [TopicFolder(spark, f"{scratch}/topics-{step}") for step in range(max_steps)]
-        produce(topics[0], _scaled(plans, loads[0]))
+        _offer(topics[0], plans, loads[0])
         reports = None
         for step, load in enumerate(loads):
             consumer = WallClockConsumer(spark, f"{scratch}/consumer-{step}", window_seconds)
             with consumer.running(topics[step].stream()) as queries:
                 if step + 1 < max_steps:
-                    produce(topics[step + 1], _scaled(plans, loads[step + 1]))
+                    _offer(topics[step + 1], plans, loads[step + 1])
                 await_all(queries)
             report = consumer.reports().withColumns({"step": F.lit(step).cast("long"), "load": F.lit(float(load))})
             reports = report if reports is None else reports.unionByName(report)
@@ -63,5 +63,8 @@ def sustained_rate(
     )
 
 
-def _scaled(plans: DataFrame, load: float) -> DataFrame:
-    return plans.withColumn("end_exclusive", F.ceil(planned_messages() * load) + 1)
+def _offer(topics: TopicFolder, plans: DataFrame, load: float) -> None:
+    """Publish on half of the cores. On all of them, the consumer's time would be spent in Spark's task queue."""
+    scaled = plans.withColumn("end_exclusive", F.ceil(planned_messages() * load) + 1)
+    records = run_records(schedule_runs(scaled, topics.placed()), F.col("from_offset"), F.col("until_offset"))
+    topics.append(records.coalesce(max(plans.sparkSession.sparkContext.defaultParallelism // 2, 1)))

@@ -34,17 +34,32 @@ class LateRouter(MicroBatchJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        offset = F.col("msg_offset")
         highest = [F.max(name).alias(name) for name in ("msg_offset", "arrived_at")]
         marks = self._windows.read(batch_id - 1).groupBy(*PARTITION).agg(*highest)
-        marked = join_lookup(batch, marks.select(*PARTITION, offset.alias("seen")), PARTITION, "left")
-        fresh = marked.where(F.isnull("seen") | (offset > F.col("seen")))
+        fresh = _beyond_marks(batch, marks)
+        self._windows.commit(batch_id, self._judge(fresh, marks))
 
+        # A closed window stays closed, so one offset per window tells all its late records.
+        closed = self._windows.read(batch_id).select(*PARTITION, "window_start", "late_from").dropna()
+        windowed = fresh.withColumn("window_start", period_start("arrived_at", self.window_seconds))
+        missed = join_lookup(windowed, closed, [*PARTITION, "window_start"]).where("msg_offset >= late_from")
+        self._late.commit(batch_id, distinct_records(missed))
+
+    def counts(self) -> DataFrame:
+        """On-time and late records per topic and window."""
+        windows = self._windows.read_all().groupBy("topic", "window_start")
+        return windows.agg(*[F.sum(name).alias(name) for name in ("on_time_records", "late_records")])
+
+    def late_records(self) -> DataFrame:
+        """The side output: each late record, unchanged."""
+        return self._late.read_all().drop("batch")
+
+    def _judge(self, records: DataFrame, marks: DataFrame) -> DataFrame:
         # A mark stands in for all earlier batches, as a run without records.
-        runs = arrival_runs(fresh, math.gcd(self.window_seconds, self.grace_seconds))
+        runs = arrival_runs(records, math.gcd(self.window_seconds, self.grace_seconds))
         runs = runs.unionByName(marks.withColumn("records", F.lit(0)))
-        late, held = is_late(self.grace_seconds), F.col("records")
-        per_window = (
+        late, offset, held = is_late(self.grace_seconds), F.col("msg_offset"), F.col("records")
+        return (
             with_lateness(runs, self.window_seconds)
             .groupBy(*PARTITION, "window_start")
             .agg(
@@ -55,20 +70,11 @@ class LateRouter(MicroBatchJob):
                 F.max("arrived_at").alias("arrived_at"),
             )
         )
-        self._windows.commit(batch_id, per_window)
-        windows = self._windows.read(batch_id)
-
-        # A closed window stays closed, so one offset per window tells all its late records.
-        closed = windows.select(*PARTITION, "window_start", "late_from").dropna()
-        windowed = fresh.withColumn("window_start", period_start("arrived_at", self.window_seconds))
-        missed = join_lookup(windowed, closed, [*PARTITION, "window_start"]).where(offset >= F.col("late_from"))
-        self._late.commit(batch_id, distinct_records(missed))
 
-    def counts(self) -> DataFrame:
-        """On-time and late records per topic and window."""
-        windows = self._windows.read_all().groupBy("topic", "window_start")
-        return windows.agg(*[F.sum(name).alias(name) for name in ("on_time_records", "late_records")])
 
-    def late_records(self) -> DataFrame:
-        """The side output: each late record, unchanged."""
-        return self._late.read_all().drop("batch")
+def _beyond_marks(batch: DataFrame, marks: DataFrame) -> DataFrame:
+    """A batch without copies of the records that ended the one before. A still lower offset is an error."""
+    offset, seen = F.col("msg_offset"), F.col("seen")
+    complaint = F.format_string("Topic %s, partition %d is out of order: offset %d after %d", *PARTITION, offset, seen)
+    is_new = F.when(offset < seen, F.raise_error(complaint)).otherwise(~offset.eqNullSafe(seen))
+    return join_lookup(batch, marks.select(*PARTITION, offset.alias("seen")), PARTITION, "left").where(is_new)

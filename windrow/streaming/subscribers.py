@@ -83,8 +83,8 @@ class Delivery(StreamJob):
 class GroupConsumer(MicroBatchJob):
     """Window reports per consumer group, on the records at or above each reader's ``next_offset``.
 
-    ``starts`` gives those offsets, unless the folder has saved ones. Each batch stores its summaries and then
-    the positions, so a position never runs ahead of the reports. Successive batches must be in offset order.
+    ``starts`` gives those offsets, unless the folder has saved ones. Each batch stores its summaries and
+    then the positions reached, so a position never runs ahead of the reports.
     """
 
     def __init__(self, spark: SparkSession, folder: str, starts: DataFrame, window_seconds: int = WINDOW_SECONDS):
@@ -92,17 +92,18 @@ class GroupConsumer(MicroBatchJob):
         self.window_seconds = window_seconds
         self._positions = _position_log(spark, folder)
         self._positions.commit(-1, starts.withColumn("committed_at", utc_now()))
+        self._starts = Lookup(self._positions.read(-1).drop("committed_at"))
         self._summaries = self._log(
             "summaries", f"group_name string, window_start timestamp_ntz, window_end timestamp_ntz, {SUMMARY_FIELDS}"
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        positions = Lookup(self._positions.read(batch_id - 1).select(*READER, "next_offset"))
-        unread = positions.join(batch, PARTITION).where(F.col("msg_offset") >= F.col("next_offset"))
+        unread = self._starts.join(batch, PARTITION).where(F.col("msg_offset") >= F.col("next_offset"))
         summaries = summarize_windows(usable_messages(unread), ["group_name"], self.window_seconds)
         self._summaries.commit(batch_id, summaries)
 
-        reached = positions.table.union(unread.select(*READER, F.col("msg_offset") + 1))
+        before = self._positions.read(batch_id - 1).select(*READER, "next_offset")
+        reached = before.union(unread.select(*READER, F.col("msg_offset") + 1))
         advanced = reached.groupBy(*READER).agg(F.max("next_offset").alias("next_offset"))
         self._positions.commit(batch_id, advanced.withColumn("committed_at", utc_now()))
 
