@@ -3,6 +3,7 @@
 Everything here is made up for the tests, including the deliberately corrupted payloads and log lines.
 """
 
+from collections.abc import Iterator
 from pathlib import Path
 from random import Random
 
@@ -58,30 +59,31 @@ def _traffic(random: Random) -> tuple[list, list]:
     records, sends = [], []
     for topic in _TOPICS:
         uids = _UIDS[: random.randint(2, 9)] * 6 + [f"{topic}-{number}" for number in range(40)]
-        for partition in range(random.randint(1, 3)):
-            offset, clock, message = random.choice([0, 65_400, 2**40 - 100]), -3000.0, 0
-            for _ in range(random.choice([3, 250, 250])):
-                offset += random.choice([1] * 30 + [2, 64, 70_000, 2**41])
-                clock += random.choice(_GAPS)
-                for _ in range(random.choice([1] * 80 + [140])):
-                    offset += 1
-                    message = _next_message(random, message)
-                    seconds = clock - random.choice([0] * 16 + [10, 20, 35, 910])
-                    number, uid = random.choice([message] * 20 + [None]), random.choice(uids)
-                    payload = escaped_wire(number, uid)
-                    if partition != 1 and random.random() < 0.06:
-                        payload = random.choice(_ODD_PAYLOADS)
-                    records.append((topic, partition, offset, at(seconds), random.choice([None, b"\xfek"]), payload))
-                    for _ in range(random.choice([0, 1, 1, 1, 2]) if topic != "Orders" else 0):
-                        sender = random.choice([uid] * 8 + ["never-arrives", None])
-                        run, sent_at = random.randint(1, 3), at(seconds - random.choice(_DELAYS))
-                        sends.append((run, topic, number, sender, sent_at))
-                offset -= 1
+        for partition, offset, seconds, message in _logs(random):
+            number, uid = random.choice([message] * 20 + [None]), random.choice(uids)
+            is_odd = partition != 1 and random.random() < 0.06
+            payload = random.choice(_ODD_PAYLOADS) if is_odd else escaped_wire(number, uid)
+            records.append((topic, partition, offset, at(seconds), random.choice([None, b"\xfek"]), payload))
+            for _ in range(random.choice([0, 1, 1, 1, 2]) if topic != "Orders" else 0):
+                sender = random.choice([uid] * 8 + ["never-arrives", None])
+                sends.append((random.randint(1, 3), topic, number, sender, at(seconds - random.choice(_DELAYS))))
     sends += [(4, "orders", number, "lost", at(5)) for number in [*range(65_400, 65_700), LONG_MIN, LONG_MAX]]
     sends += [(5, "unread", 20_000, "lost", at(5)), (6, "unread", None, None, at(5))]
     return records, sends
 
 
+def _logs(random: Random) -> Iterator[tuple[int, int, float, int]]:
+    """Partition, offset, time and number of one topic's records, with holes, bursts and late stamps."""
+    for partition in range(random.randint(1, 3)):
+        offset, clock, message = random.choice([0, 65_400, 2**40 - 100]), -3000.0, 0
+        for _ in range(random.choice([3, 250, 250])):
+            offset += random.choice([0] * 30 + [1, 63, 70_000, 2**41])
+            clock += random.choice(_GAPS)
+            for _ in range(random.choice([1] * 80 + [140])):
+                offset, message = offset + 1, _next_message(random, message)
+                yield partition, offset, clock - random.choice([0] * 16 + [10, 20, 35, 910]), message
+
+
 def _next_message(random: Random, message: int) -> int:
     if random.random() < 0.8:
         return message + 1 if message < LONG_MAX else LONG_MIN
@@ -111,8 +113,9 @@ def _commits(random: Random, records: list) -> list:
 def _fetches(random: Random, records: list) -> list:
     starts = [_near_a_record(random, records) for _ in range(200)]
     lengths = [-2, 0, 1, 1, 3, 20, 64, 200, 2**42, 2**45]
+    times = [at(base + step * 2.5) for base in (0, 82.5, 164.999999, 400.0007) for step in range(10)]
     return [
-        (fetch_id, *start, start[-1] + random.choice(lengths), at(random.randrange(40) * 2.5 + 0.0007))
+        (fetch_id, *start, start[-1] + random.choice(lengths), random.choice(times))
         for fetch_id, start in enumerate(starts)
     ]
 

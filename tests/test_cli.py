@@ -1,9 +1,11 @@
 """The commands, end to end."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.builders import rows_of
-from windrow.cli import build_parser, main
+from windrow.cli import build_parser, main, table_jobs
 from windrow.sources.topics import TopicFolder
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -66,3 +68,8 @@ def test_defaults_and_rejected_arguments():
     assert (args.end, args.pool_size) == (100_000_000, 100)
     with pytest.raises(SystemExit):
         parser.parse_args("produce --topic-folder x --topic load --pool-size 0".split())
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in table_jobs() if f"| `{name}` |" not in readme] == []

@@ -19,6 +19,10 @@ from windrow.sources.tables import as_struct, read_table
 UUID = "0123abcd-0000-4000-8000-00000000000f"
 UTF8_EDGE_BYTES = b"\x00a\x80\x90\xa0\xbf\xc0\xc3\xe0\xed\xf0\xf4\xff"
 MALFORMED = None, None, "malformed"
+JSON_NAMES = st.sampled_from(['"message"', '"uid"', '"u\\u0069d"', '"Message"'])
+JSON_VALUES = st.sampled_from(
+    ["null", "7", "-0", "0.5", "1e999", "9" * 50, "true", '""', '"a}"', "[]", '[{"uid":1}]', '{"message":1}']
+)
 
 PAYLOADS = {
     wire(17, UUID): (17, UUID, "ok"),
@@ -41,6 +45,11 @@ PAYLOADS = {
     b'{"message":1,"message":19,"uid":"a"}': (19, "a", "ok"),
     b'{"message":"x","message":19,"uid":"a"}': (19, "a", "ok"),
     b'{"message":19,"message":"x","uid":"a"}': MALFORMED,
+    b'{"message":{"a":1,"a":2},"message":3,"uid":"a"}': (3, "a", "ok"),
+    b'{"message":"null","uid":"a"}': MALFORMED,
+    b'{"message":12.0,"uid":"a"}': MALFORMED,
+    b'{"uid":' + b"9" * 2400 + b"}": (None, "9" * 2400, "ok"),
+    b'{"uid":"a","message":' + b'{"a":' * 990 + b"1" + b"}" * 991: MALFORMED,
     b'{"message":[],"message":null}': (None, None, "missing_uid"),
     b'{"uid":"a","uid":null}': (None, None, "missing_uid"),
     b'{"message":20,"UID":"a"}': (20, None, "missing_uid"),
@@ -80,6 +89,19 @@ def test_shortcut_agrees_with_the_parser_on_damaged_wire_text(spark):
     assert rows_of(decoded.where(~agrees), "payload") == []
 
 
+@settings(max_examples=10, deadline=None, database=None)
+@given(st.lists(st.lists(st.tuples(JSON_NAMES, JSON_VALUES), max_size=5), min_size=60))
+def test_any_object_is_judged_by_the_last_value_of_each_name(spark, objects):
+    texts = ["{" + ",".join(f"{name}:{value}" for name, value in fields) + "}" for fields in objects]
+    decoded = decode_records(holding(spark, map(str.encode, texts)), "keep")
+    for raw, status, message in rows_of(decoded, "raw", "status", "message"):
+        number, uid = map(json.loads(raw).get, ("message", "uid"))
+        if number is not None and not (type(number) is int and LONG_MIN <= number <= LONG_MAX):
+            assert status == "malformed", raw
+        elif uid is None or type(uid) in (str, int):
+            assert (status, message) == ("missing_uid" if uid is None else "ok", number), raw
+
+
 def test_strict_mode_is_the_default_and_also_fails_a_mere_count(spark):
     table = records(spark, record(0, 0), record(41, 1, b'{"message": 2}', "orders", 3))
     with pytest.raises(SparkRuntimeException, match="topic orders, partition 3, offset 41: missing_uid"):

@@ -8,7 +8,7 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, record, records, rows_of
+from tests.builders import at, frame, record, records, rows_of
 from tests.comparison import exact_rows
 from windrow.functions.times import utc_time
 from windrow.jobs.benchmarks import bench_cost_model
@@ -16,7 +16,7 @@ from windrow.jobs.offsets import approx_read_wait_quantiles
 from windrow.jobs.traffic import traffic_forecast
 from windrow.jobs.users import approx_distinct_uids, approx_heavy_uids
 from windrow.jobs.windows import window_message_sample
-from windrow.operators.models import forecast_traffic
+from windrow.operators.models import forecast_traffic, predict_costs
 from windrow.operators.reads import first_read_waits
 from windrow.operators.samples import sample_windows
 from windrow.operators.traffic import minimum_caps
@@ -144,6 +144,27 @@ def test_cost_model_halves_the_error_of_a_flat_cost_per_message(spark, medium_di
     assert error < min(0.15, median(abs(row[3] * flat_cost / row[2] - 1) for row in held_out) / 2)
 
 
+def cost_predictions(spark, threads_by_run: dict[int, int], reports: list[tuple]) -> list[float]:
+    """Train on the runs with negative numbers, and predict for the others."""
+    runs = [(run, at(run), None, threads, 0, True, None) for run, threads in threads_by_run.items()]
+    figures = frame(spark, "bench_id long, line_no long, processed_messages long, processing_ms long", reports)
+    return [row[-1] for row in rows_of(predict_costs(figures, frame(spark, "bench_runs", runs), at(0)))]
+
+
+def test_cost_model_is_swayed_neither_by_one_long_run_nor_by_held_out_times(spark):
+    threads = {run: 2 ** (run % 3) for run in range(-60, 1)}
+    regular = [(run, n, 2**n * 100, 2**n * 8 // threads[run]) for run in range(-60, -1) for n in range(10)]
+    stuck = [(-1, n, 2 ** (n % 10) * 100, 50) for n in range(3000)]
+    [guess] = cost_predictions(spark, threads, [*regular, *stuck, (0, 0, 12_800, 1)])
+    assert guess == pytest.approx(1024, rel=0.2)
+    assert cost_predictions(spark, threads, [*regular, *stuck, (0, 0, 12_800, 10**9)]) == [guess]
+
+
+def test_cost_model_learns_from_a_single_run(spark):
+    reports = [(-1, n, n * 1000, n * 10) for n in range(1, 9)] + [(1, 0, 4500, 1)]
+    assert cost_predictions(spark, {-1: 3, 1: 7}, reports) == [pytest.approx(45, rel=0.05)]
+
+
 def test_forecast_beats_each_topics_training_mean(spark, medium_dir):
     training = "SELECT topic, count(*) FILTER (arrived_at < '2025-06-01 00:30:00') / 90 FROM records_once GROUP BY 1"
     means = dict(exact_rows(training, medium_dir))

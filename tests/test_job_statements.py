@@ -7,10 +7,11 @@ from windrow.cli import table_jobs
 from windrow.jobs.sql import statement, statement_names
 
 JOBS = table_jobs()
-# The streaming forms of two reports must end with the result of the batch forms.
+# The batch and the streaming form of a report share one statement.
 STATEMENTS = {name: name for name in statement_names()} | {
     "stream_window_by_uid": "window_by_uid",
     "stream_window_sliding": "window_sliding",
+    "topic_window_report": "consume_replay_report",
 }
 
 

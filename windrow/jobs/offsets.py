@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators import groups, offsets, reads
+from windrow.operators.traffic import silences
 from windrow.schemas import BATCH_SECONDS
 from windrow.sources.tables import read_table, read_tables
 
@@ -43,6 +44,11 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.lag_history(*read_tables(spark, data_dir, "topic_records", "offset_commits"))
 
 
+def consumer_outages(spark: SparkSession, data_dir: str, min_seconds: int = 60) -> DataFrame:
+    """List the stretches in which a group fetched nothing from a topic, which explain jumps in its lag."""
+    return silences(read_table(spark, data_dir, "fetch_ranges"), ["group_name", "topic"], "fetched_at", min_seconds)
+
+
 def commit_safety_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check commits against fetches, to show how much a crashed group would have lost or read twice."""
     return groups.commit_safety(*read_tables(spark, data_dir, "offset_commits", "fetch_ranges"))

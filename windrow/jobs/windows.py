@@ -24,6 +24,11 @@ from windrow.sources.folders import fresh_folder
 from windrow.sources.tables import read_table
 
 
+def topic_window_report(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Compute in one pass the reports that a consumer replaying all topics ends up with."""
+    return window_reports(summarize_windows(_messages(spark, data_dir), (), window_seconds))
+
+
 def window_count(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Count rows and bytes per topic and window, without decoding anything."""
     return count_windows(read_table(spark, data_dir, "topic_records"), window_seconds)
@@ -59,8 +64,7 @@ def window_sliding(
 
 def window_report_text(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Give each window's report as the six lines that a consumer prints."""
-    reports = window_reports(summarize_windows(_messages(spark, data_dir), (), window_seconds))
-    return reports.select("window_start", report_text().alias("report"))
+    return topic_window_report(spark, data_dir, window_seconds).select("window_start", report_text().alias("report"))
 
 
 def window_message_sample(spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0) -> DataFrame:

@@ -1,11 +1,11 @@
 """From payload bytes to typed messages. Everything here accepts a table or a stream."""
 
 from functools import cache, reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from windrow.functions.wire import is_blank, is_plain_wire, plain_wire_fields, utf8_text
 from windrow.schemas import MESSAGE_SCHEMA, QUARANTINE_SCHEMA
@@ -13,6 +13,9 @@ from windrow.schemas import MESSAGE_SCHEMA, QUARANTINE_SCHEMA
 OK, EMPTY, MALFORMED, MISSING_UID = STATUSES = ("ok", "empty", "malformed", "missing_uid")
 UNUSABLE_POLICIES = ("fail", "drop", "keep")
 
+# The parser would otherwise reject a payload for the mere length of a number or a string in it.
+JSON_OPTIONS = {"maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
+
 _REJECTED = "_rejected_text"
 
 
@@ -101,7 +104,7 @@ def _record_decoder() -> tuple[Column, dict[str, Column]]:
 
 def _parsed(text: Column, schema: StructType) -> Column:
     with_rejects = StructType([*schema, StructField(_REJECTED, StringType())])
-    return F.from_json(text, with_rejects, {"columnNameOfCorruptRecord": _REJECTED})
+    return F.from_json(text, with_rejects, JSON_OPTIONS | {"columnNameOfCorruptRecord": _REJECTED})
 
 
 def _decoded(text: Column, schema: StructType) -> Column:
@@ -109,25 +112,29 @@ def _decoded(text: Column, schema: StructType) -> Column:
 
     ``transform`` over an array of one gives a parse result a name, so that it is computed only once.
     """
-    untyped = StructType([StructField(field.name, VariantType()) for field in schema])
+    as_texts = StructType([StructField(field.name, StringType()) for field in schema])
 
     def accepted(parsed: Column) -> Column:
         return parsed.isNotNull() & parsed[_REJECTED].isNull()
 
-    def last_values(parsed: Column) -> Column:
-        # Spark rejects a value of the wrong type even if a repeat of its name replaces it. Where that
-        # may have happened, the text is reduced to the last value of each name and read again.
-        any_value = reduce(or_, [parsed[field.name].isNotNull() for field in schema], text.contains("null"))
-        reduced = F.transform(
-            F.array(_parsed(text, untyped)), lambda loose: F.when(accepted(loose), F.to_json(loose))
-        )
-        return F.when(accepted(parsed), parsed).when(any_value, _parsed(reduced[0], schema))
+    def holds_last_values(parsed: Column) -> Column:
+        # Spark rejects an object over a value of the wrong type even if a repeat of its name replaces it.
+        # It still fills in what it could read, so see whether that is the last value of every name.
+        def agrees(last: Column) -> Column:
+            same = [last[name].eqNullSafe(parsed[name].cast("string")) for name in schema.fieldNames()]
+            return reduce(and_, same, accepted(last))
+
+        any_value = reduce(or_, [parsed[name].isNotNull() for name in schema.fieldNames()], text.contains("null"))
+        return any_value & F.exists(F.array(_parsed(text, as_texts)), agrees)
 
     def judged(parsed: Column) -> Column:
-        status = F.when(accepted(parsed), OK).when(is_blank(text), EMPTY).otherwise(MALFORMED)
-        fields = [F.when(accepted(parsed), parsed[field.name]).alias(field.name) for field in schema]
-        return F.struct(*fields, status.alias("status"))
+        values = [parsed[field.name].alias(field.name) for field in schema]
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        fault = F.when(is_blank(text), EMPTY).otherwise(MALFORMED)
+        is_ok = accepted(parsed) | (parsed.isNotNull() & holds_last_values(parsed))
+        return F.when(is_ok, F.struct(*values, F.lit(OK).alias("status"))).otherwise(
+            F.struct(*nulls, fault.alias("status"))
+        )
 
     # The parser reports errors by slow exceptions, so texts that cannot be an object are kept from it.
-    first_reading = F.when(text.contains("}"), _parsed(text, schema))
-    return F.transform(F.transform(F.array(first_reading), last_values), judged)
+    return F.transform(F.array(F.when(text.contains("}"), _parsed(text, schema))), judged)

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from windrow.functions.times import from_period_number, utc_time
 from windrow.operators.console import rate_cap
 from windrow.operators.traffic import records_per_period
+from windrow.plans.joins import join_lookup
 from windrow.plans.lineage import pinned
 from windrow.plans.ordered import with_trailing
 from windrow.plans.ranges import expand_range
 
+# No run counts for more than this many reports, so that one very long run cannot decide the cost model.
+_MAX_RUN_WEIGHT = 50
 # A topic's level is its median over this many minutes.
 _LEVEL_MINUTES = 60
 # How it lately departed from that: the last minute, and a low and a high percentile of some longer spans.
@@ -38,25 +41,24 @@ def predict_costs(reports: DataFrame, runs: DataFrame, train_before: datetime |
         **{f"log_delay_{knee}": F.log1p(F.greatest("delay_factor", F.lit(0)) / knee) for knee in (100, 1000)},
         "throttled": F.col("backpressure").cast("double"),
     }
+    # As JSON, an unknown machine class stays apart from every named one.
     kinds = {"machine": F.to_json(F.struct("machine_class")), "rate_cap": rate_cap()}
-    examples = pinned(
-        reports.where((F.col("processing_ms") > 0) & (F.col("processed_messages") > 0))
-        .join(runs, "bench_id")
-        .select(
-            "bench_id",
-            "line_no",
-            "processing_ms",
-            (F.col("started_at") < utc_time(train_before)).alias("is_training"),
-            *[column.alias(name) for name, column in (numbers | kinds).items()],
-        )
-    )
+
+    figures = reports.select("bench_id", "line_no", "processing_ms", "processed_messages")
+    timed = pinned(figures.where((F.col("processing_ms") > 0) & (F.col("processed_messages") > 0)))
+    run_lengths = timed.groupBy("bench_id").agg(F.count("*").alias("run_reports"))
+    roles = {
+        "is_training": F.col("started_at") < utc_time(train_before),
+        "weight": F.least(F.lit(1.0), _MAX_RUN_WEIGHT / F.col("run_reports")),
+    }
+    examples = join_lookup(timed, runs.join(run_lengths, "bench_id"), ["bench_id"]).withColumns(numbers | kinds | roles)
 
     indexes, flags = ([f"{name}_{suffix}" for name in kinds] for suffix in ("index", "flags"))
     stages = [
         StringIndexer(inputCols=list(kinds), outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=indexes, outputCols=flags),
         VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
-        LinearRegression(solver="normal", regParam=0.001),
+        LinearRegression(regParam=0.001, weightCol="weight"),
     ]
     predicted = _fit_and_predict(stages, examples, label=F.log("processing_ms"))
     return predicted.select("bench_id", "line_no", "processing_ms", _steady(F.exp("prediction")).alias("predicted_ms"))
@@ -86,7 +88,7 @@ def forecast_traffic(records: DataFrame, train_before: datetime | str) -> DataFr
     )
     stages = [
         VectorAssembler(inputCols=list(_RECENT), outputCol="features"),
-        LinearRegression(solver="normal", regParam=0.01, fitIntercept=False),
+        LinearRegression(regParam=0.01, fitIntercept=False),
     ]
     # A topic teaches nothing until it has begun, so its later records cannot change the model.
     predicted = _fit_and_predict(stages, examples, label=F.when(F.col("level") > 0, size - F.col("level")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import period_start
 from windrow.functions.wire import byte_count, is_plain_wire
-from windrow.operators.decode import OK, STATUSES, decode_records, usable_messages
+from windrow.operators.decode import JSON_OPTIONS, OK, STATUSES, decode_records, usable_messages
 from windrow.plans.counting import bit_total, bitmap_words, bits_below, consecutive_runs, word_of
 from windrow.plans.joins import join_lookup
 from windrow.plans.lineage import pinned
@@ -128,7 +128,7 @@ def _top_level_fields(text: Column) -> Column:
     after its opening quote.
     """
     marked = F.regexp_replace(text, _JSON_STRING, "$1$3s$2$4")
-    entries = F.map_entries(F.from_json(marked, "map<string, string>"))
+    entries = F.map_entries(F.from_json(marked, "map<string, string>", JSON_OPTIONS))
     types = F.create_map(*[F.lit(part) for pair in _JSON_TYPES.items() for part in pair])
 
     def described(entry: Column, index: Column) -> Column:

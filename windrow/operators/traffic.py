@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.numbers import ceil_div, percentile_rank
-from windrow.functions.times import from_period_number, period_number
+from windrow.functions.times import from_period_number, millis_between, period_number
 from windrow.functions.wire import byte_count
 from windrow.plans.counting import bitmap_words, count_records
 from windrow.plans.joins import join_lookup
 from windrow.plans.lineage import pinned, written
-from windrow.plans.ordered import PERIOD_BLOCKS, min_before, sum_before, with_running, with_trailing
+from windrow.plans.ordered import PERIOD_BLOCKS, max_before, min_before, sum_before, with_running, with_trailing
 from windrow.schemas import BATCH_SECONDS, PARTITION, WINDOW_SECONDS
 from windrow.sources.folders import scratch_folder
 
@@ -99,6 +99,22 @@ def bursts(
     )
 
 
+def silences(events: DataFrame, keys: Sequence[str], time: str, min_seconds: int) -> DataFrame:
+    """The gaps of at least ``min_seconds`` between successive values of ``time`` within each key.
+
+    No such gap fits inside a period of that length, so only each period's first and last time are shuffled.
+    """
+    periods = events.groupBy(*keys, period_number(time, min_seconds).alias("period")).agg(
+        F.min(time).alias("resumed_at"), F.max(time).alias("latest")
+    )
+    before = {"silent_since": max_before(F.col("latest"))}
+    return (
+        with_running(periods, keys, F.col("period"), before, block_bits=PERIOD_BLOCKS)
+        .select(*keys, "silent_since", "resumed_at", millis_between("silent_since", "resumed_at").alias("silent_ms"))
+        .where(F.col("silent_ms") >= min_seconds * 1000)
+    )
+
+
 def minimum_caps(records: DataFrame, batch_seconds: int = BATCH_SECONDS, spare_batches: int = 2) -> DataFrame:
     """Per partition the lowest cap per batch under which no record waits more than ``spare_batches``.
 

@@ -37,6 +37,11 @@ def lowest_bit(bits: Column) -> Column:
     return F.when(top_only, WORD_BITS - 1).when(bits != 0, F.bit_count(F.bitwise_not(bits).bitwiseAND(bits - 1)))
 
 
+def packed_bits(number: Column) -> Column:
+    """Aggregate: the word in which the bits of these numbers are set."""
+    return F.bit_or(shift_left(F.lit(1), bit_of(number)))
+
+
 def bitmap_words(rows: DataFrame, keys: Sequence[str], number: str, *aggregates: Column) -> DataFrame:
     """Pack each key's numbers into rows of ``word`` and ``bits``, with further aggregates per word.
 
@@ -44,9 +49,7 @@ def bitmap_words(rows: DataFrame, keys: Sequence[str], number: str, *aggregates:
     the network than for ``distinct``. The words of a hot key spread over all tasks.
     """
     value = F.col(number)
-    return rows.groupBy(*keys, word_of(value).alias("word")).agg(
-        F.bit_or(shift_left(F.lit(1), bit_of(value))).alias("bits"), *aggregates
-    )
+    return rows.groupBy(*keys, word_of(value).alias("word")).agg(packed_bits(value).alias("bits"), *aggregates)
 
 
 def bit_total(bits: Column | str = "bits") -> Column:

@@ -40,6 +40,7 @@ class MergedTable:
         if newest is not None and version < newest:
             raise ValueError(f"version {version} comes too late: the table is at version {newest}")
         with staged(changes) as changes:
+            # One number for each folder that will be written, however many rows there are.
             touched = {segment for (segment,) in changes.select(self._segment).distinct().collect()}
             merged = self._merge(self.read(touched).unionByName(changes)).withColumn("segment", self._segment)
             return self._versions.commit(version, merged.hint("rebalance", "segment"), ["segment"])

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.times import millis_between, period_number, seconds, utc_time
+from windrow.functions.times import millis_between, seconds, utc_time
 from windrow.operators.decode import usable_messages
 from windrow.operators.delivery import CLOCK_ERROR_SECONDS, identified, unmatched_sends
+from windrow.operators.traffic import silences
 from windrow.plans.joins import join_lookup
-from windrow.plans.ordered import PERIOD_BLOCKS, max_before, with_running
 from windrow.schemas import IDENTITY, PARTITION, TABLE_SCHEMAS, WINDOW_SECONDS
 from windrow.streaming.base import MicroBatchJob
 
@@ -56,22 +56,17 @@ class StallMonitor(MicroBatchJob):
         arrived_at, last_seen = F.col("arrived_at"), self._last_seen.read(batch_id - 1)
         arrivals = batch.select(*PARTITION, arrived_at).unionByName(last_seen)
         self._last_seen.commit(batch_id, arrivals.groupBy(*PARTITION).agg(F.max(arrived_at).alias("arrived_at")))
-        ongoing = self._last_seen.read(batch_id).withColumnRenamed("arrived_at", "silent_since")
-
-        # No stall fits inside a period of its own length, so each period's first and last arrival suffice.
-        periods = (
-            join_lookup(arrivals, last_seen.withColumnRenamed("arrived_at", "seen"), PARTITION, "left")
-            .where(F.isnull("seen") | (arrived_at >= F.col("seen")))
-            .groupBy(*PARTITION, period_number(arrived_at, self.silence_seconds).alias("period"))
-            .agg(F.min(arrived_at).alias("resumed_at"), F.max(arrived_at).alias("latest"))
-        )
-        before = {"silent_since": max_before(F.col("latest"))}
-        ended = with_running(periods, PARTITION, F.col("period"), before, block_bits=PERIOD_BLOCKS)
-        until = F.coalesce("resumed_at", ongoing.agg(F.max("silent_since")).scalar())
-        gaps = ended.unionByName(ongoing, allowMissingColumns=True).withColumn(
-            "silent_ms", millis_between("silent_since", until)
+
+        marked = join_lookup(arrivals, last_seen.withColumnRenamed("arrived_at", "seen"), PARTITION, "left")
+        recent = marked.where(F.isnull("seen") | (arrived_at >= F.col("seen")))
+        ended = silences(recent, PARTITION, "arrived_at", self.silence_seconds)
+
+        quiet = self._last_seen.read(batch_id).withColumnRenamed("arrived_at", "silent_since")
+        clock = quiet.agg(F.max("silent_since")).scalar()
+        ongoing = quiet.withColumn("silent_ms", millis_between("silent_since", clock)).where(
+            F.col("silent_ms") >= self.silence_seconds * 1000
         )
-        self._alerts.commit(batch_id, gaps.where(F.col("silent_ms") >= self.silence_seconds * 1000))
+        self._alerts.commit(batch_id, ended.unionByName(ongoing, allowMissingColumns=True))
 
     def alerts(self) -> DataFrame:
         """The latest state of each alert. ``resumed_at`` is null while the silence lasts."""
