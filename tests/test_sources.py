@@ -82,6 +82,14 @@ def test_batch_log_ignores_repeats_and_broken_attempts(spark, folder):
     assert rows_of(log.read_current(["key"])) == [("a", 2), ("b", 1)]
 
 
+def test_a_limited_log_removes_only_what_it_wrote_itself(spark, folder):
+    BatchLog(spark, folder, "id long", keep=2).commit(0, spark.range(1))
+    log = BatchLog(spark, folder, "id long", keep=2)
+    for batch_id in range(5):
+        log.commit(batch_id, spark.range(1))
+    assert rows_of(log.read_all(), "batch") == [(0,), (3,), (4,)]
+
+
 def test_report_table_merges_each_load_once_and_all_or_nothing(spark, folder, monkeypatch):
     table = ReportTable(spark, folder)
     table.merge(1, records(spark, record(0, 5), record(1, 7200)))

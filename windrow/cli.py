@@ -121,6 +121,7 @@ def _add_subscription(parser: argparse.ArgumentParser) -> None:
     _add_location(parser)
     parser.add_argument("--topics", nargs="+", default=[], help="by default all topics of a topic folder")
     parser.add_argument("--start", choices=STARTS, default="earliest")
+    parser.add_argument("--every", type=_positive, metavar="SECONDS", help=f"batch cadence; default: {BATCH_SECONDS}")
     parser.add_argument("--max-batch", type=_positive, help="per batch: records from Kafka, or bytes of files")
     parser.add_argument("--output", help="folder for results and checkpoints; give it again to resume")
     parser.add_argument("--drain", action="store_true", help="stop when all present records are processed")
@@ -172,8 +173,8 @@ def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
     folder = args.output or fresh_folder(spark, "consume")
     if args.clock == "wall":
-        if args.by or args.slide or args.grace is not None:
-            raise SystemExit("--by, --slide and --grace need --clock arrival")
+        if args.by or args.slide or args.every or args.grace is not None:
+            raise SystemExit("--by, --slide, --every and --grace need --clock arrival")
         _subscribe(WallClockConsumer(spark, folder, args.window, args.on_unusable, print_reports), args, args.window)
     else:
         timing = args.window, args.slide, args.grace
@@ -197,7 +198,7 @@ def _subscribe(job: StreamJob, args: argparse.Namespace, every_seconds: int = BA
     if args.drain:
         job.drain(records)
     else:
-        job.follow(records, every_seconds)
+        job.follow(records, args.every or every_seconds)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

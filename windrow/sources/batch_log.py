@@ -1,6 +1,5 @@
 """Parquet output that is written once for each numbered batch."""
 
-import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from windrow.sources import folders
-from windrow.sources.tables import as_struct, empty_table
+from windrow.sources.tables import append_rows, as_struct, empty_table
 
 _MARKER = "_COMMITTED"
 
@@ -18,21 +17,31 @@ class BatchLog:
 
     Each try at a batch writes its own folder, ``batch=N/attempt=ID``, and counts only once a marker
     is in it. A batch that Spark repeats is skipped and a broken one is never read, so nothing has to
-    be overwritten, renamed or removed. A log has one writer at a time.
+    be overwritten or renamed. A log has one writer at a time.
+
+    Where each batch supersedes the one before, ``keep`` limits the log: of the batches that this very
+    object wrote, all but so many are removed again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keep: int | None = None):
         self.spark = spark
         self.path = path
         self.schema = as_struct(schema)
+        self._keep = keep
+        self._written: list[folders.OwnFolder] = []
 
     def commit(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
         """Store the rows of a batch. Returns false, and does nothing, if the batch is already there."""
         if self.has(batch_id):
             return False
-        attempt = f"{self.path}/batch={batch_id}/attempt={uuid.uuid4()}"
-        rows.select(*self.schema.fieldNames(), *partition_by).write.parquet(attempt, partitionBy=partition_by)
-        folders.make_marker(self.spark, f"{attempt}/{_MARKER}")
+        attempt = folders.OwnFolder(self.spark, f"{self.path}/batch={batch_id}/attempt=")
+        append_rows(rows.select(*self.schema.fieldNames(), *partition_by), attempt.path, partition_by)
+        folders.make_marker(self.spark, f"{attempt.path}/{_MARKER}")
+
+        if self._keep is not None:
+            self._written.append(attempt)
+            if len(self._written) > self._keep:
+                self._written.pop(0).remove()
         return True
 
     def has(self, batch_id: int) -> bool:

@@ -79,13 +79,24 @@ def fresh_folder(spark: SparkSession, label: str, chosen: str | None = None) ->
     return chosen
 
 
+class OwnFolder:
+    """A folder that is made here under a name of its own, and is therefore safe to remove again."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.path = f"{prefix}{uuid.uuid4()}"
+        self._files, self._location = _resolve(spark, self.path)
+        self._files.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written to it."""
+        self._files.delete(self._location, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new shared folder that is removed when the block ends."""
-    path = fresh_folder(spark, label)
-    files, location = _resolve(spark, path)
-    files.mkdirs(location)
+    scratch = OwnFolder(spark, f"{shared_root(spark)}/{label}-")
     try:
-        yield path
+        yield scratch.path
     finally:
-        files.delete(location, True)
+        scratch.remove()

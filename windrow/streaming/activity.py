@@ -66,7 +66,8 @@ class SessionTracker(StreamJob):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
         self.grace_seconds = grace_seconds
-        self._sessions = self._log(
+        store = self._state if grace_seconds is None else self._log
+        self._sessions = store(
             "sessions", "uid string, session_start timestamp_ntz, session_end timestamp_ntz, messages long"
         )
 

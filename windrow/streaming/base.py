@@ -12,6 +12,7 @@ from windrow.schemas import BATCH_SECONDS
 from windrow.session import default_settings, task_count
 from windrow.sources.batch_log import BatchLog
 
+_STATE_VERSIONS = 5
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -60,8 +61,13 @@ class StreamJob(ABC):
                 query.stop()
 
     def _log(self, name: str, schema: StructType | str) -> BatchLog:
+        """Output that every batch adds to."""
         return BatchLog(self.spark, f"{self.folder}/{name}", schema)
 
+    def _state(self, name: str, schema: StructType | str) -> BatchLog:
+        """A table that every batch replaces. A few versions stay, for a repeated batch and for readers."""
+        return BatchLog(self.spark, f"{self.folder}/{name}", schema, keep=_STATE_VERSIONS)
+
 
 class MicroBatchJob(StreamJob):
     """A job that handles each micro-batch as a table.

@@ -46,7 +46,7 @@ class StallMonitor(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, silence_seconds: int = 60):
         super().__init__(spark, folder)
         self.silence_seconds = silence_seconds
-        self._last_seen = self._log("last_seen", "topic string, partition_id long, arrived_at timestamp_ntz")
+        self._last_seen = self._state("last_seen", "topic string, partition_id long, arrived_at timestamp_ntz")
         self._alerts = self._log(
             "alerts",
             "topic string, partition_id long, silent_since timestamp_ntz, resumed_at timestamp_ntz, silent_ms long",
@@ -91,8 +91,8 @@ class DeliveryMonitor(MicroBatchJob):
         self.timeout_seconds = timeout_seconds
         self.disorder_seconds = disorder_seconds
         self._unmatched = self._log("unmatched", f"{TABLE_SCHEMAS['outbound_messages']}, timed_out boolean")
-        self._recent = self._log("recent", "topic string, message long, uid string, arrived_at timestamp_ntz")
-        self._clocks = self._log("clocks", "sent_at timestamp_ntz, arrived_at timestamp_ntz")
+        self._recent = self._state("recent", "topic string, message long, uid string, arrived_at timestamp_ntz")
+        self._clocks = self._state("clocks", "sent_at timestamp_ntz, arrived_at timestamp_ntz")
 
     @staticmethod
     def merged(sends: DataFrame, records: DataFrame) -> DataFrame:

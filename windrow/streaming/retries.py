@@ -17,7 +17,8 @@ class RetryFilter(MicroBatchJob):
     """Keeps a message unless its previous copy, kept or not, came at most ``retry_seconds`` before.
 
     After a longer gap the number counts as reused by a restarted producer. Batches must come in arrival
-    order. Between them only the messages of the last ``retry_seconds`` are remembered.
+    order. Each hands the messages of its last ``retry_seconds`` on to the next, so batches that are about
+    that long cost much less than short ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, retry_seconds: int = 120):
@@ -27,7 +28,7 @@ class RetryFilter(MicroBatchJob):
             "kept",
             "topic string, partition_id long, msg_offset long, arrived_at timestamp_ntz, message long, uid string",
         )
-        self._recent = self._log(
+        self._recent = self._state(
             "recent", "topic string, message long, uid string, unnumbered_at string, arrived_at timestamp_ntz"
         )
 
