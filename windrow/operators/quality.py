@@ -67,15 +67,13 @@ def payload_quality(records: DataFrame) -> DataFrame:
 def field_profile(records: DataFrame) -> DataFrame:
     """Per topic the top-level fields of usable payloads, by JSON type, and when each was seen."""
     wire_fields = F.array(_field(F.lit("message"), F.lit("number")), _field(F.lit("uid"), F.lit("string")))
-    # Payloads in the wire format all have the same fields, so they are counted together and never parsed.
-    unusual = F.when(is_plain_wire(F.col("payload")), None).otherwise(F.col("raw"))
+    # Payloads are counted by their list of fields. For those in the wire format it is known without parsing.
+    fields = F.when(is_plain_wire(F.col("payload")), None).otherwise(_top_level_fields(F.col("raw")))
+    shaped = usable_messages(records).withColumn("fields", fields)
     seen = F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen")
-    words = bitmap_words(
-        usable_messages(records).withColumn("unusual", unusual), [*PARTITION, "unusual"], "msg_offset", *seen
-    )
-    fields = F.when(F.isnull("unusual"), wire_fields).otherwise(_top_level_fields(F.col("unusual")))
     return (
-        words.select("*", F.inline(fields))
+        bitmap_words(shaped, [*PARTITION, "fields"], "msg_offset", *seen)
+        .select("*", F.inline(F.coalesce("fields", wire_fields)))
         .groupBy("topic", "field_name", "json_type")
         .agg(
             bit_total().alias("records"),

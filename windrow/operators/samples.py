@@ -7,7 +7,8 @@ from windrow.functions.times import period_start
 from windrow.functions.wire import utf8_text
 from windrow.operators.decode import usable_messages
 from windrow.operators.offsets import with_payloads
-from windrow.schemas import POSITION, WINDOW_SECONDS
+from windrow.plans.counting import bit_total, bitmap_words, unpacked
+from windrow.schemas import PARTITION, POSITION, WINDOW_SECONDS
 
 
 def sample_windows(
@@ -18,13 +19,14 @@ def sample_windows(
     The draw takes the positions with the lowest hashes, so it is the same for any order of the rows.
     Each task passes on only its own lowest few, and payloads are fetched only for the records drawn.
     """
-    window_start = period_start("arrived_at", window_seconds).alias("window_start")
-    candidates = usable_messages(records).select(window_start, *POSITION).distinct()
+    windowed = usable_messages(records).withColumn("window_start", period_start("arrived_at", window_seconds))
+    candidates = bitmap_words(windowed, ["window_start", *PARTITION], "msg_offset")
     lottery = Window.partitionBy("window_start").orderBy(F.xxhash64(F.lit(seed), *POSITION), *POSITION)
     drawn = (
-        candidates.withColumn("pick", F.row_number().over(lottery))
+        unpacked(candidates, "msg_offset")
+        .select("window_start", *POSITION, F.row_number().over(lottery).alias("pick"))
         .where(F.col("pick") <= size)
-        .join(candidates.groupBy("window_start").agg(F.count("*").alias("window_records")), "window_start")
+        .join(candidates.groupBy("window_start").agg(bit_total().alias("window_records")), "window_start")
     )
     return with_payloads(drawn, records).select(
         "window_start",

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import enclosing_periods, period_start
 from windrow.plans.components import connected_components
-from windrow.plans.joins import join_large
 from windrow.plans.lineage import pinned, staged
+from windrow.plans.ordered import with_trailing
 from windrow.schemas import PARTITION, POSITION, WINDOW_SECONDS
 
 # A sketch keeps the 2**13 lowest hashes: exact up to that many uids, then within about 1.1%, in 64 KB.
@@ -112,10 +112,7 @@ def recover_pools(messages: DataFrame) -> DataFrame:
             .agg(F.min("topic").alias("topic"), F.count("*").alias("topics"))
             .where(F.col("topics") == 1)
         )
-        stepped = {name: F.try_add(name, F.lit(1)) for name in ("msg_offset", "message")}
-        earlier = decoded.withColumns(stepped).withColumnRenamed("uid", "a")
-        later = decoded.withColumnRenamed("uid", "b")
-        links = join_large(earlier, later, [*stepped, *PARTITION]).select("a", "b").distinct()
+        links = _successive_uids(decoded)
         for end in ("a", "b"):
             links = links.join(members.select(uid.alias(end)), end, "left_semi")
         components = connected_components(links).withColumnRenamed("node", "uid")
@@ -123,3 +120,12 @@ def recover_pools(messages: DataFrame) -> DataFrame:
     labelled = members.join(components, "uid", "left").withColumn("component", F.coalesce("component", uid))
     pools = pinned(labelled.groupBy("component").agg(F.min(uid).alias("pool_id"), F.count("*").alias("pool_uids")))
     return labelled.join(pools, "component").select("uid", "topic", "pool_id", "pool_uids")
+
+
+def _successive_uids(messages: DataFrame) -> DataFrame:
+    """The distinct uids ``a`` and ``b`` of records where both offset and number rise by one."""
+    record = F.struct("msg_offset", "message", "uid")
+    paired = with_trailing(messages, PARTITION, "msg_offset", 1, lambda past: {"before": F.lag(record).over(past)})
+    for name in ("msg_offset", "message"):
+        paired = paired.where(F.try_add(F.col("before")[name], F.lit(1)) == F.col(name))
+    return paired.select(F.col("before.uid").alias("a"), F.col("uid").alias("b")).distinct()

@@ -57,18 +57,22 @@ def bit_total(bits: Column | str = "bits") -> Column:
     return F.zeroifnull(F.sum(F.bit_count(bits)))
 
 
+def unpacked(words: DataFrame, name: str, bits: Column | str = "bits") -> DataFrame:
+    """Repeat each word for every one of its set ``bits``, with the number that it stands for as ``name``."""
+    return (
+        words.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where(F.getbit(bits, name) == 1)
+        .withColumn(name, F.col("word") * WORD_BITS + F.col(name))
+    )
+
+
 def consecutive_runs(words: DataFrame, first: str, length: str) -> DataFrame:
     """Unpack each word into its runs of consecutive numbers, given by their ``first`` and their ``length``."""
-    bits, bit = F.col("bits"), F.col("_bit")
+    bits = F.col("bits")
     run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
-    next_gap = lowest_bit(F.bitwise_not(shift_right(bits, bit)))
-    return (
-        words.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
-        .where(F.getbit(run_starts, bit) == 1)
-        .withColumn(first, F.col("word") * WORD_BITS + bit)
-        .withColumn(length, F.coalesce(next_gap, F.lit(WORD_BITS)).cast("long"))
-        .drop("word", "bits", "_bit")
-    )
+    next_gap = lowest_bit(F.bitwise_not(shift_right(bits, bit_of(F.col(first)))))
+    runs = unpacked(words, first, run_starts).withColumn(length, F.coalesce(next_gap, F.lit(WORD_BITS)).cast("long"))
+    return runs.drop("word", "bits")
 
 
 def count_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,10 @@ _STORED_SCHEMA = StructType([*RECORD_SCHEMA, StructField(TOPIC_DIR, StringType()
 
 def topic_dir(topic: Column) -> Column:
     """An ASCII folder name for a topic. Capitals are marked, for file systems that ignore case."""
-    return F.regexp_replace(F.url_encode(topic), r"[A-Z]|\A\z", "~$0")
+    name = F.url_encode(topic)
+    marked = F.when(F.lower(topic) == topic, name).otherwise(F.regexp_replace(name, "[A-Z]", "~$0"))
+    # An empty name would be read back as null.
+    return F.when(topic == "", "~").otherwise(marked)
 
 
 def topic_from_dir(name: Column) -> Column:
