@@ -1,4 +1,4 @@
-"""The window report as a table and as a stream, from each kind of starting point."""
+"""The window report as a table and as a stream, from each kind of starting point. Payloads are made up."""
 
 import json
 import uuid
@@ -85,6 +85,20 @@ def test_strict_consumer_names_the_record_that_stops_it(spark, folder):
     assert not spark.streams.active
 
 
+def test_a_following_consumer_takes_new_records_until_it_fails(spark, folder):
+    topics, seen = TopicFolder(spark, f"{folder}/topics"), []
+    to_come = [record(1, 1), record(2, 2, b"[]")]
+
+    def publish_next(reports):
+        seen.extend(rows_of(reports, "processed_messages"))
+        topics.append(records(spark, to_come.pop(0)))
+
+    topics.append(records(spark, record(0, 0)))
+    with pytest.raises(StreamingQueryException, match="offset 2: malformed"):
+        ReportConsumer(spark, folder, sink=publish_next).follow(topics.stream(), every_seconds=1)
+    assert seen == [(1,), (2,)]
+
+
 def test_strict_run_completes_on_the_accepted_records(spark, tmp_path):
     halting = [record(0, 1), record(1, 2, b"{}"), record(2, 3), record(3, 4, None)]
     data = write_tables(tmp_path / "in", topic_records=[*halting, record(7, 5, partition=1)])
@@ -104,6 +118,13 @@ def test_tail_keeps_its_start_offsets_across_a_restart(spark, folder, settings):
     assert rows_of(delivery.delivered(), "partition_id", "msg_offset") == [(0, 2), (0, 3), (1, 0)]
 
 
+@pytest.mark.parametrize(("subscribed", "counts"), [(-5, [(2,)]), (5, [])], ids=["before all", "after all"])
+def test_subscribing_outside_the_captured_time(spark, tmp_path, subscribed, counts):
+    subscription = "report-live", "t", "largest", at(subscribed)
+    data = write_tables(tmp_path, topic_records=[record(0, 1), record(1, 2)], subscriptions=[subscription])
+    assert rows_of(consumers.consume_tail_report(spark, data), "processed_messages") == counts
+
+
 def test_reports_reach_the_callers_action_by_partition(spark, tmp_path):
     data = write_tables(
         tmp_path / "in",

@@ -5,6 +5,7 @@ import pytest
 from tests.comparison import assert_matches_sql
 from windrow.cli import table_jobs
 from windrow.jobs.sql import statement, statement_names
+from windrow.sources.tables import read_table, table_path
 
 JOBS = table_jobs()
 # The batch and the streaming form of a report share one statement.
@@ -20,3 +21,13 @@ STATEMENTS = {name: name for name in statement_names()} | {
 def test_job_matches_its_statement(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(JOBS[name](spark, data_dir), statement(STATEMENTS[name]), data_dir)
+
+
+@pytest.mark.parametrize("name", ["consume_replay_report", "stream_topic_replay", "stream_uid_state"])
+def test_a_capture_in_many_files_is_streamed_in_place(spark, rough_dir, tmp_path, monkeypatch, name):
+    data_dir = f"{tmp_path}/in"
+    read_table(spark, rough_dir, "topic_records").repartition(9).write.parquet(table_path(data_dir, "topic_records"))
+    monkeypatch.delattr("windrow.streaming.replay.Replay")
+
+    assert_matches_sql(JOBS[name](spark, data_dir, output=f"{tmp_path}/out"), statement(name), data_dir)
+    assert list(tmp_path.glob("out/checkpoints/*/commits/2"))

@@ -1,11 +1,13 @@
-"""What the streaming jobs carry from batch to batch, and how they behave when a batch is repeated."""
+"""What the streaming jobs carry from batch to batch, also a repeated one. The corrupt payloads are made up."""
 
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import at, feed, forget_last_batch, frame, record, records, rows_of, wire
+from windrow.operators.offsets import distinct_in_log_order
 from windrow.sources.topics import TopicFolder
 from windrow.streaming.activity import SessionTracker, UserTable
 from windrow.streaming.archive import Archive, Mirror
@@ -25,6 +27,15 @@ def test_mirror_stores_each_record_once_however_far_apart_its_copies_are(spark,
     assert rows_of(mirror.copy.read()) == originals
 
 
+def test_a_flood_of_copies_is_combined_before_records_are_put_in_order(spark):
+    few = records(spark, record(0, 0), record(0, 0), record(1, 1))
+    flood = few.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_000)))).drop("copy")
+    for table, shuffles in (few, 1), (flood, 2):
+        ordered = distinct_in_log_order(table)
+        assert ordered._jdf.queryExecution().executedPlan().toString().count("Exchange") == shuffles
+        assert rows_of(ordered) == [record(0, 0), record(1, 1)]
+
+
 def test_archive_is_laid_out_by_topic_and_hour_and_ignores_a_repeated_batch(spark, folder):
     archive = Archive(spark, folder)
     feed(archive, record(0, -1), record(1, 1, b"[]"))

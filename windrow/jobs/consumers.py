@@ -13,7 +13,7 @@ from windrow.schemas import WINDOW_SECONDS
 from windrow.sources.folders import fresh_folder
 from windrow.sources.tables import read_table, stream_table
 from windrow.streaming.consumer import ReportConsumer, WallClockConsumer
-from windrow.streaming.replay import even_cuts, in_offset_order, in_time_order, play, play_live
+from windrow.streaming.replay import even_cuts, in_offset_order, in_time_order, play, play_capture, play_live
 from windrow.streaming.sinks import for_each_partition, print_reports
 from windrow.streaming.subscribers import GroupConsumer, play_from_tail, saved_positions
 
@@ -24,7 +24,7 @@ def consume_replay_report(
     """Consume all topics from their oldest records, printing each window's report as it changes."""
     folder = fresh_folder(spark, "replay-report", output)
     consumer = ReportConsumer(spark, folder, (), window_seconds, on_unusable="quarantine", sink=print_reports)
-    play(in_offset_order(read_table(spark, data_dir, "topic_records")), consumer)
+    play_capture(data_dir, consumer)
     return consumer.reports()
 
 

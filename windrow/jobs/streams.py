@@ -1,4 +1,4 @@
-"""The streaming jobs, run over captured topics. A replay stops and restarts its job between batches."""
+"""The streaming jobs, run over captured topics."""
 
 import math
 
@@ -17,7 +17,7 @@ from windrow.streaming.archive import Archive, Mirror
 from windrow.streaming.consumer import ReportConsumer
 from windrow.streaming.lateness import LateRouter
 from windrow.streaming.monitors import BatchMonitor, DeliveryMonitor, StallMonitor
-from windrow.streaming.replay import even_cuts, in_offset_order, in_time_order, play, replay, under_cap
+from windrow.streaming.replay import even_cuts, in_offset_order, in_time_order, play, play_capture, replay, under_cap
 from windrow.streaming.retries import RetryFilter
 from windrow.streaming.subscribers import Delivery, play_from_tail
 
@@ -28,7 +28,7 @@ _PARTITION_RATE = 10_000
 def stream_window_by_uid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each user's window reports current as the topics stream in, late records included."""
     consumer = ReportConsumer(spark, fresh_folder(spark, "by-uid", output), keys=["uid"], on_unusable="drop")
-    play(in_offset_order(read_table(spark, data_dir, "topic_records")), consumer)
+    play_capture(data_dir, consumer)
     return consumer.reports().select("window_start", "uid", "processed_messages", "message_example", "processing_ms")
 
 
@@ -42,14 +42,14 @@ def stream_window_sliding(
     """Keep reports on overlapping windows current as the topics stream in, late records included."""
     folder = fresh_folder(spark, "sliding", output)
     consumer = ReportConsumer(spark, folder, (), window_seconds, slide_seconds, on_unusable="drop")
-    play(in_offset_order(read_table(spark, data_dir, "topic_records")), consumer)
+    play_capture(data_dir, consumer)
     return consumer.reports().select("window_start", "window_end", "processed_messages", "message_example")
 
 
 def stream_topic_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mirror the topics, byte for byte and each record once, and return the copy."""
     mirror = Mirror(spark, fresh_folder(spark, "mirror", output))
-    play(in_offset_order(read_table(spark, data_dir, "topic_records")), mirror)
+    play_capture(data_dir, mirror)
     return mirror.copy.read()
 
 
@@ -110,7 +110,7 @@ def stream_retry_dedup(
 def stream_uid_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain a table of each user's message count and latest message."""
     table = UserTable(spark, fresh_folder(spark, "users", output))
-    play(in_offset_order(read_table(spark, data_dir, "topic_records")), table)
+    play_capture(data_dir, table)
     return table.users()
 
 

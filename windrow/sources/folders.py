@@ -47,6 +47,13 @@ def numbered_children(spark: SparkSession, path: str, column: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in children(spark, path) if name.startswith(prefix))
 
 
+def content_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files there are at or under ``path``, and how many bytes they hold."""
+    files, location = _resolve(spark, path)
+    content = files.getContentSummary(location)
+    return content.getFileCount(), content.getLength()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder."""
     files, location = _resolve(spark, source)

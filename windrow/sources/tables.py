@@ -13,10 +13,15 @@ from windrow.sources import folders
 _ROW_GROUP_ROWS = 1 << 17
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, a file or a folder. A table without a declared schema brings its own."""
+    """Read an input table. One without a declared schema brings its own."""
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -24,10 +29,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream a table from where it lies, in no particular order."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """Stream a table from where it lies, oldest files first."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     # The file source refuses the path of a single file, but accepts a pattern that matches one.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def splittable_writer(rows: DataFrame) -> DataFrameWriter:

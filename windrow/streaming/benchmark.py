@@ -25,6 +25,7 @@ def sustained_rate(
     A step offers one window's traffic: all plans, with their lengths scaled by the step's ``load``. While
     the consumer works on it, the producer is already publishing the next. Returns one row per step.
     Unless ``limit_reached`` is true, ``highest_sustained_rate`` is only a lower bound: allow more steps.
+    If it is true, the last step's ``processing_rate`` tells where between the last two steps the limit lies.
     """
     if first_load <= 0 or growth <= 1 or max_steps < 1:
         raise ValueError("the load must start above 0 and grow, for at least one step")

@@ -19,7 +19,7 @@ from windrow.operators.offsets import distinct_records, with_cuts_passed
 from windrow.plans.ordered import sum_before, with_running
 from windrow.schemas import PARTITION
 from windrow.sources import folders
-from windrow.sources.tables import splittable_writer
+from windrow.sources.tables import read_table, splittable_writer, stream_table, table_path
 from windrow.streaming.base import StreamJob, await_condition
 
 SLICE = "slice"
@@ -93,6 +93,21 @@ def play(sliced: DataFrame, job: StreamJob) -> None:
             job.drain(feed.stream)
 
 
+def play_capture(data_dir: str, job: StreamJob) -> None:
+    """Feed all captured records, in several batches, to a job whose result does not depend on their order.
+
+    A capture in many files is streamed from where it lies. Only one with too few files to make several
+    batches is copied into slices first.
+    """
+    spark, table = job.spark, "topic_records"
+    files, size = folders.content_size(spark, table_path(data_dir, table))
+    if files > SLICES:
+        # Batches take whole files, so each gets room for one more than its share.
+        job.drain(stream_table(spark, data_dir, table, max_batch_bytes=size // SLICES + size // files))
+    else:
+        play(in_offset_order(read_table(spark, data_dir, table)), job)
+
+
 def play_live(sliced: DataFrame, job: StreamJob, every_seconds: int) -> None:
     """Feed a job that keeps running, and takes one slice at each tick of its own clock."""
     with replay(sliced) as feed, ExitStack() as stack:
