@@ -10,7 +10,6 @@ from windrow.session import task_count
 
 BROADCAST_LIMIT_SETTING = "spark.windrow.broadcastBytes"
 _BROADCAST_LIMIT = 64 * 1024 * 1024
-_MAX_SALTS = 1024
 
 
 class Lookup:
@@ -30,7 +29,7 @@ class Lookup:
         """Join with ``rows`` on the left; ``how`` is inner, left, left_semi or left_anti."""
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), list(on), how)
-        return _salted_join(rows, self.table, list(on), how)
+        return join_salted(rows, self.table, on, how)
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,17 +45,24 @@ def join_large(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str =
     return rows.join(others.hint("merge"), list(on), how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    salts = min(task_count(rows.sparkSession), _MAX_SALTS)
-    if rows.isStreaming:
-        # The keys of a stream cannot be counted in advance, so any of them may be hot.
-        rows, table = (side.withColumn("_salts", F.lit(salts)) for side in (rows, table))
-    else:
-        # A key outside the top ``salts`` has less than one part in ``salts`` of the rows.
-        top = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(salts)
-        hot = F.broadcast(pinned(top.select(*on, F.lit(salts).alias("_salts"))))
-        rows, table = (side.join(hot, on, "left").fillna({"_salts": 1}) for side in (rows, table))
+def join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two large tables of which ``rows``, on the left, may have hot keys. It is read twice.
 
+    A key gets as many salts as it has tasks' worth of rows, so only the hot keys of ``table`` are copied, and
+    there are fewer of those than tasks. The keys of a stream cannot be counted: join each of its batches instead.
+    """
+    if rows.isStreaming:
+        return join_large(rows, table, on, how)
+    on, tasks = list(on), task_count(rows.sparkSession)
+    counts = pinned(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
+    total, most = counts.agg(F.zeroifnull(F.sum("_rows")), F.zeroifnull(F.max("_rows"))).first()
+    fair_share = max(1, total // tasks)
+    if most <= fair_share:
+        return join_large(rows, table, on, how)
+
+    salts = F.ceil(F.col("_rows") / fair_share).cast("int").alias("_salts")
+    hot = F.broadcast(counts.where(F.col("_rows") > fair_share).select(*on, salts))
+    rows, table = (side.join(hot, on, "left").fillna({"_salts": 1}) for side in (rows, table))
     # The number of the task that reads a row also spreads exact copies, and is the same in a retry.
     salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
