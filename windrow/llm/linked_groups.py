@@ -29,7 +29,8 @@ def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
 
     labels = pinned(stars.groupBy("node").agg(F.min("component").alias("component")))
     meetings = join_large(stars.toDF("node", "a"), labels.toDF("node", "b"), ["node"]).select("a", "b")
-    merged = join_lookup(labels, connected_components(meetings).toDF("component", "merged"), ["component"], "left")
+    renames = connected_components(meetings).select("node", "component").toDF("component", "merged")
+    merged = join_lookup(labels, renames, ["component"], "left")
     return pinned(merged.select("node", F.coalesce("merged", "component").alias("component")))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from windrow.functions.numbers import shift_left
 from windrow.llm.batches import Rows, identified, map_rows, text_or_empty
 from windrow.llm.linked_groups import linked_groups, unite
 from windrow.plans.joins import Lookup, join_large, join_lookup
@@ -126,7 +127,7 @@ def _routed(distinct: DataFrame, radius: int, cell_size: int) -> DataFrame:
 
 def _finer_masks(radius: int) -> Column:
     """``radius + 1`` masks, each of which adds its own share of the bits that ``mask`` leaves free."""
-    single_bits = F.array(*(F.shiftleft(F.lit(1).cast("long"), position) for position in range(_BITS)))
+    single_bits = F.transform(F.sequence(F.lit(0), F.lit(_BITS - 1)), lambda place: shift_left(F.lit(1), place))
     free = F.filter(single_bits, lambda bit: bit.bitwiseAND(F.col("mask")) == 0)
 
     def with_share(share: Column) -> Column:
