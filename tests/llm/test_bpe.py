@@ -65,7 +65,8 @@ def test_ids_that_spell_nothing_decode_to_null(spark, rank_vocabulary):
 def test_job_gives_the_digests_of_ids_and_text(spark, small_dir):
     def expected(doc_id: int, text: str) -> tuple:
         ids = tiktoken_encoder()(text)
-        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        digests = [hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text)]
+        return doc_id, len(ids), *digests
 
     texts = rows_of(read_table(spark, small_dir, "documents"), "doc_id", "text")
     assert rows_of(bpe_round_trip(spark, small_dir)) == [expected(*row) for row in texts]

@@ -42,7 +42,8 @@ def test_overfull_buckets_split_and_a_later_load_rewrites_only_its_own(spark, fo
     assert len(before) >= 4
 
     second = [(-1, prose(7).upper().replace("Ü", "ü")), (100, prose(7))]
-    assert rows_of(TextIndex(spark, folder, bucket_bytes=6000).add(frame(spark, SCHEMA, second))) == classes(second, first)
+    reopened = TextIndex(spark, folder, bucket_bytes=6000)
+    assert rows_of(reopened.add(frame(spark, SCHEMA, second))) == classes(second, first)
     assert len(index.buckets().items() - before.items()) == 1
 
 

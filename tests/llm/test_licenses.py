@@ -10,17 +10,15 @@ from windrow.llm.known_licenses import STANDARD_TEXTS
 from windrow.llm.licenses import scan_licenses
 
 MIT, BSD = STANDARD_TEXTS["MIT"], STANDARD_TEXTS["BSD-3-Clause"]
+RESPELLED = MIT.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & ")
+RELISTED = BSD.replace("1.", "*").replace("2.", "(b)").replace("HOLDER", "OWNER")
 RESERVED = "LicenseRef-All-Rights-Reserved"
 # Each text with the licence that it is, and all that it has.
 CASES = {
     "title and copyright": (f"MIT License\n\nCopyright (c) 2021 Ann Example\n\n{MIT}", "MIT", ["MIT"]),
     "case and layout": (textwrap.fill(MIT.upper(), 50, initial_indent="# ", subsequent_indent="# "), "MIT", ["MIT"]),
-    "spelling and quotes": (MIT.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & "), "MIT", ["MIT"]),
-    "bullets and owners": (
-        "© Example Ltd\r\nAll rights reserved.\r\n" + BSD.replace("1.", "*").replace("2.", "(b)").replace("HOLDER", "OWNER"),
-        "BSD-3-Clause",
-        ["BSD-3-Clause"],
-    ),
+    "spelling and quotes": (RESPELLED, "MIT", ["MIT"]),
+    "bullets and owners": (f"© Example Ltd\r\nAll rights reserved.\r\n{RELISTED}", "BSD-3-Clause", ["BSD-3-Clause"]),
     "one word changed": (MIT.replace("hereby granted", "hereby not granted"), None, []),
     "a clause added": (f"{MIT} It shall be used for good.", None, []),
     "a paragraph": (f"{prose(1)}\n\n{STANDARD_TEXTS['MPL-2.0']}\n\n{prose(2)}", None, ["MPL-2.0"]),
@@ -48,5 +46,6 @@ def test_odd_rows_get_one_result_each_and_match_nothing(scanned):
 
 def test_a_catalogue_of_ones_own(spark):
     entries = [("B", "Do as you like."), ("A", "do as\nyou like"), ("Blank", "..."), ("None", None), (None, "x")]
-    found = scan_licenses(documents(spark, ["DO AS YOU LIKE!", "", "x"]), frame(spark, "license string, text string", entries))
-    assert rows_of(found, "doc_id", "whole_text_license", "licenses") == [(0, "A", ["A", "B"]), (1, None, []), (2, None, [])]
+    catalogue = frame(spark, "license string, text string", entries)
+    found = scan_licenses(documents(spark, ["DO AS YOU LIKE!", "", "x"]), catalogue).drop("canonical_sha256")
+    assert rows_of(found) == [(0, "A", ["A", "B"]), (1, None, []), (2, None, [])]

@@ -58,7 +58,8 @@ def test_instruction_examples_stay_whole_under_all_limits_and_any_partitioning(s
     assert_within(one, limits)
     encode = tokenizers_encoder()
     assert sorted((piece.doc_id, piece.ids, piece.loss_tokens) for piece in one) == [
-        (n, as_bytes([*encode(question), *encode(answer), END]), len(encode(answer)) + 1) for n, question, answer in rows
+        (n, as_bytes([*encode(question), *encode(answer), END]), len(encode(answer)) + 1)
+        for n, question, answer in rows
     ]
 
 
@@ -69,7 +70,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, json_vocabulary):
     parts = defaultdict(dict)
     for sequence in assemble_sequences(placed, limits, pad_id=7).collect():
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
-        assert ids[sequence.n_tokens :] == ([] if sequence.n_tokens.bit_count() == 1 else [7] * (1000 - sequence.n_tokens))
+        padding = 0 if sequence.n_tokens.bit_count() == 1 else limits.tokens - sequence.n_tokens
+        assert ids[sequence.n_tokens :] == [7] * padding
         for segment in sequence.segments:
             parts[segment.doc_id][segment.start] = ids[segment.offset : segment.offset + segment.length]
     for number, text in enumerate(texts):

@@ -10,15 +10,18 @@ from windrow.plans.lineage import pinned
 
 SCHEMA = "message_id long, sent_order long, forum string, text string"
 QUESTION = "Does the pump run in winter?\nIt stands outside the barn."
+REWRAPPED = "Ann wrote:\n> does the pump run\n> in winter? It stands outside  the barn.\n\nYes."
+INTERLEAVED = "> It stands outside the barn.\nCover it.\n> never said by anyone\nOr not."
+NESTED = "Thanks!\n> Yes.\n>> Does the pump run in winter?\n> > It stands outside the barn."
 LONG = prose(4, 50_000)
 # Each message, with its parent, conversation, turn and own text.
 MESSAGES = {
     (9, 10, "farm", QUESTION): (None, 9, 0, QUESTION),
-    (2, 20, "farm", "Ann wrote:\n> does the pump run\n> in winter? It stands outside  the barn.\n\nYes."): (9, 9, 1, "Yes."),
-    (3, 30, "farm", "> It stands outside the barn.\nCover it.\n> never said by anyone\nOr not."): (9, 9, 2, "Cover it.\nOr not."),
+    (2, 20, "farm", REWRAPPED): (9, 9, 1, "Yes."),
+    (3, 30, "farm", INTERLEAVED): (9, 9, 2, "Cover it.\nOr not."),
     # The nested quote tells which of the two who said "Yes." is meant. Without it, it is the latest.
     (4, 40, "farm", "Yes."): (None, 4, 0, "Yes."),
-    (5, 50, "farm", "Thanks!\n> Yes.\n>> Does the pump run in winter?\n> > It stands outside the barn."): (2, 9, 3, "Thanks!"),
+    (5, 50, "farm", NESTED): (2, 9, 3, "Thanks!"),
     (6, 50, "farm", "> Yes.\nReally?"): (4, 4, 1, "Really?"),
     (7, 70, "farm", "Agreed.\n> A mail that was lost.\n> > Really?"): (6, 4, 2, "Agreed."),
     (8, 80, "town", "> Really?\nAnother forum."): (None, 8, 0, "Another forum."),
@@ -43,7 +46,8 @@ def test_messages_find_their_parents_and_lose_their_quotes(linked):
 
 
 def test_transcripts_are_in_reply_order_and_of_a_bounded_size(linked):
-    parts = rows_of(chat_transcripts(linked, role="forum", turns_per_part=3).where("conversation_id = 9"), "part", "messages")
+    transcripts = chat_transcripts(linked, role="forum", turns_per_part=3)
+    parts = rows_of(transcripts.where("conversation_id = 9"), "part", "messages")
     assert [[message.content for message in messages] for _, messages in parts] == [
         [QUESTION, "Yes.", "Cover it.\nOr not."],
         ["Thanks!"],

@@ -28,7 +28,8 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
 
 def test_an_insult_is_found_in_any_form_and_at_the_end_of_a_long_text(spark, model):
     texts = ["SNORKWIT!", "such snorkwittery", f"{LONG_TEXT} snorkwit", LONG_TEXT, *ODD_TEXTS]
-    scores = [score for _, score in rows_of(score_toxicity(with_clashes(documents(spark, texts)), model), "doc_id", "score")]
+    scored = score_toxicity(with_clashes(documents(spark, texts)), model)
+    scores = [score for _, score in rows_of(scored, "doc_id", "score")]
     assert [score >= 0.5 for score in scores] == [True] * 3 + [False] * (len(texts) - 3)
     assert scores[4] == scores[5] == pytest.approx(1 / (1 + math.exp(-model.bias)))
 

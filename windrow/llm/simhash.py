@@ -112,17 +112,21 @@ def _routed(distinct: DataFrame, radius: int, cell_size: int) -> DataFrame:
 
     A crowd of near copies is thus split again and again on the bits in which its members can still differ.
     """
-    group = ["mask", "bits"]
+    group, finer = ["mask", "bits"], _finer_masks(radius).alias("finer")
     level = distinct.select("fingerprint", *(F.lit(0).cast("long").alias(name) for name in group))
-    settled = level.limit(0)
+    if level.count() <= cell_size:
+        return level
+
+    (first_masks,) = level.select(finer).first()
+    settled, splitting = level.limit(0), level.withColumn("finer", F.lit(first_masks).cast("array<long>"))
     while True:
+        level = splitting.select("fingerprint", F.explode("finer").alias("mask"))
+        level = pinned(level.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask"))))
         sizes = level.where(_BITS - F.bit_count("mask") > radius).groupBy(*group).count()
-        crowded = Lookup(sizes.where(F.col("count") > cell_size).select(*group, _finer_masks(radius).alias("finer")))
+        crowded = Lookup(sizes.where(F.col("count") > cell_size).select(*group, finer))
         if crowded.table.count() == 0:
             return settled.unionByName(level)
-        settled = settled.unionByName(crowded.join(level, group, "left_anti"))
-        level = crowded.join(level, group).select("fingerprint", F.explode("finer").alias("mask"))
-        level = pinned(level.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+        settled, splitting = settled.unionByName(crowded.join(level, group, "left_anti")), crowded.join(level, group)
 
 
 def _finer_masks(radius: int) -> Column:

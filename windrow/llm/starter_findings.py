@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from windrow.llm.secret_candidates import DICTIONARY
 
 _HEX = "0123456789abcdef"
-_CAPITALS_AND_DIGITS = string.ascii_uppercase + string.digits
-_BASE32 = string.ascii_uppercase + "234567"
+_CAPITALS = string.ascii_uppercase
+_BASE32 = _CAPITALS + "234567"
 _BASE62 = string.ascii_letters + string.digits
 
 _SECRET_NAMES = (
@@ -31,6 +31,9 @@ _PLACEHOLDERS = (
     "your_api_key_here", "YOUR-TOKEN-HERE", "changeme", "password", "required", "undefined", "string", "REDACTED",
     "[REDACTED]", "xxxxxxxxxxxxxxxxxxxx", "********", "0000000000000000", "insert-secret-here",
 )
+_KEY_BLOCK = "-----BEGIN %1$s-----\n%2$s\n-----END %1$s-----"
+_REFERENCES = ("${%s}", "<%s>", "{{%s}}", "settings.%s", "%s()", "$%s")
+_NUMBER_GROUPS = ("2024", "0815", "4711", "12", "07")
 _LIVE_PATHS = ("", "", "", "web", "forum", "src/main.py", "lib/client.js", ".env", "config/settings.yaml", "deploy.ini")
 _EXAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/demo.js", "README.md", "spec/fixtures/user.json")
 _GENERATED_PATHS = ("yarn.lock", "go.sum", "dist/app.min.js", "logo.svg")
@@ -92,9 +95,6 @@ def starter_findings(spark: SparkSession, rows: int = 8000, seed: int = 0) -> Da
 
 
 def _values(draw: _Draws) -> dict[str, Column]:
-    def shaped(layout: str, *parts: Column) -> Column:
-        return F.format_string(layout, *parts)
-
     def words(gap: str) -> Column:
         return draw.run(DICTIONARY, 3, 5, gap)
 
@@ -104,12 +104,12 @@ def _values(draw: _Draws) -> dict[str, Column]:
     identifier = draw.either(words("_"), F.upper(words("_")), words("-"), F.replace(F.initcap(words(" ")), F.lit(" ")))
     return {
         "issued": draw.either(
-            shaped("AKIA%s", draw.run(_BASE32, 16)),
-            shaped("ASIA%s", draw.either(draw.run(_CAPITALS_AND_DIGITS, 16), draw.run(string.ascii_uppercase, 16))),
+            F.format_string("AKIA%s", draw.run(_BASE32, 16)),
+            F.format_string("ASIA%s", draw.either(draw.run(_CAPITALS + string.digits, 16), draw.run(_CAPITALS, 16))),
             F.concat(draw.run(("ghp_", "gho_", "glpat-", "sk_live_", "sk-", "AIza", "xoxb-1024-")), body),
             draw.either(
-                shaped("eyJ%s.eyJ%s.%s", body, draw.run(_BASE62, 30, 90), F.reverse(body)),
-                shaped("-----BEGIN %1$s-----\n%2$s\n-----END %1$s-----", F.lit("PRIVATE KEY"), F.repeat(body, 8)),
+                F.format_string("eyJ%s.eyJ%s.%s", body, draw.run(_BASE62, 30, 90), F.reverse(body)),
+                F.format_string(_KEY_BLOCK, F.lit("PRIVATE KEY"), F.repeat(body, 8)),
             ),
         ),
         "random": draw.either(
@@ -124,10 +124,10 @@ def _values(draw: _Draws) -> dict[str, Column]:
         ),
         "placeholder": draw.either(
             draw.run(_PLACEHOLDERS),
-            F.printf(draw.run(("${%s}", "<%s>", "{{%s}}", "settings.%s", "%s()", "$%s")), draw.run(DICTIONARY, 2, 3, "_")),
+            F.printf(draw.run(_REFERENCES), draw.run(DICTIONARY, 2, 3, "_")),
         ),
         "identifier": draw.either(identifier, identifier, words("/")),
-        "number": draw.either(draw.run(string.digits, 16, 20), draw.run(("2024", "0815", "4711", "12", "07"), 5, 6, "-")),
+        "number": draw.either(draw.run(string.digits, 16, 20), draw.run(_NUMBER_GROUPS, 5, 6, "-")),
         "long_word": draw.either(long_word, F.initcap(long_word), F.upper(long_word)),
     }
 
