@@ -180,3 +180,16 @@ def test_field_profile_reads_types_as_written(spark):
         ("o", "object", 1),
         ("uid", "string", 3),
     ]
+
+
+def test_an_unknown_field_may_be_nested_to_any_depth(spark):
+    nested = [b'{"extra": %b1%b, "uid": "u"}' % (b"[" * depth, b"]" * depth) for depth in (1_001, 40_000)]
+    decoded = decode_records(records(spark, *[record(0, 0, payload) for payload in nested]), "keep")
+    assert rows_of(decoded, "uid", "status") == [("u", "ok")] * 2
+
+
+def test_a_field_named_like_the_status_needs_another_name_for_it(spark):
+    rows, schema = spark.range(1).select(F.lit('{"status": 7}').alias("text")), as_struct("status long")
+    with pytest.raises(ValueError, match="status"):
+        decode_json(rows, "text", schema)
+    assert rows_of(decode_json(rows, "text", schema, status="outcome"), "status", "outcome") == [(7, "ok")]

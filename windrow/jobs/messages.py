@@ -52,10 +52,11 @@ def custom_schema_decode(
     key: str = "event_id",
     column: str = "props",
     schema: str = "k bigint",
+    status: str = "status",
 ) -> DataFrame:
     """Decode the JSON column of any table against a schema of the caller's, with a status for each row."""
     rows = read_table(spark, data_dir, table).select(key, F.col(column).alias("_text"))
-    return decode_json(rows, "_text", as_struct(schema)).drop("_text")
+    return decode_json(rows, "_text", as_struct(schema), status).drop("_text")
 
 
 def topic_dump_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

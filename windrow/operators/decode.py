@@ -13,8 +13,8 @@ from windrow.schemas import MESSAGE_SCHEMA, QUARANTINE_SCHEMA
 OK, EMPTY, MALFORMED, MISSING_UID = STATUSES = ("ok", "empty", "malformed", "missing_uid")
 UNUSABLE_POLICIES = ("fail", "drop", "keep")
 
-# The parser would otherwise reject a payload for the mere length of a number or a string in it.
-JSON_OPTIONS = {"maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
+# The parser would otherwise reject a payload for the mere length of a number or a string in it, or for its depth.
+JSON_OPTIONS = dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1))
 
 _REJECTED = "_rejected_text"
 
@@ -32,13 +32,17 @@ def decode_text(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_json(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Add the fields of ``schema``, read from a JSON text column, and a ``status``.
+def decode_json(rows: DataFrame, column: str, schema: StructType, status: str = "status") -> DataFrame:
+    """Add the fields of ``schema``, read from a JSON text column, and a status under the name ``status``.
 
     The status is ``empty`` for null or blank text, ``malformed`` for anything but an object whose
     fields fit their types, and otherwise ``ok``. Fields are null unless it is ``ok``.
     """
-    return rows.select("*", F.inline(_decoded(F.col(column), schema)))
+    names = [*schema.fieldNames(), status]
+    taken = [name.lower() for name in [*rows.columns, *names]]
+    if clashing := sorted({name for name in names if taken.count(name.lower()) > 1}):
+        raise ValueError(f"these names would occur twice in the result: {', '.join(clashing)}")
+    return rows.select("*", F.inline(_decoded(F.col(column), schema)).alias(*names))
 
 
 def decode_records(records: DataFrame, on_unusable: str = "fail") -> DataFrame:

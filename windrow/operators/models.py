@@ -16,8 +16,6 @@ from windrow.plans.lineage import pinned
 from windrow.plans.ordered import with_trailing
 from windrow.plans.ranges import expand_range
 
-# No run counts for more than this many reports, so that one very long run cannot decide the cost model.
-_MAX_RUN_WEIGHT = 50
 # A topic's level is its median over this many minutes.
 _LEVEL_MINUTES = 60
 # How it lately departed from that: the last minute, and a low and a high percentile of some longer spans.
@@ -49,7 +47,8 @@ def predict_costs(reports: DataFrame, runs: DataFrame, train_before: datetime |
     run_lengths = timed.groupBy("bench_id").agg(F.count("*").alias("run_reports"))
     roles = {
         "is_training": F.col("started_at") < utc_time(train_before),
-        "weight": F.least(F.lit(1.0), _MAX_RUN_WEIGHT / F.col("run_reports")),
+        # Every run has the same say, however long it is: its reports share their settings and their machine.
+        "weight": 1 / F.col("run_reports"),
     }
     examples = join_lookup(timed, runs.join(run_lengths, "bench_id"), ["bench_id"]).withColumns(numbers | kinds | roles)
 
