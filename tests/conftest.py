@@ -1,6 +1,7 @@
 """The shared Spark session and the folders of input tables."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,6 +12,8 @@ from tests.rough_tables import write_rough_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Python workers have to find the package too, wherever the tests are started from.
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(Path(__file__).parents[1]), os.getenv("PYTHONPATH")]))
     session = (
         SparkSession.builder.master("local[4]")
         .appName("windrow-tests")
@@ -29,14 +32,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _test_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _test_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _test_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _test_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

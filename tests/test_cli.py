@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import rows_of
+from tests.builders import record, records, rows_of
 from windrow.cli import build_parser, main, table_jobs
+from windrow.operators.decode import decode_records
 from windrow.sources.topics import TopicFolder
+from windrow.streaming.monitors import BatchMonitor
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -26,14 +28,20 @@ def processed(lines: list[str]) -> int:
 
 def test_produce_then_consume_from_the_start(windrow, folder):
     topics = f"--topic-folder {folder}/topics"
-    assert windrow(f"produce {topics} --topic load --end 25001 --instalment 15000") == [
+    assert windrow(f"produce {topics} --topic load --end 25001 --step 10000") == [
         "Messages pushed: 10000",
         "Messages pushed: 20000",
-        "Messages pushed in total: 25000",
+        "Messages pushed: 25000",
     ]
     windrow(f"produce {topics} --topic other --end 5")
     assert processed(windrow(f"consume {topics} --topics load --window 60 --drain")) == 25_000
-    assert processed(windrow(f"consume {topics} --clock wall --drain")) == 25_004
+    assert processed(windrow(f"consume {topics} --clock wall --by uid --drain")) == 25_004
+
+
+def test_runs_on_different_topics_share_no_uid(spark, windrow, folder):
+    for topic in "ab":
+        windrow(f"produce --topic-folder {folder} --topic {topic} --end 50 --pool-size 2")
+    assert decode_records(TopicFolder(spark, folder).read()).select("uid").distinct().count() == 4
 
 
 def test_consume_from_the_tail_and_resume(windrow, folder):
@@ -46,10 +54,29 @@ def test_consume_from_the_tail_and_resume(windrow, folder):
 
 
 def test_produce_at_a_fixed_rate(spark, windrow, folder):
-    assert windrow(f"produce --topic-folder {folder} --topic load --end 9 --rate 1") == ["Messages pushed in total: 8"]
+    lines = windrow(f"produce --topic-folder {folder} --topic load --end 9 --rate 5 --step 5")
+    assert lines == ["Messages pushed: 5", "Messages pushed: 8"]
     assert [count for _, count in rows_of(TopicFolder(spark, folder).read().groupBy("arrived_at").count())] == [5, 3]
 
 
+def test_a_group_resumes_by_its_name_and_holds_back_expiry(spark, windrow, folder):
+    topics = TopicFolder(spark, folder)
+    consume = f"consume --topic-folder {folder} --group readers --offset-reset smallest --drain"
+    topics.append(records(spark, record(0, 0), record(1, 1)))
+    assert processed(windrow(consume)) == 2
+    topics.append(records(spark, record(2, 2)))
+    printed = windrow(f"expire --topic-folder {folder} --before 2030-01-01")
+    assert sum(line.startswith("No longer needed") for line in printed) == 2
+    assert rows_of(topics.read()) == [record(2, 2)]
+    assert processed(windrow(consume)) == 1
+
+
+def test_a_rate_cap_limits_every_batch_of_a_live_job(spark, windrow, folder):
+    TopicFolder(spark, f"{folder}/topics").append(records(spark, *[record(offset, 0) for offset in range(5)]))
+    windrow(f"stream batches --topic-folder {folder}/topics --max-rate 2 --every 1 --output {folder}/out --drain")
+    assert rows_of(BatchMonitor(spark, f"{folder}/out").batches(), "batch_no", "batch_rows") == [(0, 2), (1, 2), (2, 1)]
+
+
 def test_stream_a_job(spark, windrow, folder):
     windrow(f"produce --topic-folder {folder}/topics --topic load --end 4")
     windrow(f"stream mirror --topic-folder {folder}/topics --output {folder}/out --drain")
@@ -64,8 +91,8 @@ def test_run_a_job_with_its_own_options(spark, windrow, rough_dir, folder):
 
 def test_defaults_and_rejected_arguments():
     parser = build_parser()
-    args = parser.parse_args("produce --brokers broker.example:9092 --topic load".split())
-    assert (args.end, args.pool_size) == (100_000_000, 100)
+    args = parser.parse_args("produce --brokers broker.example:9092 --topic load --client acks=all".split())
+    assert (args.end, args.pool_size, args.client) == (100_000_000, 100, [("acks", "all")])
     with pytest.raises(SystemExit):
         parser.parse_args("produce --topic-folder x --topic load --pool-size 0".split())
 

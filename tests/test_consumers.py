@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, feed, forget_last_batch, frame, record, records, rows_of, wire, write_tables
 from windrow.functions.report_text import LABELS, report_text
-from windrow.jobs import consumers
+from windrow.jobs import consumers, streams
 from windrow.operators.console import parse_reports
 from windrow.operators.decode import decode_records, usable_messages
 from windrow.operators.windows import summarize_windows, window_reports
@@ -19,11 +19,13 @@ from windrow.schemas import READER
 from windrow.session import default_settings
 from windrow.sources.tables import read_table
 from windrow.sources.topics import TopicFolder
-from windrow.streaming.benchmark import sustained_rate
+from windrow.streaming.base import await_all
+from windrow.streaming.benchmark import search_limit, sustained_rate
 from windrow.streaming.consumer import ReportConsumer
+from windrow.streaming.groups import ConsumerGroup
 from windrow.streaming.replay import SLICE, play
 from windrow.streaming.sinks import print_reports
-from windrow.streaming.subscribers import Delivery, GroupConsumer, from_tail, saved_positions
+from windrow.streaming.subscribers import Delivery, GroupConsumer, Tail, saved_positions
 
 REPORT = """\
 ***************************************************************************
@@ -65,7 +67,7 @@ def test_closed_windows_are_written_once_across_restarts(spark, folder):
     def step(*rows):
         consumer = ReportConsumer(spark, folder, grace_seconds=0)
         feed(consumer, *rows)
-        return rows_of(consumer.reports(), "window_start", "processed_messages", "processing_ms")
+        return rows_of(consumer.issued(), "window_start", "processed_messages", "processing_ms")
 
     closed = [(at(0), 3, 10_000), (at(10), 1, 10_000), (at(30), 2, 9_000)]
     assert step(record(0, 0), record(1, 4), record(2, 9.999), record(3, 10)) == closed[:1]
@@ -79,23 +81,54 @@ def test_closed_windows_are_written_once_across_restarts(spark, folder):
     assert set(Path(folder, "reports").rglob("*")) == files
 
 
+def test_each_window_is_printed_once_and_late_records_still_reach_the_table(spark, folder, capsys):
+    consumer = ReportConsumer(spark, folder, sink=print_reports)
+    for start in range(0, 20, 5):
+        feed(consumer, *[record(second, second) for second in range(start, start + 5)])
+    feed(consumer, record(20, 3))
+    consumer.finish()
+    consumer.finish()
+
+    counts = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Processed messages")]
+    assert counts == ["Processed messages: 10"] * 2
+    assert rows_of(consumer.reports(), "window_start", "processed_messages") == [(at(0), 11), (at(10), 10)]
+    assert rows_of(spark.read.parquet(f"{folder}/open/batch=8"), "pane") == [(at(10),)]
+
+
+def test_reports_and_quarantine_come_from_one_read_that_skips_the_backlog(spark, folder):
+    topics, consumer = TopicFolder(spark, f"{folder}/topics"), ReportConsumer(spark, folder, on_unusable="quarantine")
+    topics.append(records(spark, record(0, 0)))
+    stream = topics.stream(["t"], start=topics.tail())
+
+    def rows_read() -> int:
+        with consumer.running(stream) as queries:
+            await_all(queries)
+            return sum(progress.numInputRows for query in queries for progress in query.recentProgress)
+
+    assert rows_read() == 0
+    broken = record(2, 2, b"[]")
+    topics.append(records(spark, record(1, 1), broken, broken, record(0, 0, topic="other")))
+    assert rows_read() == 3
+    assert rows_of(consumer.quarantined()) == [(*broken, "malformed")] * 2
+
+
 def test_strict_consumer_names_the_record_that_stops_it(spark, folder):
     with pytest.raises(StreamingQueryException, match="topic t, partition 0, offset 1: empty"):
         feed(ReportConsumer(spark, folder), record(0, 0), record(1, 1, None))
     assert not spark.streams.active
 
 
-def test_a_following_consumer_takes_new_records_until_it_fails(spark, folder):
+def test_a_following_consumer_closes_quiet_windows_and_takes_new_records_until_it_fails(spark, folder):
     topics, seen = TopicFolder(spark, f"{folder}/topics"), []
-    to_come = [record(1, 1), record(2, 2, b"[]")]
+    to_come = [[record(1, 1), record(2, 1.5)], [record(3, 2, b"[]")]]
 
     def publish_next(reports):
         seen.extend(rows_of(reports, "processed_messages"))
-        topics.append(records(spark, to_come.pop(0)))
+        topics.append(records(spark, *to_come.pop(0)))
 
     topics.append(records(spark, record(0, 0)))
-    with pytest.raises(StreamingQueryException, match="offset 2: malformed"):
-        ReportConsumer(spark, folder, sink=publish_next).follow(topics.stream(), every_seconds=1)
+    with pytest.raises(StreamingQueryException, match="offset 3: malformed"):
+        ReportConsumer(spark, folder, window_seconds=1, sink=publish_next).follow(topics.stream(), every_seconds=1)
     assert seen == [(1,), (2,)]
 
 
@@ -114,10 +147,20 @@ def test_tail_keeps_its_start_offsets_across_a_restart(spark, folder, settings):
     for appended in [record(0, 1), record(1, 2)], [record(2, 11), record(3, 4), record(0, 12, partition=1)]:
         topics.append(records(spark, *appended))
         with default_settings(spark, settings):
-            delivery.drain(from_tail(topics.stream(), topics.read(), subscriptions, folder))
+            tail = Tail(spark, folder)
+            tail.subscribe(subscriptions, topics.ends())
+            delivery.drain(tail.deliveries(topics.stream()))
     assert rows_of(delivery.delivered(), "partition_id", "msg_offset") == [(0, 2), (0, 3), (1, 0)]
 
 
+def test_each_subscription_gets_its_start_at_its_own_time(spark, tmp_path):
+    subscriptions = [("early", "t", "largest", at(2)), ("late", "t", "largest", at(4))]
+    data = write_tables(tmp_path / "in", topic_records=[record(n, n) for n in range(6)], subscriptions=subscriptions)
+    assert streams.stream_topic_tail(spark, data, output=f"{tmp_path}/out").count() == 4 + 2
+    starts = Tail(spark, f"{tmp_path}/out").starts()
+    assert rows_of(starts, "batch", "group_name", "next_offset") == [(1, "early", 2), (2, "late", 4)]
+
+
 @pytest.mark.parametrize(("subscribed", "counts"), [(-5, [(2,)]), (5, [])], ids=["before all", "after all"])
 def test_subscribing_outside_the_captured_time(spark, tmp_path, subscribed, counts):
     subscription = "report-live", "t", "largest", at(subscribed)
@@ -167,6 +210,28 @@ def test_a_second_run_from_the_saved_positions_consumes_nothing(spark, rough_dir
     assert positions[0] == positions[1]
 
 
+def test_a_group_at_the_tail_misses_nothing_between_its_members(spark, folder):
+    topics, group = TopicFolder(spark, f"{folder}/topics"), ConsumerGroup(spark, f"{folder}/commits", "g", "largest")
+
+    def new_member(name: str, *appended: tuple) -> list[tuple]:
+        topics.append(records(spark, *appended))
+        consumer = ReportConsumer(spark, f"{folder}/{name}", group=group)
+        consumer.drain(group.resume(topics, consumer.folder))
+        return rows_of(consumer.reports(), "processed_messages")
+
+    assert new_member("first", record(0, 0), record(1, 1)) == []
+    assert new_member("second", record(2, 2)) == [(1,)]
+    assert rows_of(group.positions()) == [("t", 0, 3)]
+    assert Path(folder, "second", "start").read_text().endswith("02")
+
+
+def test_wall_clock_reports_by_user_add_up_to_each_users_messages(spark, rough_dir):
+    live = consumers.consume_wall_clock_by_uid(spark, rough_dir, window_seconds=1)
+    expected = usable_messages(read_table(spark, rough_dir, "topic_records")).groupBy("uid").count()
+    assert rows_of(live.groupBy("uid").sum("processed_messages")) == rows_of(expected)
+    assert live.select("batch", "processing_ms").distinct().count() == 2
+
+
 def test_wall_clock_consumer_takes_every_message_in_some_window(spark, rough_dir):
     live = consumers.consume_wall_clock_report(spark, rough_dir, windows=3, window_seconds=1)
     reports = live.orderBy("batch").collect()
@@ -177,20 +242,32 @@ def test_wall_clock_consumer_takes_every_message_in_some_window(spark, rough_dir
         assert 0 < report.processing_ms <= (following.window_start - report.window_start).total_seconds() * 1000
 
 
-def test_benchmark_raises_the_rate_while_the_consumer_keeps_up(spark):
-    plans = frame(spark, "producer_plans", [(1, "t", 1201, None, None)])
-    steps = sustained_rate(plans, first_load=0.5, growth=2, max_steps=2, window_seconds=600)
-    assert rows_of(steps, "processed_messages", "offered_rate", "kept_up", "highest_sustained_rate") == [
-        (600, 1.0, True, 2.0),
-        (1200, 2.0, True, 2.0),
-    ]
+@pytest.mark.parametrize("limit", [0.01, 3, 1e9])
+def test_the_search_brackets_any_limit_in_few_steps(limit):
+    tried = []
+
+    def share_of_window(load: float) -> float:
+        tried.append(load)
+        return 0.05 + 0.95 * load / limit
+
+    search_limit(share_of_window, load=1, tolerance=0.1, least_load=1e-6)
+    fitting, overrunning = max(load for load in tried if load <= limit), min(load for load in tried if load > limit)
+    assert overrunning / fitting <= 1.1 + 1e-9 and len(tried) <= 14
+
+
+def test_the_search_ends_where_even_the_least_load_overruns():
+    tried = []
+    search_limit(lambda load: tried.append(load) or 2.0, load=1, tolerance=0.5, least_load=0.1)
+    assert tried[-1] == 0.1
 
 
-def test_benchmark_ends_at_the_first_overrun(spark, monkeypatch):
-    readings = iter([0, 4, 100, 111])
+def test_benchmark_goes_on_until_the_consumer_overruns(spark, monkeypatch):
+    # The clock's readings at the start and end of the warm-up and of two steps.
+    readings = iter([0, 1, 10, 14, 100, 111])
     monkeypatch.setattr("windrow.streaming.consumer.monotonic", lambda: next(readings))
-    steps = sustained_rate(frame(spark, "producer_plans", [(1, "t", 101, None, None)]), first_load=1, growth=2)
-    assert rows_of(steps, "offered_rate", "processing_ms", "kept_up", "highest_sustained_rate") == [
-        (10.0, 4_000, True, 10.0),
-        (20.0, 11_000, False, 10.0),
+    plans = frame(spark, "producer_plans", [(1, "t", 101, None, None)])
+    steps = sustained_rate(plans, tolerance=15, window_seconds=10, windows_per_step=1)
+    assert rows_of(steps, "offered_rate", "processing_ms", "kept_up", "highest_sustained_rate", "limit_reached") == [
+        (10.0, 4_000, True, 10.0, True),
+        (100.0, 11_000, False, 10.0, True),
     ]

@@ -1,6 +1,9 @@
 """Every job that SQL can state returns what its statement returns."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
 from windrow.cli import table_jobs
@@ -23,11 +26,34 @@ def test_job_matches_its_statement(spark, request, tables, name):
     assert_matches_sql(JOBS[name](spark, data_dir), statement(STATEMENTS[name]), data_dir)
 
 
-@pytest.mark.parametrize("name", ["consume_replay_report", "stream_topic_replay", "stream_uid_state"])
-def test_a_capture_in_many_files_is_streamed_in_place(spark, rough_dir, tmp_path, monkeypatch, name):
-    data_dir = f"{tmp_path}/in"
-    read_table(spark, rough_dir, "topic_records").repartition(9).write.parquet(table_path(data_dir, "topic_records"))
-    monkeypatch.delattr("windrow.streaming.replay.Replay")
-
-    assert_matches_sql(JOBS[name](spark, data_dir, output=f"{tmp_path}/out"), statement(name), data_dir)
+@pytest.mark.parametrize(
+    ("layout", "name"),
+    [
+        ("one file", "stream_uid_sessions"),
+        ("many files", "consume_replay_report"),
+        ("many files", "stream_topic_replay"),
+        ("many files", "stream_uid_state"),
+        ("markers", "stream_window_by_uid"),
+        ("day", "stream_window_sliding"),
+        ("topic", "consume_group_resume_report"),
+    ],
+)
+def test_a_capture_streams_in_several_batches_whatever_its_layout(spark, rough_dir, small_dir, tmp_path, layout, name):
+    # The rough tables have a topic with an empty name, which Spark cannot write as a partition.
+    source = small_dir if layout == "topic" else rough_dir
+    data_dir = source if layout == "one file" else f"{tmp_path}/in"
+    captured, path = read_table(spark, source, "topic_records"), table_path(data_dir, "topic_records")
+    if layout == "many files":
+        captured.repartition(9).write.parquet(path)
+    elif layout == "markers":
+        captured.coalesce(1).write.parquet(path)
+        for marker in ("_started", "_committed"):
+            Path(path, marker).touch()
+    elif layout != "one file":
+        captured.withColumn("day", F.to_date("arrived_at")).write.partitionBy(layout).parquet(path)
+    for table in ("subscriptions", "offset_commits") if data_dir != source else ():
+        Path(table_path(data_dir, table)).symlink_to(table_path(source, table))
+
+    result = JOBS[name](spark, data_dir, output=f"{tmp_path}/out")
+    assert_matches_sql(result, statement(STATEMENTS[name]), source)
     assert list(tmp_path.glob("out/checkpoints/*/commits/2"))

@@ -4,10 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, forget_last_batch, frame, rows_of, wire, write_tables
+from windrow.jobs.delivery import resend_lost_messages
 from windrow.jobs.producers import produce_after_stop, produce_messages
 from windrow.operators.decode import decode_records
+from windrow.operators.delivery import lost_ranges
 from windrow.operators.generate import generate_messages
 from windrow.operators.produce import produce, publish
+from windrow.schemas import POSITION
 from windrow.sources.tables import read_table
 from windrow.sources.topics import TopicFolder
 from windrow.streaming.producer import PacedProducer
@@ -77,7 +80,7 @@ class HalfFailingTopics(TopicFolder):
 def test_paced_producer_survives_stops_crashes_and_a_new_batch_size(spark, folder):
     plans = frame(spark, "producer_plans", [(1, "a", 8, 3, None), (2, "b", 1, 3, None), (3, "a", 14, None, None)])
     topics = TopicFolder(spark, f"{folder}/topics")
-    producer = PacedProducer(spark, folder, plans, topics)
+    producer = PacedProducer(spark, folder, plans, topics, step=5)
     producer.drain(producer.tickets(5))
 
     with pytest.raises(StreamingQueryException, match="interrupted"):
@@ -89,5 +92,29 @@ def test_paced_producer_survives_stops_crashes_and_a_new_batch_size(spark, folde
 
     published = rows_of(decode_records(topics.read()), "partition_id", "message", "uid")
     assert published == rows_of(generate_messages(plans), "plan_id", "message", "uid")
-    totals = [total for total, _ in rows_of(producer.progress())]
-    assert totals[:2] == [5, 10] and totals[-1] == 20
+    assert rows_of(producer.progress(), "plan_id", "kind", "messages_pushed") == [
+        (1, "milestone", 5),
+        (1, "total", 7),
+        (2, "total", 0),
+        (3, "milestone", 5),
+        (3, "milestone", 10),
+        (3, "total", 13),
+    ]
+
+
+def test_a_milestone_is_told_when_it_is_readable_and_before_the_next(spark, folder):
+    topics, told = TopicFolder(spark, f"{folder}/topics"), []
+
+    def note(lines):
+        told.extend((line, topics.read().count()) for (line,) in rows_of(lines, "progress_line"))
+
+    plans = frame(spark, "producer_plans", [(1, "t", 8, None, None)])
+    PacedProducer(spark, folder, plans, topics, step=3, on_progress=note).run(rows_per_batch=3, every_seconds=0)
+    assert told == [("Messages pushed: 3", 3), ("Messages pushed: 6", 6), ("Messages pushed: 7", 7)]
+
+
+def test_resent_messages_complete_the_capture_without_taking_its_positions(spark, rough_dir, folder):
+    assert not resend_lost_messages(spark, rough_dir, output=folder).isEmpty()
+    captured, repairs = read_table(spark, rough_dir, "topic_records"), TopicFolder(spark, f"{folder}/topics").read()
+    assert repairs.join(captured, POSITION).isEmpty()
+    assert lost_ranges(read_table(spark, rough_dir, "outbound_messages"), captured.union(repairs)).isEmpty()

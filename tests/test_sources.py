@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, record, records, rows_of, wire, write_tables
 from windrow.jobs.messages import topic_dump_reload
+from windrow.operators.produce import publish
 from windrow.operators.report_table import ReportTable
+from windrow.operators.retention import expire_records
 from windrow.schemas import RECORD_SCHEMA
 from windrow.sources import folders
 from windrow.sources.batch_log import BatchLog
+from windrow.sources.delta_table import DeltaTable
 from windrow.sources.kafka import KafkaTopics, from_kafka, to_kafka
 from windrow.sources.topics import TopicFolder
+from windrow.streaming.monitors import BatchMonitor
 
 
 def test_topic_names_survive_as_folder_names(spark, folder):
@@ -25,16 +29,51 @@ def test_topic_names_survive_as_folder_names(spark, folder):
     topics.append(written)
 
     assert rows_of(topics.read()) == rows_of(written)
-    assert rows_of(topics.read(["Relay", "007"]), "topic") == [("007",), ("Relay",)]
-    assert len({entry.name.lower() for entry in Path(topics.path).glob("topic_dir=*")}) == len(names)
+    assert rows_of(topics.read(names[1:]), "topic") == sorted((name,) for name in names[1:])
+    assert len({entry.name.lower() for entry in Path(topics.path).glob("*/topic_dir=*")}) == len(names)
 
 
-def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, folder):
-    finished_task = f"{folder}/_temporary/0/task_202506010000000000_0001_m_000000"
-    records(spark, record(0, 0, b"left behind")).write.parquet(f"{finished_task}/topic_dir=t")
+def test_an_append_appears_whole_with_its_end_offsets_or_not_at_all(spark, folder):
+    records(spark, record(7, 0, b"left by a killed writer")).write.parquet(f"{folder}/_draft-0/topic_dir=t")
     topics = TopicFolder(spark, folder)
     topics.append(records(spark, record(0, 1)))
+    failing = records(spark, record(1, 2), record(2, 3)).repartition(2).where("assert_true(msg_offset < 2) IS NULL")
+    with pytest.raises(Exception, match="msg_offset"):
+        topics.append(failing)
+
     assert rows_of(topics.read()) == [record(0, 1)]
+    assert rows_of(topics.ends()) == [("t", 0, 1)]
+    assert not any("topic_dir" in path for path in topics.ends().inputFiles())
+
+
+def test_expiry_merges_files_keeps_end_offsets_and_can_be_repeated(spark, folder):
+    topics = TopicFolder(spark, f"{folder}/topics")
+    for offset in range(3):
+        topics.append(records(spark, record(offset, offset), record(offset, offset, topic="emptied")))
+    commits = frame(spark, "offset_commits", [("g", "t", 0, 0, at(0)), ("g", "t", 0, 1, at(1))])
+    figures = ("topic", "expired_records", "held_records", "end_offset", "kept_records", "first_offset")
+
+    assert rows_of(expire_records(topics, commits, at(9)), *figures) == [
+        ("emptied", 3, 0, 3, 0, None),
+        ("t", 1, 2, 3, 2, 1),
+    ]
+    assert rows_of(expire_records(topics, commits, at(9)), "expired_records") == [(0,), (0,)]
+    assert rows_of(topics.read()) == [record(1, 1), record(2, 2)]
+    assert len(list(Path(topics.path).glob("*/topic_dir=*/part-*"))) == 1
+
+    publish(topics, frame(spark, "outbound_messages", [(1, "emptied", 1, "u", at(10))]), f"{folder}/aside")
+    assert rows_of(topics.read(["emptied"]), "msg_offset") == [(3,)]
+
+
+def test_a_resumed_consumer_does_not_read_merged_files_again(spark, folder):
+    topics, monitor = TopicFolder(spark, f"{folder}/topics"), BatchMonitor(spark, folder)
+    stream = topics.stream()
+    topics.append(records(spark, record(0, 0)))
+    monitor.drain(stream)
+    topics.replace(topics.read())
+    topics.append(records(spark, record(1, 1)))
+    monitor.drain(stream)
+    assert rows_of(monitor.batches(), "first_offset", "batch_rows") == [(0, 1), (1, 1)]
 
 
 def test_dump_keeps_one_line_per_record_and_quarantines_rejects(spark, tmp_path):
@@ -55,9 +94,10 @@ def test_kafka_columns_map_to_records_and_back(spark):
 
 
 def test_kafka_subscription_options(spark):
-    kafka = KafkaTopics(spark, "broker.example:9092")
+    kafka = KafkaTopics(spark, "broker.example:9092", {"security.protocol": "SSL"})
     assert kafka.source_options(["a", "b"], "latest", 50_000) == {
         "kafka.bootstrap.servers": "broker.example:9092",
+        "kafka.security.protocol": "SSL",
         "subscribe": "a,b",
         "startingOffsets": "latest",
         "minPartitions": str(spark.sparkContext.defaultParallelism),
@@ -90,6 +130,16 @@ def test_a_limited_log_removes_only_what_it_wrote_itself(spark, folder):
     assert rows_of(log.read_all(), "batch") == [(0,), (3,), (4,)]
 
 
+def test_delta_table_merges_its_deltas_level_by_level(spark, folder):
+    table = DeltaTable(spark, folder, "id long", lambda rows: rows.agg(F.sum("id").alias("id")), fan_in=2)
+    for batch_id in (0, 1, 1, 2, 3, 4, 5):
+        table.add(batch_id, spark.range(10**batch_id, 10**batch_id + 1, numPartitions=1))
+    assert rows_of(table.read()) == [(111_111,)]
+    assert len(table.read().inputFiles()) == 2
+    with pytest.raises(ValueError, match="before batch 6"):
+        table.add(7, spark.range(1))
+
+
 def test_report_table_merges_each_load_once_and_all_or_nothing(spark, folder, monkeypatch):
     table = ReportTable(spark, folder)
     table.merge(1, records(spark, record(0, 5), record(1, 7200)))

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from windrow.streaming.activity import SessionTracker, UserTable
 from windrow.streaming.archive import Archive, Mirror
 from windrow.streaming.lateness import LateRouter
 from windrow.streaming.monitors import BatchMonitor, DeliveryMonitor, StallMonitor
-from windrow.streaming.replay import play, under_cap
 from windrow.streaming.retries import RetryFilter
+from windrow.streaming.throttle import Throttle
 
 
 def test_mirror_stores_each_record_once_however_far_apart_its_copies_are(spark, folder):
@@ -48,6 +49,22 @@ def test_archive_is_laid_out_by_topic_and_hour_and_ignores_a_repeated_batch(spar
     assert hours == ["hour=2025-05-31T23", "hour=2025-06-01T00"]
 
 
+@pytest.mark.parametrize("kind", [Mirror, Archive, UserTable, SessionTracker])
+def test_a_small_batch_opens_and_rewrites_nothing_of_a_large_store(spark, folder, kind):
+    def data_files() -> set[Path]:
+        return {file for file in Path(folder).rglob("part-*") if not {"input", "ends"} & set(file.parts)}
+
+    job = kind(spark, folder)
+    feed(job, *[record(n, n * 600, wire(n, f"user-{n}") if n % 5 else b"[]") for n in range(30)])
+    stored = data_files()
+    for file in stored:
+        # Made unreadable for the test: a batch that opened any of these would fail.
+        file.write_bytes(b"spoilt")
+
+    feed(job, record(30, 86_400))
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in data_files() - stored) <= 3
+
+
 def test_late_records_are_judged_per_partition_and_kept_unchanged(spark, folder):
     router = LateRouter(spark, folder, grace_seconds=3)
     feed(router, record(0, 1), record(1, 13), record(0, 12.999999, partition=1))
@@ -79,7 +96,7 @@ def test_dropped_retries_extend_the_chain_across_batches(spark, folder):
 
 
 def test_a_late_message_counts_but_does_not_replace_a_newer_one(spark, folder):
-    table = UserTable(spark, folder, buckets=2)
+    table = UserTable(spark, folder)
     feed(table, record(0, 50, wire("null")), record(1, 20, wire(1, "U")))
     forget_last_batch(table)
     feed(table, record(2, 10, wire(7), topic="other"))
@@ -139,8 +156,10 @@ def test_delivery_verdict_does_not_depend_on_which_stream_runs_ahead(spark, fold
 
 def test_holes_and_repeats_use_up_none_of_the_cap(spark, folder):
     backlog = records(spark, *[record(offset, 0) for offset in (0, 0, 9, 2**40, 2**40)], record(4, 0, partition=1))
-    monitor = BatchMonitor(spark, folder)
-    play(under_cap(backlog, 2), monitor)
+    monitor, throttle = BatchMonitor(spark, folder), Throttle(spark, f"{folder}/throttle", cap=2)
+    for _ in range(2):
+        throttle.process(backlog, 0)
+    monitor.drain(throttle.stream)
     assert rows_of(monitor.batches()) == [(0, "t", 0, 0, 9, 2), (0, "t", 1, 4, 4, 1), (1, "t", 0, 2**40, 2**40, 1)]
 
 

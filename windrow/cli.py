@@ -1,4 +1,4 @@
-"""The command line: produce, consume, keep a streaming job running, or run a job over stored tables."""
+"""The command line: produce, consume, expire records, keep a streaming job running, or run a job over tables."""
 
 import argparse
 import importlib
@@ -6,29 +6,33 @@ import inspect
 import logging
 import pkgutil
 import signal
-import time
 import typing
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow import jobs
-from windrow.operators.produce import produce_in_instalments
+from windrow.operators.groups import OFFSET_RESETS
+from windrow.operators.produce import Topics
+from windrow.operators.retention import expire_records
 from windrow.schemas import BATCH_SECONDS, POOL_SIZE, PROGRESS_STEP, TABLE_SCHEMAS, WINDOW_SECONDS
 from windrow.session import get_session
-from windrow.sources.folders import fresh_folder
+from windrow.sources.folders import fresh_folder, remembered
 from windrow.sources.kafka import STARTS, KafkaTopics
+from windrow.sources.tables import read_stored
 from windrow.sources.topics import TopicFolder
 from windrow.streaming.activity import SessionTracker, UserTable
 from windrow.streaming.archive import Archive, Mirror
 from windrow.streaming.base import StreamJob
 from windrow.streaming.consumer import UNUSABLE_CHOICES, ReportConsumer, WallClockConsumer
+from windrow.streaming.groups import ConsumerGroup
 from windrow.streaming.lateness import LateRouter
 from windrow.streaming.monitors import BatchMonitor, StallMonitor
 from windrow.streaming.producer import PacedProducer
 from windrow.streaming.retries import RetryFilter
-from windrow.streaming.sinks import print_reports
-from windrow.streaming.subscribers import after_backlog
+from windrow.streaming.sinks import print_progress, print_reports
+from windrow.streaming.throttle import Throttle
 
 STREAM_JOBS = {
     "mirror": Mirror,
@@ -67,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
     produce.add_argument("--topic", required=True)
     produce.add_argument("--end", type=int, default=100_000_000, help="the first number that is not sent")
     produce.add_argument("--pool-size", type=_positive, default=POOL_SIZE, help="how many uids to draw from")
-    produce.add_argument("--instalment", type=_positive, default=5_000_000, help="messages to publish at a time")
+    produce.add_argument("--step", type=_positive, default=PROGRESS_STEP, help="messages per batch and progress line")
     produce.add_argument("--rate", type=_positive, help="messages per second; by default as many as possible")
 
     consume = commands.add_parser("consume", help="print a report for every window")
@@ -75,10 +79,19 @@ def build_parser() -> argparse.ArgumentParser:
     _add_subscription(consume)
     consume.add_argument("--window", type=_positive, default=WINDOW_SECONDS, metavar="SECONDS")
     consume.add_argument("--slide", type=_positive, metavar="SECONDS", help="let windows overlap")
-    consume.add_argument("--grace", type=int, metavar="SECONDS", help="close windows this long after their end")
+    consume.add_argument("--grace", type=int, metavar="SECONDS", help="print windows this long after their end")
     consume.add_argument("--by", nargs="+", default=[], choices=["topic", "partition_id", "uid"])
     consume.add_argument("--clock", choices=["arrival", "wall"], default="arrival")
     consume.add_argument("--on-unusable", choices=UNUSABLE_CHOICES, default="fail")
+    consume.add_argument("--group", help="commit positions under this name, and resume from its commits")
+    consume.add_argument("--offset-reset", choices=OFFSET_RESETS, help="a group's start; by default as --start says")
+    _add_commits(consume)
+
+    expire = commands.add_parser("expire", help="drop old records that no group needs, and merge small files")
+    expire.set_defaults(command=_expire)
+    expire.add_argument("--topic-folder", required=True)
+    expire.add_argument("--before", required=True, metavar="TIME", help="records that arrived earlier are old; UTC")
+    _add_commits(expire)
 
     streams = commands.add_parser("stream", help="keep a streaming job running on the topics")
     stream_jobs = streams.add_subparsers(required=True, metavar="JOB")
@@ -111,10 +124,24 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not (name and equals):
+        raise argparse.ArgumentTypeError("must be NAME=VALUE")
+    return name, value
+
+
 def _add_location(parser: argparse.ArgumentParser) -> None:
     location = parser.add_mutually_exclusive_group(required=True)
     location.add_argument("--topic-folder", help="topics kept as Parquet files")
     location.add_argument("--brokers", help="topics on Kafka, as host:port[,host:port]")
+    parser.add_argument(
+        "--client", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Kafka client property"
+    )
+
+
+def _add_commits(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--commits", help="the table of the groups' commits; by default within the topic folder")
 
 
 def _add_subscription(parser: argparse.ArgumentParser) -> None:
@@ -123,6 +150,7 @@ def _add_subscription(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--start", choices=STARTS, default="earliest")
     parser.add_argument("--every", type=_positive, metavar="SECONDS", help=f"batch cadence; default: {BATCH_SECONDS}")
     parser.add_argument("--max-batch", type=_positive, help="per batch: records from Kafka, or bytes of files")
+    parser.add_argument("--max-rate", type=_positive, help="records per second from each partition")
     parser.add_argument("--output", help="folder for results and checkpoints; give it again to resume")
     parser.add_argument("--drain", action="store_true", help="stop when all present records are processed")
 
@@ -149,56 +177,84 @@ def _job_options(args: argparse.Namespace) -> dict:
     return {name: getattr(args, name) for name in args.job_options}
 
 
-def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
-    topics = KafkaTopics(spark, args.brokers) if args.brokers else TopicFolder(spark, args.topic_folder)
-    # On Kafka a run cannot tell which runs came before it, so the plan's number has to make its pool fresh.
-    plan_id = time.time_ns() if args.brokers else 0
-    plan = spark.createDataFrame(
-        [(plan_id, args.topic, args.end, args.pool_size, None)], TABLE_SCHEMAS["producer_plans"]
-    )
+def _topics(spark: SparkSession, args: argparse.Namespace) -> Topics:
+    if args.brokers:
+        return KafkaTopics(spark, args.brokers, dict(args.client))
+    return TopicFolder(spark, args.topic_folder)
+
 
+def _commits_path(args: argparse.Namespace) -> str:
+    if not (args.commits or args.topic_folder):
+        raise SystemExit("--group needs --commits on Kafka")
+    return args.commits or f"{args.topic_folder}/offset_commits.parquet"
+
+
+def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
+    plan = spark.createDataFrame([(0, args.topic, args.end, args.pool_size, None)], TABLE_SCHEMAS["producer_plans"])
+    folder, topics, seed = fresh_folder(spark, "produce"), _topics(spark, args), uuid.uuid4().hex
+    producer = PacedProducer(spark, folder, plan, topics, step=args.step, on_progress=print_progress, seed=seed)
     if args.rate:
-        producer = PacedProducer(spark, fresh_folder(spark, "produce"), plan, topics)
-        producer.run(args.rate * BATCH_SECONDS)
-        pushed = producer.pushed
+        batch = min(args.step, args.rate * BATCH_SECONDS)
+        producer.run(batch, every_seconds=batch / args.rate)
     else:
-        pushed = 0
-        for reached in produce_in_instalments(topics, plan, args.instalment):
-            for milestone in range(pushed // PROGRESS_STEP + 1, reached // PROGRESS_STEP + 1):
-                print(f"Messages pushed: {milestone * PROGRESS_STEP}")
-            pushed = reached
-    print(f"Messages pushed in total: {pushed}")
+        producer.run(args.step, every_seconds=0)
 
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
-    folder = args.output or fresh_folder(spark, "consume")
+    folder, group = args.output or fresh_folder(spark, "consume"), None
+    if args.group:
+        if args.max_batch and args.topic_folder:
+            raise SystemExit("--max-batch can take files out of order, which a group cannot commit: use --max-rate")
+        reset = args.offset_reset or OFFSET_RESETS[STARTS.index(args.start)]
+        group = ConsumerGroup(spark, _commits_path(args), args.group, reset)
+
+    handling = args.on_unusable, print_reports, group
     if args.clock == "wall":
-        if args.by or args.slide or args.every or args.grace is not None:
-            raise SystemExit("--by, --slide, --every and --grace need --clock arrival")
-        _subscribe(WallClockConsumer(spark, folder, args.window, args.on_unusable, print_reports), args, args.window)
+        if args.slide or args.every or args.grace is not None:
+            raise SystemExit("--slide, --every and --grace need --clock arrival")
+        _subscribe(WallClockConsumer(spark, folder, args.by, args.window, *handling), args, group, args.window)
     else:
-        timing = args.window, args.slide, args.grace
-        _subscribe(ReportConsumer(spark, folder, args.by, *timing, args.on_unusable, print_reports), args)
+        consumer = ReportConsumer(spark, folder, args.by, args.window, args.slide, args.grace or 0, *handling)
+        _subscribe(consumer, args, group)
+        consumer.finish()
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    topics = TopicFolder(spark, args.topic_folder)
+    commits = read_stored(spark, _commits_path(args), TABLE_SCHEMAS["offset_commits"])
+    expire_records(topics, commits, args.before).show()
+    for path in topics.superseded():
+        print(f"No longer needed: {path}")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     _subscribe(args.job(spark, args.output or fresh_folder(spark, "stream"), **_job_options(args)), args)
 
 
-def _subscribe(job: StreamJob, args: argparse.Namespace, every_seconds: int = BATCH_SECONDS) -> None:
-    logging.getLogger(__name__).info("Results and checkpoints are in %s", job.folder)
+def _records(job: StreamJob, args: argparse.Namespace, group: ConsumerGroup | None) -> DataFrame:
+    topics = _topics(job.spark, args)
+    if args.brokers and group:
+        return group.resume_on_kafka(topics, args.topics, args.max_batch)
     if args.brokers:
-        records = KafkaTopics(job.spark, args.brokers).stream(args.topics, args.start, args.max_batch)
-    else:
-        topics = TopicFolder(job.spark, args.topic_folder)
-        records = topics.stream(args.topics, args.max_batch)
-        if args.start == "latest":
-            records = after_backlog(records, topics.read(args.topics), job.folder)
+        return topics.stream(args.topics, args.start, args.max_batch)
+    if group:
+        return group.resume(topics, job.folder, args.topics)
+    start = remembered(job.spark, f"{job.folder}/start", topics.tail if args.start == "latest" else topics.oldest)
+    return topics.stream(args.topics, args.max_batch, start)
 
-    if args.drain:
+
+def _subscribe(
+    job: StreamJob, args: argparse.Namespace, group: ConsumerGroup | None = None, every_seconds: int = BATCH_SECONDS
+) -> None:
+    logging.getLogger(__name__).info("Results and checkpoints are in %s", job.folder)
+    records, every_seconds = _records(job, args, group), args.every or every_seconds
+    if args.max_rate:
+        throttle = Throttle(job.spark, f"{job.folder}/throttle", args.max_rate * every_seconds)
+        throttle.feed(job, records, None if args.drain else every_seconds)
+    elif args.drain:
         job.drain(records)
     else:
-        job.follow(records, args.every or every_seconds)
+        job.follow(records, every_seconds)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -3,24 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators import console, models
-from windrow.schemas import WINDOW_SECONDS
 from windrow.sources.tables import read_table
-from windrow.streaming.benchmark import sustained_rate
+from windrow.streaming.benchmark import BENCHMARK_WINDOW_SECONDS, sustained_rate
 
 
 def benchmark_sustained_rate(
     spark: SparkSession,
     data_dir: str,
-    first_load: float = 0.25,
-    growth: float = 2.0,
-    max_steps: int = 4,
-    window_seconds: int = WINDOW_SECONDS,
+    first_load: float = 1.0,
+    tolerance: float = 0.5,
+    window_seconds: int = BENCHMARK_WINDOW_SECONDS,
 ) -> DataFrame:
     """Run producer and consumer together at rising rates, to find the highest that the consumer sustains.
 
     A load of 1 offers all the plans' messages within one window.
     """
-    return sustained_rate(read_table(spark, data_dir, "producer_plans"), first_load, growth, max_steps, window_seconds)
+    return sustained_rate(read_table(spark, data_dir, "producer_plans"), first_load, tolerance, window_seconds)
 
 
 def console_report_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,22 @@
 """The consumer, run over captured topics from its different starting points."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.operators.decode import decode_records
-from windrow.operators.groups import resume_offsets
+from windrow.operators.groups import consumer_lag, resume_offsets, scan_filter
+from windrow.operators.offsets import with_cuts_passed
 from windrow.operators.quality import accepted_records, strict_stops
 from windrow.operators.windows import summarize_windows, window_reports
-from windrow.schemas import WINDOW_SECONDS
+from windrow.plans.lineage import pinned
+from windrow.schemas import PARTITION, WINDOW_SECONDS
 from windrow.sources.folders import fresh_folder
-from windrow.sources.tables import read_table, stream_table
+from windrow.sources.tables import read_table, read_tables
+from windrow.sources.topics import TopicFolder
 from windrow.streaming.consumer import ReportConsumer, WallClockConsumer
+from windrow.streaming.groups import ConsumerGroup
 from windrow.streaming.replay import even_cuts, in_offset_order, in_time_order, play, play_capture, play_live
 from windrow.streaming.sinks import for_each_partition, print_reports
 from windrow.streaming.subscribers import GroupConsumer, play_from_tail, saved_positions
@@ -21,10 +25,14 @@ from windrow.streaming.subscribers import GroupConsumer, play_from_tail, saved_p
 def consume_replay_report(
     spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS, output: str | None = None
 ) -> DataFrame:
-    """Consume all topics from their oldest records, printing each window's report as it changes."""
+    """Consume all topics from their oldest records, and print each window's report once, late records included."""
     folder = fresh_folder(spark, "replay-report", output)
-    consumer = ReportConsumer(spark, folder, (), window_seconds, on_unusable="quarantine", sink=print_reports)
+    # The files of a capture may hold any times, so no window is complete before the last one is read.
+    consumer = ReportConsumer(
+        spark, folder, (), window_seconds, grace_seconds=None, on_unusable="quarantine", sink=print_reports
+    )
     play_capture(data_dir, consumer)
+    consumer.finish()
     return consumer.reports()
 
 
@@ -37,12 +45,13 @@ def consume_tail_report(
 ) -> DataFrame:
     """Report on what a group's topics received after it subscribed, skipping the backlog.
 
-    ``action`` is called on the executors, once for each partition of a batch's reports.
+    ``action`` is called on the executors, once for each partition of the reports on windows that have closed.
     """
     folder = fresh_folder(spark, "tail-report", output)
     consumer = ReportConsumer(spark, folder, on_unusable="quarantine", sink=action and for_each_partition(action))
     subscriptions = read_table(spark, data_dir, "subscriptions").where(F.col("group_name") == group)
     play_from_tail(read_table(spark, data_dir, "topic_records"), subscriptions, consumer)
+    consumer.finish()
     return consumer.reports()
 
 
@@ -56,14 +65,50 @@ def consume_group_resume_report(
     commits = (
         saved_positions(spark, previous_output) if previous_output else read_table(spark, data_dir, "offset_commits")
     )
-    starts = resume_offsets(
-        read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "subscriptions"), commits
-    )
+    starts = pinned(resume_offsets(*read_tables(spark, data_dir, "topic_records", "subscriptions"), commits))
     consumer = GroupConsumer(spark, fresh_folder(spark, "resume-report", output), starts)
-    consumer.drain(stream_table(spark, data_dir, "topic_records"))
+    play_capture(data_dir, consumer, scan_filter(starts.where(F.col("next_offset") < F.col("end_offset"))))
     return consumer.reports().select("group_name", "window_start", "processed_messages", "message_example")
 
 
+def consume_group_commits(
+    spark: SparkSession,
+    data_dir: str,
+    group: str = "test",
+    stop_at: str = "2025-06-01 00:00:05",
+    output: str | None = None,
+) -> DataFrame:
+    """Consume under a group name until a stop, and let a second run take over from the group's commits alone.
+
+    Returns for each run and partition what it consumed, what was committed afterwards, and the lag then.
+    """
+    folder = fresh_folder(spark, "group-commits", output)
+    topics, member = TopicFolder(spark, f"{folder}/topics"), ConsumerGroup(spark, f"{folder}/commits", group)
+    records = with_cuts_passed(read_table(spark, data_dir, "topic_records"), [stop_at], "stops_before")
+    subscriptions = records.select("topic").distinct().withColumn("group_name", F.lit(group))
+
+    def run(number: int) -> DataFrame:
+        topics.append(records.where(F.col("stops_before") == number - 1))
+        consumer = ReportConsumer(spark, f"{folder}/run-{number}", PARTITION, on_unusable="quarantine", group=member)
+        consumer.drain(member.resume(topics, consumer.folder))
+
+        usable = consumer.reports().groupBy(*PARTITION).agg(F.sum("processed_messages").alias("usable"))
+        rejected = consumer.quarantined().groupBy(*PARTITION).agg(F.count("*").alias("rejected"))
+        lag = consumer_lag(records, subscriptions, member.commits())
+        return lag.join(usable, PARTITION, "left").join(rejected, PARTITION, "left").withColumn("run", F.lit(number))
+
+    both = run(1).unionByName(run(2))
+    return both.select(
+        "group_name",
+        F.col("run").cast("long").alias("run_no"),
+        *PARTITION,
+        "committed_offset",
+        F.zeroifnull("usable").alias("processed_messages"),
+        F.zeroifnull("rejected").alias("rejected_rows"),
+        "lag_records",
+    )
+
+
 def consume_restart_report(
     spark: SparkSession, data_dir: str, stop_at: str = "2025-06-01 00:00:05", output: str | None = None
 ) -> DataFrame:
@@ -71,7 +116,7 @@ def consume_restart_report(
     folder = fresh_folder(spark, "restart-report", output)
     consumer = ReportConsumer(spark, folder, keys=["topic"], grace_seconds=0, on_unusable="drop")
     play(in_time_order(read_table(spark, data_dir, "topic_records"), [stop_at]), consumer)
-    return consumer.reports()
+    return consumer.issued()
 
 
 def consume_strict_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,7 +125,7 @@ def consume_strict_stop(spark: SparkSession, data_dir: str, output: str | None =
     The window ``reports`` on the records accepted until then are written to the output.
     """
     records = read_table(spark, data_dir, "topic_records")
-    stops = strict_stops(records)
+    stops = pinned(strict_stops(records))
     accepted = decode_records(accepted_records(records, stops), on_unusable="fail")
     window_reports(summarize_windows(accepted)).write.parquet(f"{fresh_folder(spark, 'strict', output)}/reports")
     return stops
@@ -94,7 +139,24 @@ def consume_wall_clock_report(
     output: str | None = None,
 ) -> DataFrame:
     """Feed all records to a live consumer over some real windows, and report the time that each took."""
+    return _on_the_wall_clock(spark, data_dir, (), windows, window_seconds, output)
+
+
+def consume_wall_clock_by_uid(
+    spark: SparkSession,
+    data_dir: str,
+    windows: int = 2,
+    window_seconds: int = WINDOW_SECONDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Feed all records to a live consumer over some real windows, and report on each user in each."""
+    return _on_the_wall_clock(spark, data_dir, ["uid"], windows, window_seconds, output)
+
+
+def _on_the_wall_clock(
+    spark: SparkSession, data_dir: str, keys: Sequence[str], windows: int, window_seconds: int, output: str | None
+) -> DataFrame:
     records = read_table(spark, data_dir, "topic_records")
-    consumer = WallClockConsumer(spark, fresh_folder(spark, "wall-clock", output), window_seconds, "drop")
+    consumer = WallClockConsumer(spark, fresh_folder(spark, "wall-clock", output), keys, window_seconds, "drop")
     play_live(in_offset_order(records, even_cuts(records, windows)), consumer, window_seconds)
     return consumer.reports()

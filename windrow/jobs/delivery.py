@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators import delivery, quality
 from windrow.operators.decode import decode_text
+from windrow.operators.offsets import offset_bounds
 from windrow.operators.produce import publish
 from windrow.plans.lineage import written
 from windrow.schemas import POSITION
@@ -26,10 +27,13 @@ def resend_lost_messages(spark: SparkSession, data_dir: str, output: str | None
     """Publish the messages that never arrived to repair topics, and return those records.
 
     They keep their send time as arrival time, so that a consumer adds them to the windows they are missing from.
+    Their offsets follow those of the capture, so the two can be read together.
     """
     folder = fresh_folder(spark, "resend", output)
     topics = TopicFolder(spark, f"{folder}/topics")
-    lost = delivery.never_arrived(*read_tables(spark, data_dir, "outbound_messages", "topic_records"))
+    sends, records = read_tables(spark, data_dir, "outbound_messages", "topic_records")
+    topics.continue_after(offset_bounds(records))
+    lost = delivery.never_arrived(sends, records)
     publish(topics, written(lost, f"{folder}/lost"), f"{folder}/without_uid")
     return decode_text(topics.read()).select(*POSITION, "arrived_at", "payload_text")
 

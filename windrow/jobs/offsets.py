@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators import groups, offsets, reads
-from windrow.operators.traffic import silences
+from windrow.operators.retention import expire_records
 from windrow.schemas import BATCH_SECONDS
+from windrow.sources.folders import fresh_folder
 from windrow.sources.tables import read_table, read_tables
+from windrow.sources.topics import TopicFolder
 
 
 def offset_holes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +47,8 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumer_outages(spark: SparkSession, data_dir: str, min_seconds: int = 60) -> DataFrame:
-    """List the stretches in which a group fetched nothing from a topic, which explain jumps in its lag."""
-    return silences(read_table(spark, data_dir, "fetch_ranges"), ["group_name", "topic"], "fetched_at", min_seconds)
+    """List the stretches in which a group fetched nothing from a topic, also those that have not ended."""
+    return groups.outages(read_table(spark, data_dir, "fetch_ranges"), min_seconds)
 
 
 def commit_safety_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +64,17 @@ def consumer_read_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_read_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long records wait on a topic until each group first reads them."""
     return reads.wait_quantiles(reads.first_read_waits(*read_tables(spark, data_dir, "topic_records", "fetch_ranges")))
+
+
+def consumer_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every two groups on a topic record by record: what both read, who got it first, and by how much."""
+    return reads.head_to_head(*read_tables(spark, data_dir, "topic_records", "subscriptions", "fetch_ranges"))
+
+
+def topic_store_retention(
+    spark: SparkSession, data_dir: str, before: str = "2025-06-01 00:30:00", output: str | None = None
+) -> DataFrame:
+    """Store the topics, expire the old records that no group still needs, and account for every partition."""
+    topics = TopicFolder(spark, f"{fresh_folder(spark, 'retention', output)}/topics")
+    topics.append(offsets.distinct_in_log_order(read_table(spark, data_dir, "topic_records")))
+    return expire_records(topics, read_table(spark, data_dir, "offset_commits"), before)

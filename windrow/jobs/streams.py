@@ -10,16 +10,17 @@ from windrow.operators.groups import TAIL
 from windrow.plans.counting import count_records
 from windrow.plans.lineage import written
 from windrow.schemas import BATCH_SECONDS, PARTITION, WINDOW_SECONDS
-from windrow.sources.folders import fresh_folder
-from windrow.sources.tables import read_table, stream_table
+from windrow.sources.folders import fresh_folder, scratch_folder
+from windrow.sources.tables import read_table
 from windrow.streaming.activity import SessionTracker, UserTable
 from windrow.streaming.archive import Archive, Mirror
 from windrow.streaming.consumer import ReportConsumer
 from windrow.streaming.lateness import LateRouter
 from windrow.streaming.monitors import BatchMonitor, DeliveryMonitor, StallMonitor
-from windrow.streaming.replay import even_cuts, in_offset_order, in_time_order, play, play_capture, replay, under_cap
+from windrow.streaming.replay import even_cuts, in_offset_order, in_time_order, play, play_capture, replay
 from windrow.streaming.retries import RetryFilter
 from windrow.streaming.subscribers import Delivery, play_from_tail
+from windrow.streaming.throttle import Throttle
 
 # Records per second that a rate-limited consumer takes from one partition.
 _PARTITION_RATE = 10_000
@@ -27,7 +28,8 @@ _PARTITION_RATE = 10_000
 
 def stream_window_by_uid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each user's window reports current as the topics stream in, late records included."""
-    consumer = ReportConsumer(spark, fresh_folder(spark, "by-uid", output), keys=["uid"], on_unusable="drop")
+    folder = fresh_folder(spark, "by-uid", output)
+    consumer = ReportConsumer(spark, folder, keys=["uid"], grace_seconds=None, on_unusable="drop")
     play_capture(data_dir, consumer)
     return consumer.reports().select("window_start", "uid", "processed_messages", "message_example", "processing_ms")
 
@@ -41,7 +43,7 @@ def stream_window_sliding(
 ) -> DataFrame:
     """Keep reports on overlapping windows current as the topics stream in, late records included."""
     folder = fresh_folder(spark, "sliding", output)
-    consumer = ReportConsumer(spark, folder, (), window_seconds, slide_seconds, on_unusable="drop")
+    consumer = ReportConsumer(spark, folder, (), window_seconds, slide_seconds, grace_seconds=None, on_unusable="drop")
     play_capture(data_dir, consumer)
     return consumer.reports().select("window_start", "window_end", "processed_messages", "message_example")
 
@@ -73,7 +75,10 @@ def stream_rate_limited(
         (largest,) = count_records(records, PARTITION).agg(F.max("records")).first()
         cap = min(_PARTITION_RATE * BATCH_SECONDS, math.ceil((largest or 1) / 4))
     monitor = BatchMonitor(spark, fresh_folder(spark, "rate-limited", output))
-    play(under_cap(records, cap), monitor)
+    with scratch_folder(spark, "throttle") as folder:
+        throttle = Throttle(spark, folder, cap)
+        throttle.process(records, 0)
+        monitor.drain(throttle.stream)
     return monitor.batches()
 
 
@@ -119,7 +124,7 @@ def stream_uid_sessions(
 ) -> DataFrame:
     """Group each user's messages into bursts of activity with silence between them."""
     tracker = SessionTracker(spark, fresh_folder(spark, "sessions", output), gap_seconds)
-    tracker.drain(stream_table(spark, data_dir, "topic_records"))
+    play_capture(data_dir, tracker)
     return tracker.sessions()
 
 

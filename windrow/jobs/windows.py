@@ -20,8 +20,8 @@ from windrow.operators.windows import (
     window_reports,
 )
 from windrow.schemas import BATCH_SECONDS, WINDOW_SECONDS
-from windrow.sources.folders import fresh_folder
-from windrow.sources.tables import read_table
+from windrow.sources.folders import fresh_folder, scratch_folder
+from windrow.sources.tables import append_rows, read_stored, read_table
 
 
 def topic_window_report(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -103,8 +103,12 @@ def report_table_merge(
     """Build a stored report table load by load. A new load begins where a log reaches one of the times."""
     table = ReportTable(spark, f"{fresh_folder(spark, 'report-table', output)}/reports")
     records = with_cuts_passed(read_table(spark, data_dir, "topic_records"), load_times, "loads_before")
-    for loads_before in range(len(load_times) + 1):
-        table.merge(loads_before + 1, records.where(F.col("loads_before") == loads_before))
+    summaries = table.summarize(records, ["loads_before"])
+    with scratch_folder(spark, "loads") as loads:
+        append_rows(summaries, loads, ["loads_before"])
+        for before in range(len(load_times) + 1):
+            load = read_stored(spark, f"{loads}/loads_before={before}", summaries.drop("loads_before").schema)
+            table.merge_summaries(before + 1, load)
     return table.read()
 
 

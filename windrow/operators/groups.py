@@ -1,10 +1,13 @@
 """Consumer groups: where they start reading, and how far behind they are."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.times import epoch_micros
+from windrow.functions.times import epoch_micros, millis_between
 from windrow.operators.offsets import offset_bounds
+from windrow.operators.traffic import silences
 from windrow.plans.counting import bit_total, bitmap_words
 from windrow.plans.joins import Lookup, join_lookup
 from windrow.plans.ordered import MICROSECOND_BLOCKS, max_before, with_running
@@ -12,18 +15,33 @@ from windrow.schemas import PARTITION, READER
 
 # The ``offset_reset`` that starts at the tail. Any other starts at the oldest record.
 TAIL = "largest"
+OFFSET_RESETS = ("smallest", TAIL)
+
+
+def latest_commits(commits: DataFrame) -> DataFrame:
+    """Each reader's ``committed_offset``: that of its latest commit, and the highest of several at one time."""
+    latest = F.max(F.struct("committed_at", "next_offset"))["next_offset"]
+    return commits.groupBy(*READER).agg(latest.alias("committed_offset"))
 
 
-def subscribed_records(records: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The records of the topics that have one of these subscriptions."""
-    return join_lookup(records, subscriptions.select("topic").distinct(), ["topic"], "left_semi")
+def at_or_above(records: DataFrame, starts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The records of a table or stream from each key's ``next_offset`` on. A key without one is read whole."""
+    wanted = F.isnull("next_offset") | (F.col("msg_offset") >= F.col("next_offset"))
+    return join_lookup(records, starts, keys, "left").where(wanted).drop("next_offset")
+
+
+def scan_filter(starts: DataFrame) -> Column:
+    """A condition that lets a scan pass over the topics, and the low offsets, that no reader in ``starts`` needs."""
+    lowest = starts.groupBy("topic").agg(F.min("next_offset")).collect()
+    terms = [(F.col("topic") == topic) & (F.col("msg_offset") >= offset) for topic, offset in lowest] or [F.lit(False)]
+    # Joined two at a time, so that the expression stays shallow however many topics there are.
+    while len(terms) > 1:
+        terms = [*terms[2:], terms[0] | terms[1]]
+    return terms[0]
 
 
 def reader_positions(records: DataFrame, subscriptions: DataFrame, commits: DataFrame) -> DataFrame:
     """For each subscribed partition its bounds, the group's latest commit and whether that is in range."""
-    latest = commits.groupBy(*READER).agg(
-        F.max(F.struct("committed_at", "next_offset"))["next_offset"].alias("committed_offset")
-    )
     committed = F.col("committed_offset")
     state = (
         F.when(committed.isNull(), "none")
@@ -31,31 +49,47 @@ def reader_positions(records: DataFrame, subscriptions: DataFrame, commits: Data
         .otherwise("out_of_range")
     )
     readers = offset_bounds(records).join(subscriptions, "topic")
-    return readers.join(latest, READER, "left").withColumn("commit_state", state)
+    return readers.join(latest_commits(commits), READER, "left").withColumn("commit_state", state)
 
 
 def resume_offsets(records: DataFrame, subscriptions: DataFrame, commits: DataFrame) -> DataFrame:
-    """Each reader's ``next_offset``: its latest commit if that is valid, else what its reset rule says."""
+    """Each reader's ``end_offset`` and ``next_offset``: its latest commit if valid, else what its reset rule says."""
     next_offset = (
         F.when(F.col("commit_state") == "valid", F.col("committed_offset"))
         .when(F.col("offset_reset") == TAIL, F.col("end_offset"))
         .otherwise(F.col("start_offset"))
     )
-    return reader_positions(records, subscriptions, commits).select(*READER, next_offset.alias("next_offset"))
+    positions = reader_positions(records, subscriptions, commits)
+    return positions.select(*READER, "end_offset", next_offset.alias("next_offset"))
 
 
-def tail_offsets(records: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Each reader's ``next_offset`` at the tail as it stood at ``subscribed_at``.
+def with_subscriptions_passed(records: DataFrame, subscriptions: DataFrame, name: str) -> DataFrame:
+    """The records of subscribed topics, each with how many of its topic's subscription times its log had reached.
 
-    That is the lowest offset stamped then or later or, if the log holds none yet, the log's end.
+    A log reaches a time at its lowest offset stamped then or later.
     """
-    offset = F.col("msg_offset")
-    since = F.min(F.when(F.col("arrived_at") >= F.col("subscribed_at"), offset))
-    return (
-        join_lookup(records, subscriptions, ["topic"])
-        .groupBy(*READER)
-        .agg(F.coalesce(since, F.max(offset) + 1).alias("next_offset"))
+    times, offset = subscriptions.select("topic", "subscribed_at").distinct(), F.col("msg_offset")
+    cuts = (
+        join_lookup(records, times, ["topic"])
+        .groupBy(*PARTITION, "subscribed_at")
+        .agg(F.min(F.when(F.col("arrived_at") >= F.col("subscribed_at"), offset)).alias("cut"))
+        .groupBy(*PARTITION)
+        .agg(F.collect_list("cut").alias("cuts"))
     )
+    passed = F.size(F.filter("cuts", lambda cut: cut <= offset))
+    return join_lookup(records, cuts, PARTITION).withColumn(name, passed).drop("cuts")
+
+
+def outages(fetches: DataFrame, min_seconds: int) -> DataFrame:
+    """The stretches of at least ``min_seconds`` in which a group fetched nothing from a topic.
+
+    One that has not ended has no ``resumed_at``, and is measured up to the latest fetch of any group.
+    """
+    keys, clock = ["group_name", "topic"], fetches.agg(F.max("fetched_at")).scalar()
+    last = fetches.groupBy(*keys).agg(F.max("fetched_at").alias("silent_since"))
+    ongoing = last.withColumn("silent_ms", millis_between("silent_since", clock))
+    ended = silences(fetches, keys, "fetched_at", min_seconds)
+    return ended.unionByName(ongoing.where(F.col("silent_ms") >= min_seconds * 1000), allowMissingColumns=True)
 
 
 def consumer_lag(records: DataFrame, subscriptions: DataFrame, commits: DataFrame) -> DataFrame:
@@ -108,12 +142,13 @@ def commit_safety(commits: DataFrame, fetches: DataFrame) -> DataFrame:
 
     A commit beyond what the group had fetched by then would lose offsets, and one short of it would have
     them read again. Commits before the first fetch cannot be judged, and are counted as ``unbacked``.
+    ``uncommitted_offsets`` is what a crash now would have read again: all it fetched, if it never committed.
     """
     saved = _commit_history(commits)
     fetched = (
         fetches.where(F.col("from_offset") < F.col("until_offset"))
         .groupBy(*READER, F.col("fetched_at").alias("time"))
-        .agg(F.max("until_offset").alias("until_offset"))
+        .agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"))
     )
     # At equal times the fetches, which have no next_offset, come first.
     timeline = with_running(
@@ -125,16 +160,15 @@ def commit_safety(commits: DataFrame, fetches: DataFrame) -> DataFrame:
         block_bits=MICROSECOND_BLOCKS,
     )
     ahead = F.col("next_offset") - F.col("read_until")
-    return (
-        timeline.dropna(subset="next_offset")
-        .groupBy(*READER)
-        .agg(
-            F.count("*").alias("commits"),
-            F.count_if(ahead.isNull()).alias("unbacked_commits"),
-            F.count_if(ahead > 0).alias("commits_ahead"),
-            F.greatest(F.max(ahead), F.lit(0)).alias("max_offsets_lost"),
-            F.greatest(F.max(-ahead), F.lit(0)).alias("max_offsets_reread"),
-        )
+    last_commit = F.max_by("next_offset", F.when(F.isnotnull("next_offset"), F.col("time")))
+    uncommitted = F.max("until_offset") - F.coalesce(last_commit, F.min("from_offset"))
+    return timeline.groupBy(*READER).agg(
+        F.count("next_offset").alias("commits"),
+        (F.count("next_offset") - F.count(ahead)).alias("unbacked_commits"),
+        F.count_if(ahead > 0).alias("commits_ahead"),
+        F.greatest(F.max(ahead), F.lit(0)).alias("max_offsets_lost"),
+        F.greatest(F.max(-ahead), F.lit(0)).alias("max_offsets_reread"),
+        F.greatest(uncommitted, F.lit(0)).alias("uncommitted_offsets"),
     )
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.times import period_start, seconds, utc_time
-from windrow.plans.counting import bit_of, bitmap_words, consecutive_runs, word_of
+from windrow.plans.counting import bit_of, bitmap_words, bits_below, consecutive_runs, word_of
 from windrow.plans.joins import join_lookup
-from windrow.plans.ordered import max_before, with_running
+from windrow.plans.lineage import pinned
+from windrow.plans.ordered import max_before, sum_before, with_running
 from windrow.schemas import BATCH_SECONDS, PARTITION, POSITION, WINDOW_SECONDS
 
 _MANY_COPIES = 10_000
@@ -35,12 +36,25 @@ def distinct_in_log_order(records: DataFrame) -> DataFrame:
 
 def missing_from(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The records whose position is not among the ``stored`` ones, which are looked up as a bitmap."""
+    return outside_bitmap(bitmap_words(stored, PARTITION, "msg_offset"), records)
+
+
+def outside_bitmap(words: DataFrame, records: DataFrame) -> DataFrame:
+    """The records whose offset has no bit in their partition's bitmap ``words``."""
     offset = F.col("msg_offset")
-    words = bitmap_words(stored, PARTITION, "msg_offset")
     checked = join_lookup(records.withColumn("word", word_of(offset)), words, [*PARTITION, "word"], "left")
     return checked.where(F.getbit(F.zeroifnull("bits"), bit_of(offset)) == 0).select(*records.columns)
 
 
+def with_record_index(records: DataFrame, name: str) -> DataFrame:
+    """Add how many distinct records of its partition lie below each. Only a bitmap of the offsets is ordered."""
+    offset, words = F.col("msg_offset"), pinned(bitmap_words(records, PARTITION, "msg_offset"))
+    counted = with_running(words, PARTITION, F.col("word"), {"before": sum_before(F.bit_count("bits"))})
+    located = join_lookup(records.withColumn("word", word_of(offset)), counted, [*PARTITION, "word"])
+    index = F.col("before") + F.bit_count(bits_below(F.col("bits"), offset))
+    return located.select(*records.columns, index.alias(name))
+
+
 def with_payloads(positions: DataFrame, records: DataFrame) -> DataFrame:
     """Fetch the ``payload`` for distinct rows that name a position, so that other payloads stay unshuffled."""
     return join_lookup(records.select(*POSITION, "payload"), positions, POSITION).distinct()

@@ -8,6 +8,7 @@ counts, and only the two ends of each fetch are looked up in it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.numbers import percentile_rank
 from windrow.functions.times import epoch_millis, millis_between, period_start
 from windrow.functions.wire import utf8_text
 from windrow.operators.decode import usable_messages
@@ -22,7 +23,7 @@ from windrow.plans.counting import (
     lowest_bit,
     word_of,
 )
-from windrow.plans.joins import join_large
+from windrow.plans.joins import join_large, join_lookup
 from windrow.plans.lineage import pinned
 from windrow.plans.ordered import min_after, sum_before, with_running
 from windrow.plans.ranges import aligned_pieces, expand_range
@@ -91,8 +92,8 @@ def read_audit(records: DataFrame, subscriptions: DataFrame, fetches: DataFrame)
     )
 
 
-def first_read_waits(records: DataFrame, fetches: DataFrame) -> DataFrame:
-    """For each group and record it read, the ``wait_ms`` from arrival to the group's first fetch of it.
+def first_reads(records: DataFrame, fetches: DataFrame) -> DataFrame:
+    """For each group and record it read, when the record ``arrived_at`` and was first ``fetched_at``.
 
     Overlapping fetches are first merged piece by piece, so a record meets only a few of them.
     """
@@ -112,8 +113,70 @@ def first_read_waits(records: DataFrame, fetches: DataFrame) -> DataFrame:
         join_large(stamps, by_word, ["word", *PARTITION])
         .where((word_start + bit_of(offset)).between(start, until - 1))
         .groupBy(*READER, "word", "msg_offset")
-        .agg(millis_between(F.min("arrived_at"), F.min("fetched_at")).alias("wait_ms"))
-        .drop("word")
+        .agg(F.min("arrived_at").alias("arrived_at"), F.min("fetched_at").alias("fetched_at"))
+    )
+
+
+def first_read_waits(records: DataFrame, fetches: DataFrame) -> DataFrame:
+    """For each group and record it read, the ``wait_ms`` from arrival to the group's first fetch of it."""
+    wait = millis_between("arrived_at", "fetched_at")
+    return first_reads(records, fetches).select(*READER, "msg_offset", wait.alias("wait_ms"))
+
+
+def head_to_head(records: DataFrame, subscriptions: DataFrame, fetches: DataFrame) -> DataFrame:
+    """For every two groups on a topic: the records that both or only one read, who was first, and by how much.
+
+    Each record's readers are compared where the record lies, and only a count per pair and lead is shuffled.
+    """
+    members, pair = subscriptions.select("topic", "group_name"), ["topic", "group_a", "group_b"]
+    reads = first_reads(records, join_lookup(fetches, members, members.columns, "left_semi"))
+    # Pairing a group with itself counts all that it read.
+    leads = pinned(
+        reads.groupBy("word", *POSITION)
+        .agg(F.collect_list(F.struct("group_name", "fetched_at")).alias("readers"))
+        .withColumn("a", F.explode("readers"))
+        .withColumn("b", F.explode("readers"))
+        .where(F.col("a.group_name") <= F.col("b.group_name"))
+        .groupBy(
+            "topic",
+            F.col("a.group_name").alias("group_a"),
+            F.col("b.group_name").alias("group_b"),
+            millis_between("a.fetched_at", "b.fetched_at").alias("lead_ms"),
+        )
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(F.col("a.fetched_at") < F.col("b.fetched_at")).alias("a_first"),
+            F.count_if(F.col("a.fetched_at") > F.col("b.fetched_at")).alias("b_first"),
+        )
+    )
+    totals = leads.groupBy(*pair).agg(
+        F.sum("records").alias("both_records"), *(F.sum(name).alias(name) for name in ("a_first", "b_first"))
+    )
+    ranked = with_running(leads, pair, F.col("lead_ms"), {"below": sum_before(F.col("records"))})
+    medians = (
+        join_lookup(ranked.select(*pair, "lead_ms", "below"), totals, pair)
+        .where(F.col("below") < percentile_rank(F.col("both_records"), 50))
+        .groupBy(*totals.columns)
+        .agg(F.max("lead_ms").alias("median_lead_ms"))
+    )
+
+    own = totals.where(F.col("group_a") == F.col("group_b")).select("topic", "group_a", "both_records")
+    read = members.join(own.toDF(*members.columns, "read"), members.columns, "left")
+    return (
+        read.toDF("topic", "group_a", "read_by_a")
+        .join(read.toDF("topic", "group_b", "read_by_b"), "topic")
+        .where(F.col("group_a") < F.col("group_b"))
+        .join(medians, pair, "left")
+        .fillna(0, ["read_by_a", "read_by_b", "both_records", "a_first", "b_first"])
+        .select(
+            *pair,
+            "both_records",
+            (F.col("read_by_a") - F.col("both_records")).alias("only_a_records"),
+            (F.col("read_by_b") - F.col("both_records")).alias("only_b_records"),
+            "a_first",
+            "b_first",
+            "median_lead_ms",
+        )
     )
 
 

@@ -1,5 +1,7 @@
 """A stored table of window reports that takes in new loads of records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +25,17 @@ class ReportTable:
         self.window_seconds = window_seconds
         self._table = MergedTable(spark, path, _SCHEMA, period_number("window_start", 3600), _per_window)
 
+    def summarize(self, records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The summaries that :meth:`merge_summaries` takes. With ``keys``, one pass serves several loads."""
+        return summarize_windows(usable_messages(records), [*keys, "topic"], self.window_seconds).drop("window_end")
+
     def merge(self, load: int, records: DataFrame) -> bool:
         """Merge a load in; numbers must rise. Returns false, and does nothing, if it is already in."""
+        return self.merge_summaries(load, self.summarize(records))
+
+    def merge_summaries(self, load: int, summaries: DataFrame) -> bool:
+        """:meth:`merge` for a load that is already summarised."""
         number = F.lit(load).cast("long")
-        summaries = summarize_windows(usable_messages(records), ["topic"], self.window_seconds).drop("window_end")
         return self._table.upsert(load, summaries.withColumns({"first_load": number, "last_load": number}))
 
     def read(self) -> DataFrame:

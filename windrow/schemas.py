@@ -29,6 +29,9 @@ RECORD_SCHEMA = StructType(
 )
 RECORD_COLUMNS = RECORD_SCHEMA.fieldNames()
 
+# Where each partition ends: the offset that its next record will get.
+ENDS_SCHEMA = "topic string, partition_id long, end_offset long"
+
 MESSAGE_SCHEMA = StructType([StructField("message", LongType()), StructField("uid", StringType())])
 
 QUARANTINE_SCHEMA = StructType([*RECORD_SCHEMA, StructField("status", StringType())])

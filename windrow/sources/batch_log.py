@@ -1,6 +1,7 @@
 """Parquet output that is written once for each numbered batch."""
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from windrow.sources import folders
 from windrow.sources.tables import append_rows, as_struct, empty_table
 
 _MARKER = "_COMMITTED"
+_MARKER_PATH = re.compile(rf"(.*/batch=(-?\d+)/attempt=[^/]+)/{_MARKER}")
 
 
 class BatchLog:
@@ -30,12 +32,14 @@ class BatchLog:
         self._keep = keep
         self._written: list[folders.OwnFolder] = []
 
-    def commit(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
-        """Store the rows of a batch. Returns false, and does nothing, if the batch is already there."""
+    def commit(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = (), note: str = "") -> bool:
+        """Store a batch, with a short note. Returns false, and does nothing, if the batch is already there."""
         if self.has(batch_id):
             return False
         attempt = folders.OwnFolder(self.spark, f"{self.path}/batch={batch_id}/attempt=")
         append_rows(rows.select(*self.schema.fieldNames(), *partition_by), attempt.path, partition_by)
+        if note:
+            folders.write_text(self.spark, f"{attempt.path}/_NOTE", note)
         folders.make_marker(self.spark, f"{attempt.path}/{_MARKER}")
 
         if self._keep is not None:
@@ -50,24 +54,30 @@ class BatchLog:
 
     def last_batch(self) -> int | None:
         """The number of the newest committed batch."""
-        return next(filter(self.has, reversed(self._begun())), None)
+        return next(filter(self.has, reversed(folders.numbered_children(self.spark, self.path, "batch"))), None)
 
     def location(self, batch_id: int) -> str | None:
         """The folder that holds a batch, if it is committed."""
-        batch = f"{self.path}/batch={batch_id}"
-        attempts = (f"{batch}/{name}" for name in folders.children(self.spark, batch))
-        return next((path for path in attempts if folders.exists(self.spark, f"{path}/{_MARKER}")), None)
+        return self._committed(str(batch_id)).get(batch_id)
 
-    def locations(self) -> Iterator[str]:
-        """The folders of the committed batches, newest first."""
-        return filter(None, map(self.location, reversed(self._begun())))
+    def locations(self) -> dict[int, str]:
+        """The folders of all committed batches, by number."""
+        return self._committed("*")
+
+    def note(self, batch_id: int) -> str:
+        """The note that a batch was committed with."""
+        return folders.read_text(self.spark, f"{self.location(batch_id)}/_NOTE")
 
     def read(self, batch_id: int) -> DataFrame:
         """The rows of one batch; none if it is not committed."""
-        location = self.location(batch_id)
-        if location is None:
+        return self.read_folders(self._committed(str(batch_id)).values())
+
+    def read_folders(self, locations: Iterable[str]) -> DataFrame:
+        """The rows in some of the log's folders."""
+        locations = list(locations)
+        if not locations:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(location)
+        return self.spark.read.schema(self.schema).parquet(*locations)
 
     def read_last(self) -> DataFrame:
         """The rows of the newest committed batch."""
@@ -76,7 +86,7 @@ class BatchLog:
     def read_all(self) -> DataFrame:
         """The rows of all committed batches, with their ``batch`` number."""
         schema = StructType([*self.schema, StructField("batch", LongType())])
-        locations = list(self.locations())
+        locations = list(self.locations().values())
         if not locations:
             return empty_table(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*locations)
@@ -88,5 +98,6 @@ class BatchLog:
         newest = self.read_all().groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
         return newest.select(*keys, "newest.*")
 
-    def _begun(self) -> list[int]:
-        return folders.numbered_children(self.spark, self.path, "batch")
+    def _committed(self, numbers: str) -> dict[int, str]:
+        markers = folders.matches(self.spark, f"{self.path}/batch={numbers}/attempt=*/{_MARKER}")
+        return {int(found[2]): found[1] for found in map(_MARKER_PATH.fullmatch, markers)}

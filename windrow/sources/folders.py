@@ -1,17 +1,26 @@
 """Folders on the cluster's shared file system."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 from windrow.session import is_local
 
 
+@cache
+def _java_class(jvm, name: str):
+    """Finding a class costs a round trip to the JVM for every part of its name, so it is done once."""
+    return getattr(jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, and not a file."""
+    files, location = _resolve(spark, path)
+    return files.getFileStatus(location).isDirectory()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there."""
     files, location = _resolve(spark, path)
@@ -33,12 +48,55 @@ def make_marker(spark: SparkSession, path: str) -> bool:
     return files.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    files, location = _resolve(spark, draft)
+    with closing(files.create(location)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    files, location = _resolve(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def remembered(spark: SparkSession, path: str, decide: Callable[[], str]) -> str:
+    """A decision that is made once: the text saved at ``path``, which the first call gets from ``decide``."""
+    if not exists(spark, path):
+        write_text(spark, path, decide())
+    return read_text(spark, path)
+
+
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set the time by which a file stream orders this file."""
+    files, location = _resolve(spark, path)
+    files.setTimes(location, epoch_millis, -1)
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that fit a glob pattern."""
+    files, location = _resolve(spark, pattern)
+    return _paths(spark, files.globStatus(location))
+
+
+def _paths(spark: SparkSession, entries) -> list[str]:
+    """Fetch a listing from the JVM in one call, and not in several for each entry."""
+    if not entries:
+        return []
+    paths = _java_class(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    return sorted(_java_class(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of the entries of a folder; none if it does not exist."""
     files, location = _resolve(spark, path)
     if not files.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in files.listStatus(location))
+    return [entry.rpartition("/")[2] for entry in _paths(spark, files.listStatus(location))]
 
 
 def numbered_children(spark: SparkSession, path: str, column: str) -> list[int]:
@@ -47,24 +105,23 @@ def numbered_children(spark: SparkSession, path: str, column: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in children(spark, path) if name.startswith(prefix))
 
 
-def content_size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """How many files there are at or under ``path``, and how many bytes they hold."""
+def content_bytes(spark: SparkSession, path: str) -> int:
+    """How many bytes the files at or under ``path`` hold."""
     files, location = _resolve(spark, path)
-    content = files.getContentSummary(location)
-    return content.getFileCount(), content.getLength()
+    return files.getContentSummary(location).getLength()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder."""
-    files, location = _resolve(spark, source)
-    if not files.rename(location, _resolve(spark, target)[1]):
+    """Rename a file or folder to a name that is not taken."""
+    files, destination = _resolve(spark, target)
+    if files.exists(destination) or not files.rename(_resolve(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder, named by ``spark.checkpoint.dir``, that all executors can reach.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder that ends with the process.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -72,6 +129,7 @@ def shared_root(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="windrow-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -90,10 +148,16 @@ class OwnFolder:
     """A folder that is made here under a name of its own, and is therefore safe to remove again."""
 
     def __init__(self, spark: SparkSession, prefix: str):
-        self.path = f"{prefix}{uuid.uuid4()}"
+        self._spark, self.path = spark, f"{prefix}{uuid.uuid4()}"
         self._files, self._location = _resolve(spark, self.path)
         self._files.mkdirs(self._location)
 
+    def publish_as(self, path: str) -> None:
+        """Give the folder its final name, so that readers see all of its files at once."""
+        move(self._spark, self.path, path)
+        self.path = path
+        self._files, self._location = _resolve(self._spark, path)
+
     def remove(self) -> None:
         """Remove the folder and what was written to it."""
         self._files.delete(self._location, True)

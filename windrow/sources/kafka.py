@@ -1,12 +1,12 @@
 """Topics on a Kafka cluster. Reading and writing need Spark's ``spark-sql-kafka-0-10`` package."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.times import from_instant
-from windrow.schemas import RECORD_SCHEMA
+from windrow.schemas import ENDS_SCHEMA, RECORD_SCHEMA
 from windrow.sources.tables import empty_table
 
 STARTS = ("earliest", "latest")
@@ -30,11 +30,18 @@ def to_kafka(records: DataFrame) -> DataFrame:
 
 
 class KafkaTopics:
-    """The topics behind a comma-separated list of ``host:port`` brokers."""
+    """The topics behind a comma-separated list of ``host:port`` brokers.
 
-    def __init__(self, spark: SparkSession, brokers: str):
+    ``properties`` are further settings of the Kafka client, such as ``security.protocol``.
+    """
+
+    def __init__(self, spark: SparkSession, brokers: str, properties: Mapping[str, str] | None = None):
         self.spark = spark
-        self.brokers = brokers
+        self.properties = {**(properties or {}), "bootstrap.servers": brokers}
+
+    def client_options(self) -> dict[str, str]:
+        """Connector options that reach the client, for reading and for writing."""
+        return {f"kafka.{name}": value for name, value in self.properties.items()}
 
     def source_options(
         self, topics: Sequence[str], start: str = "earliest", max_batch_records: int | None = None
@@ -44,8 +51,7 @@ class KafkaTopics:
             raise ValueError(f"start must be one of {STARTS}, not {start!r}")
         if not topics:
             raise ValueError("name at least one Kafka topic")
-        options = {
-            "kafka.bootstrap.servers": self.brokers,
+        options = self.client_options() | {
             "subscribe": ",".join(topics),
             "startingOffsets": start,
             # Cuts a busy partition into offset ranges, so that it is not read by a single task.
@@ -59,8 +65,12 @@ class KafkaTopics:
         """The records that the topics retain now."""
         return from_kafka(self.spark.read.format("kafka").options(**self.source_options(topics)).load())
 
+    def ends(self) -> DataFrame:
+        """The offsets after which a publisher has to number its records: none, since the broker does that."""
+        return empty_table(self.spark, ENDS_SCHEMA)
+
     def placed(self) -> DataFrame:
-        """The records after which a publisher has to number its own: none, since the broker does that."""
+        """The records that stand where their publisher put them: none, for the same reason."""
         return empty_table(self.spark, RECORD_SCHEMA)
 
     def stream(
@@ -72,4 +82,4 @@ class KafkaTopics:
 
     def append(self, records: DataFrame) -> None:
         """Send records to their topics, at least once each."""
-        to_kafka(records).write.format("kafka").option("kafka.bootstrap.servers", self.brokers).save()
+        to_kafka(records).write.format("kafka").options(**self.client_options()).save()

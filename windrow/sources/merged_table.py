@@ -1,14 +1,13 @@
 """A keyed Parquet table that is kept current by upserts."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from windrow.plans.lineage import staged
-from windrow.sources import folders
 from windrow.sources.batch_log import BatchLog
-from windrow.sources.tables import empty_table
 
 
 class MergedTable:
@@ -43,17 +42,17 @@ class MergedTable:
             # One number for each folder that will be written, however many rows there are.
             touched = {segment for (segment,) in changes.select(self._segment).distinct().collect()}
             merged = self._merge(self.read(touched).unionByName(changes)).withColumn("segment", self._segment)
-            return self._versions.commit(version, merged.hint("rebalance", "segment"), ["segment"])
+            # Each version notes which version holds each segment, so that readers need not search the older ones.
+            holders = json.dumps(list((self._holders() | dict.fromkeys(touched, version)).items()))
+            return self._versions.commit(version, merged.hint("rebalance", "segment"), ["segment"], holders)
 
     def read(self, segments: set[int] | None = None) -> DataFrame:
         """The table, or some of its segments, as of the newest version."""
-        current = {}
-        for location in self._versions.locations():
-            for segment in folders.numbered_children(self.spark, location, "segment"):
-                if segments is None or segment in segments:
-                    current.setdefault(segment, f"{location}/segment={segment}")
-            if current.keys() == segments:
-                break
-        if not current:
-            return empty_table(self.spark, self._versions.schema)
-        return self.spark.read.schema(self._versions.schema).parquet(*current.values())
+        holders = self._holders()
+        wanted = holders.keys() if segments is None else holders.keys() & segments
+        locations = {version: self._versions.location(version) for version in {holders[one] for one in wanted}}
+        return self._versions.read_folders(f"{locations[holders[one]]}/segment={one}" for one in wanted)
+
+    def _holders(self) -> dict[int, int]:
+        newest = self._versions.last_batch()
+        return {} if newest is None else dict(json.loads(self._versions.note(newest)))

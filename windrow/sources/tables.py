@@ -20,8 +20,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table. One without a declared schema brings its own."""
-    reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    if name not in TABLE_SCHEMAS:
+        return spark.read.parquet(table_path(data_dir, name))
+    schema = as_struct(TABLE_SCHEMAS[name])
+    # A partitioned layout moves columns to the end, and may add some of its own.
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.fieldNames())
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -29,13 +32,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """Stream a table from where it lies, oldest files first."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int) -> DataFrame:
+    """Stream a table from where it lies, oldest files first: one file, a folder, or a partitioned folder."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
+    path = table_path(data_dir, name)
     # The file source refuses the path of a single file, but accepts a pattern that matches one.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(path if folders.is_folder(spark, path) else table_path(data_dir, f"{{{name}}}"))
 
 
 def splittable_writer(rows: DataFrame) -> DataFrameWriter:
@@ -68,8 +70,12 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a Parquet folder that may not have been written yet."""
-    if not folders.exists(spark, path):
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+def read_stored(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str) -> DataFrame:
+    """Read one Parquet folder or several, any of which may not have been written yet."""
+    present = [path for path in ([paths] if isinstance(paths, str) else paths) if folders.exists(spark, path)]
+    return spark.read.schema(schema).parquet(*present) if present else empty_table(spark, schema)
+
+
+def partition_names(values: DataFrame) -> list[str]:
+    """The subfolder, such as ``a=1/b=2``, for each row of partition values. Reading these avoids listing a table."""
+    return ["/".join(f"{name}={value}" for name, value in row.asDict().items()) for row in values.collect()]

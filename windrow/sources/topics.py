@@ -1,17 +1,18 @@
-"""Topics kept as Parquet files, one folder for each topic."""
+"""Topics kept as Parquet files."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from windrow.schemas import RECORD_COLUMNS, RECORD_SCHEMA
+from windrow.schemas import ENDS_SCHEMA, PARTITION, RECORD_COLUMNS, RECORD_SCHEMA
 from windrow.sources import folders
-from windrow.sources.tables import append_rows, read_stored
+from windrow.sources.tables import append_rows, empty_table
 
 TOPIC_DIR = "topic_dir"
-_STORED_SCHEMA = StructType([*RECORD_SCHEMA, StructField(TOPIC_DIR, StringType())])
+
+_DIGITS = 10
 
 
 def topic_dir(topic: Column) -> Column:
@@ -27,37 +28,148 @@ def topic_from_dir(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("~")))
 
 
+def escaped(name: Column) -> Column:
+    """A name from :func:`topic_dir` as Spark spells it in the path of a partition."""
+    return F.replace(F.replace(name, F.lit("%"), F.lit("%25")), F.lit("*"), F.lit("%2A"))
+
+
 class TopicFolder:
-    """Append-only topics under one path, readable as a table or as a stream."""
+    """Append-only topics under one path, readable as a table or as a stream. It takes one writer at a time.
+
+    Each append is a numbered folder, ``append=N``, with a folder per topic and the end offsets of all partitions.
+    It is written under a hidden name and then renamed, so readers see all of it or nothing. A folder ``base=N``
+    takes the place of all folders with lower numbers.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._made: list[folders.OwnFolder] = []
 
-    def append(self, records: DataFrame) -> None:
+    def append(self, records: DataFrame, label: str = "") -> None:
         """Add records, which bring their own offsets. Earlier files are never touched."""
-        stored = records.select(*RECORD_COLUMNS, topic_dir(F.col("topic")).alias(TOPIC_DIR))
-        append_rows(stored, self.path, [TOPIC_DIR])
+        self._publish("append", records, self.ends(), label)
+
+    def last_label(self) -> str:
+        """The label of the newest append, by which a writer that was interrupted can tell whether it got through."""
+        paths = [f"{self.path}/{name}/_log/label" for name in self._live()[-1:]]
+        return "".join(folders.read_text(self.spark, path) for path in paths if folders.exists(self.spark, path))
+
+    def continue_after(self, ends: DataFrame) -> None:
+        """Let partitions go on from these ``end_offset`` values, as if they held the records before them."""
+        known = self.ends().unionByName(ends.select(*PARTITION, "end_offset"))
+        self._publish("append", empty_table(self.spark, RECORD_SCHEMA), known, self.last_label())
+
+    def replace(self, records: DataFrame) -> None:
+        """In one step, make ``records`` all that the topics hold. The end offsets stay.
+
+        The folders that this object itself wrote before are then removed. Older ones are only :meth:`superseded`.
+        """
+        self._publish("base", records, self.ends(), self.last_label())
+        while len(self._made) > 1:
+            self._made.pop(0).remove()
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader opens any more, and that may be deleted."""
+        return [f"{self.path}/{name}" for name in self._entries()[: -len(self._live())]]
+
+    def last_append(self) -> int:
+        """The number of the newest append, or 0."""
+        return max(map(_number, self._entries()), default=0)
+
+    def ends(self) -> DataFrame:
+        """Each partition's ``end_offset``, which its next record gets. No record is read for it."""
+        live = self._live()
+        return self._ends_in(live[-1]) if live else empty_table(self.spark, ENDS_SCHEMA)
 
     def read(self, topics: Sequence[str] = ()) -> DataFrame:
         """The records that the named topics, or all topics, hold now."""
-        return _of_topics(read_stored(self.spark, self.path, _STORED_SCHEMA), topics)
+        paths = folders.matches(self.spark, self._pattern(self.oldest(), topics))
+        if not paths:
+            return empty_table(self.spark, RECORD_SCHEMA)
+        return self.spark.read.schema(RECORD_SCHEMA).parquet(*paths, recursiveFileLookup=True)
 
     def placed(self) -> DataFrame:
-        """The records after which a publisher has to number its own."""
+        """The records that stand where their publisher put them: all."""
         return self.read()
 
-    def stream(self, topics: Sequence[str] = (), max_batch_bytes: int | None = None) -> DataFrame:
-        """Follow the topics from their oldest files, taking about ``max_batch_bytes`` of files per batch."""
-        folders.make_folder(self.spark, self.path)
+    def stream(
+        self, topics: Sequence[str] = (), max_batch_bytes: int | None = None, start: str | None = None
+    ) -> DataFrame:
+        """Follow the topics. The files of other topics, and those before ``start``, are never opened.
+
+        ``start`` is from :meth:`oldest`, the default, :meth:`tail` or :meth:`first_unread`. A job that resumes from
+        a checkpoint must be given the same one again. ``max_batch_bytes`` can split an append in any order.
+        """
         reader = self.spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
         if max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        records = reader.parquet(self.path)
-        return records.where(F.col("topic").isin(*topics)) if topics else records
-
-
-def _of_topics(stored: DataFrame, topics: Sequence[str]) -> DataFrame:
-    if topics:
-        stored = stored.where(F.col(TOPIC_DIR).isin(*[topic_dir(F.lit(topic)) for topic in topics]))
-    return stored.select(*RECORD_COLUMNS)
+        return reader.parquet(self._pattern(start or self.oldest(), topics))
+
+    def oldest(self) -> str:
+        """The start that gives all records."""
+        return next(iter(self._live()), None) or self.tail()
+
+    def tail(self) -> str:
+        """The start that gives only what is appended from now on."""
+        return _name("append", self.last_append() + 1)
+
+    def first_unread(self, positions: DataFrame) -> str:
+        """The latest start that misses no record at or above the ``next_offset`` of these partitions."""
+
+        def has_unread(name: str) -> bool:
+            return not self._ends_in(name).join(positions, PARTITION).where("end_offset > next_offset").isEmpty()
+
+        live = self._live()
+        starts = [*live, _name("append", _number(live[-1]) + 1 if live else 1)]
+        return starts[bisect_left(live, True, key=has_unread)]
+
+    def _publish(self, kind: str, records: DataFrame, ends: DataFrame, label: str) -> None:
+        draft = folders.OwnFolder(self.spark, f"{self.path}/_draft-")
+        try:
+            stored = records.select(*RECORD_COLUMNS, topic_dir(F.col("topic")).alias(TOPIC_DIR))
+            append_rows(stored, draft.path, [TOPIC_DIR])
+            written = folders.matches(self.spark, f"{draft.path}/{TOPIC_DIR}=*")
+            if written:
+                added = self.spark.read.schema(RECORD_SCHEMA).parquet(*written)
+                ends = ends.union(added.select(*PARTITION, F.try_add("msg_offset", F.lit(1))))
+            highest = ends.groupBy(*PARTITION).agg(F.max("end_offset").alias("end_offset"))
+            highest.write.parquet(f"{draft.path}/_log/ends")
+            if label:
+                folders.write_text(self.spark, f"{draft.path}/_log/label", label)
+            draft.publish_as(f"{self.path}/{_name(kind, self.last_append() + 1)}")
+        except Exception:
+            draft.remove()
+            raise
+        self._made.append(draft)
+
+    def _ends_in(self, name: str) -> DataFrame:
+        return self.spark.read.schema(ENDS_SCHEMA).parquet(f"{self.path}/{name}/_log/ends")
+
+    def _entries(self) -> list[str]:
+        names = folders.children(self.spark, self.path)
+        return sorted((name for name in names if name.startswith(("append=", "base="))), key=_number)
+
+    def _live(self) -> list[str]:
+        entries = self._entries()
+        return entries[max((index for index, name in enumerate(entries) if name.startswith("base=")), default=0) :]
+
+    def _pattern(self, start: str, topics: Sequence[str]) -> str:
+        """A glob for the folder ``start`` and all later appends. A later base has nothing new, and is left out."""
+        digits = start.partition("=")[2]
+        later = [
+            f"append={digits[:place]}[{int(digit) + 1}-9]*" for place, digit in enumerate(digits) if digit != "9"
+        ]
+        pattern = f"{self.path}/{{{','.join([start, *later])}}}"
+        if not topics:
+            return pattern
+        names = self.spark.range(1).select(*(escaped(topic_dir(F.lit(topic))) for topic in topics)).first()
+        return f"{pattern}/{TOPIC_DIR}={{{','.join(names)}}}"
+
+
+def _name(kind: str, number: int) -> str:
+    return f"{kind}={number:0{_DIGITS}}"
+
+
+def _number(name: str) -> int:
+    return int(name.partition("=")[2])

@@ -1,31 +1,28 @@
 """Each user's activity, kept current from a stream that may come in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from windrow.functions.times import to_instant
+from windrow.functions.times import epoch_micros, period_number, to_instant
 from windrow.operators.decode import usable_messages
 from windrow.schemas import ARRIVAL_ORDER
-from windrow.sources.merged_table import MergedTable
-from windrow.streaming.base import MicroBatchJob, StreamJob, store_stateful
+from windrow.sources.delta_table import DeltaTable
+from windrow.streaming.base import MicroBatchJob, store_stateful
 
 _USER_SCHEMA = (
     "uid string, messages long, first_seen timestamp_ntz, "
     "latest struct<arrived_at: timestamp_ntz, topic: string, partition_id: long, msg_offset: long, message: long>"
 )
+_SESSION_SCHEMA = "uid string, session_start timestamp_ntz, session_end timestamp_ntz, messages long"
 
 
 class UserTable(MicroBatchJob):
-    """Upserts each batch into a table of every uid's count and latest message, kept in hash ``buckets``.
+    """Upserts each batch into a table of every uid's count and latest message. It writes only the batch's users."""
 
-    The number of buckets must stay the same for the life of the folder.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        bucket = F.pmod(F.xxhash64("uid"), F.lit(buckets))
-        self._table = MergedTable(spark, f"{folder}/users", _USER_SCHEMA, bucket, _per_user)
+        self._table = DeltaTable(spark, f"{folder}/users", _USER_SCHEMA, _per_user)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         singles = usable_messages(batch).select(
@@ -34,7 +31,7 @@ class UserTable(MicroBatchJob):
             F.col("arrived_at").alias("first_seen"),
             F.struct(*ARRIVAL_ORDER, "message").alias("latest"),
         )
-        self._table.upsert(batch_id, _per_user(singles))
+        self._table.add(batch_id, _per_user(singles))
 
     def users(self) -> DataFrame:
         """The table as it stands."""
@@ -54,35 +51,59 @@ def _per_user(rows: DataFrame) -> DataFrame:
     )
 
 
-class SessionTracker(StreamJob):
+class SessionTracker(MicroBatchJob):
     """Groups each uid's messages into sessions, which end after more than ``gap_seconds`` of silence.
 
-    Without ``grace_seconds`` a late message can still join or bridge any sessions, so all stay in state
-    and each batch stores them all. That suits a finite replay. With it a session is stored once, when it
-    can no longer grow, and then forgotten; use that on an endless stream.
+    Without ``grace_seconds`` each batch stores its own stretches of activity, and those that touch are merged
+    later, so a late message can still join or bridge any sessions. With it a session is stored once, when it
+    can no longer grow, and a later message is not counted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 60, grace_seconds: int | None = None):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
         self.grace_seconds = grace_seconds
-        store = self._state if grace_seconds is None else self._log
-        self._sessions = store(
-            "sessions", "uid string, session_start timestamp_ntz, session_end timestamp_ntz, messages long"
-        )
+        self._stretches = DeltaTable(spark, f"{folder}/stretches", _SESSION_SCHEMA, self._joined)
+        self._closed = self._log("sessions", _SESSION_SCHEMA)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        messages = usable_messages(stream).withColumn("event_time", to_instant("arrived_at"))
-        if self.grace_seconds is not None:
-            messages = messages.withWatermark("event_time", f"{self.grace_seconds} seconds")
-        sessions = messages.groupBy("uid", F.session_window("event_time", f"{self.gap_seconds} seconds")).agg(
-            F.min("arrived_at").alias("session_start"),
-            F.max("arrived_at").alias("session_end"),
-            F.count("*").alias("messages"),
+        if self.grace_seconds is None:
+            return super().writers(stream)
+        sessions = (
+            _instants(stream)
+            .withColumn("event_time", to_instant("session_start"))
+            .withWatermark("event_time", f"{self.grace_seconds} seconds")
+            .groupBy("uid", F.session_window("event_time", f"{self.gap_seconds} seconds"))
+            .agg(*_extent())
         )
-        writer = sessions.writeStream.outputMode("complete" if self.grace_seconds is None else "append")
-        return {"sessions": writer.foreachBatch(lambda rows, batch_id: store_stateful(self._sessions, batch_id, rows))}
+        writer = sessions.writeStream.outputMode("append")
+        return {"sessions": writer.foreachBatch(lambda rows, batch_id: store_stateful(self._closed, batch_id, rows))}
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Messages within a period as long as the gap share a session, so a hot user sends on one row per period.
+        period = period_number("session_start", self.gap_seconds)
+        self._stretches.add(batch_id, _instants(batch).groupBy("uid", period).agg(*_extent()))
 
     def sessions(self) -> DataFrame:
         """All sessions so far or, with a grace period, the closed ones."""
-        return self._sessions.read_last() if self.grace_seconds is None else self._sessions.read_all().drop("batch")
+        return self._stretches.read() if self.grace_seconds is None else self._closed.read_all().drop("batch")
+
+    def _joined(self, stretches: DataFrame) -> DataFrame:
+        micros = epoch_micros("session_end") - epoch_micros("session_start")
+        reach = F.make_interval(secs=micros.cast("decimal(18,0)") / 1_000_000 + self.gap_seconds)
+        sessions = stretches.groupBy("uid", F.session_window("session_start", reach)).agg(*_extent())
+        return sessions.drop("session_window")
+
+
+def _instants(records: DataFrame) -> DataFrame:
+    """Each usable message as a session of its own."""
+    start, end = (F.col("arrived_at").alias(name) for name in ("session_start", "session_end"))
+    return usable_messages(records).select("uid", start, end, F.lit(1).alias("messages"))
+
+
+def _extent() -> list[Column]:
+    return [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("messages").alias("messages"),
+    ]

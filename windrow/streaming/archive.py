@@ -1,65 +1,77 @@
 """Durable copies of the topics, raw or decoded, that hold each record once.
 
 Each batch appends only the positions that the copy lacks. That is idempotent, and it finds a repeat
-however long ago its first copy came, without any state that grows with the stream.
+however long ago its first copy came, without any state that grows with the stream. Copies share their
+arrival time, so a batch looks only into the folders of its own hours.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.times import utc_time
-from windrow.operators.decode import unusable_records, usable_messages
-from windrow.operators.offsets import distinct_in_log_order, distinct_records, missing_from
-from windrow.schemas import POSITION, QUARANTINE_SCHEMA
-from windrow.sources.tables import append_rows, read_stored
-from windrow.sources.topics import TOPIC_DIR, TopicFolder, topic_dir
+from windrow.operators.decode import OK, decode_records
+from windrow.operators.offsets import distinct_in_log_order, missing_from, outside_bitmap
+from windrow.plans.counting import bitmap_words
+from windrow.plans.lineage import staged
+from windrow.schemas import PARTITION, POSITION, QUARANTINE_SCHEMA
+from windrow.sources.tables import append_rows, partition_names, read_stored
+from windrow.sources.topics import TOPIC_DIR, TopicFolder, escaped, topic_dir
 from windrow.streaming.base import MicroBatchJob
 
+_POSITION_SCHEMA = "topic string, partition_id long, msg_offset long"
+_MESSAGE_SCHEMA = f"{_POSITION_SCHEMA}, arrived_at timestamp_ntz, raw string, message long, uid string"
 _MESSAGE_COLUMNS = [*POSITION, "arrived_at", "raw", "message", "uid"]
-_MESSAGE_TABLE_SCHEMA = (
-    "topic string, partition_id long, msg_offset long, arrived_at timestamp_ntz, "
-    f"raw string, message long, uid string, {TOPIC_DIR} string, hour string"
-)
+_SEEN_SCHEMA = "topic string, partition_id long, word long, bits long, batch long"
+_LAYOUT = [TOPIC_DIR, "hour"]
 
 
 class Mirror(MicroBatchJob):
-    """Copies records byte for byte into ``copy``, a topic folder that the consumers can read."""
+    """Copies records byte for byte into ``copy``, a topic folder that the consumers can read.
+
+    A bitmap of the offsets that each batch brought, laid out by hour, spares it from ever reading the copy.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.copy = TopicFolder(spark, f"{folder}/topics")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.copy.append(distinct_in_log_order(missing_from(self.copy.read().where(_during(batch)), batch)))
+        seen = f"{self.folder}/seen"
+        brought = bitmap_words(batch.withColumn("hour", _hour()), [*PARTITION, "hour"], "msg_offset")
+        append_rows(brought.withColumn("batch", F.lit(batch_id).cast("long")), seen, ["hour"])
+        if self.copy.last_label() != f"batch {batch_id}":
+            hours = partition_names(batch.select(_hour().alias("hour")).distinct())
+            nearby = read_stored(self.spark, [f"{seen}/{hour}" for hour in hours], _SEEN_SCHEMA)
+            words = nearby.where(F.col("batch") < batch_id).groupBy(*PARTITION, "word")
+            fresh = outside_bitmap(words.agg(F.bit_or("bits").alias("bits")), batch)
+            self.copy.append(distinct_in_log_order(fresh), label=f"batch {batch_id}")
 
 
 class Archive(MicroBatchJob):
-    """Lands usable records in a message table, laid out by topic and hour, and the others in quarantine."""
+    """Lands usable records in a message table, laid out by topic and hour, and the others in quarantine, by hour."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.messages().unionByName(self.quarantined(), allowMissingColumns=True)
-        fresh = missing_from(stored.where(_during(batch)), batch)
-
-        # The text of a ``timestamp_ntz`` does not pass through the session's time zone.
-        hour = F.replace(F.substring_index(F.col("arrived_at").cast("string"), ":", 1), F.lit(" "), F.lit("T"))
-        messages = usable_messages(distinct_in_log_order(fresh)).select(
-            *_MESSAGE_COLUMNS, topic_dir(F.col("topic")).alias(TOPIC_DIR), hour.alias("hour")
-        )
-        append_rows(messages, f"{self.folder}/messages", [TOPIC_DIR, "hour"])
-        append_rows(distinct_records(unusable_records(fresh)), f"{self.folder}/quarantine")
+        messages, quarantine = f"{self.folder}/messages", f"{self.folder}/quarantine"
+        layout = {TOPIC_DIR: topic_dir(F.col("topic")), "hour": _hour()}
+        hours = batch.select("topic", _hour().alias("hour")).distinct()
+        places = partition_names(hours.select(escaped(layout[TOPIC_DIR]).alias(TOPIC_DIR), "hour"))
+        paths = [f"{messages}/{place}" for place in places]
+        paths += {f"{quarantine}/{place.partition('/')[2]}" for place in places}
+
+        fresh = distinct_in_log_order(missing_from(read_stored(self.spark, paths, _POSITION_SCHEMA), batch))
+        with staged(fresh) as records:
+            decoded, usable = decode_records(records, "keep").withColumns(layout), F.col("status") == OK
+            append_rows(decoded.where(usable).select(*_MESSAGE_COLUMNS, *_LAYOUT), messages, _LAYOUT)
+            append_rows(decoded.where(~usable).select(*QUARANTINE_SCHEMA.names, "hour"), quarantine, ["hour"])
 
     def messages(self) -> DataFrame:
         """The message table."""
-        return read_stored(self.spark, f"{self.folder}/messages", _MESSAGE_TABLE_SCHEMA).select(*_MESSAGE_COLUMNS)
+        return read_stored(self.spark, f"{self.folder}/messages", _MESSAGE_SCHEMA).select(*_MESSAGE_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         """The quarantine table: original bytes, position and status."""
-        return read_stored(self.spark, f"{self.folder}/quarantine", QUARANTINE_SCHEMA)
+        return read_stored(self.spark, f"{self.folder}/quarantine", QUARANTINE_SCHEMA).select(*QUARANTINE_SCHEMA.names)
 
 
-def _during(batch: DataFrame) -> Column:
-    """Copies share their arrival time, so only the batch's stretch of a stored table has to be read."""
-    earliest, latest = batch.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-    if earliest is None:
-        return F.lit(False)
-    return F.col("arrived_at").between(utc_time(earliest), utc_time(latest))
+def _hour() -> Column:
+    """The hour of arrival as a folder name. The text of a ``timestamp_ntz`` does not depend on the time zone."""
+    return F.replace(F.substring_index(F.col("arrived_at").cast("string"), ":", 1), F.lit(" "), F.lit("T"))

@@ -1,7 +1,7 @@
 """How streaming jobs are started, drained and stopped."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,15 +32,23 @@ class StreamJob(ABC):
         with self.running(stream) as queries:
             await_all(queries)
 
-    def follow(self, stream: DataFrame, every_seconds: int = BATCH_SECONDS) -> None:
-        """Take new input at a fixed cadence until the job is stopped or fails."""
+    def follow(
+        self, stream: DataFrame, every_seconds: float = BATCH_SECONDS, upstream: Sequence[StreamingQuery] = ()
+    ) -> None:
+        """Take new input at a fixed cadence until the job is stopped, or it or an ``upstream`` query fails."""
         with self.running(stream, every_seconds) as queries:
-            await_all(queries)
+            while queries := [query for query in queries if not query.awaitTermination(1)]:
+                for feeder in upstream:
+                    if failure := feeder.exception():
+                        raise failure
+                if not any(query.status["isDataAvailable"] for query in [*queries, *upstream]):
+                    self._on_idle(every_seconds)
 
     @contextmanager
-    def running(self, stream: DataFrame, every_seconds: int | None = None) -> Iterator[list[StreamingQuery]]:
+    def running(self, stream: DataFrame, every_seconds: float | None = None) -> Iterator[list[StreamingQuery]]:
         """Keep the job's queries running during the block. Without a cadence they end once drained."""
-        trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
+        paced = every_seconds is not None
+        trigger = {"processingTime": f"{every_seconds:.3f} seconds"} if paced else {"availableNow": True}
         settings = {
             "spark.sql.shuffle.partitions": str(task_count(self.spark)),
             # State lives on disk and is checkpointed by its changes, so it is not limited by the heap.
@@ -60,6 +68,9 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def _on_idle(self, every_seconds: float) -> None:
+        """Called about once a second while a following job has no input. Most jobs have nothing to do then."""
+
     def _log(self, name: str, schema: StructType | str) -> BatchLog:
         """Output that every batch adds to."""
         return BatchLog(self.spark, f"{self.folder}/{name}", schema)
@@ -97,6 +108,11 @@ def await_condition(query: StreamingQuery, is_met: Callable[[], bool]) -> None:
             raise RuntimeError("the query was stopped before its work was done")
 
 
+def has_finished(query: StreamingQuery, batch_id: int) -> bool:
+    """Whether a running query has processed the batch with this number."""
+    return any(progress.batchId >= batch_id and "addBatch" in progress.durationMs for progress in query.recentProgress)
+
+
 def store_stateful(log: BatchLog, batch_id: int, rows: DataFrame) -> None:
     """Commit the output of a stateful query. A repeated batch is still run, or its state would be missing."""
     if not log.commit(batch_id, rows):

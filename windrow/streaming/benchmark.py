@@ -1,55 +1,97 @@
 """Finding the message rate that the consumer can sustain on this cluster."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.operators.generate import planned_messages
+from windrow.operators.generate import accepted_plans, planned_messages
 from windrow.operators.produce import run_records, schedule_runs
 from windrow.plans.lineage import pinned
-from windrow.schemas import WINDOW_SECONDS
 from windrow.sources.folders import scratch_folder
 from windrow.sources.topics import TopicFolder
-from windrow.streaming.base import await_all
+from windrow.streaming.base import await_condition
 from windrow.streaming.consumer import WallClockConsumer
 
+# A rate is found per second, so a short window gives it with a fraction of the messages.
+BENCHMARK_WINDOW_SECONDS = 3
+
 
 def sustained_rate(
     plans: DataFrame,
-    first_load: float = 0.25,
-    growth: float = 2.0,
-    max_steps: int = 4,
-    window_seconds: int = WINDOW_SECONDS,
+    first_load: float = 1.0,
+    tolerance: float = 0.5,
+    window_seconds: int = BENCHMARK_WINDOW_SECONDS,
+    windows_per_step: int = 2,
 ) -> DataFrame:
-    """Raise the load, step by step, until the consumer overruns its window or ``max_steps`` are done.
+    """Raise the load until the consumer overruns its window, then narrow the limit down. One row per step.
 
-    A step offers one window's traffic: all plans, with their lengths scaled by the step's ``load``. While
-    the consumer works on it, the producer is already publishing the next. Returns one row per step.
-    Unless ``limit_reached`` is true, ``highest_sustained_rate`` is only a lower bound: allow more steps.
-    If it is true, the last step's ``processing_rate`` tells where between the last two steps the limit lies.
+    One consumer follows the topics throughout. A step publishes ``windows_per_step`` windows to them, each being all
+    plans with their lengths scaled by ``load``, and each while the consumer works on the one before. The slowest
+    window counts. ``highest_sustained_rate`` is null if the consumer overruns even the least load there is.
     """
-    if first_load <= 0 or growth <= 1 or max_steps < 1:
-        raise ValueError("the load must start above 0 and grow, for at least one step")
-    spark = plans.sparkSession
-    loads = [first_load * growth**step for step in range(max_steps)]
-    kept_up = F.col("processing_ms") <= F.col("expected_ms")
+    spark, expected_ms = plans.sparkSession, window_seconds * 1000
+    plans = pinned(accepted_plans(plans).where(planned_messages() > 0))
+    (longest,) = plans.agg(F.max(planned_messages())).first()
+    reports, steps = [], []
 
     with scratch_folder(spark, "benchmark") as scratch:
-        topics = [TopicFolder(spark, f"{scratch}/topics-{step}") for step in range(max_steps)]
-        _offer(topics[0], plans, loads[0])
-        reports = None
-        for step, load in enumerate(loads):
-            consumer = WallClockConsumer(spark, f"{scratch}/consumer-{step}", window_seconds)
-            with consumer.running(topics[step].stream()) as queries:
-                if step + 1 < max_steps:
-                    _offer(topics[step + 1], plans, loads[step + 1])
-                await_all(queries)
-            report = consumer.reports().withColumns({"step": F.lit(step).cast("long"), "load": F.lit(float(load))})
-            reports = report if reports is None else reports.unionByName(report)
-            if report.where(kept_up).isEmpty():
-                break
-        steps = pinned(reports)
-
-    offered = F.col("processed_messages") / window_seconds
+        topics = TopicFolder(spark, f"{scratch}/topics")
+        consumer = WallClockConsumer(
+            spark, f"{scratch}/consumer", (), window_seconds, sink=lambda issued: reports.append(issued.first())
+        )
+        with consumer.running(topics.stream(), every_seconds=0) as (query,):
+
+            def offer(load: float, windows: int) -> None:
+                for _ in range(windows):
+                    published = _publish(topics, plans, load)
+                    await_condition(query, lambda taken=published: consumer.batches_taken == taken)
+                await_condition(query, lambda: len(reports) == consumer.batches_taken)
+
+            def share_of_window(load: float) -> float:
+                offer(load, windows_per_step)
+                slowest = max(report.processing_ms for report in reports[-windows_per_step:])
+                steps.append((len(steps), load, reports[-1].processed_messages, slowest, expected_ms))
+                return max(slowest, 1) / expected_ms
+
+            if longest:
+                # The first batch also compiles the query, so it is not measured.
+                offer(first_load, 1)
+                search_limit(share_of_window, first_load, tolerance, least_load=1 / longest)
+
+    schema = "step long, load double, processed_messages long, processing_ms long, expected_ms long"
+    return _with_rates(spark.createDataFrame(steps, schema))
+
+
+def search_limit(share_of_window: Callable[[float], float], load: float, tolerance: float, least_load: float) -> None:
+    """Try loads until one that fits the window and one that overruns it are within ``tolerance`` of each other.
+
+    Until both are known, each try aims just past the limit that the last measurement suggests.
+    """
+    if load <= 0 or tolerance <= 0:
+        raise ValueError("the first load and the tolerance must be above 0")
+    fitting, overrunning, margin = 0.0, math.inf, math.sqrt(1 + tolerance)
+    while overrunning > max(fitting * (1 + tolerance), least_load):
+        share = share_of_window(float(load))
+        fitting, overrunning = (load, overrunning) if share <= 1 else (fitting, load)
+        if fitting and overrunning < math.inf:
+            load = math.sqrt(fitting * overrunning)
+        else:
+            load = load / share * margin if fitting else max(load / share / margin**2, least_load)
+
+
+def _publish(topics: TopicFolder, plans: DataFrame, load: float) -> int:
+    """Publish on half of the cores. On all of them, the consumer's time would be spent in Spark's task queue."""
+    scaled = plans.withColumn("end_exclusive", F.ceil(planned_messages() * load) + 1)
+    records = run_records(schedule_runs(scaled, topics.ends()), F.col("from_offset"), F.col("until_offset"))
+    topics.append(records.coalesce(max(plans.sparkSession.sparkContext.defaultParallelism // 2, 1)))
+    return topics.last_append()
+
+
+def _with_rates(steps: DataFrame) -> DataFrame:
+    kept_up = F.col("processing_ms") <= F.col("expected_ms")
+    offered = F.col("processed_messages") * 1000 / F.col("expected_ms")
     return steps.select(
         "step",
         "load",
@@ -62,10 +104,3 @@ def sustained_rate(
         steps.where(kept_up).agg(F.max(offered)).scalar().alias("highest_sustained_rate"),
         steps.agg(F.bool_or(~kept_up)).scalar().alias("limit_reached"),
     )
-
-
-def _offer(topics: TopicFolder, plans: DataFrame, load: float) -> None:
-    """Publish on half of the cores. On all of them, the consumer's time would be spent in Spark's task queue."""
-    scaled = plans.withColumn("end_exclusive", F.ceil(planned_messages() * load) + 1)
-    records = run_records(schedule_runs(scaled, topics.placed()), F.col("from_offset"), F.col("until_offset"))
-    topics.append(records.coalesce(max(plans.sparkSession.sparkContext.defaultParallelism // 2, 1)))

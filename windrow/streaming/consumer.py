@@ -1,59 +1,90 @@
 """The consumers that report on every window, by arrival time or by their own clock."""
 
+import math
+from abc import abstractmethod
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from threading import RLock
 from time import monotonic
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-
-from windrow.functions.times import utc_time
-from windrow.operators.decode import decode_records, unusable_records
-from windrow.operators.windows import message_example, recovered_json, summarize_windows, summary, window_reports
-from windrow.plans.lineage import pinned
-from windrow.schemas import QUARANTINE_SCHEMA, RECORD_SCHEMA, WINDOW_SECONDS
-from windrow.sources.tables import empty_table, read_stored
-from windrow.streaming.base import StreamJob, store_stateful
+
+from windrow.functions.times import period_start, seconds, utc_time
+from windrow.operators.decode import OK, decode_records
+from windrow.operators.windows import merged_summary, message_example, recovered_json, summary, window_reports
+from windrow.plans.ranges import expand_range
+from windrow.schemas import POSITION, QUARANTINE_SCHEMA, RECORD_SCHEMA, WINDOW_SECONDS
+from windrow.sources.delta_table import DeltaTable
+from windrow.sources.tables import empty_table
+from windrow.streaming.base import MicroBatchJob
+from windrow.streaming.groups import ConsumerGroup
 from windrow.streaming.sinks import ReportSink
 
 UNUSABLE_CHOICES = ("fail", "drop", "quarantine")
 
 
-class Consumer(StreamJob):
-    """What both consumers share: the treatment of unusable records, and a sink for reports.
+class Consumer(MicroBatchJob):
+    """What both consumers share. Each batch is read and decoded once, into a small tally that is stored.
 
-    ``on_unusable`` chooses to ``fail`` on such a record, to ``drop`` it, or to put it in ``quarantine``.
-    Reports are stored exactly once; ``sink`` can get those of one batch again after a failure.
+    Reports are per ``keys``, such as ``topic`` or ``uid``. ``on_unusable`` chooses to ``fail`` on such a record, to
+    ``drop`` it, or to put it in ``quarantine``. Output is stored exactly once; ``sink`` can get the reports of one
+    batch again after a failure. A ``group`` has its positions committed after each batch's output.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, on_unusable: str, sink: ReportSink | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        on_unusable: str,
+        sink: ReportSink | None,
+        group: ConsumerGroup | None,
+    ):
         super().__init__(spark, folder)
         if on_unusable not in UNUSABLE_CHOICES:
             raise ValueError(f"on_unusable must be one of {UNUSABLE_CHOICES}, not {on_unusable!r}")
+        self.keys = keys
         self.on_unusable = on_unusable
         self.sink = sink
+        self.group = group
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._report(batch, batch_id)
+        if self.group:
+            self.group.commit(batch)
 
     def quarantined(self) -> DataFrame:
-        """The records set aside so far, with their status."""
-        return read_stored(self.spark, f"{self.folder}/quarantine", QUARANTINE_SCHEMA)
+        """The records set aside so far, unchanged, with their status."""
+        rejected = self._all_tallies().where(F.isnotnull("rejected"))
+        records = rejected.select("first_record.*", "rejected.msg_key", "rejected.status", "processed_messages")
+        return expand_range(records, F.lit(0), F.col("processed_messages"), "copy").select(*QUARANTINE_SCHEMA.names)
+
+    @abstractmethod
+    def _report(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the tally of a batch, and issue the reports that are due."""
+
+    @abstractmethod
+    def _all_tallies(self) -> DataFrame:
+        """The stored tallies."""
 
-    def _messages(self, records: DataFrame) -> DataFrame:
-        return decode_records(records, "fail" if self.on_unusable == "fail" else "drop")
+    def _hand_over(self, reports: DataFrame) -> None:
+        if self.sink and not reports.isEmpty():
+            self.sink(reports)
 
-    def _quarantine_writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        if self.on_unusable != "quarantine":
-            return {}
-        writer = unusable_records(stream).writeStream.format("parquet")
-        return {"quarantine": writer.option("path", f"{self.folder}/quarantine")}
+    def _tally(self, records: DataFrame, *periods: Column) -> DataFrame:
+        """Summaries of the usable records. Each unusable one is ``rejected``, and is its own summary."""
+        decoded = decode_records(records, "keep" if self.on_unusable == "quarantine" else self.on_unusable)
+        rejected = F.when(F.col("status") != OK, F.struct(*POSITION, "msg_key", "status"))
+        return decoded.groupBy(*periods, *self.keys, rejected.alias("rejected")).agg(*summary())
 
 
 class ReportConsumer(Consumer):
-    """Reports per window of arrival time and per ``keys``, such as ``topic`` or ``uid``.
+    """Reports per window of arrival time, and issues each report once, when its window closes.
 
-    Without ``grace_seconds`` no window closes: a report is issued anew whenever its window gains
-    records, however late. With it a report is issued once, when arrivals are that far past the window's
-    end. The window's state is then freed, and later records for it are not counted.
+    A window closes when arrivals are ``grace_seconds`` past its end, or at :meth:`finish`. With no grace period
+    at all it closes only then, which suits a finite input in any order. A record that comes later still counts
+    in :meth:`reports`. Only the open windows are carried from batch to batch.
     """
 
     def __init__(
@@ -63,74 +94,133 @@ class ReportConsumer(Consumer):
         keys: Sequence[str] = (),
         window_seconds: int = WINDOW_SECONDS,
         slide_seconds: int | None = None,
-        grace_seconds: int | None = None,
+        grace_seconds: int | None = 0,
         on_unusable: str = "fail",
         sink: ReportSink | None = None,
+        group: ConsumerGroup | None = None,
     ):
-        super().__init__(spark, folder, on_unusable, sink)
-        self.keys = keys
+        super().__init__(spark, folder, keys, on_unusable, sink, group)
         self.window_seconds = window_seconds
-        self.slide_seconds = slide_seconds
+        self.slide_seconds = slide_seconds or window_seconds
         self.grace_seconds = grace_seconds
-        self._issued = self._log("reports", self._report_on(empty_table(spark, RECORD_SCHEMA)).schema)
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        mode = "update" if self.grace_seconds is None else "append"
-        reports = self._report_on(stream).writeStream.outputMode(mode).foreachBatch(self._issue)
-        return {"reports": reports, **self._quarantine_writers(stream)}
+        # Records are tallied in panes, of which every window and the grace period hold a whole number.
+        self._pane_seconds = math.gcd(window_seconds, self.slide_seconds, grace_seconds or 0)
+
+        panes = self._panes(empty_table(spark, RECORD_SCHEMA))
+        self._tallies = DeltaTable(spark, f"{folder}/tallies", panes.schema, self._merged)
+        # Both logs have two steps per batch: the batch itself, and a call of finish after it.
+        self._issued = self._log("reports", self._windows(panes).schema)
+        self._open = self._state("open", panes.schema)
+        self._closing = RLock()
+        self._last_batch_at = monotonic()
+
+    def finish(self) -> None:
+        """The input has ended: close all open windows."""
+        with self._closing:
+            batch_id = self._tallies.last_batch()
+            if batch_id is not None and not self._open.has(2 * batch_id + 1):
+                carried = self._tallies.read() if self.grace_seconds is None else self._open.read(2 * batch_id)
+                self._close(2 * batch_id + 1, carried, lead_seconds=self.window_seconds)
 
     def reports(self) -> DataFrame:
-        """The latest report for each window."""
-        if self.grace_seconds is None:
-            return self._issued.read_current([*self.keys, "window_start"])
-        return self._issued.read_all().drop("batch")
+        """The report on every window as it stands, open windows and late records included."""
+        return self._windows(self._tallies.read())
 
-    def _report_on(self, records: DataFrame) -> DataFrame:
-        timing = self.window_seconds, self.slide_seconds, self.grace_seconds
-        return window_reports(summarize_windows(self._messages(records), self.keys, *timing))
+    def issued(self) -> DataFrame:
+        """The reports on the closed windows, as they were issued."""
+        return self._issued.read_all().drop("batch")
 
-    def _issue(self, reports: DataFrame, batch_id: int) -> None:
-        store_stateful(self._issued, batch_id, reports)
-        if self.sink:
-            self.sink(self._issued.read(batch_id))
+    def _report(self, batch: DataFrame, batch_id: int) -> None:
+        with self._closing:
+            self._tallies.add(batch_id, self._panes(batch))
+            if self.grace_seconds is not None and not self._open.has(2 * batch_id):
+                panes, previous = self._tallies.delta(batch_id), self._open.last_batch()
+                carried = panes if previous is None else panes.unionByName(self._open.read(previous))
+                self._close(2 * batch_id, carried, lead_seconds=-self.grace_seconds)
+            self._last_batch_at = monotonic()
+
+    def _on_idle(self, every_seconds: float) -> None:
+        """No arrival closes the last windows of a topic that has gone quiet, so the passing of time does."""
+        with self._closing:
+            if monotonic() - self._last_batch_at > self.window_seconds + (self.grace_seconds or 0) + every_seconds:
+                self.finish()
+                self._last_batch_at = math.inf
+
+    def _close(self, step: int, panes: DataFrame, lead_seconds: int) -> None:
+        """Issue the windows that are still open and end at most ``lead_seconds`` after the latest pane starts."""
+        panes, previous = panes.where(F.isnull("rejected")), self._open.last_batch()
+        closed = datetime.min if previous is None else datetime.fromisoformat(self._open.note(previous))
+        (latest,) = panes.agg(F.max("pane")).first()
+        closing = closed if latest is None else max(closed, latest + timedelta(seconds=lead_seconds))
+        if closing > closed:
+            end = F.col("window_end")
+            self._issued.commit(step, self._windows(panes).where((end > utc_time(closed)) & (end <= utc_time(closing))))
+            self._hand_over(self._issued.read(step))
+        still_open = panes.where(F.col("pane") + seconds(self.window_seconds) > utc_time(closing))
+        self._open.commit(step, self._merged(still_open), note=closing.isoformat())
+
+    def _all_tallies(self) -> DataFrame:
+        return self._tallies.read()
+
+    def _panes(self, records: DataFrame) -> DataFrame:
+        return self._tally(records.withColumn("pane", period_start("arrived_at", self._pane_seconds)), F.col("pane"))
+
+    def _merged(self, panes: DataFrame) -> DataFrame:
+        return panes.groupBy("pane", *self.keys, "rejected").agg(*merged_summary())
+
+    def _windows(self, panes: DataFrame) -> DataFrame:
+        start = F.col("pane")
+        if self._pane_seconds != self.window_seconds:
+            start = F.window(start, f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds")["start"]
+        usable = panes.where(F.isnull("rejected")).withColumn("window_start", start)
+        end = (F.col("window_start") + seconds(self.window_seconds)).alias("window_end")
+        summaries = usable.groupBy("window_start", *self.keys).agg(*merged_summary())
+        return window_reports(summaries.select(*self.keys, "window_start", end, "processed_messages", "first_record"))
 
 
 class WallClockConsumer(Consumer):
     """Reports on each batch, with the time that handling it really took. Run it once per window length.
 
     A report whose ``processing_ms`` exceeds ``expected_ms`` shows a consumer that is falling behind.
-    Its ``window_start`` is the time at which the batch was taken.
+    Its ``window_start`` is the time at which the batch was taken. All keys of a batch share its times.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
+        keys: Sequence[str] = (),
         window_seconds: int = WINDOW_SECONDS,
         on_unusable: str = "fail",
         sink: ReportSink | None = None,
+        group: ConsumerGroup | None = None,
     ):
-        super().__init__(spark, folder, on_unusable, sink)
+        super().__init__(spark, folder, keys, on_unusable, sink, group)
         self.window_seconds = window_seconds
-        self._issued = self._log(
-            "reports",
-            "window_start timestamp_ntz, processing_ms long, expected_ms long, processed_messages long, "
-            "message_example string, recovered_json string",
-        )
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"reports": stream.writeStream.foreachBatch(self._issue), **self._quarantine_writers(stream)}
+        self.batches_taken = 0
+        tally = self._tally(empty_table(spark, RECORD_SCHEMA))
+        self._tallies = self._log("tallies", tally.schema)
+        self._issued = self._log("reports", self._timed(tally, datetime.min, 0).schema)
 
     def reports(self) -> DataFrame:
-        """One report for each ``batch`` that had messages."""
+        """One report for each ``batch`` and key that had messages."""
         return self._issued.read_all()
 
-    def _issue(self, batch: DataFrame, batch_id: int) -> None:
+    def _report(self, batch: DataFrame, batch_id: int) -> None:
+        self.batches_taken = batch_id + 1
         taken_at, started = datetime.now(timezone.utc), monotonic()
-        summarized = pinned(self._messages(batch).agg(*summary()))
+        self._tallies.commit(batch_id, self._tally(batch))
         elapsed_ms = int((monotonic() - started) * 1000)
 
-        report = summarized.where(F.col("processed_messages") > 0).select(
+        self._issued.commit(batch_id, self._timed(self._tallies.read(batch_id), taken_at, elapsed_ms))
+        self._hand_over(self._issued.read(batch_id))
+
+    def _all_tallies(self) -> DataFrame:
+        return self._tallies.read_all()
+
+    def _timed(self, tally: DataFrame, taken_at: datetime, elapsed_ms: int) -> DataFrame:
+        return tally.where(F.isnull("rejected")).select(
+            *self.keys,
             utc_time(taken_at).alias("window_start"),
             F.lit(elapsed_ms).cast("long").alias("processing_ms"),
             F.lit(self.window_seconds * 1000).cast("long").alias("expected_ms"),
@@ -138,6 +228,3 @@ class WallClockConsumer(Consumer):
             message_example(),
             recovered_json(),
         )
-        self._issued.commit(batch_id, report)
-        if self.sink:
-            self.sink(self._issued.read(batch_id))

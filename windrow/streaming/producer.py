@@ -1,18 +1,19 @@
 """Load generation as a paced stream."""
 
-import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.functions.numbers import floor_div
 from windrow.operators.offsets import missing_from
 from windrow.operators.produce import Topics, run_records, schedule_runs
 from windrow.plans.ordered import sum_before, with_running
-from windrow.schemas import BATCH_SECONDS
+from windrow.schemas import BATCH_SECONDS, PARTITION, PROGRESS_STEP
 from windrow.sources import folders
 from windrow.streaming.base import MicroBatchJob, await_condition
 
-logger = logging.getLogger(__name__)
+PROGRESS_LABEL = "Messages pushed: "
 
 _RUN_SCHEMA = (
     "plan_id long, topic string, partition_id long, pool_size long, pool_seed string, "
@@ -21,38 +22,61 @@ _RUN_SCHEMA = (
 
 
 class PacedProducer(MicroBatchJob):
-    """Publishes the messages of ``plans``, one plan after another, at a fixed number per batch.
+    """Publishes the messages of ``plans`` at a fixed number per batch, and tells its progress as it goes.
 
-    Its input is a stream of :meth:`tickets`, one for each message. Their numbering is checkpointed, so a
-    restart continues it, also with another batch size. The plans are read only on the first start.
+    Its input is a stream of :meth:`tickets`. Each is good for one message of one plan after another or, with
+    ``side_by_side``, for one of every plan. Their numbering is checkpointed, so a restart continues it, also with
+    another batch size. The plans are read only on the first start.
+
+    Once a batch is readable, its progress lines are stored and passed to ``on_progress``: one for every ``step``-th
+    message of a plan, and one with a finished plan's total. Batches of at most ``step`` keep these up to date.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, plans: DataFrame, topics: Topics):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        plans: DataFrame,
+        topics: Topics,
+        side_by_side: bool = False,
+        step: int = PROGRESS_STEP,
+        on_progress: Callable[[DataFrame], None] | None = None,
+        seed: str | None = None,
+    ):
         super().__init__(spark, folder)
         self.topics = topics
-        self._progress = self._log("progress", "messages_pushed long")
+        self.step = step
+        self.on_progress = on_progress
+        self._progress = self._log(
+            "progress",
+            "plan_id long, topic string, kind string, messages_pushed long, progress_line string, "
+            "readable_messages long",
+        )
 
         length = F.col("until_offset") - F.col("from_offset")
         schedule = self._log("schedule", _RUN_SCHEMA)
         if not schedule.has(0):
-            runs = schedule_runs(plans, topics.placed())
-            schedule.commit(0, with_running(runs, [], F.col("plan_id"), {"first_ticket": sum_before(length)}))
+            queued = sum_before(F.lit(0) if side_by_side else length)
+            runs = schedule_runs(plans, topics.ends(), seed)
+            schedule.commit(0, with_running(runs, [], F.col("plan_id"), {"first_ticket": queued}))
         self.runs = schedule.read(0)
-        (self.planned,) = self.runs.agg(F.zeroifnull(F.sum(length))).first()
-        (self.pushed,) = self._progress.read_last().first() or (0,)
+        # Even a plan without messages needs a ticket, to have its total told.
+        (self.tickets_needed,) = self.runs.agg(F.zeroifnull(F.max(_last_ticket()) + 1)).first()
+        last_batch = self._progress.last_batch()
+        self.tickets_used = 0 if last_batch is None else int(self._progress.note(last_batch))
 
     def tickets(self, rows_per_batch: int) -> DataFrame:
         """The input stream. It has a batch for every trigger, so :meth:`drain` publishes exactly one."""
         return self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
 
-    def run(self, rows_per_batch: int, every_seconds: int = BATCH_SECONDS) -> None:
+    def run(self, rows_per_batch: int, every_seconds: float = BATCH_SECONDS) -> None:
         """Publish a batch at a fixed cadence until the plans are complete."""
         with self.running(self.tickets(rows_per_batch), every_seconds) as (query,):
-            await_condition(query, lambda: self.pushed >= self.planned)
+            await_condition(query, lambda: self.tickets_used >= self.tickets_needed)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         first, last = batch.agg(F.min("value"), F.max("value")).first()
-        if first is None or first >= self.planned or self._progress.has(batch_id):
+        if first is None or first >= self.tickets_needed or self._progress.has(batch_id):
             return
         ticket_zero = F.col("from_offset") - F.col("first_ticket")
         start, until = F.greatest("from_offset", ticket_zero + first), F.least("until_offset", ticket_zero + last + 1)
@@ -62,11 +86,32 @@ class PacedProducer(MicroBatchJob):
             records = missing_from(self.topics.placed(), records)
         self.topics.append(records)
 
-        pushed = min(last + 1, self.planned)
-        self._progress.commit(batch_id, self.spark.range(pushed, pushed + 1, 1, 1).toDF("messages_pushed"))
-        logger.info("Messages pushed: %d of %d", pushed, self.planned)
-        self.pushed = pushed
+        self._progress.commit(batch_id, self._lines(first, last), note=str(last + 1))
+        if self.on_progress:
+            self.on_progress(self._progress.read(batch_id))
+        self.tickets_used = last + 1
 
     def progress(self) -> DataFrame:
-        """The running total of messages after each ``batch``."""
+        """The lines so far, each with its ``batch`` and with how many of the plan's messages were readable then."""
         return self._progress.read_all()
+
+    def _lines(self, first: int, last: int) -> DataFrame:
+        """The progress lines that the tickets from ``first`` through ``last`` bring about."""
+        length = F.col("until_offset") - F.col("from_offset")
+        before, pushed = (
+            F.least(length, F.greatest(ticket - F.col("first_ticket"), F.lit(0))) for ticket in (first, last + 1)
+        )
+        passed, reached = floor_div(before, self.step), floor_div(pushed, self.step)
+        # A broker does not tell its end offsets, but has acknowledged all that was pushed.
+        readable = F.coalesce(F.col("end_offset") - F.col("from_offset"), pushed)
+        runs = self.runs.join(self.topics.ends(), PARTITION, "left").withColumn("readable_messages", readable)
+
+        milestones = runs.where(reached > passed).withColumn("number", F.explode(F.sequence(passed + 1, reached)))
+        milestones = milestones.withColumns({"kind": F.lit("milestone"), "number": F.col("number") * self.step})
+        totals = runs.where(_last_ticket().between(first, last)).withColumns({"kind": F.lit("total"), "number": length})
+        text = F.concat(F.lit(PROGRESS_LABEL), F.col("number").cast("string"))
+        return milestones.unionByName(totals).withColumns({"messages_pushed": F.col("number"), "progress_line": text})
+
+
+def _last_ticket() -> Column:
+    return F.greatest(F.col("first_ticket") + F.col("until_offset") - F.col("from_offset") - 1, F.lit(0))

@@ -1,29 +1,29 @@
 """Playing stored rows back as a stream, for backfills and for trying a job on captured traffic.
 
-A capture has no order of its own. It is cut into numbered slices, written out once, and then shown to
-Spark's file source slice by slice. Live topics need none of this: jobs read them directly.
+A job that takes records in any order streams a capture from where it lies. For one that needs an order or a
+stop, the capture is cut into numbered slices, written out once, and shown to Spark's file source slice by slice.
+Live topics need none of this: jobs read them directly.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from windrow.functions.numbers import floor_div
 from windrow.functions.times import utc_time
-from windrow.operators.offsets import distinct_records, with_cuts_passed
-from windrow.plans.ordered import sum_before, with_running
-from windrow.schemas import PARTITION
+from windrow.operators.offsets import with_cuts_passed
+from windrow.schemas import RECORD_COLUMNS
 from windrow.sources import folders
 from windrow.sources.tables import read_table, splittable_writer, stream_table, table_path
-from windrow.streaming.base import StreamJob, await_condition
+from windrow.streaming.base import StreamJob, await_condition, has_finished
 
 SLICE = "slice"
 SLICES = 3
+MAX_BATCH_BYTES = 64 << 30
 
 
 def even_cuts(records: DataFrame, slices: int = SLICES) -> list[datetime]:
@@ -47,18 +47,10 @@ def in_time_order(
     return rows.withColumn(SLICE, sum(passed, F.lit(0)))
 
 
-def under_cap(records: DataFrame, cap: int) -> DataFrame:
-    """Slice distinct records so that each slice has the next ``cap`` of every partition, or its rest."""
-    if cap < 1:
-        raise ValueError(f"cap must be at least 1, not {cap}")
-    ranked = with_running(distinct_records(records), PARTITION, F.col("msg_offset"), {SLICE: sum_before(F.lit(1))})
-    return ranked.withColumn(SLICE, floor_div(F.col(SLICE), cap))
-
-
 class Replay:
     """Sliced rows, held back in a folder until they are released into ``stream``."""
 
-    def __init__(self, sliced: DataFrame, folder: str):
+    def __init__(self, sliced: DataFrame, folder: str, **source_options):
         self._spark = sliced.sparkSession
         self._held, self._released = f"{folder}/held", f"{folder}/released"
         splittable_writer(sliced).partitionBy(SLICE).parquet(self._held)
@@ -66,7 +58,7 @@ class Replay:
 
         self.slices = folders.numbered_children(self._spark, self._held, SLICE)
         reader = self._spark.readStream.schema(sliced.drop(SLICE).schema).option("recursiveFileLookup", "true")
-        self.stream = reader.parquet(self._released)
+        self.stream = reader.options(**source_options).parquet(self._released)
 
     def release(self, number: int) -> None:
         """Let the stream see one slice, if it has any rows."""
@@ -79,10 +71,10 @@ class Replay:
 
 
 @contextmanager
-def replay(sliced: DataFrame) -> Iterator[Replay]:
+def replay(sliced: DataFrame, **source_options) -> Iterator[Replay]:
     """A :class:`Replay` whose files are removed when the block ends."""
     with folders.scratch_folder(sliced.sparkSession, "replay") as folder:
-        yield Replay(sliced, folder)
+        yield Replay(sliced, folder, **source_options)
 
 
 def play(sliced: DataFrame, job: StreamJob) -> None:
@@ -93,19 +85,25 @@ def play(sliced: DataFrame, job: StreamJob) -> None:
             job.drain(feed.stream)
 
 
-def play_capture(data_dir: str, job: StreamJob) -> None:
-    """Feed all captured records, in several batches, to a job whose result does not depend on their order.
+def play_capture(data_dir: str, job: StreamJob, wanted: Column | None = None) -> None:
+    """Stream the captured records, or the ``wanted`` ones, to a job whose result does not depend on their order.
 
-    A capture in many files is streamed from where it lies. Only one with too few files to make several
-    batches is copied into slices first.
+    One query takes the files oldest first, in batches of a third of the capture and at most ``MAX_BATCH_BYTES``.
+    The file source cannot divide a file, so one that is larger than a batch is streamed as pieces of it.
     """
     spark, table = job.spark, "topic_records"
-    files, size = folders.content_size(spark, table_path(data_dir, table))
-    if files > SLICES:
-        # Batches take whole files, so each gets room for one more than its share.
-        job.drain(stream_table(spark, data_dir, table, max_batch_bytes=size // SLICES + size // files))
-    else:
-        play(in_offset_order(read_table(spark, data_dir, table)), job)
+
+    def batch_bytes(folder: str) -> int:
+        return min(folders.content_bytes(spark, table_path(folder, table)) // SLICES + 1, MAX_BATCH_BYTES)
+
+    limit = batch_bytes(data_dir)
+    fits, wanted = F.col("_metadata.file_size") <= limit, F.lit(True) if wanted is None else wanted
+    in_place = stream_table(spark, data_dir, table, limit).where(fits & wanted).select(*RECORD_COLUMNS)
+    oversized = read_table(spark, data_dir, table).where(~fits & wanted)
+    with folders.scratch_folder(spark, "pieces") as pieces:
+        writer = splittable_writer(oversized).option("maxRecordsPerFile", math.ceil(oversized.count() / SLICES))
+        writer.parquet(table_path(pieces, table))
+        job.drain(in_place.union(stream_table(spark, pieces, table, batch_bytes(pieces))))
 
 
 def play_live(sliced: DataFrame, job: StreamJob, every_seconds: int) -> None:
@@ -117,8 +115,4 @@ def play_live(sliced: DataFrame, job: StreamJob, every_seconds: int) -> None:
             queries = queries or stack.enter_context(job.running(feed.stream, every_seconds))
             for query in queries:
                 # ``processAllAvailable`` would also wait out the next tick, to see that nothing more comes.
-                await_condition(query, partial(_has_finished, query, batch_id))
-
-
-def _has_finished(query: StreamingQuery, batch_id: int) -> bool:
-    return any(progress.batchId >= batch_id and progress.numInputRows for progress in query.recentProgress)
+                await_condition(query, partial(has_finished, query, batch_id))

@@ -1,4 +1,4 @@
-"""What a consumer can do with the reports of a batch, beyond storing them."""
+"""What a job can do with the reports or progress lines of a batch, beyond storing them."""
 
 from collections.abc import Callable, Iterator
 
@@ -15,6 +15,12 @@ def print_reports(reports: DataFrame) -> None:
         print(text, flush=True)
 
 
+def print_progress(lines: DataFrame) -> None:
+    """Print the progress lines of a producer's batch, a plan's total after its milestones."""
+    for (text,) in lines.orderBy("plan_id", "messages_pushed", "kind").select("progress_line").toLocalIterator():
+        print(text, flush=True)
+
+
 def for_each_partition(action: Callable[[Iterator[Row]], None]) -> ReportSink:
     """A sink that calls ``action`` on the executors, once for each partition of a batch's reports."""
     return lambda reports: reports.foreachPartition(action)

@@ -1,75 +1,75 @@
 """Reading on behalf of consumer groups, each from its own offsets. One pass serves all groups."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from windrow.functions.times import utc_now
 from windrow.operators.decode import usable_messages
-from windrow.operators.groups import subscribed_records, tail_offsets
+from windrow.operators.groups import at_or_above, with_subscriptions_passed
 from windrow.operators.offsets import offset_bounds
 from windrow.operators.windows import SUMMARY_FIELDS, merged_summary, summarize_windows, window_reports
 from windrow.plans.joins import Lookup, join_lookup
+from windrow.plans.lineage import pinned
 from windrow.schemas import PARTITION, READER, RECORD_SCHEMA, TABLE_SCHEMAS, WINDOW_SECONDS
 from windrow.sources.batch_log import BatchLog
 from windrow.sources.tables import read_stored
 from windrow.streaming.base import MicroBatchJob, StreamJob
-from windrow.streaming.replay import even_cuts, in_offset_order, replay
+from windrow.streaming.replay import MAX_BATCH_BYTES, SLICE, replay
 
 _DELIVERY_SCHEMA = StructType([StructField("group_name", StringType()), *RECORD_SCHEMA])
 
 
-def after_backlog(stream: DataFrame, backlog: DataFrame, folder: str) -> DataFrame:
-    """A stream without ``backlog``, the records that its topics hold at the time of subscribing.
-
-    The first call saves the start offsets in ``folder``. Later calls use the saved ones, so a restart
-    does not skip what arrived in the meantime.
-    """
-    ends = offset_bounds(backlog).select(*PARTITION, F.col("end_offset").alias("next_offset"))
-    return _from_saved_starts(stream, ends, PARTITION, folder)
+class Tail:
+    """Subscriptions that start at the end of their topics. ``folder`` keeps their start offsets across restarts."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "group_name string, topic string, partition_id long, next_offset long"
+        self._starts = BatchLog(spark, f"{folder}/start_offsets", schema)
 
-def from_tail(stream: DataFrame, backlog: DataFrame, subscriptions: DataFrame, folder: str) -> DataFrame:
-    """:func:`after_backlog` for many subscriptions, each with the tail as it stood at its ``subscribed_at``.
-
-    A record comes once for every group that gets it, with the ``group_name``.
-    """
-    subscribed = join_lookup(stream, subscriptions.select("group_name", "topic"), ["topic"])
-    return _from_saved_starts(subscribed, tail_offsets(backlog, subscriptions), READER, folder)
+    def subscribe(self, subscriptions: DataFrame, ends: DataFrame) -> None:
+        """Start new subscriptions at the ``end_offset`` that each partition has now. Known ones keep their starts."""
+        fresh = subscriptions.join(self.starts(), ["group_name", "topic"], "left_anti")
+        # A topic without records gives a row without a partition, which still marks the subscription as made.
+        starts = fresh.join(ends.withColumnRenamed("end_offset", "next_offset"), "topic", "left")
+        self._starts.commit((self._starts.last_batch() or 0) + 1, starts)
 
+    def starts(self) -> DataFrame:
+        """Each reader's ``next_offset``, and as ``batch`` which call of :meth:`subscribe` fixed it."""
+        return self._starts.read_all()
 
-def _from_saved_starts(stream: DataFrame, starts: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    saved = BatchLog(stream.sparkSession, f"{folder}/start_offsets", starts.schema)
-    saved.commit(0, starts)
-    # A partition without a start had no records yet, and is read from its beginning.
-    wanted = F.isnull("next_offset") | (F.col("msg_offset") >= F.col("next_offset"))
-    return join_lookup(stream, saved.read(0), keys, "left").where(wanted).drop("next_offset")
+    def deliveries(self, stream: DataFrame) -> DataFrame:
+        """Each record once for every group that gets it, with the ``group_name``."""
+        starts = self.starts().drop("batch")
+        subscribed = join_lookup(stream, starts.select("group_name", "topic").distinct(), ["topic"])
+        return at_or_above(subscribed, starts, READER)
 
 
 def play_from_tail(records: DataFrame, subscriptions: DataFrame, job: StreamJob) -> None:
-    """Replay captured records to a job that subscribes part of the way through.
+    """Replay captured records to a job whose subscriptions are made part of the way through.
 
-    The logs first grow to where they stood at the last subscription. The start offsets are fixed then,
-    and the rest follows in slices, with a restart of the job between them.
+    Each topic grows to where it stood at its next subscription, whose starts are fixed then, and the job is
+    restarted. The backlog before a topic's first subscription is never streamed: only its end offsets matter.
     """
-    (subscribed_at,) = subscriptions.agg(F.max("subscribed_at")).first()
-    if subscribed_at is None:
-        return
-    records = subscribed_records(records, subscriptions)
-    later_cuts = [cut for cut in even_cuts(records) if cut > subscribed_at]
-    with replay(in_offset_order(records, [subscribed_at, *later_cuts])) as feed:
-        feed.release(0)
-        tail = from_tail(feed.stream, feed.released(), subscriptions, job.folder)
-        for number in range(1, len(later_cuts) + 2):
-            feed.release(number)
-            job.drain(tail)
+    by_time = Window.partitionBy("topic").orderBy("subscribed_at")
+    turns = pinned(subscriptions.withColumn("turn", F.dense_rank().over(by_time)))
+    (last_turn,) = turns.agg(F.zeroifnull(F.max("turn"))).first()
+    sliced = with_subscriptions_passed(records, turns, SLICE)
+    backlog_ends = pinned(offset_bounds(sliced.where(F.col(SLICE) == 0)))
+
+    tail = Tail(job.spark, job.folder)
+    with replay(sliced.where(F.col(SLICE) > 0), maxBytesPerTrigger=MAX_BATCH_BYTES) as feed:
+        for turn in range(1, last_turn + 1):
+            present = backlog_ends.unionByName(offset_bounds(feed.released()))
+            ends = present.groupBy(*PARTITION).agg(F.max("end_offset").alias("end_offset"))
+            tail.subscribe(turns.where(F.col("turn") == turn), ends)
+            feed.release(turn)
+            job.drain(tail.deliveries(feed.stream))
 
 
 class Delivery(StreamJob):
-    """Stores the raw records that :func:`from_tail` gives each group."""
+    """Stores the raw records that a :class:`Tail` gives each group."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         writer = stream.select(*_DELIVERY_SCHEMA.fieldNames()).writeStream.format("parquet")
