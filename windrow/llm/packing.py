@@ -7,13 +7,15 @@ as ``ids``: little-endian unsigned 32-bit numbers in one binary value, as a trai
 import math
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.batches import Batches, binary_array, identified, map_batches, text_or_empty, utf8
+from windrow.llm.batches import Batches, Rows, binary_array, identified, map_batches, map_rows, text_or_empty, utf8
 from windrow.llm.bpe import encode_batches
 from windrow.llm.vocabulary import Vocabulary
 
@@ -120,17 +122,17 @@ def place_pieces(pieces: DataFrame, limits: Limits, pools: int) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset")
     schema = pieces.withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(None).cast("long"))).schema
 
-    def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        names = pool.column_names
-        pool = pool.sort_by([(name, "ascending") for name in names if not pa.types.is_nested(pool[name].type)])
-        demands = np.column_stack([pool["length"], np.ones(len(pool), np.int64), pool["loss_tokens"]])
-        rows, sequences, offsets = np.array(list(dot_product_placement(demands, np.array(astuple(limits))))).T
-        placed = pool.drop_columns("_pool").take(rows)
-        placed = placed.append_column("sequence_id", pa.array(sequences * pools + key[0].as_py()))
-        return placed.append_column("offset", pa.array(offsets))
+    length, loss = map(pieces.columns.index, ("length", "loss_tokens"))
+
+    def pack_pools(rows: Rows) -> Rows:
+        for pool, members in groupby(rows, itemgetter(-1)):
+            members = sorted(member[:-1] for member in members)
+            demands = np.array([(member[length], 1, member[loss]) for member in members])
+            for row, number, offset in dot_product_placement(demands, np.array(astuple(limits))):
+                yield *members[row], number * pools + pool, offset
 
     pooled = pieces.withColumn("_pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)))
-    return pooled.groupBy("_pool").applyInArrow(pack_pool, schema)
+    return map_rows(pooled.repartition("_pool").sortWithinPartitions("_pool"), pack_pools, schema)
 
 
 def dot_product_placement(demands: np.ndarray, capacity: np.ndarray) -> Iterator[tuple[int, int, int]]:
