@@ -1,6 +1,8 @@
 """Handing texts to Python tasks in Arrow batches of a bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from queue import SimpleQueue
+from threading import Event, Thread
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ Rows = Iterator[tuple]
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 << 20
 _BATCH_ROWS = 4096
+_STALL_SECONDS = 3
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -47,7 +50,7 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` over small batches."""
-    return in_small_batches(rows).mapInArrow(function, schema)
+    return in_small_batches(rows).mapInArrow(lambda batches: function(read_ahead(batches)), schema)
 
 
 def map_rows(rows: DataFrame, function: Callable[[Rows], Iterable[tuple]], schema: StructType | str) -> DataFrame:
@@ -57,6 +60,32 @@ def map_rows(rows: DataFrame, function: Callable[[Rows], Iterable[tuple]], schem
     return map_batches(rows, lambda batches: _as_batches(function(_as_rows(batches)), arrow_schema), schema)
 
 
+def read_ahead(batches: Batches, stall_seconds: float = _STALL_SECONDS) -> Batches:
+    """Fetch one batch ahead of the consumer, and one more whenever it has taken none for ``stall_seconds``.
+
+    The JVM keeps sending while a worker writes its output. A loopback connection that is full in both directions
+    can stay stuck for good, unless the worker goes on reading.
+    """
+    ready, taken = SimpleQueue(), Event()
+
+    def fetch() -> None:
+        try:
+            for batch in batches:
+                ready.put(batch)
+                while not ready.empty() and taken.wait(stall_seconds):
+                    taken.clear()
+            ready.put(None)
+        except Exception as error:
+            ready.put(error)
+
+    Thread(target=fetch, daemon=True).start()
+    while (fetched := ready.get()) is not None:
+        taken.set()
+        if isinstance(fetched, Exception):
+            raise fetched
+        yield fetched
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
     """Gather successive batches until they hold ``block_bytes``."""
     block, size = [], 0

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.batches import Batches, in_blocks, in_small_batches, map_batches, utf8
+from windrow.llm.batches import Batches, in_blocks, map_batches, utf8
 from windrow.llm.merge_replay import replay_merges
 from windrow.llm.vocabulary import Vocabulary
 from windrow.llm.word_split import split_words
@@ -17,17 +17,23 @@ from windrow.llm.word_split import split_words
 BLOCK_BYTES = 16 << 20
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES, with_decoded: bool = False
+) -> DataFrame:
     """Turn (``doc_id``, ``text``) into (``doc_id``, ``ids``), one row for each row; other columns are ignored.
 
     A null or empty text has no ids. Texts of any length are encoded whole, and the name of a special token
     is ordinary text. ``block_bytes`` trades a task's memory against speed and does not change the ids.
+    ``with_decoded`` also applies :func:`decode`, in the same task, so that the ids need not travel twice.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Batches) -> Batches:
+        encoded = encode_batches(batches, shared.value, block_bytes)
+        return _decode_batches(encoded, shared.value.tokens) if with_decoded else encoded
+
     texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    return map_batches(
-        texts, lambda batches: encode_batches(batches, shared.value, block_bytes), "doc_id long, ids array<int>"
-    )
+    return map_batches(texts, run, "doc_id long, ids array<int>" + (", decoded binary" if with_decoded else ""))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -35,13 +41,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     It is null where the list is null, or holds a null or an id that the vocabulary lacks.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
-
-    @F.arrow_udf("binary")
-    def spelled(ids: pa.Array) -> pa.Array:
-        return _spell(ids, shared.value)
-
-    return in_small_batches(encoded).withColumn("decoded", spelled("ids"))
+    shared, encoded = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens), encoded.drop("decoded")
+    schema = encoded.withColumn("decoded", F.lit(None).cast("binary")).schema
+    return map_batches(encoded, lambda batches: _decode_batches(batches, shared.value), schema)
 
 
 def encode_batches(batches: Batches, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> Batches:
@@ -60,6 +62,10 @@ def encode_batches(batches: Batches, vocabulary: Vocabulary, block_bytes: int =
             yield batch.drop_columns("text").append_column("ids", ids)
 
 
+def _decode_batches(batches: Batches, tokens: pa.BinaryArray) -> Batches:
+    return (batch.append_column("decoded", _spell(batch["ids"], tokens)) for batch in batches)
+
+
 def _spell(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.Array:
     flat = ids.values
     known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
