@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from windrow.llm.workers import BATCH_BYTES, for_python
 from windrow.sources.tables import as_struct
 
 Batches = Iterator[pa.RecordBatch]
 Rows = Iterator[tuple]
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 2 << 20
 _BATCH_ROWS = 4096
 _STALL_SECONDS = 3
 
@@ -37,20 +36,9 @@ def identified(documents: DataFrame, name: str = "doc_id") -> DataFrame:
     return documents.withColumn(name, F.col(name).cast("long")).dropna(subset=name)
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """Have rows reach Python in batches of about 2 MB, unless the session names a size of its own.
-
-    Spark reads the size when the job runs, so the setting has to stay in the session.
-    """
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    return rows
-
-
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` over small batches."""
-    return in_small_batches(rows).mapInArrow(lambda batches: function(read_ahead(batches)), schema)
+    return for_python(rows).mapInArrow(lambda batches: function(read_ahead(batches)), schema)
 
 
 def map_rows(rows: DataFrame, function: Callable[[Rows], Iterable[tuple]], schema: StructType | str) -> DataFrame:
@@ -123,7 +111,7 @@ def _as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
     for row in rows:
         held.append(row)
         size += sum(len(value) for value in row if isinstance(value, bytes | str))
-        if size >= _BATCH_BYTES or len(held) == _BATCH_ROWS:
+        if size >= BATCH_BYTES or len(held) == _BATCH_ROWS:
             yield pa.record_batch(list(zip(*held, strict=True)), schema=schema)
             held, size = [], 0
     if held:

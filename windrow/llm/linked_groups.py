@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrow.llm.workers import for_python
 from windrow.plans.components import connected_components
 from windrow.plans.joins import join_large, join_lookup
 from windrow.plans.lineage import pinned
@@ -23,7 +24,7 @@ def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
     links = pinned(links.select("a", "b"))
     shares = max(1, math.ceil(links.count() / links_per_task))
     dealt = links.withColumn("share", F.pmod(F.xxhash64("a", "b"), F.lit(shares)))
-    stars = pinned(dealt.groupBy("share").applyInArrow(_contract, "node long, component long"))
+    stars = pinned(for_python(dealt).groupBy("share").applyInArrow(_contract, "node long, component long"))
     if shares == 1:
         return stars
 

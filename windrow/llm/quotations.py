@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from windrow.llm.batches import identified, in_small_batches, text_or_empty
+from windrow.llm.batches import identified, text_or_empty
 from windrow.llm.linked_groups import linked_groups
 from windrow.llm.quote_levels import parse_message
+from windrow.llm.workers import for_python
 from windrow.plans.joins import join_large, join_salted
 from windrow.plans.lineage import pinned
 from windrow.plans.ordered import max_before, with_row_index, with_running
@@ -71,7 +72,7 @@ def _parsed(messages: DataFrame, scope: str | None) -> DataFrame:
 
     parts = parse(F.make_valid_utf8(text_or_empty()), F.make_valid_utf8(text_or_empty(scope) if scope else F.lit("")))
     order = F.coalesce(F.col("sent_order").cast("long"), F.lit(_EARLIEST))
-    rows = in_small_batches(messages).withColumns({"text": parts.own, "_passages": parts.passages, "_order": order})
+    rows = for_python(messages).withColumns({"text": parts.own, "_passages": parts.passages, "_order": order})
     latest = F.max_by(F.struct("*"), F.struct("_order", F.xxhash64("text", "_passages")))
     return rows.groupBy("message_id").agg(latest.alias("row")).select("row.*")
 

@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 from windrow.functions.numbers import shift_left
 from windrow.llm.batches import Rows, identified, map_rows, text_or_empty
 from windrow.llm.linked_groups import linked_groups, unite
+from windrow.llm.workers import for_python
 from windrow.plans.joins import Lookup, join_large, join_lookup
 from windrow.plans.lineage import pinned
 
@@ -81,7 +82,7 @@ def near_links(distinct: DataFrame, radius: int, cell_size: int = CELL_SIZE) ->
     def link(cell: pa.Table) -> pa.Table:
         return _link_cell(cell, radius)
 
-    return dealt.groupBy("cell").applyInArrow(link, "a long, b long")
+    return for_python(dealt).groupBy("cell").applyInArrow(link, "a long, b long")
 
 
 def tile_pairs(counts: np.ndarray, radius: int, tile_size: int = TILE_SIZE) -> Iterator[tuple[slice, slice]]:

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.batches import in_small_batches, utf8
+from windrow.llm.batches import utf8
+from windrow.llm.workers import for_python
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -30,7 +31,7 @@ def with_text_statistics(documents: DataFrame, window_words: int = 8) -> DataFra
         return pa.array(counts, pa.struct([(name, pa.int64()) for name in STATISTICS]))
 
     measured = measure(utf8())
-    return in_small_batches(documents).withColumns({name: measured[name] for name in STATISTICS})
+    return for_python(documents).withColumns({name: measured[name] for name in STATISTICS})
 
 
 def _counts(text: bytes, window_words: int) -> tuple[int, ...]:

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windrow.llm.batches import Batches, Rows, in_small_batches, map_batches, map_rows, text_or_empty
+from windrow.llm.batches import Batches, Rows, map_batches, map_rows, text_or_empty
+from windrow.llm.workers import for_python
 from windrow.plans.lineage import pinned
 
 SHORTEST_NGRAM, LONGEST_NGRAM = 4, 7
@@ -94,7 +95,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "scor
         sums = np.array([fitted.weights[_features_of(text, slots)].sum() for text in texts.to_pylist()], float)
         return pa.array(np.exp(-np.logaddexp(0, -(sums + fitted.bias))))
 
-    return in_small_batches(documents).withColumn(name, probability(_valid_text()))
+    return for_python(documents).withColumn(name, probability(_valid_text()))
 
 
 def _valid_text() -> Column:
