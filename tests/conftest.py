@@ -1,7 +1,6 @@
 """The shared Spark session and the folders of input tables."""
 
 import os
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,8 +11,6 @@ from tests.rough_tables import write_rough_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Python workers have to find the package too, wherever the tests are started from.
-    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(Path(__file__).parents[1]), os.getenv("PYTHONPATH")]))
     session = (
         SparkSession.builder.master("local[4]")
         .appName("windrow-tests")
