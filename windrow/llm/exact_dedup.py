@@ -44,7 +44,8 @@ def find_exact_copies(documents: DataFrame, folder: str | None = None, bucket_by
 class TextIndex:
     """The distinct texts of all loads so far, in a shared folder. It takes one writer at a time.
 
-    A bucket is split when it would exceed ``bucket_bytes``. Fewer ``key_bits`` make chains longer and change
+    A bucket is split when it would exceed ``bucket_bytes``. Each is one task and one file, and is never held in
+    memory, so choose a gigabyte or more for tens of terabytes. Fewer ``key_bits`` make chains longer and change
     no result; an index must always be opened with the same number.
     """
 
