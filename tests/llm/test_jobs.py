@@ -6,8 +6,10 @@ import pytest
 
 from tests.comparison import assert_matches_sql
 from windrow.llm import jobs
+from windrow.llm.__main__ import main
 from windrow.llm.sql import statement
 from windrow.llm.text_statistics import STATISTICS
+from windrow.sources.tables import read_table
 
 # Each statement, with the job and the columns of it that SQL can state.
 STATEMENTS = {
@@ -40,3 +42,8 @@ def test_an_empty_corpus_gives_no_rows_by_a_sound_plan(spark, empty_corpus, job,
     result = job(spark, empty_corpus)
     assert not re.search(absent, result._jdf.queryExecution().executedPlan().toString())
     assert result.collect() == []
+
+
+def test_the_command_line_writes_a_jobs_result(spark, small_dir, folder):
+    main(["line_quality", "--data", small_dir, "--result", f"{folder}/result"])
+    assert spark.read.parquet(f"{folder}/result").count() == read_table(spark, small_dir, "documents").count()

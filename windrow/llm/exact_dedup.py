@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.llm.batches import Rows, identified, map_rows, text_or_empty
-from windrow.llm.hash_directory import KEY_BITS, ROOT_BUCKET, Directory, local_depth, prefix_range
+from windrow.llm.hash_directory import KEY_BITS, MAX_DEPTH, ROOT_BUCKET, Directory, local_depth, prefix_range
 from windrow.plans.joins import join_lookup
 from windrow.plans.lineage import pinned
 from windrow.sources import folders
@@ -44,9 +44,9 @@ def find_exact_copies(documents: DataFrame, folder: str | None = None, bucket_by
 class TextIndex:
     """The distinct texts of all loads so far, in a shared folder. It takes one writer at a time.
 
-    A bucket is split when it would exceed ``bucket_bytes``. Each is one task and one file, and is never held in
-    memory, so choose a gigabyte or more for tens of terabytes. Fewer ``key_bits`` make chains longer and change
-    no result; an index must always be opened with the same number.
+    A bucket is split when it would exceed ``bucket_bytes``, until the directory has its greatest depth. It is one
+    task and one file, and is never held in memory. Fewer ``key_bits`` make chains longer and change no result; an
+    index must always be opened with the same number.
     """
 
     def __init__(self, spark: SparkSession, path: str, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS):
@@ -113,7 +113,8 @@ class TextIndex:
         self, directory: Directory, touched: list[int], probes: DataFrame, stored: DataFrame, most_per_slot: int
     ) -> list[int]:
         """Split the touched buckets by the bytes that they are about to hold, before any text is moved."""
-        depth = directory.depth + math.ceil(math.log2(1 + most_per_slot / self._bucket_bytes)) + _SPARE_DEPTH
+        doublings = math.ceil(math.log2(1 + most_per_slot / self._bucket_bytes))
+        depth = min(directory.depth + doublings + _SPARE_DEPTH, MAX_DEPTH)
         sizes = probes.select("key", "n_bytes").union(stored.select("key", "n_bytes")).distinct()
         # A text counts as half a bucket at most. No split would make a larger one fit.
         sizes = sizes.withColumn("n_bytes", F.least("n_bytes", F.lit(self._bucket_bytes // 2)))

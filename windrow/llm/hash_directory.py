@@ -6,6 +6,8 @@ import numpy as np
 
 KEY_BITS = 63
 ROOT_BUCKET = 1
+# The directory doubles up to this depth, 2 MB, so that every task can hold it. Beyond that buckets grow instead.
+MAX_DEPTH = 18
 
 
 def local_depth(bucket: int) -> int:
