@@ -63,6 +63,15 @@ def test_stream_in_any_order_equals_table(spark, rough_dir, folder, options):
     assert consumer.quarantined().count() == table.count() - usable_messages(table).count()
 
 
+def test_summaries_of_a_stream_close_by_a_watermark(spark, folder):
+    topics = TopicFolder(spark, f"{folder}/topics")
+    topics.append(records(spark, record(0, 1), record(1, 12), record(2, 24)))
+    summaries = summarize_windows(decode_records(topics.stream()), ["uid"], grace_seconds=5)
+    writer = summaries.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
+    writer.start(f"{folder}/closed").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{folder}/closed"), "uid", "window_start") == [("u", at(0))]
+
+
 def test_closed_windows_are_written_once_across_restarts(spark, folder):
     def step(*rows):
         consumer = ReportConsumer(spark, folder, grace_seconds=0)

@@ -65,13 +65,16 @@ def test_expiry_merges_files_keeps_end_offsets_and_can_be_repeated(spark, folder
     assert rows_of(topics.read(["emptied"]), "msg_offset") == [(3,)]
 
 
-def test_a_resumed_consumer_does_not_read_merged_files_again(spark, folder):
+def test_merging_files_neither_repeats_nor_loses_records_for_a_consumer(spark, folder):
     topics, monitor = TopicFolder(spark, f"{folder}/topics"), BatchMonitor(spark, folder)
     stream = topics.stream()
     topics.append(records(spark, record(0, 0)))
     monitor.drain(stream)
-    topics.replace(topics.read())
+    topics.replace(topics.read(), as_of=1)
+    outdated = topics.read()
     topics.append(records(spark, record(1, 1)))
+    with pytest.raises(RuntimeError, match="another writer"):
+        topics.replace(outdated, as_of=2)
     monitor.drain(stream)
     assert rows_of(monitor.batches(), "first_offset", "batch_rows") == [(0, 1), (1, 1)]
 

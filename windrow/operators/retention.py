@@ -20,7 +20,7 @@ def expire_records(topics: TopicFolder, commits: DataFrame, before: datetime | s
     A record is old if it and all lower offsets arrived ``before`` the time. It is held if it is at or above some
     group's latest commit. Returns per partition what expired, what was held, and what the topics have afterwards.
     """
-    records, offset = topics.read(), F.col("msg_offset")
+    as_of, records, offset = topics.last_append(), topics.read(), F.col("msg_offset")
     recent = records.where(F.col("arrived_at") >= utc_time(before)).select(*PARTITION, offset.alias("old_until"))
     limits = (
         recent.unionByName(latest_commits(commits), allowMissingColumns=True)
@@ -37,7 +37,7 @@ def expire_records(topics: TopicFolder, commits: DataFrame, before: datetime | s
             F.count_if(old & ~expired).alias("held_records"),
         )
     )
-    topics.replace(judged.where(~expired).repartitionByRange(*POSITION).sortWithinPartitions(*POSITION))
+    topics.replace(judged.where(~expired).repartitionByRange(*POSITION).sortWithinPartitions(*POSITION), as_of)
 
     remaining = topics.read().groupBy(*PARTITION)
     kept = remaining.agg(F.count("*").alias("kept_records"), F.min(offset).alias("first_offset"))

@@ -48,7 +48,7 @@ class TopicFolder:
 
     def append(self, records: DataFrame, label: str = "") -> None:
         """Add records, which bring their own offsets. Earlier files are never touched."""
-        self._publish("append", records, self.ends(), label)
+        self._publish("append", self.last_append(), records, self.ends(), label)
 
     def last_label(self) -> str:
         """The label of the newest append, by which a writer that was interrupted can tell whether it got through."""
@@ -58,14 +58,15 @@ class TopicFolder:
     def continue_after(self, ends: DataFrame) -> None:
         """Let partitions go on from these ``end_offset`` values, as if they held the records before them."""
         known = self.ends().unionByName(ends.select(*PARTITION, "end_offset"))
-        self._publish("append", empty_table(self.spark, RECORD_SCHEMA), known, self.last_label())
+        self._publish("append", self.last_append(), empty_table(self.spark, RECORD_SCHEMA), known, self.last_label())
 
-    def replace(self, records: DataFrame) -> None:
+    def replace(self, records: DataFrame, as_of: int) -> None:
         """In one step, make ``records`` all that the topics hold. The end offsets stay.
 
-        The folders that this object itself wrote before are then removed. Older ones are only :meth:`superseded`.
+        ``as_of`` is the :meth:`last_append` from before the records were read; a later one fails the call. The
+        folders that this object itself wrote earlier are then removed. Older ones are only :meth:`superseded`.
         """
-        self._publish("base", records, self.ends(), self.last_label())
+        self._publish("base", as_of, records, self.ends(), self.last_label())
         while len(self._made) > 1:
             self._made.pop(0).remove()
 
@@ -124,7 +125,7 @@ class TopicFolder:
         starts = [*live, _name("append", _number(live[-1]) + 1 if live else 1)]
         return starts[bisect_left(live, True, key=has_unread)]
 
-    def _publish(self, kind: str, records: DataFrame, ends: DataFrame, label: str) -> None:
+    def _publish(self, kind: str, after: int, records: DataFrame, ends: DataFrame, label: str) -> None:
         draft = folders.OwnFolder(self.spark, f"{self.path}/_draft-")
         try:
             stored = records.select(*RECORD_COLUMNS, topic_dir(F.col("topic")).alias(TOPIC_DIR))
@@ -137,7 +138,9 @@ class TopicFolder:
             highest.write.parquet(f"{draft.path}/_log/ends")
             if label:
                 folders.write_text(self.spark, f"{draft.path}/_log/label", label)
-            draft.publish_as(f"{self.path}/{_name(kind, self.last_append() + 1)}")
+            if self.last_append() != after:
+                raise RuntimeError(f"another writer has added to {self.path} in the meantime")
+            draft.publish_as(f"{self.path}/{_name(kind, after + 1)}")
         except Exception:
             draft.remove()
             raise
@@ -157,9 +160,7 @@ class TopicFolder:
     def _pattern(self, start: str, topics: Sequence[str]) -> str:
         """A glob for the folder ``start`` and all later appends. A later base has nothing new, and is left out."""
         digits = start.partition("=")[2]
-        later = [
-            f"append={digits[:place]}[{int(digit) + 1}-9]*" for place, digit in enumerate(digits) if digit != "9"
-        ]
+        later = [f"append={digits[:place]}[{int(digit) + 1}-9]*" for place, digit in enumerate(digits) if digit != "9"]
         pattern = f"{self.path}/{{{','.join([start, *later])}}}"
         if not topics:
             return pattern
