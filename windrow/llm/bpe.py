@@ -22,6 +22,7 @@ def encode(
 ) -> DataFrame:
     """Turn (``doc_id``, ``text``) into (``doc_id``, ``ids``), one row for each row; other columns are ignored.
 
+    Repeated rows stay repeated, a null id stays null, and an empty table stays empty.
     A null or empty text has no ids. Texts of any length are encoded whole, and the name of a special token
     is ordinary text. ``block_bytes`` trades a task's memory against speed and does not change the ids.
     ``with_decoded`` also applies :func:`decode`, in the same task, so that the ids need not travel twice.

@@ -30,8 +30,8 @@ class ContentArchive:
         """Store all headers, and the payloads that the archive does not hold yet.
 
         Payloads are merged only if their bytes are equal; two different ones under one address fail the call.
-        Null parts count as empty. Repeated records stay repeated. Other columns are stored with the headers,
-        except one named ``address``.
+        Null parts count as empty. Repeated records stay repeated, and none at all make an empty segment. Other
+        columns are stored with the headers, except one named ``address``.
         """
         parts = {name: F.coalesce(name, F.lit(b"")) for name in ("warc_header", "http_header", "payload")}
         records = records.withColumns(parts | {"inline": F.coalesce("inline", F.lit(True))})

@@ -58,7 +58,8 @@ class TextIndex:
         Texts are equal if they are identical after lower-casing A to Z, and null counts as empty. The result
         has ``doc_id``, ``keep_id`` (the largest id of the equal texts), ``group_size``, ``kept`` and the
         ``text_sha256`` of the normalised text. A repeated row counts, and is returned, as often as it occurs.
-        Rows without an id are left out, and other columns are ignored.
+        Texts of any length are compared whole. Rows without an id are left out, other columns are ignored, and an
+        empty load gives no rows.
 
         The new directory is written last, so a load that fails leaves the index as it was.
         """

@@ -59,8 +59,9 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     line; ``licenses`` lists all that were found in any way, sorted. Of several licences with one text, all are
     listed and ``whole_text_license`` is the first by name.
 
-    A null or empty text matches nothing. Rows that agree in id and canonical text give one result, and a null
-    id is an id like any other. Other columns are ignored. Only digests are shuffled, never texts.
+    A null or empty text matches nothing, and a long one is scanned whole. Rows that agree in id and canonical text
+    give one result, a null id is an id like any other, and an empty table gives no rows. Other columns are ignored.
+    Only digests are shuffled, never texts.
     """
     known = Lookup(license_digests(known_licenses(documents.sparkSession) if catalogue is None else catalogue))
     lines, entire = F.col("lines"), F.replace("lines", F.lit("\n"))

@@ -58,7 +58,8 @@ def clean_lines(documents: DataFrame, rules: LineRules = LineRules(), max_lost_s
     ``n_boilerplate_lines`` and ``n_punctuation_lines`` count the others by the first rule they fail.
     ``lost_share`` is the share of all characters, apart from white space around lines, that was removed.
     ``kept`` is true if that is at most ``max_lost_share`` and some text is left. A null, empty or blank text
-    loses nothing and is not kept. Rows are judged on their own, so repeated rows get the same result.
+    loses nothing and is not kept. Rows are judged on their own and whole, however long, so repeated rows get the
+    same result and an empty table stays empty. Other columns are kept.
     """
 
     def judged(line: Column) -> Column:

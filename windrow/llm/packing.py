@@ -51,7 +51,8 @@ def pack_texts(
     over a piece's ``ids``, is carried through the shuffle and returned in their place.
 
     A null or empty text is its ``end_id`` alone, and a text of any length is cut without losing an id. Repeated
-    rows are packed as often as they occur. Rows without an id are left out, and other columns are ignored.
+    rows are packed as often as they occur. Of pieces that fit equally well, the shortest goes first, and
+    then the lowest id. Rows without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     documents = identified(documents)
     pieces = cut_examples(tokenize_examples(documents, vocabulary, end_id, prompt), limits)

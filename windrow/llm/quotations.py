@@ -34,7 +34,8 @@ def link_quotations(messages: DataFrame, scope: str | None = None) -> DataFrame:
 
     Messages link only within equal values of the column ``scope``, if one is named. A null text is empty, a null
     order comes first, and ids break ties. Of rows with one id the latest counts; rows without one are left out.
-    Other columns are kept, unless they are named like a result.
+    Texts of any length are parsed whole, and no messages give no rows. Other columns are kept, unless they are
+    named like a result.
     """
     parsed = pinned(_parsed(identified(messages, "message_id").drop(*_RESULTS), scope))
     stamps = parsed.select("message_id", "_order")

@@ -25,6 +25,7 @@ class SecretScanner:
     """A trained forest, the dictionary it was trained with, and the score from which a candidate is a secret.
 
     Its methods take ``doc_id`` and ``text``, and in ``path`` the name of a column that tells where a text is from.
+    They scan texts of any length whole, count a score at the threshold as a secret, and leave an empty table empty.
     """
 
     forest: RandomForestClassificationModel

@@ -41,7 +41,8 @@ def find_near_copies(
 
     Fingerprints are linked if at most ``radius`` bits differ, and links are followed to any depth. A null text,
     or one without words, has the fingerprint zero and is linked like any other. Repeated rows are all returned.
-    Rows without an id are left out, and other columns are ignored. ``cell_size`` changes no result.
+    Texts of any length count whole, and a bit whose votes tie is zero. Rows without an id are left out, other
+    columns are ignored, and an empty table gives no rows. ``cell_size`` changes no result.
     """
     prints = pinned(fingerprints(documents, shingle_words))
     distinct = pinned(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")))

@@ -1,4 +1,8 @@
-"""Steps that take a table of documents and return the ones to go on with, in the same columns."""
+"""Steps that take a table of documents and return the ones to go on with, in the same columns.
+
+Every step takes texts of any length, keeps columns that are named like an operator's results, and leaves
+an empty table empty.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -85,7 +85,8 @@ def train_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
     """Add, or replace, the column ``name``: the probability that the whole of ``text`` is toxic. Needs no shuffle.
 
-    Every row is scored on its own. A null or empty text gets the score of a text without any known n-gram.
+    Every row is scored on its own, however long, so repeated rows score alike and an empty table stays empty.
+    A null or empty text gets the score of a text without any known n-gram. Other columns are kept and not used.
     """
     shared = documents.sparkSession.sparkContext.broadcast((_slots(model.ngrams), model))
 

@@ -36,8 +36,8 @@ def page_records(
 
     Of equal payloads with at least ``min_revisit_bytes``, the page with the largest id is a response and the
     others are revisits of it. Null html is an empty payload, a null url becomes ``about:blank``, and line breaks
-    in a url are percent-encoded. Repeated rows give repeated records. Rows without an id are left out, and other
-    columns are ignored.
+    in a url are percent-encoded. Repeated rows give repeated records. Payloads of any length stay whole.
+    Rows without an id are left out, other columns are ignored, and no pages give no records.
     """
     uri = F.coalesce(F.col("url").cast("string"), F.lit("about:blank"))
     for character in "\r\n ":
