@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.plans.lineage import pinned
+from windrow.plans.lineage import one_wave, pinned
 from windrow.session import task_count
 
 BROADCAST_LIMIT_SETTING = "spark.windrow.broadcastBytes"
@@ -21,14 +21,15 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self.table = pinned(table)
-        (size,) = self.table.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+        row_bytes = F.octet_length(F.to_json(F.struct("*")))
+        self.row_count, size = one_wave(self.table).agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT))
         self._fits_broadcast = size <= int(limit)
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join with ``rows`` on the left; ``how`` is inner, left, left_semi or left_anti."""
         if self._fits_broadcast:
-            return rows.join(F.broadcast(self.table), list(on), how)
+            return rows.join(F.broadcast(one_wave(self.table)), list(on), how)
         return join_salted(rows, self.table, on, how)
 
 
@@ -55,13 +56,13 @@ def join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
         return join_large(rows, table, on, how)
     on, tasks = list(on), task_count(rows.sparkSession)
     counts = pinned(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
-    total, most = counts.agg(F.zeroifnull(F.sum("_rows")), F.zeroifnull(F.max("_rows"))).first()
+    total, most = one_wave(counts).agg(F.zeroifnull(F.sum("_rows")), F.zeroifnull(F.max("_rows"))).first()
     fair_share = max(1, total // tasks)
     if most <= fair_share:
         return join_large(rows, table, on, how)
 
     salts = F.ceil(F.col("_rows") / fair_share).cast("int").alias("_salts")
-    hot = F.broadcast(counts.where(F.col("_rows") > fair_share).select(*on, salts))
+    hot = F.broadcast(one_wave(counts).where(F.col("_rows") > fair_share).select(*on, salts))
     rows, table = (side.join(hot, on, "left").fillna({"_salts": 1}) for side in (rows, table))
     # The number of the task that reads a row also spreads exact copies, and is the same in a retry.
     salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")

@@ -14,6 +14,11 @@ def pinned(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def one_wave(rows: DataFrame) -> DataFrame:
+    """Stored rows in one task per core, for a pass as light as a count, which is not worth a task per file."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def written(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet folder and read them back.
 
