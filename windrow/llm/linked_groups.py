@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from windrow.llm.workers import for_python
 from windrow.plans.components import connected_components
 from windrow.plans.joins import join_large, join_lookup
-from windrow.plans.lineage import pinned
+from windrow.plans.lineage import one_wave, pinned
 
 LINKS_PER_TASK = 1 << 20
 
@@ -22,9 +22,10 @@ def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
     ``links_per_task`` of them to stars. Only where stars of different tasks meet is there a graph left to solve.
     """
     links = pinned(links.select("a", "b"))
-    shares = max(1, math.ceil(links.count() / links_per_task))
+    shares = max(1, math.ceil(one_wave(links).count() / links_per_task))
     dealt = links.withColumn("share", F.pmod(F.xxhash64("a", "b"), F.lit(shares)))
-    stars = pinned(for_python(dealt).groupBy("share").applyInArrow(_contract, "node long, component long"))
+    stars = for_python(dealt).groupBy("share").applyInArrow(_contract, "node long, component long")
+    stars = pinned(stars.coalesce(shares))
     if shares == 1:
         return stars
 

@@ -23,7 +23,7 @@ from windrow.llm.batches import Rows, identified, map_rows, text_or_empty
 from windrow.llm.linked_groups import linked_groups, unite
 from windrow.llm.workers import for_python
 from windrow.plans.joins import Lookup, join_large, join_lookup
-from windrow.plans.lineage import pinned
+from windrow.plans.lineage import one_wave, pinned
 
 CELL_SIZE = 8192
 TILE_SIZE = 256
@@ -77,13 +77,13 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
 def near_links(distinct: DataFrame, radius: int, cell_size: int = CELL_SIZE) -> DataFrame:
     """Links (``a``, ``b``) that connect the distinct values of ``fingerprint`` as all pairs within the radius would."""
     routed = _routed(distinct, radius, cell_size)
-    cells = max(1, math.ceil(routed.count() / cell_size))
+    cells = max(1, math.ceil(one_wave(routed).count() / cell_size))
     dealt = routed.select("fingerprint", F.pmod(F.xxhash64("mask", "bits"), F.lit(cells)).alias("cell"))
 
     def link(cell: pa.Table) -> pa.Table:
         return _link_cell(cell, radius)
 
-    return for_python(dealt).groupBy("cell").applyInArrow(link, "a long, b long")
+    return for_python(dealt).groupBy("cell").applyInArrow(link, "a long, b long").coalesce(cells)
 
 
 def tile_pairs(counts: np.ndarray, radius: int, tile_size: int = TILE_SIZE) -> Iterator[tuple[slice, slice]]:
@@ -116,7 +116,7 @@ def _routed(distinct: DataFrame, radius: int, cell_size: int) -> DataFrame:
     """
     group, finer = ["mask", "bits"], _finer_masks(radius).alias("finer")
     level = distinct.select("fingerprint", *(F.lit(0).cast("long").alias(name) for name in group))
-    if level.count() <= cell_size:
+    if one_wave(level).count() <= cell_size:
         return level
 
     (first_masks,) = level.select(finer).first()
@@ -126,7 +126,7 @@ def _routed(distinct: DataFrame, radius: int, cell_size: int) -> DataFrame:
         level = pinned(level.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask"))))
         sizes = level.where(_BITS - F.bit_count("mask") > radius).groupBy(*group).count()
         crowded = Lookup(sizes.where(F.col("count") > cell_size).select(*group, finer))
-        if crowded.table.count() == 0:
+        if crowded.row_count == 0:
             return settled.unionByName(level)
         settled, splitting = settled.unionByName(crowded.join(level, group, "left_anti")), crowded.join(level, group)
 

@@ -12,6 +12,7 @@ from windrow.llm.secret_scan import SecretScanner
 from windrow.llm.simhash import find_near_copies
 from windrow.llm.toxicity import ToxicityModel, score_toxicity
 from windrow.plans.joins import Lookup, join_lookup
+from windrow.plans.lineage import one_wave
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -54,7 +55,7 @@ def _keep_once(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     kept = exceptions.join(rows, ["doc_id"], "left_anti")
 
     repeated = exceptions.table.where("kept")
-    if repeated.count():
+    if one_wave(repeated).count():
         versions = join_lookup(rows, repeated, ["doc_id"], "left_semi")
         kept = kept.unionByName(versions.groupBy("doc_id").agg(F.max_by("row", F.to_json("row")).alias("row")))
     return kept.select("row.*")
