@@ -71,9 +71,10 @@ def _parsed(messages: DataFrame, scope: str | None) -> DataFrame:
     def parse(texts: pa.Array, scopes: pa.Array) -> pa.Array:
         return pa.array(list(map(parse_message, texts.to_pylist(), scopes.to_pylist())), arrow_type)
 
+    messages = for_python(messages)
     parts = parse(F.make_valid_utf8(text_or_empty()), F.make_valid_utf8(text_or_empty(scope) if scope else F.lit("")))
     order = F.coalesce(F.col("sent_order").cast("long"), F.lit(_EARLIEST))
-    rows = for_python(messages).withColumns({"text": parts.own, "_passages": parts.passages, "_order": order})
+    rows = messages.withColumns({"text": parts.own, "_passages": parts.passages, "_order": order})
     latest = F.max_by(F.struct("*"), F.struct("_order", F.xxhash64("text", "_passages")))
     return rows.groupBy("message_id").agg(latest.alias("row")).select("row.*")
 

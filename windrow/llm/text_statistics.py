@@ -30,8 +30,9 @@ def with_text_statistics(documents: DataFrame, window_words: int = 8) -> DataFra
         counts = [_counts(text, window_words) for text in texts.to_pylist()]
         return pa.array(counts, pa.struct([(name, pa.int64()) for name in STATISTICS]))
 
+    documents = for_python(documents)
     measured = measure(utf8())
-    return for_python(documents).withColumns({name: measured[name] for name in STATISTICS})
+    return documents.withColumns({name: measured[name] for name in STATISTICS})
 
 
 def _counts(text: bytes, window_words: int) -> tuple[int, ...]:

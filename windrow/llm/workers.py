@@ -15,6 +15,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def for_python(rows: DataFrame) -> DataFrame:
     """Return ``rows`` after seeing to it that workers have this package and get batches of about 2 MB.
 
+    Call it before applying a UDF, which notes the files to import from at that moment.
     A batch size that the session already names is kept. Spark reads it when a job runs, so it has to stay set.
     """
     spark = rows.sparkSession
