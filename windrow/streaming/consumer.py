@@ -76,7 +76,12 @@ class Consumer(MicroBatchJob):
         """Summaries of the usable records. Each unusable one is ``rejected``, and is its own summary."""
         decoded = decode_records(records, "keep" if self.on_unusable == "quarantine" else self.on_unusable)
         rejected = F.when(F.col("status") != OK, F.struct(*POSITION, "msg_key", "status"))
-        return decoded.groupBy(*periods, *self.keys, rejected.alias("rejected")).agg(*summary())
+        tally = decoded.groupBy(*periods, *self.keys, rejected.alias("rejected")).agg(*summary())
+        if self.on_unusable == "quarantine":
+            return tally
+        # Without a quarantine that key is always null, and would only make Spark sort the batch by it.
+        summaries = decoded.groupBy(*periods, *self.keys).agg(*summary()).where(F.col("processed_messages") > 0)
+        return summaries.withColumn("rejected", F.lit(None).cast(tally.schema["rejected"].dataType))
 
 
 class ReportConsumer(Consumer):
