@@ -14,7 +14,7 @@ from windrow.llm.merge_replay import replay_merges
 from windrow.llm.vocabulary import Vocabulary
 from windrow.llm.word_split import split_words
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def encode(
@@ -50,17 +50,25 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def encode_batches(batches: Batches, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> Batches:
     """Within a task, replace the UTF-8 column ``text`` of each batch by ``ids``."""
     for block in in_blocks(batches, block_bytes):
-        numbered, first_words = [], []
-        for batch in block:
-            words, firsts = split_words(batch["text"])
-            numbered.append(words.dictionary_encode())
-            first_words.append(firsts)
-        numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
-        word_ids = replay_merges(numbered[0].dictionary, vocabulary)
-        for batch, words, firsts in zip(block, numbered, first_words, strict=True):
-            running = word_ids.take(words.indices)
-            ids = pa.ListArray.from_arrays(running.offsets.take(firsts), running.values)
-            yield batch.drop_columns("text").append_column("ids", ids)
+        yield from _encode_block(block, vocabulary)
+        pa.default_memory_pool().release_unused()
+
+
+def _encode_block(block: list[pa.RecordBatch], vocabulary: Vocabulary) -> Batches:
+    numbered, first_words = [], []
+    for batch in block:
+        words, firsts = split_words(batch["text"])
+        numbered.append(words.dictionary_encode())
+        first_words.append(firsts)
+    numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
+    # Arrow would keep the memory of its hash tables, which NumPy cannot use.
+    pa.default_memory_pool().release_unused()
+
+    word_ids = replay_merges(numbered[0].dictionary, vocabulary)
+    for batch, words, firsts in zip(block, numbered, first_words, strict=True):
+        running = word_ids.take(words.indices)
+        ids = pa.ListArray.from_arrays(running.offsets.take(firsts), running.values)
+        yield batch.drop_columns("text").append_column("ids", ids)
 
 
 def _decode_batches(batches: Batches, tokens: pa.BinaryArray) -> Batches:
