@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 from tests.builders import LONG_MAX, LONG_MIN, frame, rows_of
 from windrow.plans.components import connected_components
 from windrow.plans.counting import bitmap_words, consecutive_runs
-from windrow.plans.joins import BROADCAST_LIMIT_SETTING, join_lookup
-from windrow.plans.ordered import max_before, min_after, sum_before, with_row_index, with_running, with_trailing
+from windrow.plans.joins import BROADCAST_LIMIT_SETTING, join_lookup, join_salted
+from windrow.plans.lineage import pinned
+from windrow.plans.ordered import (
+    max_before,
+    min_after,
+    sum_before,
+    with_row_index,
+    with_running,
+    with_sort_position,
+    with_trailing,
+)
 from windrow.plans.ranges import aligned_pieces, expand_range
 from windrow.session import default_settings
 
@@ -77,6 +86,27 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, how):
     assert rows_of(salted) == rows_of(join_lookup(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_hot_key_is_spread_also_where_the_sides_differ_in_type(spark):
+    key = F.when(F.col("id") % 10 == 0, F.col("id")).when(F.col("id") % 10 > 1, 7)
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 24)
+    wide.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = wide.range(0, 6000, 1, 24).withColumn("key", key.cast("int"))
+    table = wide.range(3000).union(wide.range(2**40, 2**40 + 1)).selectExpr("id AS key", "-id AS value")
+    joined = pinned(join_salted(rows, table, ["key"], "left"))
+    assert largest_task_share(joined.where("key = 7")) < 0.3
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+
+
+def test_sort_positions_rise_and_split_equal_rows(spark):
+    table = spark.range(0, 3000, 1, 6).select(F.when(F.col("id") % 30 == 0, -F.col("id")).alias("value"))
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = with_sort_position(table, ["value"], "place")
+    places, values = zip(*rows_of(placed, "place", "value"))
+    assert list(values) == [None] * 2900 + list(range(-2970, 1, 30)) and len(set(places)) == 3000
+    assert largest_task_share(placed) < 0.6
+
+
 @pytest.mark.parametrize("sorted_by", [[], ["start"]])
 def test_one_long_range_is_shared_by_the_tasks(spark, sorted_by):
     ranges = frame(spark, "start long, until long", [(1, 1_000_001), (5, 5), (9, 2), (-2, 1)])

@@ -10,6 +10,7 @@ from windrow.session import task_count
 
 BROADCAST_LIMIT_SETTING = "spark.windrow.broadcastBytes"
 _BROADCAST_LIMIT = 64 * 1024 * 1024
+_SLOTS_PER_TASK = 16
 
 
 class Lookup:
@@ -49,22 +50,26 @@ def join_large(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str =
 def join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two large tables of which ``rows``, on the left, may have hot keys. It is read twice.
 
-    A key gets as many salts as it has tasks' worth of rows, so only the hot keys of ``table`` are copied, and
-    there are fewer of those than tasks. The keys of a stream cannot be counted: join each of its batches instead.
+    Rows are first counted in a few hash slots per task, which costs the same however many keys there are. A slot
+    gets as many salts as it has tasks' worth of rows. There are fewer such slots than tasks, and their copies add
+    a sixteenth at most to the keys of ``table``. A stream cannot be counted: join each of its batches instead.
     """
     if rows.isStreaming:
         return join_large(rows, table, on, how)
-    on, tasks = list(on), task_count(rows.sparkSession)
-    counts = pinned(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
-    total, most = one_wave(counts).agg(F.zeroifnull(F.sum("_rows")), F.zeroifnull(F.max("_rows"))).first()
+    tasks = task_count(rows.sparkSession)
+    # Equal values of different types have different hashes.
+    keys = [F.col(name).try_cast(kind) for name, kind in rows.select(*on).dtypes]
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS_PER_TASK * tasks))
+    counts = one_wave(pinned(rows.groupBy(slot.alias("_slot")).agg(F.count("*").alias("_rows"))))
+    total, most = counts.agg(F.zeroifnull(F.sum("_rows")), F.zeroifnull(F.max("_rows"))).first()
     fair_share = max(1, total // tasks)
     if most <= fair_share:
         return join_large(rows, table, on, how)
 
     salts = F.ceil(F.col("_rows") / fair_share).cast("int").alias("_salts")
-    hot = F.broadcast(one_wave(counts).where(F.col("_rows") > fair_share).select(*on, salts))
-    rows, table = (side.join(hot, on, "left").fillna({"_salts": 1}) for side in (rows, table))
+    hot = F.broadcast(counts.where(F.col("_rows") > fair_share).select("_slot", salts))
+    rows, table = (side.join(hot, slot == F.col("_slot"), "left").fillna({"_salts": 1}) for side in (rows, table))
     # The number of the task that reads a row also spreads exact copies, and is the same in a retry.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_slot", "_salts")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_slot", "_salts")
     return join_large(salted, copies, [*on, "_salt"], how).drop("_salt")

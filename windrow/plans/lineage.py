@@ -5,8 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from windrow.session import default_settings
 from windrow.sources.folders import scratch_folder, shared_root
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def pinned(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in the shared checkpoint folder, where they outlive any executor."""
@@ -29,6 +32,13 @@ def written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def compacted(rows: DataFrame, path: str) -> DataFrame:
+    """As :func:`written`, for a table about as large as the input: compressed well, and with its shuffles released."""
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows as a shared table for the length of the block. Streams use this, to leave nothing behind."""

@@ -22,6 +22,8 @@ NUMBER_BLOCKS = (16, 24)
 MICROSECOND_BLOCKS = (24,)
 # Numbers of periods that are seconds long: blocks of days.
 PERIOD_BLOCKS = (16,)
+# Numbers from with_sort_position: one block for each sampled range.
+RANGE_BLOCKS = (33,)
 
 _TRAILING_BLOCK = 8192
 
@@ -122,18 +124,19 @@ def with_trailing(
     return spread.withColumns(dict(results(window))).where(F.col("_block") == home).drop("_block")
 
 
-def with_row_index(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each key from 0, ascending by any columns, nulls first.
+def with_sort_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add a unique whole number that rises, with gaps, along any columns, nulls first. The result is stored.
 
-    The blocks are sampled ranges, so they are even whatever the values. Adding the reading task to
+    Rows are sorted in sampled ranges, which are even whatever the values. Adding the reading task to
     the range key splits a large group of equal rows too.
     """
-    ranges = pinned(
-        rows.withColumn("_task", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_task")
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    ranges = rows.withColumn(name, F.spark_partition_id()).repartitionByRange(*order, name)
+    return pinned(ranges.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id()))
+
+
+def with_row_index(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each key from 0, ascending by any columns, nulls first."""
+    ranges = with_sort_position(rows, [*keys, *order], "_id").withColumn("_task", F.shiftright("_id", *RANGE_BLOCKS))
     so_far = Window.partitionBy(*keys).orderBy("_task")
     shifts = (
         ranges.groupBy(*keys, "_task")
