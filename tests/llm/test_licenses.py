@@ -1,18 +1,20 @@
 """Licence texts are recognised through their canonical form. The copyright holders are made up."""
 
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from tests.builders import frame, rows_of
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, prose, with_clashes
-from windrow.llm.known_licenses import STANDARD_TEXTS
-from windrow.llm.licenses import scan_licenses
+from windrow.llm.known_licenses import LONG_LICENSE_DIGESTS, STANDARD_TEXTS
+from windrow.llm.licenses import license_digests, license_files, scan_licenses
 
 MIT, BSD = STANDARD_TEXTS["MIT"], STANDARD_TEXTS["BSD-3-Clause"]
 RESPELLED = MIT.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & ")
 RELISTED = BSD.replace("1.", "*").replace("2.", "(b)").replace("HOLDER", "OWNER")
 RESERVED = "LicenseRef-All-Rights-Reserved"
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 # Each text with the licence that it is, and all that it has.
 CASES = {
     "title and copyright": (f"MIT License\n\nCopyright (c) 2021 Ann Example\n\n{MIT}", "MIT", ["MIT"]),
@@ -49,3 +51,26 @@ def test_a_catalogue_of_ones_own(spark):
     catalogue = frame(spark, "license string, text string", entries)
     found = scan_licenses(documents(spark, ["DO AS YOU LIKE!", "", "x"]), catalogue).drop("canonical_sha256")
     assert rows_of(found) == [(0, "A", ["A", "B"]), (1, None, []), (2, None, [])]
+
+
+def test_a_catalogue_from_files_knows_terms_without_their_appendix(spark, tmp_path):
+    terms = "Do as you like.\nEND OF TERMS AND CONDITIONS"
+    (tmp_path / "Own 1.0+.txt").write_text(f"{terms}\nHow to apply them.")
+    texts = documents(spark, [f"{terms} How to apply them", terms, "How to apply them."])
+    found = scan_licenses(texts, license_files(spark, str(tmp_path)))
+    assert rows_of(found, "doc_id", "whole_text_license") == [(0, "Own 1.0+"), (1, "Own 1.0+"), (2, None)]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system has no folder of licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    apache, gpl = ((SYSTEM_LICENSES / name).read_text() for name in ("Apache-2.0", "GPL-3"))
+    expected = {
+        apache.replace("[yyyy] [name of copyright owner]", "2024 Example Ltd").replace("http", "https"): "Apache-2.0",
+        apache.partition("APPENDIX")[0].upper(): "Apache-2.0",
+        gpl.replace("License", "Licence").replace("\n", "\r\n"): "GPL-3.0-only",
+        gpl.replace("irrevocable", "revocable"): None,
+    }
+    found = scan_licenses(documents(spark, expected))
+    assert rows_of(found, "doc_id", "whole_text_license") == list(enumerate(expected.values()))
+    computed = license_digests(license_files(spark, str(SYSTEM_LICENSES)))
+    assert LONG_LICENSE_DIGESTS.keys() <= {digest for (digest,) in rows_of(computed, "digest")}

@@ -56,6 +56,30 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
 }
 
+# Canonical digests of the entire texts of long licences. Where there are two, the second is without the appendix.
+# They are what license_digests gives for the license_files of Debian's /usr/share/common-licenses.
+LONG_LICENSE_DIGESTS = {
+    "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2": "Apache-2.0",
+    "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa": "Apache-2.0",
+    "5f57d6b61084743b67446ff3e70e44dffcfa2c06c2d4c951b32fe38987af371a": "Artistic-1.0-Perl",
+    "adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf": "CC0-1.0",
+    "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9": "GFDL-1.2-only",
+    "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103": "GFDL-1.3-only",
+    "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926": "GPL-1.0-only",
+    "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911": "GPL-1.0-only",
+    "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367": "GPL-2.0-only",
+    "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370": "GPL-2.0-only",
+    "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e": "GPL-3.0-only",
+    "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903": "GPL-3.0-only",
+    "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4": "LGPL-2.0-only",
+    "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674": "LGPL-2.0-only",
+    "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce": "LGPL-2.1-only",
+    "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9": "LGPL-2.1-only",
+    "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98": "LGPL-3.0-only",
+    "53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3": "MPL-1.1",
+    "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d": "MPL-2.0",
+}
+
 # Statements that stand alone.
 STATEMENTS = {
     "All rights reserved.": "LicenseRef-All-Rights-Reserved",
@@ -119,6 +143,12 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return _pairs(spark, texts).union(notices.select("license", sentence))
 
 
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The built-in (``digest``, ``license``) of licences that are too long to carry as texts."""
+    pairs = [(identifier, digest) for digest, identifier in LONG_LICENSE_DIGESTS.items()]
+    return _pairs(spark, pairs).select(F.col("text").alias("digest"), "license")
+
+
 def _pairs(spark: SparkSession, pairs: list[tuple[str, str]]) -> DataFrame:
     rows = json.dumps([{"license": identifier, "text": text} for identifier, text in pairs])
     parsed = F.from_json(F.lit(rows), "array<struct<license string, text string>>")

@@ -4,11 +4,11 @@ Texts that differ only in case, punctuation, layout, list numbering, copyright l
 the same canonical form. Any other change, such as an added "not", gives another digest and no match.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.llm.batches import text_or_empty
-from windrow.llm.known_licenses import known_licenses
+from windrow.llm.known_licenses import known_digests, known_licenses
 from windrow.plans.joins import Lookup
 
 # Spellings that mean the same, each with the one that stands for both. They apply to lower-case text without gaps.
@@ -44,6 +44,21 @@ def canonical_lines(text: Column) -> Column:
     return F.regexp_replace(bare, r"[^a-z\n&+\p{L}\p{N}]++|(?<!\d)\+", "")
 
 
+def license_files(spark: SparkSession, path: str) -> DataFrame:
+    """A catalogue of (``license``, ``text``) from a folder with one file per licence, such as the SPDX list's.
+
+    A licence is named like its file, less ``.txt``. One with an appendix after its terms is also listed without it.
+    """
+    files = spark.read.text(path, wholetext=True)
+    # Spark gives the name as a part of a URI, in which a plus sign is no space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    terms = F.regexp_replace("value", r"(?s)(?<=END OF TERMS AND CONDITIONS).*", "")
+    return files.select(
+        F.regexp_replace(name, r"\.txt$", "").alias("license"),
+        F.explode(F.array_distinct(F.array("value", terms))).alias("text"),
+    )
+
+
 def license_digests(catalogue: DataFrame) -> DataFrame:
     """The distinct (``digest``, ``license``) of a catalogue of (``license``, ``text``). Empty texts are left out."""
     entire = F.replace(canonical_lines(text_or_empty()), F.lit("\n"))
@@ -63,7 +78,7 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     give one result, a null id is an id like any other, and an empty table gives no rows. Other columns are ignored.
     Only digests are shuffled, never texts.
     """
-    known = Lookup(license_digests(known_licenses(documents.sparkSession) if catalogue is None else catalogue))
+    known = Lookup(_built_in_digests(documents.sparkSession) if catalogue is None else license_digests(catalogue))
     lines, entire = F.col("lines"), F.replace("lines", F.lit("\n"))
     paragraphs = F.transform(F.split(lines, "\n\n+"), lambda paragraph: F.replace(paragraph, F.lit("\n")))
     parts = F.concat(F.split(lines, "\n"), F.when(lines.contains("\n\n"), paragraphs).otherwise(F.array()))
@@ -86,6 +101,10 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     )
 
 
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    return license_digests(known_licenses(spark)).union(known_digests(spark))
+
+
 def _digest(unit: Column) -> Column:
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         unit = F.replace(unit, F.lit(spelling), F.lit(standard))
