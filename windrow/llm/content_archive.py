@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from windrow.llm.warc import content_address
 from windrow.plans.joins import join_large, join_lookup, join_salted
-from windrow.session import default_settings
+from windrow.plans.lineage import compacted
 from windrow.sources import folders
 from windrow.sources.tables import empty_table
 
@@ -13,8 +13,6 @@ _SCHEMAS = {
     "headers": "warc_header binary, http_header binary, inline boolean, address binary",
     "payloads": "address binary, payload binary",
 }
-# The shuffle of the payloads is of no use once they are written, and is as large as they are.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class ContentArchive:
@@ -45,10 +43,8 @@ class ContentArchive:
             addresses = self._table("headers", [segment]).select("address").distinct()
             known = join_lookup(stored, addresses, ["address"], "left_semi")
             fresh = join_large(fresh, known, ["address", "payload"], "left_anti")
-        with default_settings(self._spark, _RELEASE_SHUFFLES):
-            fresh.write.parquet(f"{segment}/payloads", compression="zstd")
 
-        holders = self._table("payloads", [segment]).unionByName(stored).groupBy("address").count()
+        holders = compacted(fresh, f"{segment}/payloads").unionByName(stored).groupBy("address").count()
         if holders.where(F.col("count") > 1).count():
             raise ValueError("different payloads have the same address; nothing was added")
         folders.make_marker(self._spark, f"{segment}/_COMMITTED")
