@@ -6,7 +6,9 @@ from tests.builders import frame, rows_of
 from tests.llm.corpora import prose, with_clashes
 from windrow.llm.quotations import chat_transcripts, link_quotations
 from windrow.llm.quote_levels import parse_message
+from windrow.plans.joins import BROADCAST_LIMIT_SETTING
 from windrow.plans.lineage import pinned
+from windrow.session import default_settings
 
 SCHEMA = "message_id long, sent_order long, forum string, text string"
 QUESTION = "Does the pump run in winter?\nIt stands outside the barn."
@@ -54,6 +56,23 @@ def test_transcripts_are_in_reply_order_and_of_a_bounded_size(linked):
     ]
 
 
+def test_a_crowd_that_says_the_same_at_one_instant_is_linked_by_its_ids(spark):
+    texts = {number: "> Me too.\nWhy?" if number % 3 == 0 else "Me too." for number in range(900)}
+    crowd = frame(spark, SCHEMA, [(number, None, None, text) for number, text in texts.items()]).repartition(4)
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(link_quotations(crowd), "message_id", "parent_id", "turn")
+    assert found == [(n, n - 1, 1) if n and n % 3 == 0 else (n, None, 0) for n in texts]
+
+
+def test_only_the_latest_version_of_a_message_counts_also_without_broadcasts(spark):
+    versions = [(1, 1, None, "A draft."), *[(1, 2, None, "As sent.")] * 50]
+    replies = [(2, 3, None, "> A draft.\nOld."), *[(3, 3, None, "> As sent.\nNew.")] * 2]
+    messages = with_clashes(frame(spark, SCHEMA, versions + replies), "_version", "_latest", "_passages", "place")
+    with default_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        found = rows_of(link_quotations(messages), "message_id", "parent_id", "text")
+    assert found == [(1, None, "As sent."), (2, None, "Old."), (3, 1, "New.")]
+
+
 def test_no_messages(spark):
     assert link_quotations(frame(spark, SCHEMA, [])).isEmpty()
 

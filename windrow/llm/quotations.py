@@ -2,23 +2,28 @@
 
 Quoted passages are hashed and joined to the messages that first said them. That tells what each message replies
 to without any headers. The replies form conversations, whose turns hold only what their authors wrote.
+
+Messages are parsed once, into a stored table. Linking reads only its ids and hashes; the texts move in the last join.
 """
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from windrow.llm.batches import identified, text_or_empty
+from windrow.llm.batches import Batches, identified, map_batches, text_or_empty
 from windrow.llm.linked_groups import linked_groups
 from windrow.llm.quote_levels import parse_message
-from windrow.llm.workers import for_python
-from windrow.plans.joins import join_large, join_salted
-from windrow.plans.lineage import pinned
-from windrow.plans.ordered import max_before, with_row_index, with_running
+from windrow.plans.joins import join_large, join_lookup, join_salted
+from windrow.plans.lineage import compacted
+from windrow.plans.ordered import RANGE_BLOCKS, max_before, with_row_index, with_running, with_sort_position
+from windrow.sources.folders import fresh_folder, scratch_folder
 from windrow.sources.tables import as_struct
 
 _RESULTS = ["conversation_id", "turn", "parent_id", "quote_level"]
+_WORKING = ["_order", "_passages", "_version", "_latest"]
+_PARTS_SCHEMA = "text string, _passages array<struct<hash long, level int, weight long>>"
 _EARLIEST = -(1 << 63)
 
 
@@ -37,18 +42,15 @@ def link_quotations(messages: DataFrame, scope: str | None = None) -> DataFrame:
     Texts of any length are parsed whole, and no messages give no rows. Other columns are kept, unless they are
     named like a result.
     """
-    parsed = pinned(_parsed(identified(messages, "message_id").drop(*_RESULTS), scope))
-    stamps = parsed.select("message_id", "_order")
-    parents = pinned(_parents(parsed.select("message_id", "_order", F.inline("_passages"))))
-    members = linked_groups(parents.select(F.col("message_id").alias("a"), F.col("parent_id").alias("b")))
-
-    linked = join_large(stamps, parents, ["message_id"], "left")
-    linked = join_large(linked, members.toDF("message_id", "component"), ["message_id"], "left")
-    linked = pinned(linked.withColumn("component", F.coalesce("component", "message_id")))
-    roots = linked.where(F.col("parent_id").isNull()).select("component", F.col("message_id").alias("conversation_id"))
-    threads = join_salted(linked, roots, ["component"])
-    turns = with_row_index(threads, ["conversation_id"], ["_order", "message_id"], "turn")
-    return join_large(turns.select("message_id", *_RESULTS), parsed.drop("_order", "_passages"), ["message_id"])
+    spark = messages.sparkSession
+    folder = fresh_folder(spark, "quotations")
+    versions = _parsed(identified(messages, "message_id").drop(*_RESULTS, *_WORKING), scope)
+    parsed = _latest_versions(compacted(versions, f"{folder}/messages"))
+    with scratch_folder(spark, "quotations") as scratch:
+        sources = _sources(parsed.select("message_id", "_order", F.inline("_passages")), scratch)
+        parents = compacted(_parents(sources), f"{scratch}/parents")
+        turns = compacted(_turns(parsed.select("message_id", "_order"), parents, scratch), f"{folder}/turns")
+    return join_large(turns, parsed.drop(*_WORKING), ["message_id"])
 
 
 def chat_transcripts(turns: DataFrame, role: str = "role", turns_per_part: int = 256) -> DataFrame:
@@ -63,41 +65,72 @@ def chat_transcripts(turns: DataFrame, role: str = "role", turns_per_part: int =
 
 
 def _parsed(messages: DataFrame, scope: str | None) -> DataFrame:
-    """One row per id, with its own ``text``, its ``_order`` and its ``_passages``."""
-    schema = as_struct("own string, passages array<struct<hash long, level int, weight long>>")
-    arrow_type = to_arrow_type(schema)
+    """Each row with its own ``text``, its ``_order``, its ``_passages``, and a ``_version`` that no other has."""
+    parts_schema = as_struct(_PARTS_SCHEMA)
+    parts_type = to_arrow_type(parts_schema)
+
+    def parse(batches: Batches) -> Batches:
+        for batch in batches:
+            parts = map(parse_message, batch["text"].to_pylist(), batch["_scope"].to_pylist())
+            own, passages = pa.array(list(parts), parts_type).flatten()
+            yield batch.drop_columns(["text", "_scope"]).append_column("text", own).append_column("_passages", passages)
+
+    rows = messages.withColumns(
+        {
+            "text": F.make_valid_utf8(text_or_empty()),
+            "_scope": F.make_valid_utf8(text_or_empty(scope) if scope else F.lit("")),
+            "_order": F.coalesce(F.col("sent_order").cast("long"), F.lit(_EARLIEST)),
+        }
+    )
+    parsed = map_batches(rows, parse, StructType([*rows.drop("text", "_scope").schema, *parts_schema]))
+    content, row = F.xxhash64("text", "_passages"), F.monotonically_increasing_id()
+    return parsed.withColumn("_version", F.struct(content.alias("content"), row.alias("row")))
+
 
-    @F.arrow_udf(schema)
-    def parse(texts: pa.Array, scopes: pa.Array) -> pa.Array:
-        return pa.array(list(map(parse_message, texts.to_pylist(), scopes.to_pylist())), arrow_type)
+def _latest_versions(parsed: DataFrame) -> DataFrame:
+    """One row per id. Only the ids that are repeated are looked up, so no text has to move for the others."""
+    latest = F.max(F.struct("_order", "_version"))["_version"].alias("_latest")
+    repeated = parsed.groupBy("message_id").agg(latest, F.count("*").alias("rows")).where("rows > 1").drop("rows")
+    marked = join_lookup(parsed, repeated, ["message_id"], "left")
+    return marked.where(F.isnull("_latest") | (F.col("_latest.row") == F.col("_version.row")))
 
-    messages = for_python(messages)
-    parts = parse(F.make_valid_utf8(text_or_empty()), F.make_valid_utf8(text_or_empty(scope) if scope else F.lit("")))
-    order = F.coalesce(F.col("sent_order").cast("long"), F.lit(_EARLIEST))
-    rows = messages.withColumns({"text": parts.own, "_passages": parts.passages, "_order": order})
-    latest = F.max_by(F.struct("*"), F.struct("_order", F.xxhash64("text", "_passages")))
-    return rows.groupBy("message_id").agg(latest.alias("row")).select("row.*")
 
+def _sources(passages: DataFrame, scratch: str) -> DataFrame:
+    """Each quoted passage with its ``source``: the order and id of the last message that said it before."""
+    stamp, is_own = F.struct("_order", "message_id"), F.col("level") == 0
+    own, quoted = passages.where(is_own), passages.where(~is_own)
+    sayer = F.struct(F.min("_order").alias("_order"), F.min("message_id").alias("message_id"))
+    originals = own.groupBy("hash").agg(F.when(F.min("message_id") == F.max("message_id"), sayer).alias("source"))
+    matched = compacted(join_salted(quoted, originals, ["hash"]), f"{scratch}/matched")
 
-def _parents(passages: DataFrame) -> DataFrame:
+    # Quotes of a passage that many have said are not paired with all of those: one ordered pass finds the latest.
+    contested = matched.where(F.isnull("source")).drop("source")
+    sayings = join_lookup(own, contested.select("hash").distinct(), ["hash"], "left_semi")
+    events = contested.unionByName(sayings).withColumn("own_last", is_own)
+    events = with_sort_position(events, ["hash", "_order", "message_id", "own_last"], "place")
+    latest = {"source": max_before(F.when(is_own, stamp))}
+    resolved = with_running(events, ["hash"], F.col("place"), latest, block_bits=RANGE_BLOCKS)
+    return matched.unionByName(resolved.drop("own_last", "place")).where(~is_own & (F.col("source") < stamp))
+
+
+def _parents(sources: DataFrame) -> DataFrame:
     """For each message that quotes an earlier one, its ``parent_id`` and ``quote_level``."""
-    votes = _sources(passages).groupBy("message_id", "level", "source").agg(F.sum("weight").alias("weight"))
+    # One shuffle serves both steps. A message has no more rows than its text has passages.
+    by_message = sources.drop("hash", "_order").repartition("message_id")
+    votes = by_message.groupBy("message_id", "level", "source").agg(F.sum("weight").alias("weight"))
     best = F.max(F.struct((-F.col("level")).alias("height"), "weight", "source"))
     return votes.groupBy("message_id").agg(
         best["source"]["message_id"].alias("parent_id"), (-best["height"]).alias("quote_level")
     )
 
 
-def _sources(passages: DataFrame) -> DataFrame:
-    """Each quoted passage with its ``source``: the order and id of the last message that said it before."""
-    stamp, is_own = F.struct("_order", "message_id"), F.col("level") == 0
-    originals = passages.where(is_own).groupBy("hash").agg(F.min(stamp).alias("source"), F.count("*").alias("sayers"))
-    contested = F.col("sayers") > 1
-    matched = pinned(join_salted(passages, originals, ["hash"]).where(contested | ~is_own))
-
-    # Quotes of a passage that many have said are not paired with all of those: one ordered pass finds the latest.
-    latest = {"source": max_before(F.when(is_own, stamp))}
-    ordered = matched.where(contested).withColumn("own_last", is_own)
-    resolved = with_running(ordered, ["hash"], F.col("_order"), latest, ties=["message_id", "own_last"])
-    quotes = matched.where(~contested).unionByName(resolved.drop("own_last"))
-    return quotes.where(~is_own & (F.col("source") < stamp))
+def _turns(stamps: DataFrame, parents: DataFrame, scratch: str) -> DataFrame:
+    """Each message's results: its parent, the root of its tree of replies, and its place in that tree."""
+    members = linked_groups(parents.select(F.col("message_id").alias("a"), F.col("parent_id").alias("b")))
+    linked = join_large(stamps, parents, ["message_id"], "left")
+    linked = join_large(linked, members.toDF("message_id", "component"), ["message_id"], "left")
+    linked = compacted(linked.withColumn("component", F.coalesce("component", "message_id")), f"{scratch}/linked")
+    roots = linked.where(F.isnull("parent_id")).select("component", F.col("message_id").alias("conversation_id"))
+    threads = join_salted(linked, roots, ["component"]).drop("component")
+    turns = with_row_index(threads, ["conversation_id"], ["_order", "message_id"], "turn")
+    return turns.select("message_id", *_RESULTS)
