@@ -82,3 +82,9 @@ def test_training_needs_both_kinds_of_finding(spark):
     schema = "value string, before string, after string, path string, label long"
     with pytest.raises(ValueError, match="both"):
         train_scanner(frame(spark, schema, [(None, None, None, None, 1), ("x", "", "", "", None)]))
+
+
+def test_a_saved_scanner_gives_the_same_findings(spark, scanner, folder):
+    scanner.save(spark, folder)
+    table = documents(spark, [line.format(secret) for line, secret in SECRETS.items()] + LOOK_ALIKES)
+    assert rows_of(SecretScanner.load(spark, folder).findings(table)) == rows_of(scanner.findings(table))

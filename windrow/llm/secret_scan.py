@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.llm.batches import text_or_empty
@@ -32,6 +32,19 @@ class SecretScanner:
     dictionary: Sequence[str] = DICTIONARY
     threshold: float = 0.5
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the scanner to a new folder, so that later scans give the same verdicts without training."""
+        self.forest.save(f"{folder}/forest")
+        words = F.lit(list(self.dictionary)).cast("array<string>")
+        settings = spark.range(1, numPartitions=1).select(words, F.lit(self.threshold))
+        settings.toDF("dictionary", "threshold").write.parquet(f"{folder}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SecretScanner":
+        """Read a scanner that :meth:`save` wrote."""
+        dictionary, threshold = spark.read.parquet(f"{folder}/settings").first()
+        return cls(RandomForestClassificationModel.load(f"{folder}/forest"), tuple(dictionary), threshold)
+
     def findings(self, documents: DataFrame, path: str | None = None) -> DataFrame:
         """Every candidate, as ``doc_id``, ``start`` and ``length`` in characters, ``score`` and ``is_secret``.
 
