@@ -19,13 +19,12 @@ from pyspark.sql.types import StructType
 
 from windrow.llm.batches import Batches, Rows, map_batches, map_rows, text_or_empty
 from windrow.llm.workers import for_python
-from windrow.plans.lineage import pinned
+from windrow.plans.lineage import one_wave, pinned
 
 SHORTEST_NGRAM, LONGEST_NGRAM = 4, 7
 
 _HASH_BITS = 22
 _STRETCH_CHARACTERS = 1 << 20
-_FIT_ROWS_PER_TASK = 100_000
 _SPARSE_VECTOR = 0
 
 
@@ -76,9 +75,8 @@ def train_toxicity(
             yield is_toxic, (_SPARSE_VECTOR, len(ngrams), present, ratios[present])
 
     vectors = map_rows(rows, vectorize, StructType().add("label", "integer").add("features", VectorUDT()))
-    vectors = pinned(vectors.repartition(math.ceil((clean + toxic) / _FIT_ROWS_PER_TASK)))
     regression = LogisticRegression(regParam=penalty / (clean + toxic), standardization=False, maxIter=40, tol=1e-4)
-    fitted = regression.fit(vectors)
+    fitted = regression.fit(one_wave(pinned(vectors)))
     return ToxicityModel(ngrams, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
