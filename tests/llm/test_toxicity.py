@@ -1,8 +1,11 @@
 """The toxicity classifier, by held-out accuracy. The insults are invented words."""
 
 import math
+import random
+from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, prose, with_clashes
@@ -26,6 +29,34 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
     assert counts.get((0, 1), 0) / counts[0, 0] < 0.02
 
 
+def test_many_copies_of_a_long_toxic_document_hide_no_held_out_insults(spark, large_dir):
+    labelled = read_table(spark, large_dir, "documents").join(read_table(spark, large_dir, "labels"), "doc_id")
+    labelled, is_held_out = labelled.withColumnRenamed("toxic", "label"), F.expr("crc32(string(doc_id)) % 5 = 0")
+    training = labelled.where(~is_held_out).select("text", "label")
+    longest = training.where("label = 1").orderBy(F.length("text").desc(), "text").limit(1)
+    fitted = train_toxicity(training.union(spark.range(3000).crossJoin(longest).drop("id")))
+    scored = score_toxicity(labelled.where(is_held_out), fitted)
+    clean, toxic = rows_of(scored.groupBy("label").agg(F.count_if(F.col("score") >= 0.5), F.count("*")))
+    assert toxic[1] / toxic[2] > 0.8
+    assert clean[1] / clean[2] < 0.02
+
+
+def test_every_ngram_with_enough_evidence_counts_however_many_have_more(spark):
+    draw = random.Random(0)
+    rant = " ".join("".join(draw.choices(ascii_lowercase, k=8)) for _ in range(300))
+    endings = [rant] * 30 + ["snorkwit"] * 20 + [""] * 200
+    rows = [(f"{prose(n)} {ending}", int(bool(ending))) for n, ending in enumerate(endings)]
+    fitted = train_toxicity(frame(spark, SCHEMA, rows))
+    scored = score_toxicity(documents(spark, [f"{prose(900)} snorkwit", rant, prose(901)]), fitted)
+    assert [score >= 0.5 for _, score in rows_of(scored, "doc_id", "score")] == [True, True, False]
+    assert len(fitted.ngrams) > 6000
+
+
+def test_equal_texts_count_once_for_each_of_their_labels(spark):
+    fitted = train_toxicity(frame(spark, SCHEMA, [("snorkwit", 1), ("snorkwit", 0), (prose(1), 0)] * 50))
+    assert len(fitted.ngrams) == 0 and fitted.bias == pytest.approx(math.log(1.5 / 3))
+
+
 def test_an_insult_is_found_in_any_form_and_at_the_end_of_a_long_text(spark, model):
     texts = ["SNORKWIT!", "such snorkwittery", f"{LONG_TEXT} snorkwit", LONG_TEXT, *ODD_TEXTS]
     scored = score_toxicity(with_clashes(documents(spark, texts)), model)

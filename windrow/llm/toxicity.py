@@ -1,8 +1,8 @@
 """A toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-Training counts over all labelled texts in how many of each class an n-gram occurs. The n-grams that tell the
-classes apart become features, each with the value of its log-count ratio, and a logistic regression is fitted on
-them. Nothing is sampled, and the model's size is fixed by ``max_features``.
+Training counts over all distinct labelled texts in how many of each class an n-gram occurs. The n-grams that tell
+the classes apart become features, each with the value of its log-count ratio, and a logistic regression is fitted
+on them. Nothing is sampled, and only the number of hashes, 2^22, bounds the model's size.
 """
 
 import math
@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from windrow.llm.batches import Batches, Rows, map_batches, map_rows, text_or_empty
 from windrow.llm.workers import for_python
-from windrow.plans.lineage import one_wave, pinned
+from windrow.plans.lineage import compacted, one_wave, pinned
+from windrow.sources.folders import scratch_folder
 
 SHORTEST_NGRAM, LONGEST_NGRAM = 4, 7
 
@@ -48,23 +49,27 @@ class ToxicityModel:
         return cls(np.array(row.ngrams, np.int32), np.array(row.weights), row.bias)
 
 
-def train_toxicity(
-    labelled: DataFrame, max_features: int = 4096, min_evidence: float = 13.0, penalty: float = 1.0
-) -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, min_evidence: float = 13.0, penalty: float = 1.0) -> ToxicityModel:
     """Learn from ``text`` and ``label``, which is 1 for toxic and 0 for clean. Rows with any other label are skipped.
 
-    The features are the ``max_features`` n-grams with the highest G-test statistic, which must reach
-    ``min_evidence``: without that choice, the chance n-grams of a long text outweigh one insult in it.
+    Equal texts with the same label count once, since a copy is no further evidence.
+    The features are all n-grams whose G-test statistic reaches ``min_evidence``: without that test, the chance
+    n-grams of a long text outweigh one insult in it.
     ``penalty`` is the strength of the L2 term. With no feature, or with a class missing, every text gets the
     smoothed share of toxic ones, which is below one half when there are no labels at all.
     """
     label = F.col("label").try_cast("int")
     rows = labelled.where(label.isin(0, 1)).select(_valid_text().alias("text"), label.alias("label"))
+    with scratch_folder(labelled.sparkSession, "toxicity") as folder:
+        return _fit(compacted(rows.distinct(), f"{folder}/texts"), min_evidence, penalty)
+
+
+def _fit(rows: DataFrame, min_evidence: float, penalty: float) -> ToxicityModel:
     clean, toxic = rows.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
     prior = ToxicityModel(np.zeros(0, np.int32), np.zeros(0), math.log((toxic + 0.5) / (clean + 1)))
     if not (clean and toxic):
         return prior
-    ngrams, ratios = _telling_ngrams(rows, clean, toxic, max_features, min_evidence)
+    ngrams, ratios = _telling_ngrams(rows, clean, toxic, min_evidence)
     if not len(ngrams):
         return prior
 
@@ -101,9 +106,7 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
 
-def _telling_ngrams(
-    rows: DataFrame, clean: int, toxic: int, max_features: int, min_evidence: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _telling_ngrams(rows: DataFrame, clean: int, toxic: int, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
     """The chosen n-grams and their log-count ratios, smoothed by one text that is shared between the classes."""
     counts = map_batches(rows, _count_ngrams, "ngram int, clean long, toxic long")
     totals = counts.groupBy("ngram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
@@ -114,9 +117,8 @@ def _telling_ngrams(
 
     evidence = surprise(in_toxic, share) + surprise(in_clean, 1 - share)
     ratio = F.log((in_toxic + share) / toxic) - F.log((in_clean + 1 - share) / clean)
-    best = totals.where(evidence >= min_evidence).orderBy(evidence.desc(), "ngram").limit(max_features)
-    chosen = best.select("ngram", ratio).collect()
-    return np.array([row[0] for row in chosen], np.int32), np.array([row[1] for row in chosen])
+    chosen = totals.where(evidence >= min_evidence).select("ngram", ratio.alias("ratio")).toArrow().sort_by("ngram")
+    return chosen["ngram"].to_numpy(), chosen["ratio"].to_numpy()
 
 
 def _count_ngrams(batches: Batches) -> Batches:
