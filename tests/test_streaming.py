@@ -163,6 +163,37 @@ def test_holes_and_repeats_use_up_none_of_the_cap(spark, folder):
     assert rows_of(monitor.batches()) == [(0, "t", 0, 0, 9, 2), (0, "t", 1, 4, 4, 1), (1, "t", 0, 2**40, 2**40, 1)]
 
 
+def test_a_segment_is_spread_over_several_files_and_still_is_one_batch(spark, folder):
+    wide = [record(offset, 0, partition=partition) for partition in range(30) for offset in range(2)]
+    monitor, throttle = BatchMonitor(spark, folder), Throttle(spark, f"{folder}/throttle", cap=2)
+    throttle.process(records(spark, *wide, *[record(offset, 0) for offset in (2, 3, 4)]), 0)
+    files = Path(folder, "throttle/queue/load=0/segment=0").glob("part-*")
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(sizes) == 60 and max(sizes) <= 30
+    monitor.drain(throttle.stream)
+    first_batch = [(0, "t", partition, 0, 1, 2) for partition in range(30)]
+    assert sorted(rows_of(monitor.batches())) == [*first_batch, (1, "t", 0, 2, 3, 2), (2, "t", 0, 4, 4, 1)]
+
+
+def test_the_cap_holds_after_a_restart_on_a_larger_cluster(spark, folder, monkeypatch):
+    monitor = BatchMonitor(spark, folder)
+    Throttle(spark, f"{folder}/throttle", cap=1).process(records(spark, record(0, 0), record(1, 0)), 0)
+    monkeypatch.setattr("windrow.streaming.throttle.task_count", lambda _: 7)
+    throttle = Throttle(spark, f"{folder}/throttle", cap=1)
+    throttle.process(records(spark, record(2, 0)), 1)
+    with monitor.running(throttle.stream, every_seconds=0) as (query,):
+        query.processAllAvailable()
+    assert rows_of(monitor.batches(), "batch_no", "first_offset", "batch_rows") == [(0, 0, 1), (1, 1, 1), (2, 2, 1)]
+
+
+def test_a_queue_that_saved_no_file_count_is_read_a_file_at_a_time(spark, folder):
+    for offset in range(2):
+        records(spark, record(offset, 0)).coalesce(1).write.parquet(f"{folder}/throttle/queue/load=0/segment={offset}")
+    monitor = BatchMonitor(spark, folder)
+    monitor.drain(Throttle(spark, f"{folder}/throttle", cap=1).stream)
+    assert rows_of(monitor.batches(), "batch_no", "batch_rows") == [(0, 1), (1, 1)]
+
+
 def test_a_topic_folder_can_be_drained_in_limited_batches(spark, folder):
     topics, monitor = TopicFolder(spark, f"{folder}/topics"), BatchMonitor(spark, folder)
     for offset in range(3):

@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from windrow.functions.numbers import floor_div
 from windrow.operators.offsets import distinct_records, with_record_index
-from windrow.schemas import RECORD_COLUMNS, RECORD_SCHEMA
+from windrow.schemas import POSITION, RECORD_COLUMNS, RECORD_SCHEMA
+from windrow.session import task_count
 from windrow.sources import folders
 from windrow.sources.tables import splittable_writer
 from windrow.streaming.base import MicroBatchJob, StreamJob
 
+_CACHED_SEGMENTS = 1000
+
 
 class Throttle(MicroBatchJob):
     """Takes records in at any speed, and gives them out as ``stream``: each partition's next ``cap`` per batch.
 
-    The file source can limit a batch only by files. Records are therefore queued, once each, in segment files
-    that have at most ``cap`` of every partition, and the source takes one file per batch. Their order rests on
-    modification times, which the file system must allow to be set.
+    The file source can limit a batch only by files. Records are therefore queued, once each, in segments that have
+    at most ``cap`` of every partition. Every segment has the same number of files, one for each writing task, and
+    the source takes that many per batch. The number is saved with the queue, so it outlasts a change of cluster.
+    The order of segments rests on modification times, which the file system must allow to be set.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cap: int):
@@ -28,7 +32,12 @@ class Throttle(MicroBatchJob):
         self.cap = cap
         self._queue = f"{folder}/queue"
         folders.make_folder(spark, self._queue)
-        reader = spark.readStream.schema(RECORD_SCHEMA).options(maxFilesPerTrigger=1, recursiveFileLookup=True)
+        # A queue that has loads but no saved number has segments of one file.
+        files = 1 if folders.children(spark, self._queue) else task_count(spark)
+        self._files = int(folders.remembered(spark, f"{folder}/files-per-segment", lambda: str(files)))
+        # The source ends a batch where its cached listing ends, which must therefore be between two segments.
+        limits = {"maxFilesPerTrigger": self._files, "maxCachedFiles": self._files * _CACHED_SEGMENTS}
+        reader = spark.readStream.schema(RECORD_SCHEMA).options(**limits, recursiveFileLookup=True)
         self.stream = reader.parquet(self._queue)
 
     def feed(self, job: StreamJob, records: DataFrame, every_seconds: float | None = None) -> None:
@@ -46,17 +55,29 @@ class Throttle(MicroBatchJob):
         indexed = distinct_records(with_record_index(batch, "index"))
         segments = indexed.select(*RECORD_COLUMNS, floor_div(F.col("index"), self.cap).alias("segment"))
         draft = folders.OwnFolder(self.spark, f"{self.folder}/draft-")
-        writer = splittable_writer(segments.repartition("segment")).option("maxRecordsPerFile", 0)
+        # By position alone, Spark would reuse the shuffle that drops the copies, and may merge its tasks into one.
+        spread = segments.repartition(self._files, "segment", *POSITION)
+        writer = splittable_writer(spread).option("maxRecordsPerFile", 0)
         writer.parquet(draft.path, mode="append", partitionBy="segment")
 
         # Whole seconds apart, since some file systems keep no finer times.
         stamp = max(int(time.time()), self._last_stamp(batch_id - 1))
         for number in folders.numbered_children(self.spark, draft.path, "segment"):
-            (file,) = folders.matches(self.spark, f"{draft.path}/segment={number}/part-*")
             stamp += 1
-            folders.set_modified(self.spark, file, stamp * 1000)
+            for file in self._padded(f"{draft.path}/segment={number}"):
+                folders.set_modified(self.spark, file, stamp * 1000)
         folders.write_text(self.spark, f"{draft.path}/_LAST_STAMP", str(stamp))
         draft.publish_as(f"{self._queue}/load={batch_id}")
 
+    def _padded(self, segment: str) -> list[str]:
+        """Fill a segment up with empty files, which the source counts but does not read, and list all its files."""
+        files = folders.matches(self.spark, f"{segment}/part-*")
+        if len(files) > self._files:
+            raise RuntimeError(f"{segment} has {len(files)} files, but a batch takes {self._files}")
+        padding = [f"{segment}/padding-{number}" for number in range(len(files), self._files)]
+        for file in padding:
+            folders.make_marker(self.spark, file)
+        return files + padding
+
     def _last_stamp(self, batch_id: int) -> int:
         return int(folders.read_text(self.spark, f"{self._queue}/load={batch_id}/_LAST_STAMP")) if batch_id >= 0 else 0
