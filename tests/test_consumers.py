@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, feed, forget_last_batch, frame, record, records, rows_of, wire, write_tables
 from windrow.functions.report_text import LABELS, report_text
-from windrow.jobs import consumers, streams
+from windrow.jobs import benchmarks, consumers, streams
 from windrow.operators.console import parse_reports
 from windrow.operators.decode import decode_records, usable_messages
 from windrow.operators.windows import summarize_windows, window_reports
@@ -270,6 +270,18 @@ def test_the_search_ends_where_even_the_least_load_overruns():
     assert tried[-1] == 0.1
 
 
+def test_benchmark_judges_by_the_consumers_own_window(spark, tmp_path, monkeypatch):
+    # The clock's readings around the warm-up, two windows of 4 s and two of 11 s.
+    readings = iter([0, 1, 10, 14, 20, 24, 100, 111, 200, 211])
+    monkeypatch.setattr("windrow.streaming.consumer.monotonic", lambda: next(readings))
+    data_dir = write_tables(tmp_path, producer_plans=[(1, "t", 2, None, None)])
+    steps = benchmarks.benchmark_sustained_rate(spark, data_dir, tolerance=15)
+    assert rows_of(steps, "step", "processing_ms", "expected_ms", "kept_up") == [
+        (0, 4_000, 10_000, True),
+        (1, 11_000, 10_000, False),
+    ]
+
+
 def test_benchmark_goes_on_until_the_consumer_overruns(spark, monkeypatch):
     # The clock's readings at the start and end of the warm-up and of two steps.
     readings = iter([0, 1, 10, 14, 100, 111])
