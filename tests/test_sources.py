@@ -2,6 +2,7 @@
 
 from datetime import timezone
 from pathlib import Path
+from time import monotonic, sleep
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, record, records, rows_of, wire, write_tables
 from windrow.jobs.messages import topic_dump_reload
-from windrow.operators.produce import publish
+from windrow.operators.produce import produce, publish
 from windrow.operators.report_table import ReportTable
 from windrow.operators.retention import expire_records
 from windrow.schemas import RECORD_SCHEMA
@@ -46,6 +47,28 @@ def test_an_append_appears_whole_with_its_end_offsets_or_not_at_all(spark, folde
     assert not any("topic_dir" in path for path in topics.ends().inputFiles())
 
 
+def test_a_published_message_takes_only_a_few_bytes(spark, folder):
+    topics, messages = TopicFolder(spark, folder), 100_000
+    produce(topics, frame(spark, "producer_plans", [(1, "t", messages + 1, None, None)]))
+    assert topics.read().count() == messages
+    assert folders.content_bytes(spark, folder) < 7 * messages
+
+
+def test_an_append_writes_records_as_they_come(spark, folder):
+    def after_a_file_is_open(batches):
+        yield from batches
+        deadline = monotonic() + 20
+        while not any(Path(folder).rglob("part-*")):
+            assert monotonic() < deadline, "the records are held back"
+            sleep(0.05)
+
+    rows = [record(offset, 0, topic="ab"[offset % 2]) for offset in range(30_000)]
+    table, topics = records(spark, *rows).coalesce(1), TopicFolder(spark, folder)
+    topics.append(table.mapInArrow(after_a_file_is_open, table.schema))
+    assert rows_of(topics.read()) == sorted(rows)
+    assert len(list(Path(folder).glob("*/topic_dir=*/part-*"))) == 2
+
+
 def test_expiry_merges_files_keeps_end_offsets_and_can_be_repeated(spark, folder):
     topics = TopicFolder(spark, f"{folder}/topics")
     for offset in range(3):
