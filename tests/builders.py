@@ -1,6 +1,8 @@
 """Small tables built by hand. All payloads, uids and log lines in the tests are made up."""
 
 import json
+import uuid
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -8,7 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from windrow.plans.sizing import TASK_BYTES_SETTING
 from windrow.schemas import TABLE_SCHEMAS
+from windrow.session import default_settings
 from windrow.sources.topics import TopicFolder
 from windrow.streaming.base import StreamJob
 
@@ -80,6 +84,20 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def in_small_tasks(spark: SparkSession, task_bytes: int, job: Callable[[], DataFrame]) -> tuple[list[tuple], int]:
+    """A job's rows when a task may hold only so many bytes, and the most tasks that one of its stages ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with default_settings(spark, {TASK_BYTES_SETTING: str(task_bytes)}):
+            rows = rows_of(job())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds]
+    return rows, max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
 def feed(job: StreamJob, *rows: tuple) -> None:
     """Append records to a topic folder beside the job's output, and let the job catch up."""
     topics = TopicFolder(job.spark, f"{job.folder}/input")

@@ -1,8 +1,10 @@
 """What the audits of consumer groups must not overlook."""
 
-from tests.builders import at, frame, record, records, rows_of
+import pytest
+
+from tests.builders import at, frame, in_small_tasks, record, records, rows_of
 from windrow.operators.groups import commit_safety, outages
-from windrow.operators.reads import head_to_head
+from windrow.operators.reads import first_read_waits, head_to_head, wait_quantiles
 
 
 def fetches(spark, *rows: tuple):
@@ -34,3 +36,12 @@ def test_leads_are_rounded_down_and_a_group_that_read_nothing_is_still_compared(
         ("t", "a", "c", 0, 3, 0, 0, 0, None),
         ("t", "b", "c", 0, 3, 0, 0, 0, None),
     ]
+
+
+@pytest.mark.parametrize("copies", [2, 10_001])
+def test_waits_are_found_in_as_many_tasks_as_the_reads_need(spark, copies):
+    log = records(spark, *[record(offset, 0) for offset in [*range(4000), *[7] * copies]])
+    fetched = fetches(spark, ("a", 0, 3000, 1), ("a", 0, 2**62, 2), ("b", 0, 4000, 3))
+    rows, tasks = in_small_tasks(spark, 80_000, lambda: wait_quantiles(first_read_waits(log, fetched)))
+    assert rows == [("a", "t", 4000, 1000, 2000, 2000, 2000), ("b", "t", 4000, 3000, 3000, 3000, 3000)]
+    assert 30 <= tasks <= 50

@@ -12,6 +12,7 @@ from windrow.plans.counting import bit_of, bitmap_words, bits_below, consecutive
 from windrow.plans.joins import join_lookup
 from windrow.plans.lineage import pinned
 from windrow.plans.ordered import max_before, sum_before, with_running
+from windrow.plans.sizing import row_bytes
 from windrow.schemas import BATCH_SECONDS, PARTITION, POSITION, WINDOW_SECONDS
 
 _MANY_COPIES = 10_000
@@ -22,6 +23,15 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(POSITION)
 
 
+def measure_records(records: DataFrame) -> tuple[int, bool]:
+    """The bytes that the rows take in memory, and whether a record has too many copies to send to one task."""
+    words = records.groupBy(*PARTITION, word_of(F.col("msg_offset"))).agg(
+        F.count("*").alias("rows"), F.sum(row_bytes(records)).alias("bytes")
+    )
+    held_bytes, most_rows = words.agg(F.zeroifnull(F.sum("bytes")), F.zeroifnull(F.max("rows"))).first()
+    return held_bytes, most_rows > _MANY_COPIES
+
+
 def distinct_in_log_order(records: DataFrame) -> DataFrame:
     """One row for each record, with an equal and unbroken stretch of the logs in every task.
 

@@ -12,7 +12,7 @@ from windrow.functions.numbers import percentile_rank
 from windrow.functions.times import epoch_millis, millis_between, period_start
 from windrow.functions.wire import utf8_text
 from windrow.operators.decode import usable_messages
-from windrow.operators.offsets import with_payloads
+from windrow.operators.offsets import measure_records, with_payloads
 from windrow.plans.counting import (
     WORD_BITS,
     bit_of,
@@ -27,8 +27,12 @@ from windrow.plans.joins import join_large, join_lookup
 from windrow.plans.lineage import pinned
 from windrow.plans.ordered import min_after, sum_before, with_running
 from windrow.plans.ranges import aligned_pieces, expand_range
+from windrow.plans.sizing import spread_by_hash
 from windrow.schemas import PARTITION, POSITION, READER, WINDOW_SECONDS
 
+# The memory for one group's read of one record, in the partial and the final aggregate together.
+_READ_BYTES = 256
+
 
 def read_time_reports(records: DataFrame, fetches: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Each group's window reports by the time of reading. A record counts once for each fetch of it."""
@@ -95,7 +99,8 @@ def read_audit(records: DataFrame, subscriptions: DataFrame, fetches: DataFrame)
 def first_reads(records: DataFrame, fetches: DataFrame) -> DataFrame:
     """For each group and record it read, when the record ``arrived_at`` and was first ``fetched_at``.
 
-    Overlapping fetches are first merged piece by piece, so a record meets only a few of them.
+    Overlapping fetches are first merged piece by piece, so a record meets only a few of them. The number of
+    tasks follows the number of records and reads, so what each one holds does not grow with them.
     """
     bitmap = _offset_bitmap(records, fetches)
     start, until, word_start = F.col("from_place"), F.col("until_place"), F.col("word_no") * WORD_BITS
@@ -107,10 +112,14 @@ def first_reads(records: DataFrame, fetches: DataFrame) -> DataFrame:
     by_word = expand_range(pieces, word_of(start), word_of(until - 1) + 1, "word_no").join(
         bitmap.select(*PARTITION, "word_no", "word"), [*PARTITION, "word_no"]
     )
-    offset = F.col("msg_offset")
-    stamps = records.select(*POSITION, "arrived_at").distinct().withColumn("word", word_of(offset))
+    offset, keys = F.col("msg_offset"), ["word", *PARTITION]
+    stamps = records.select(*POSITION, "arrived_at", word_of(offset).alias("word"))
+    held_bytes, many_copies = measure_records(stamps)
+    held_bytes += _most_reads(fetches, bitmap) * _READ_BYTES
+    if many_copies:
+        stamps = stamps.distinct()
     return (
-        join_large(stamps, by_word, ["word", *PARTITION])
+        join_large(spread_by_hash(stamps, keys, held_bytes), spread_by_hash(by_word, keys, held_bytes), keys)
         .where((word_start + bit_of(offset)).between(start, until - 1))
         .groupBy(*READER, "word", "msg_offset")
         .agg(F.min("arrived_at").alias("arrived_at"), F.min("fetched_at").alias("fetched_at"))
@@ -213,6 +222,15 @@ def _offset_bitmap(records: DataFrame, fetches: DataFrame) -> DataFrame:
     return pinned(with_running(words, PARTITION, F.col("word"), results))
 
 
+def _most_reads(fetches: DataFrame, bitmap: DataFrame) -> int:
+    """A bound on the first reads: no reader has more than the offsets it fetched, or than its partition's records."""
+    length = F.col("until_offset").cast("decimal(20, 0)") - F.col("from_offset")
+    fetched = fetches.where(length > 0).groupBy(*READER).agg(F.sum(length).alias("offsets"))
+    stored = bitmap.groupBy(*PARTITION).agg(bit_total().alias("records"))
+    (reads,) = fetched.join(stored, PARTITION).agg(F.zeroifnull(F.sum(F.least("offsets", "records")))).first()
+    return int(reads)
+
+
 def _locate(fetches: DataFrame, bitmap: DataFrame) -> DataFrame:
     """The fetches that returned something, with the ``first_offset`` they returned and both ends restated.
 
