@@ -1,5 +1,8 @@
 """What the audits of consumer groups must not overlook."""
 
+from functools import partial
+from itertools import combinations
+
 import pytest
 
 from tests.builders import at, frame, in_small_tasks, record, records, rows_of
@@ -45,3 +48,14 @@ def test_waits_are_found_in_as_many_tasks_as_the_reads_need(spark, copies):
     rows, tasks = in_small_tasks(spark, 80_000, lambda: wait_quantiles(first_read_waits(log, fetched)))
     assert rows == [("a", "t", 4000, 1000, 2000, 2000, 2000), ("b", "t", 4000, 3000, 3000, 3000, 3000)]
     assert 30 <= tasks <= 50
+
+
+def test_more_groups_on_a_topic_are_compared_in_more_tasks(spark):
+    log, widths = records(spark, *[record(offset, 0) for offset in range(2000)]), []
+    for groups in ("ab", "abcdef"):
+        subscriptions = frame(spark, "subscriptions", [(group, "t", "smallest", at(0)) for group in groups])
+        fetched = fetches(spark, *[(group, 0, 2000, ord(group)) for group in groups])
+        rows, tasks = in_small_tasks(spark, 80_000, partial(head_to_head, log, subscriptions, fetched))
+        assert rows == [("t", a, b, 2000, 0, 0, 2000, 0, (ord(b) - ord(a)) * 1000) for a, b in combinations(groups, 2)]
+        widths.append(tasks)
+    assert widths[1] > 2 * widths[0] >= 30

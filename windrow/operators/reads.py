@@ -136,6 +136,7 @@ def head_to_head(records: DataFrame, subscriptions: DataFrame, fetches: DataFram
     """For every two groups on a topic: the records that both or only one read, who was first, and by how much.
 
     Each record's readers are compared where the record lies, and only a count per pair and lead is shuffled.
+    That happens in the tasks of :func:`first_reads`, of which there are more the more groups read a record.
     """
     members, pair = subscriptions.select("topic", "group_name"), ["topic", "group_a", "group_b"]
     reads = first_reads(records, join_lookup(fetches, members, members.columns, "left_semi"))
