@@ -8,8 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, record, records, rows_of, wire, write_tables
+from tests.builders import at, frame, in_small_tasks, record, records, rows_of, wire, write_tables
 from windrow.jobs.messages import topic_dump_reload
+from windrow.operators.offsets import distinct_in_log_order
 from windrow.operators.produce import produce, publish
 from windrow.operators.report_table import ReportTable
 from windrow.operators.retention import expire_records
@@ -88,6 +89,22 @@ def test_expiry_merges_files_keeps_end_offsets_and_can_be_repeated(spark, folder
     assert rows_of(topics.read(["emptied"]), "msg_offset") == [(3,)]
 
 
+def test_records_are_stored_and_merged_in_as_many_tasks_as_their_bytes_need(spark, folder):
+    rows = [record(offset, offset, wire(offset, "u" * 900)) for offset in range(2000)]
+    topics, commits = TopicFolder(spark, folder), frame(spark, "offset_commits", [])
+
+    def stored():
+        topics.append(distinct_in_log_order(records(spark, *rows, *rows[:10])))
+        return topics.read()
+
+    copy, tasks = in_small_tasks(spark, 50_000, stored)
+    assert copy == rows and 36 <= tasks <= 45
+    report, _ = in_small_tasks(spark, 50_000, lambda: expire_records(topics, commits, at(1000)))
+    assert report == [("t", 0, 1000, sum(len(row[-1]) for row in rows[:1000]), 0, 2000, 1000, 1000)]
+    assert rows_of(topics.read()) == rows[1000:]
+    assert 18 <= len(topics.read().inputFiles()) <= 23
+
+
 def test_merging_files_neither_repeats_nor_loses_records_for_a_consumer(spark, folder):
     topics, monitor = TopicFolder(spark, f"{folder}/topics"), BatchMonitor(spark, folder)
     stream = topics.stream()

@@ -12,7 +12,7 @@ from windrow.plans.counting import bit_of, bitmap_words, bits_below, consecutive
 from windrow.plans.joins import join_lookup
 from windrow.plans.lineage import pinned
 from windrow.plans.ordered import max_before, sum_before, with_running
-from windrow.plans.sizing import row_bytes
+from windrow.plans.sizing import row_bytes, spread_by_range
 from windrow.schemas import BATCH_SECONDS, PARTITION, POSITION, WINDOW_SECONDS
 
 _MANY_COPIES = 10_000
@@ -33,15 +33,15 @@ def measure_records(records: DataFrame) -> tuple[int, bool]:
 
 
 def distinct_in_log_order(records: DataFrame) -> DataFrame:
-    """One row for each record, with an equal and unbroken stretch of the logs in every task.
+    """One row for each record, with an equal, bounded and unbroken stretch of the logs in every task.
 
     Written by topic, that gives few and sorted files. One shuffle does both, unless a look at the offsets
     shows so many copies of a record that they have to be combined before they go to one task.
     """
-    rows_per_word = records.groupBy(*PARTITION, word_of(F.col("msg_offset"))).count()
-    if not rows_per_word.where(F.col("count") > _MANY_COPIES).isEmpty():
+    held_bytes, many_copies = measure_records(records)
+    if many_copies:
         records = distinct_records(records)
-    return distinct_records(records.repartitionByRange(*POSITION))
+    return distinct_records(spread_by_range(records, POSITION, held_bytes))
 
 
 def missing_from(stored: DataFrame, records: DataFrame) -> DataFrame:

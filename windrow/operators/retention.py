@@ -10,6 +10,7 @@ from windrow.functions.wire import byte_count
 from windrow.operators.groups import latest_commits
 from windrow.plans.joins import join_lookup
 from windrow.plans.lineage import pinned
+from windrow.plans.sizing import row_bytes, spread_by_range
 from windrow.schemas import PARTITION, POSITION
 from windrow.sources.topics import TopicFolder
 
@@ -35,9 +36,12 @@ def expire_records(topics: TopicFolder, commits: DataFrame, before: datetime | s
             F.count_if(expired).alias("expired_records"),
             F.sum(F.when(expired, byte_count("payload"))).alias("expired_bytes"),
             F.count_if(old & ~expired).alias("held_records"),
+            F.sum(F.when(~expired, row_bytes(records))).alias("kept_bytes"),
         )
     )
-    topics.replace(judged.where(~expired).repartitionByRange(*POSITION).sortWithinPartitions(*POSITION), as_of)
+    (kept_bytes,) = removed.agg(F.zeroifnull(F.sum("kept_bytes"))).first()
+    merged = spread_by_range(judged.where(~expired), POSITION, kept_bytes)
+    topics.replace(merged.sortWithinPartitions(*POSITION), as_of)
 
     remaining = topics.read().groupBy(*PARTITION)
     kept = remaining.agg(F.count("*").alias("kept_records"), F.min(offset).alias("first_offset"))
