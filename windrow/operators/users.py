@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.times import enclosing_periods, period_start
+from windrow.operators.offsets import measure_records
 from windrow.plans.components import connected_components
-from windrow.plans.lineage import pinned, staged
+from windrow.plans.joins import join_lookup
+from windrow.plans.lineage import compacted, pinned
 from windrow.plans.ordered import with_trailing
 from windrow.schemas import PARTITION, POSITION, WINDOW_SECONDS
+from windrow.sources.folders import scratch_folder
 
 # A sketch keeps the 2**13 lowest hashes: exact up to that many uids, then within about 1.1%, in 64 KB.
 _SKETCH_BITS = 13
@@ -101,31 +104,59 @@ def recover_pools(messages: DataFrame) -> DataFrame:
     """Group uids by the producer run that they came from, named by the group's lowest uid.
 
     Two uids share a run if they follow each other in both offset and number. A uid that occurs in
-    several topics belongs to no single run and is left out.
+    several topics belongs to no single run and is left out. Records are shuffled once, and they and
+    their links carry a number in place of each uid.
     """
-    uid, message = F.col("uid"), F.col("message")
-    with staged(messages.select(*POSITION, message, uid).distinct()) as decoded:
-        members = pinned(
-            decoded.select(uid, "topic")
-            .distinct()
-            .groupBy(uid)
-            .agg(F.min("topic").alias("topic"), F.count("*").alias("topics"))
-            .where(F.col("topics") == 1)
-        )
-        links = _successive_uids(decoded)
-        for end in ("a", "b"):
-            links = links.join(members.select(uid.alias(end)), end, "left_semi")
-        components = connected_components(links).withColumnRenamed("node", "uid")
-
-    labelled = members.join(components, "uid", "left").withColumn("component", F.coalesce("component", uid))
+    uid, node = F.col("uid"), F.col("node")
+    with scratch_folder(messages.sparkSession, "pools") as scratch:
+        decoded = compacted(messages.select(*POSITION, "message", uid), f"{scratch}/decoded").dropna(subset="uid")
+        uids = pinned(_numbered_uids(decoded))
+        components = connected_components(_successive_nodes(_with_nodes(decoded, uids)))
+
+    members = uids.where(F.isnotnull(node))
+    labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", node))
     pools = pinned(labelled.groupBy("component").agg(F.min(uid).alias("pool_id"), F.count("*").alias("pool_uids")))
     return labelled.join(pools, "component").select("uid", "topic", "pool_id", "pool_uids")
 
 
-def _successive_uids(messages: DataFrame) -> DataFrame:
-    """The distinct uids ``a`` and ``b`` of records where both offset and number rise by one."""
-    record = F.struct("msg_offset", "message", "uid")
-    paired = with_trailing(messages, PARTITION, "msg_offset", 1, lambda past: {"before": F.lag(record).over(past)})
+def _uid_hash() -> Column:
+    """A hash of the uid that is never negative."""
+    return F.shiftrightunsigned(F.xxhash64("uid"), 1)
+
+
+def _numbered_uids(messages: DataFrame) -> DataFrame:
+    """Each uid with its topic and a ``node`` number of its own, which is null if it occurs in several topics.
+
+    The number is the uid's hash. Uids that share a hash get negative numbers instead.
+    """
+    shares_hash = F.count("*").over(Window.partitionBy(_uid_hash())) > 1
+    number = F.when(shares_hash, -1 - F.monotonically_increasing_id()).otherwise(_uid_hash())
+    return (
+        messages.select("uid", "topic")
+        .distinct()
+        .groupBy("uid")
+        .agg(F.min("topic").alias("topic"), F.count("*").alias("topics"))
+        .select("uid", "topic", F.when(F.col("topics") == 1, number).alias("node"))
+    )
+
+
+def _with_nodes(messages: DataFrame, uids: DataFrame) -> DataFrame:
+    """The messages that can link, with the ``node`` for their uid. Only nodes other than the hash are looked up."""
+    listed = uids.where(~F.col("node").eqNullSafe(_uid_hash())).select("uid", "node", F.lit(True).alias("listed"))
+    node = F.when(F.col("listed"), F.col("node")).otherwise(_uid_hash())
+    numbered = join_lookup(messages, listed, ["uid"], "left").select(*POSITION, "message", node.alias("node"))
+    return numbered.dropna(subset=["message", "node"])
+
+
+def _successive_nodes(messages: DataFrame) -> DataFrame:
+    """The nodes ``a`` and ``b`` of records where both offset and number rise by one. Of copies, the first links."""
+    held_bytes, many_copies = measure_records(messages)
+    if many_copies:
+        messages = messages.distinct()
+    record = F.struct("msg_offset", "message", "node")
+    paired = with_trailing(
+        messages, PARTITION, "msg_offset", 1, lambda past: {"before": F.lag(record).over(past)}, held_bytes
+    )
     for name in ("msg_offset", "message"):
         paired = paired.where(F.try_add(F.col("before")[name], F.lit(1)) == F.col(name))
-    return paired.select(F.col("before.uid").alias("a"), F.col("uid").alias("b")).distinct()
+    return paired.select(F.col("before.node").alias("a"), F.col("node").alias("b"))

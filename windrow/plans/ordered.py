@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from windrow.functions.numbers import floor_div
 from windrow.plans.joins import join_lookup
 from windrow.plans.lineage import pinned
+from windrow.plans.sizing import spread_by_hash
 
 # Bits of the position that one block spans, level by level.
 # Any 64-bit number: no window sees more than 2**24 positions, however sparse they are.
@@ -112,14 +113,18 @@ def with_trailing(
     step: str,
     reach: int,
     results: Callable[[WindowSpec], Mapping[str, Column]],
+    held_bytes: int | None = None,
 ) -> DataFrame:
     """Add window functions that look at most ``reach`` steps back along the whole-number column ``step``.
 
     ``results`` gets a window ordered by ``step``. The end of each block is copied into the next one.
+    With ``held_bytes``, the rows' size in memory, the blocks go to as many tasks as that calls for.
     """
     length = max(_TRAILING_BLOCK, reach)
     home = floor_div(F.col(step), length)
     spread = rows.withColumn("_block", F.explode(F.sequence(home, floor_div(F.col(step) + reach, length))))
+    if held_bytes is not None:
+        spread = spread_by_hash(spread, [*keys, "_block"], held_bytes)
     window = Window.partitionBy(*keys, "_block").orderBy(step)
     return spread.withColumns(dict(results(window))).where(F.col("_block") == home).drop("_block")
 
